@@ -1,0 +1,47 @@
+"""Connected components by alternating star steps.
+
+See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of
+passes grows with the logarithm of a component's size, and the number of edges never grows.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from larder.operators.relational import lookup
+from larder.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The ``root``, or lowest id, of each ``node``'s component, given links between ``a`` and ``b``.
+
+    Roots themselves are not listed.
+    """
+    ordered = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = materialize(ordered.distinct())
+    while True:
+        edges = materialize(_hand_down_smaller(_hand_down_larger(edges)))
+        if edges.where("moved").isEmpty():
+            return edges.selectExpr("high AS node", "low AS root")
+
+
+def _hand_down_larger(edges: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours to its lowest neighbour."""
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).toDF("low", "lowest")
+    return lookup(edges, lowest, ["low"], "left").selectExpr(
+        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+    )
+
+
+def _hand_down_smaller(edges: DataFrame) -> DataFrame:
+    """Every node keeps its lowest neighbour and hands the other smaller ones to it."""
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    return (
+        lookup(edges, lowest, ["high"])
+        .selectExpr(
+            "if(low = lowest, high, low) AS high",
+            "lowest AS low",
+            "moved OR low != lowest AS moved",
+        )
+        .groupBy("high", "low")
+        .agg(F.bool_or("moved").alias("moved"))
+    )

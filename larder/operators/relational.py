@@ -1,0 +1,66 @@
+"""Small relational building blocks that stay parallel when one key holds much of the data."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from larder.sources.scratch import materialize
+
+
+def top_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, place: str
+) -> DataFrame:
+    """The first ``count`` rows of each key, numbered from 1 in the column ``place``.
+
+    Spark applies the limit before the shuffle too, so each task sends at most ``count`` rows
+    per key.
+    """
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    return numbered.where(F.col(place) <= count)
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key."""
+    return top_per_key(rows, key, order, 1, "_place").drop("_place")
+
+
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key with the highest values of the ``order`` columns."""
+    return first_per_key(rows, key, [F.desc(name) for name in order])
+
+
+def lookup(rows: DataFrame, details: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with a possibly hot key to details that were aggregated by that same key.
+
+    Adaptive execution splits a hot partition only when both sides come straight from a shuffle.
+    The details would skip theirs, being partitioned by the key already, so they are rebalanced.
+    """
+    return rows.join(details.hint("rebalance"), list(key), how)
+
+
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that later filters use its value instead of computing it again."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+    """Number the rows consecutively from ``after + 1`` by a unique ``order``.
+
+    Ranges are sorted in parallel, and only one count per shuffle partition is fetched. The
+    numbers depend on the order alone, not on how the rows were partitioned.
+    """
+    positions = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    ordered = materialize(rows.orderBy(*order).withColumns(positions))
+    ranges = ordered.groupBy("_range").agg(F.count("*"), F.max("_position")).collect()
+    shifts = [0] * (1 + max((number for number, _, _ in ranges), default=0))
+    for number, size, last_position in sorted(ranges):
+        after += size
+        shifts[number] = after - last_position
+    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), "_range")
+    return ordered.withColumn(name, F.col("_position") + shift).drop(*positions)
+
+
+def with_new_ids(rows: DataFrame, stored: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Give the rows ids that rise with ``order`` and continue after the highest stored one."""
+    return number_rows(rows, order, name, after=stored.agg(F.max(name)).first()[0] or 0)

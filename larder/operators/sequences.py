@@ -1,0 +1,157 @@
+"""Neighbours, running aggregates and exact medians within groups of any size.
+
+A window sorts each group in one task, which stalls the job when a single listing, city or
+category holds a large share of the rows. ``OrderedGroups`` finds such groups and cuts them into
+slices along their order. Each slice receives one extra row that sums up the slices before (or
+after) it, so windows over the slices give exactly what a window over the group would.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from larder.sources.scratch import materialize
+
+HOT_ROWS_SETTING = "spark.larder.hotGroupRows"
+_HOT_ROWS = 500_000
+_SLOTS_PER_PARTITION = 8
+
+
+@dataclass(frozen=True)
+class Look:
+    """What a row sees of its group: the nearest value, or an aggregate, on one side of it."""
+
+    value: Column
+    ahead: bool
+    aggregate: Callable[[str], Column] | None = None
+
+
+def previous(*columns: str) -> Look:
+    """A struct of the row before; null for the first row."""
+    return Look(F.struct(*columns), ahead=False)
+
+
+def following(*columns: str) -> Look:
+    """A struct of the row after; null for the last row."""
+    return Look(F.struct(*columns), ahead=True)
+
+
+def earlier(aggregate: Callable[[str], Column], value: Column) -> Look:
+    """The sum, min or max over all rows before; null for the first row."""
+    return Look(value, ahead=False, aggregate=aggregate)
+
+
+def later(aggregate: Callable[[str], Column], value: Column) -> Look:
+    """The sum, min or max over all rows after; null for the last row."""
+    return Look(value, ahead=True, aggregate=aggregate)
+
+
+class OrderedGroups:
+    """The groups of ``rows`` by ``key``, each sorted by the columns ``order``.
+
+    ``slice_of`` must never fall as ``order`` rises, like the hour of a timestamp. Construction
+    scans the key columns once. The object then serves any frame derived from the same groups.
+    """
+
+    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_of: Column):
+        self.key = list(key)
+        self.order = list(order)
+        self._slice_of = slice_of
+        self._is_hot = hot_groups(rows, key)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Partition by group where that is safe, so that finer aggregates share the shuffle."""
+        return rows.repartition(*self.key) if self._is_hot is None else rows
+
+    def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:
+        """Add a column for each look. The order must be unique within a group."""
+        values = {name: look.value for name, look in looks.items()}
+        if self._is_hot is None:
+            return _look(rows.withColumns(values), looks, self.key, self.order)
+
+        sliced = materialize(rows).withColumns(
+            {**values, "_slice": F.when(self._is_hot, self._slice_of)}
+        )
+        summaries = (
+            sliced.where(self._is_hot)
+            .groupBy(*self.key, "_slice")
+            .agg(*[self._summarize(name, look).alias(name) for name, look in looks.items()])
+        )
+        carried = _look(summaries, looks, self.key, ["_slice"]).withColumn("_carried", F.lit(True))
+        together = sliced.unionByName(carried, allowMissingColumns=True)
+        return (
+            _look(together, looks, [*self.key, "_slice"], self.order, first=[F.desc("_carried")])
+            .where(F.col("_carried").isNull())
+            .drop("_slice", "_carried")
+        )
+
+    def _summarize(self, name: str, look: Look) -> Column:
+        if look.aggregate:
+            return look.aggregate(name)
+        nearest = F.min_by if look.ahead else F.max_by
+        return nearest(name, F.struct(*self.order))
+
+
+def hot_groups(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """A test that holds for every group too large for one task; None if there is no such group.
+
+    Keys are counted in a fixed number of hash slots, which needs next to no shuffle. A slot is
+    hot if it exceeds both ``spark.larder.hotGroupRows`` and an average shuffle partition. Small
+    groups that share a hot slot pass the test too, which is harmless.
+    """
+    conf = rows.sparkSession.conf
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64(*key), F.lit(partitions * _SLOTS_PER_PARTITION))
+    sizes = dict(rows.groupBy(slot).count().collect())
+    limit = max(int(conf.get(HOT_ROWS_SETTING, str(_HOT_ROWS))), sum(sizes.values()) / partitions)
+    hot = [number for number, size in sizes.items() if size > limit]
+    return slot.isin(hot) if hot else None
+
+
+def price_band(column: str) -> Column:
+    """Slices of a non-negative amount, each a tenth of a percent wide."""
+    return F.floor(F.log(F.col(column) + 1e-9) * 1000)
+
+
+def middle_values(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """Per key the ``count`` of positive values and the exact ``lower`` and ``upper`` middle one.
+
+    Equal values are counted before they are ranked, and no group is held in memory.
+    """
+    groups = OrderedGroups(rows, key, [value], price_band(value))
+    counts = groups.gather(rows.select(*key, value)).groupBy(*key, value).count()
+    ranked = groups.annotate(
+        counts, below=earlier(F.sum, F.col("count")), above=later(F.sum, F.col("count"))
+    )
+    return (
+        ranked.fillna(0, ["below", "above"])
+        .where("abs(below - above) <= count")
+        .groupBy(*key)
+        .agg(
+            F.expr("max(below + count + above)").alias("count"),
+            F.min(value).alias("lower"),
+            F.max(value).alias("upper"),
+        )
+    )
+
+
+def _look(
+    rows: DataFrame,
+    looks: dict[str, Look],
+    key: Sequence[str],
+    order: Sequence[str],
+    first: Sequence[Column] = (),
+) -> DataFrame:
+    """Replace each look's column by what the row sees of that column in its partition."""
+    seen = {}
+    for name, look in looks.items():
+        direction = F.desc if look.ahead else F.asc
+        window = Window.partitionBy(*key).orderBy(*first, *map(direction, order))
+        if look.aggregate:
+            passed = window.rowsBetween(Window.unboundedPreceding, -1)
+            seen[name] = look.aggregate(name).over(passed)
+        else:
+            seen[name] = F.lag(name).over(window)
+    return rows.withColumns(seen)

@@ -1,0 +1,24 @@
+"""Path lookups through Hadoop, so that any location Spark can read will do."""
+
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and path of a location."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, path = resolve(spark, location)
+    return file_system.exists(path)
+
+
+def children(spark: SparkSession, location: str) -> list[str]:
+    """The sorted names inside a folder; none if it is absent."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))

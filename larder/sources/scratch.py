@@ -1,0 +1,68 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+They outlive any executor, cut the lineage of iterative jobs and give the planner true sizes.
+Every scratch folder gets a new random name here, and only such folders are ever removed.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from larder.sources import filesystem
+
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def new_location(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the enclosing ``scope``, or else the application, ends."""
+    parent = _scope_folder.get() or _application_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, into a scratch table, and read that (in ``spark``, if given)."""
+    spark = spark or rows.sparkSession
+    location = new_location(spark, "rows")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made inside the block when it ends."""
+    folder = new_location(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, path = filesystem.resolve(spark, folder)
+        file_system.delete(path, True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only local sessions may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
+    return context.getCheckpointDir()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark).rstrip("/")
+    if parent not in _application_folders:
+        folder = f"{parent}/larder-{uuid.uuid4().hex}"
+        file_system, path = filesystem.resolve(spark, folder)
+        file_system.mkdirs(path)
+        file_system.deleteOnExit(path)
+        _application_folders[parent] = folder
+    return _application_folders[parent]
