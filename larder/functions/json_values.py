@@ -39,8 +39,8 @@ def is_given(value: Column) -> Column:
 
 
 def as_string(value: Column) -> Column:
-    """The variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """The variant's text if it is a JSON string, else null. Only strings cast to binary."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_number(value: Column) -> Column:

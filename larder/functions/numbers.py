@@ -18,9 +18,19 @@ def is_positive(*columns: str) -> Column:
     return F.expr(" AND ".join(f"{name} > 0 AND {name} < double('inf')" for name in columns))
 
 
+def finite_or_null(value: Column) -> Column:
+    """The value unless it is infinite or NaN. It is computed only once."""
+    return F.get(F.filter(F.array(value), is_finite), 0)
+
+
 def parse_decimal(text: Column) -> Column:
-    """The number in a dot-decimal string, else null. A bare cast would accept '5d' and 'NaN'."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    """The finite number in a dot-decimal string, else null. A bare cast would accept '5d'."""
+    return F.when(text.rlike(_DECIMAL), finite_or_null(text.try_cast("double")))
+
+
+def clip(value: Column, limit: Column | float) -> Column:
+    """The value held within plus and minus the limit; null stays null."""
+    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
 def nearest_whole(value: Column) -> Column:
@@ -42,7 +52,7 @@ def round_exact(column: str, digits: int) -> Column:
     """Round a double by its exact binary value, ties to even, so that 2.675 gives 2.67.
 
     Spark's ``round`` and ``bround`` start from the printed digits and would move about one amount
-    in ten by a cent. Scaling and ``rint`` are right except where the scaling itself rounds onto a
+    in ten by a cent. Scaling and ``rint`` are right except where the scaling itself lands on a
     half. There the sign of its error breaks the false tie. The error is found exactly by splitting
     the value into a single-precision head and a tail, whose products both fit in a double.
     """

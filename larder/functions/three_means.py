@@ -11,7 +11,7 @@ ship_with_tasks(__name__)
 
 
 def range_starts(bins: Column | str) -> Column:
-    """The bins at which the second and third range start, for sorted (bin, count, total) structs."""
+    """The bins that start the second and third range, from sorted (bin, count, total) structs."""
     return F.arrow_udf(_split_batch, "array<bigint>")(bins)
 
 

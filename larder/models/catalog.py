@@ -6,7 +6,7 @@ Case, accents, word order, abbreviations and filler such as 'nova embalagem' do
 and filler are learnt from the listings. Names meet through keys, so no pairs are compared.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions import packs
@@ -14,14 +14,16 @@ from larder.functions.text import fold_accents, has_text
 from larder.operators.relational import evaluate_once, first_per_key, lookup
 from larder.sources.scratch import materialize
 
-# Sales copy that some shops append to the name after a dash.
-_BLURB = r"(?s) - .{80,}"
-# Sizes that the feed's own rule misses or misreads: '500gr' and '1.000g'.
-_GRAMS_SPELT_OUT = r"(?i)(?<=[0-9])\s*(?:grs?|gramas)\b"
-_THOUSANDS_MARK = r"(?i)(?<=[1-9])\.(?=[0-9]{3}\s*(?:g|ml)\b)"
+# Sales copy in a name: a long tail after a dash, a slogan in quotes, a free extra, a pictograph.
+_SALES_COPY = r"""(?iu) - .{80,}| "[^"]*"| ?\+ ?[0-9.,]+ ?[a-z]+ gr\S{1,2}tis| ?\p{So}"""
+# Sizes that the feed's own rule misses or misreads: '500gr', '1.000g' and the count in '2x250g'.
+_GRAMS_SPELT_OUT = r"(?i)(?<=[0-9]) ?(?:grs?|gramas)\b"
+_THOUSANDS_MARK = r"(?i)(?<=[1-9])\.(?=[0-9]{3} ?(?:g|ml)\b)"
+_PACK_COUNT = r"(?i)\b([0-9]{1,3}) ?x ?(?=[0-9])"
 _WORD = r"[a-z]{3,}\.|[\p{L}\p{N}]+"
+_PACK = ["pack_count", "pack_qty", "pack_unit"]
 
-# A word is filler if it comes and goes under an unchanged URL in this many of its listings.
+# A word is filler if it is a mere addition in this many of the renamed listings that show it.
 _FILLER_SHARE = 0.5
 _FILLER_LISTINGS = 2
 
@@ -29,7 +31,7 @@ _FILLER_LISTINGS = 2
 def build_catalog(products: DataFrame, records: DataFrame) -> DataFrame:
     """One row per real product, with the name and brand that most of its listings use."""
     listings = materialize(match_listings(products, records))
-    product = listings.groupBy("catalog_id", "pack_qty", "pack_unit").agg(
+    product = listings.groupBy("catalog_id", *_PACK).agg(
         F.count_distinct("shop_id").alias("shops"),
         F.count_distinct("listing").alias("listings"),
         F.count_distinct("name").alias("spellings"),
@@ -61,20 +63,22 @@ def match_listings(products: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.array_join(F.sort_array(F.collect_set("word")), " ").alias("telling"))
     )
-    identity = F.concat_ws("|", F.coalesce("telling", "name"), "pack_qty", "pack_unit")
-    ids = names.join(telling, "name", "left").select(
-        "name", "pack_qty", "pack_unit", F.md5(identity).alias("catalog_id")
-    )
+    identity = F.concat_ws("|", F.coalesce("telling", "name"), *_PACK)
+    catalog_id = F.md5(identity).alias("catalog_id")
+    ids = names.join(telling, "name", "left").select("name", *_PACK, catalog_id)
     return lookup(listings, ids, ["name"])
 
 
 def _read_names(names: DataFrame) -> DataFrame:
     """Split each name into its pack size and its other ``words``; abbreviations keep their dot."""
-    title = F.regexp_replace(F.regexp_replace(_tidy("name"), _GRAMS_SPELT_OUT, "g"), _THOUSANDS_MARK, "")
-    sized = evaluate_once(evaluate_once(names, "title", title), "size", packs.size_in_name("title"))
-    text = fold_accents(F.regexp_replace("title", packs.SIZE_IN_NAME, " "))
+    title = F.regexp_replace(_tidy("name"), _GRAMS_SPELT_OUT, "g")
+    titled = evaluate_once(names, "title", F.regexp_replace(title, _THOUSANDS_MARK, ""))
+    sized = evaluate_once(titled, "size", packs.size_in_name("title"))
+    text = fold_accents(F.regexp_replace("title", f"{_PACK_COUNT}|{packs.SIZE_IN_NAME}", " "))
+    count = F.regexp_extract("title", _PACK_COUNT, 1).try_cast("int")
     return sized.select(
         "name",
+        F.coalesce(count, F.lit(1)).alias("pack_count"),
         F.round(packs.size_quantity("size"), 6).alias("pack_qty"),
         F.replace(packs.size_unit("size"), F.lit("l"), F.lit("L")).alias("pack_unit"),
         F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
@@ -105,25 +109,44 @@ def _spell_out(names: DataFrame) -> DataFrame:
 
 
 def _filler_words(listings: DataFrame, words: DataFrame) -> DataFrame:
+    """Words that shops tend to add to a listing's name, or drop from it, leaving the rest as is.
+
+    Only renamed listings are evidence. A rename that swaps words may be another product.
+    """
     spellings = listings.select("listing", "name").distinct()
-    totals = spellings.groupBy("listing").agg(F.count("*").alias("names"))
-    uses = spellings.join(words, "name").groupBy("listing", "word").count()
+    renamed = spellings.groupBy("listing").agg(F.count("*").alias("names")).where("names > 1")
+    lengths = words.withColumn("length", F.count("*").over(Window.partitionBy("name")))
+    uses = materialize(
+        lookup(lookup(spellings, renamed, ["listing"]), lengths, ["name"])
+        .groupBy("listing", "word")
+        .agg(F.expr("count(*) = max(names) AS constant"), F.expr("min(length) AS shortest"))
+    )
+    only_additions = F.expr("count_if(constant) = min(shortest) AS only_additions")
     return (
-        lookup(uses, totals, ["listing"])
+        lookup(uses, uses.groupBy("listing").agg(only_additions), ["listing"])
         .groupBy("word")
-        .agg(F.expr("count_if(count < names) AS optional"), F.count("*").alias("listings"))
-        .where(f"optional >= greatest({_FILLER_LISTINGS}, listings * {_FILLER_SHARE})")
+        .agg(
+            F.expr("count_if(only_additions AND NOT constant) AS added"), F.count("*").alias("seen")
+        )
+        .where(f"added >= greatest({_FILLER_LISTINGS}, seen * {_FILLER_SHARE})")
         .select("word")
     )
 
 
 def _most_used(listings: DataFrame, column: str) -> DataFrame:
     """Each product's commonest spelling, preferring those neither in capitals nor abbreviated."""
-    votes = listings.groupBy("catalog_id", _tidy(column).alias(column)).count().where(has_text(column))
+    spellings = listings.groupBy("catalog_id", column).count()
+    votes = (
+        evaluate_once(spellings, "tidy", _tidy(column))
+        .where(has_text("tidy"))
+        .groupBy("catalog_id", F.col("tidy").alias(column))
+        .agg(F.sum("count").alias("count"))
+    )
     text = F.col(column)
     order = [text.rlike(r"\p{L}\."), text == F.upper(text), F.desc("count"), F.length(text), text]
     return first_per_key(votes, ["catalog_id"], order).drop("count")
 
 
 def _tidy(column: str) -> Column:
-    return F.trim(F.regexp_replace(F.regexp_replace(column, r"\p{IsWhite_Space}+", " "), _BLURB, ""))
+    single_spaced = F.regexp_replace(column, r"\p{IsWhite_Space}+", " ")
+    return F.trim(F.regexp_replace(single_spaced, _SALES_COPY, ""))

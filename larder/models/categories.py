@@ -38,14 +38,17 @@ def predict_categories(model: PipelineModel, names: DataFrame) -> DataFrame:
     )
 
 
-def categorize_new_records(records: DataFrame, categories: DataFrame, cutoff: datetime) -> DataFrame:
+def categorize_new_records(
+    records: DataFrame, categories: DataFrame, cutoff: datetime
+) -> DataFrame:
     """Learn from the labelled records scraped before the cutoff, and classify all later ones."""
     labels = categories.selectExpr("category", "category AS known_category")
     named = records.where(has_text("name")).join(labels, "category", "left")
     is_past = F.col("scraped_at") < instant(cutoff)
     new = named.where(~is_past).select("record_id", "name", "known_category").distinct()
     # A name counts once however often it was scraped, so that large shops do not dominate.
-    examples = materialize(named.where(is_past).select("name", "known_category").dropna().distinct())
+    labelled = named.where(is_past & F.col("known_category").isNotNull())
+    examples = materialize(labelled.select("name", "known_category").distinct())
     if examples.isEmpty():
         nothing = ["string(NULL) AS predicted_category", "double(NULL) AS confidence"]
         return new.selectExpr("*", *nothing).limit(0)

@@ -6,73 +6,88 @@ adds nothing and the coarser effects stand. The effects live in tables, not in a
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.numbers import clip
 from larder.functions.text import brand_key, name_key
 from larder.functions.times import instant
 from larder.operators.baskets import usable_records
-from larder.operators.relational import lookup
+from larder.operators.relational import lookup, once_per_key
 from larder.sources.scratch import materialize
 
 _DESCRIPTION = ["shop_id", "category", "name", "brand", "pack_label"]
+# Keeps a prediction finite and above 0.
+_LARGEST_LOG = 700
 
-# What each effect depends on, how many average offers pull it towards 0, and the largest
-# leftover it trusts. Anything further off is probably a misread size or decimal point.
-_EFFECTS = [
-    (["category"], 0.0, 5.0),
-    (["category", "pack_label"], 1.0, 10.0),
-    (["brand_key"], 2.0, 1.0),
-    (["shop_id"], 2.0, 0.5),
-    (["category", "name_key"], 0.5, 1.0),
-    (["shop_id", "category", "name_key"], 0.25, 0.5),
-]
+
+class Effect(NamedTuple):
+    """One term of the model.
+
+    ``prior_offers`` average offers pull it towards 0. A leftover beyond ``limit`` is probably a
+    misread size or decimal point, and counts only that much.
+    """
+
+    traits: list[str]
+    prior_offers: float
+    limit: float
+
+
+_EFFECTS = {
+    "item": Effect(["category"], prior_offers=0, limit=5),
+    "pack": Effect(["category", "pack_label"], prior_offers=1, limit=10),
+    "brand": Effect(["brand_key"], prior_offers=2, limit=1),
+    "shop": Effect(["shop_id"], prior_offers=2, limit=0.5),
+    "product": Effect(["category", "name_key"], prior_offers=0.5, limit=1),
+    "listing": Effect(["shop_id", "category", "name_key"], prior_offers=0.25, limit=0.5),
+}
 
 
 def expected_unit_prices(records: DataFrame, categories: DataFrame, cutoff: datetime) -> DataFrame:
-    """Learn from usable records scraped before the cutoff, and price all later ones."""
-    usable = (
-        usable_records(records, categories)
-        .fillna("", ["name", "brand", "pack_label"])
-        .withColumn("is_past", F.col("scraped_at") < instant(cutoff))
-        .select("record_id", *_DESCRIPTION, "unit_price", "is_past")
-        .distinct()
-    )
-    offers = materialize(_typical_log_prices(usable))
+    """Learn from usable records scraped before the cutoff, and price all later ones.
+
+    Records with one description are one ``offer``. Texts are hashed early, so the fit shuffles
+    only numbers.
+    """
+    usable = usable_records(records, categories).withColumn("offer", F.xxhash64(*_DESCRIPTION))
+    is_past = F.col("scraped_at") < instant(cutoff)
+    targets = _typical_log_prices(usable.where(is_past))
+    offers = materialize(_effect_keys(usable).join(targets, "offer", "left"))
+
     (overall,) = offers.agg(F.avg("target")).first()
     offers = offers.withColumn("fitted", F.lit(overall).cast("double")).where("fitted IS NOT NULL")
-    for key, prior_offers, limit in _EFFECTS:
-        offers = materialize(_add_effect(offers, key, prior_offers, limit))
+    for key, effect in _EFFECTS.items():
+        offers = materialize(_add_effect(offers, key, effect))
+
+    new = usable.where(~is_past).select("offer", "record_id", "category", "unit_price").distinct()
+    expected = F.exp(clip(F.col("fitted"), _LARGEST_LOG)).alias("expected_unit_price")
+    return new.join(offers.select("offer", expected), "offer").drop("offer")
+
+
+def _effect_keys(usable: DataFrame) -> DataFrame:
+    keys = [F.xxhash64(*effect.traits).alias(key) for key, effect in _EFFECTS.items()]
     return (
-        usable.where("NOT is_past")
-        .join(offers, _DESCRIPTION)
-        .selectExpr(
-            "record_id",
-            "category",
-            "unit_price",
-            "exp(greatest(-700, least(700, fitted))) AS expected_unit_price",
-        )
+        once_per_key(usable, ["offer"])
+        .withColumns({"brand_key": brand_key("brand"), "name_key": name_key("name")})
+        .select("offer", *keys)
     )
 
 
-def _typical_log_prices(usable: DataFrame) -> DataFrame:
-    """One row per description. Its ``target`` is a trimmed mean of the past; null without one."""
+def _typical_log_prices(past: DataFrame) -> DataFrame:
+    """Each offer's ``target``: its mean log price without the lowest and the highest."""
     trimmed_mean = "if(count(x) > 2, (sum(x) - min(x) - max(x)) / (count(x) - 2), avg(x))"
-    return (
-        usable.withColumn("x", F.expr("if(is_past, ln(unit_price), NULL)"))
-        .groupBy(*_DESCRIPTION)
-        .agg(F.expr(trimmed_mean).alias("target"))
-        .withColumns({"brand_key": brand_key("brand"), "name_key": F.xxhash64(name_key("name"))})
-    )
+    prices = past.selectExpr("record_id", "offer", "ln(unit_price) AS x").distinct()
+    return prices.groupBy("offer").agg(F.expr(trimmed_mean).alias("target"))
 
 
-def _add_effect(offers: DataFrame, key: list[str], prior_offers: float, limit: float) -> DataFrame:
-    leftover = F.expr(f"greatest({-limit}D, least({limit}D, target - fitted))")
+def _add_effect(offers: DataFrame, key: str, effect: Effect) -> DataFrame:
+    leftover = clip(F.expr("target - fitted"), effect.limit)
     effects = (
         offers.where("target IS NOT NULL")
-        .groupBy(*key)
-        .agg((F.sum(leftover) / (F.count("*") + prior_offers)).alias("effect"))
+        .groupBy(key)
+        .agg((F.sum(leftover) / (F.count("*") + effect.prior_offers)).alias("effect"))
     )
     fitted = F.expr("fitted + coalesce(effect, 0)")
-    return lookup(offers, effects, key, "left").withColumn("fitted", fitted).drop("effect")
+    return lookup(offers, effects, [key], "left").withColumn("fitted", fitted).drop(key, "effect")

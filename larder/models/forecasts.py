@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import is_finite
+from larder.functions.numbers import clip, growth_factor, is_finite
 from larder.functions.times import month_number
+from larder.operators.inflation import by_series
+from larder.operators.rate_loading import RATE_KEY, one_rate_per_date
 
 # How much of a month's surprise is left a month later.
 _PERSISTENCE = 0.6
@@ -24,14 +26,14 @@ def forecast_year(rates: DataFrame, year: int, least_history: int = 36) -> DataF
     """
     series = Window.partitionBy("series_id")
     season = Window.partitionBy("series_id", "month")
-    reach = F.median(F.abs("surprise")).over(series) * _SPIKE
     history = (
         rates.where(is_finite("rate_pct") & (F.col("ref_date") < date(year, 1, 1)))
         .withColumns({"month": F.month("ref_date"), "length": F.count("*").over(series)})
         .where(F.col("length") >= least_history)
         .withColumn("usual", F.median("rate_pct").over(season))
         .withColumn("surprise", F.expr("rate_pct - usual"))
-        .withColumn("surprise", F.greatest(-reach, F.least(reach, F.col("surprise"))))
+        .withColumn("reach", F.median(F.abs("surprise")).over(series) * _SPIKE)
+        .withColumn("surprise", clip(F.col("surprise"), F.col("reach")))
     )
     models = (
         history.groupBy("series_id", "month")
@@ -58,5 +60,20 @@ def forecast_year(rates: DataFrame, year: int, least_history: int = 36) -> DataF
 
 def backtest(rates: DataFrame, year: int) -> DataFrame:
     """The year's forecast beside the ``actual_pct`` that was stored for it, if any."""
-    actual = rates.selectExpr("series_id", "ref_date", "rate_pct AS actual_pct")
-    return forecast_year(rates, year).join(actual, ["series_id", "ref_date"], "left")
+    actual = one_rate_per_date(rates).selectExpr(*RATE_KEY, "rate_pct AS actual_pct")
+    return forecast_year(rates, year).join(actual, RATE_KEY, "left")
+
+
+def project_baskets(totals: DataFrame, shops: DataFrame, rates: DataFrame, year: int) -> DataFrame:
+    """Each shop's totals per tier, taken as of the year's start and grown through its months."""
+    so_far = Window.partitionBy("series_id").orderBy("ref_date")
+    growth = F.product(growth_factor("forecast_pct")).over(so_far)
+    months = forecast_year(rates, year).withColumn("growth", growth)
+    return by_series(totals, shops, months).selectExpr(
+        "shop_id",
+        "tier",
+        "ref_date",
+        "forecast_pct",
+        "core_total * growth AS core_total",
+        "full_total * growth AS full_total",
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.numbers import clip
 from larder.functions.times import day_of, month_of
 from larder.operators import baskets
 from larder.operators.relational import lookup
@@ -35,15 +36,16 @@ def complete_baskets(
         "known", F.expr("coalesce(stored, scraped * exp(coalesce(drift, 0)))")
     )
     market = known.groupBy("category").agg(F.expr("percentile_approx(known, 0.5) AS market"))
-    clipped = f"greatest(-{_LARGEST_DEVIATION}D, least({_LARGEST_DEVIATION}D, ln(known / market)))"
-    lines = materialize(
-        lookup(known, market.where("market IS NOT NULL"), ["category"]).withColumn(
-            "deviation", F.expr(f"if(known IS NULL, NULL, {clipped})")
-        )
-    )
+    deviation = clip(F.log("known") - F.log("market"), _LARGEST_DEVIATION)
+    sold = lookup(known, market.where("market IS NOT NULL"), ["category"])
+    lines = materialize(sold.withColumn("deviation", deviation))
 
     shop = Window.partitionBy("shop_id")
-    source = "CASE WHEN stored > 0 THEN 'stored' WHEN scraped > 0 THEN 'scraped' ELSE 'modelled' END"
+    source = """CASE
+        WHEN stored IS NOT NULL THEN 'stored'
+        WHEN scraped IS NOT NULL THEN 'scraped'
+        ELSE 'modelled'
+    END"""
     full_total = F.sum("line_cost").over(shop)
     imputed = F.expr("sum(if(stored IS NULL, line_cost, 0D))").over(shop)
     return (
@@ -93,6 +95,7 @@ def _with_price_level(lines: DataFrame) -> DataFrame:
     city_level = F.sum("deviation") / (F.count("deviation") + _CITY_PRIOR_LINES)
     cities = lines.groupBy("city").agg(city_level.alias("city_level"))
     shop = Window.partitionBy("shop_id")
-    total = F.zeroifnull(F.sum("deviation").over(shop)) + F.zeroifnull("city_level") * _SHOP_PRIOR_LINES
+    prior = F.zeroifnull("city_level") * _SHOP_PRIOR_LINES
+    total = F.zeroifnull(F.sum("deviation").over(shop)) + prior
     level = total / (F.count("deviation").over(shop) + _SHOP_PRIOR_LINES)
     return lookup(lines, cities, ["city"], "left").withColumn("level", level)

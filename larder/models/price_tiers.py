@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.three_means import range_starts
-from larder.operators.baskets import is_rankable
-from larder.operators.relational import lookup
-from larder.operators.sequences import middle_values
+from larder.operators.quality import plausible_products
 from larder.sources.scratch import materialize
 
 _BINS = 2000
-_CATEGORY = ["category_id"]
 
 
 def price_tiers(products: DataFrame, plausible_factor: float = 4.0) -> DataFrame:
@@ -19,14 +16,9 @@ def price_tiers(products: DataFrame, plausible_factor: float = 4.0) -> DataFrame
     Spark reduces each category to a fine histogram of fixed size, and the best two cuts in that
     are found exactly. Categories with fewer than three distinct prices are skipped.
     """
-    prices = products.where(is_rankable()).select("product_id", "category_id", "unit_price")
-    median = F.col("lower")
-    kept = materialize(
-        lookup(prices, middle_values(prices, _CATEGORY, "unit_price"), _CATEGORY)
-        .where(F.col("unit_price").between(median / plausible_factor, median * plausible_factor))
-        .select(prices.columns)
-    )
-    binned = _with_bins(kept)
+    plausible = plausible_products(products, plausible_factor)
+    prices = materialize(plausible.select("product_id", "category_id", "unit_price"))
+    binned = _with_bins(prices)
     histograms = (
         binned.groupBy("category_id", "bin")
         .agg(F.count("*").alias("count"), F.sum(F.log("unit_price")).alias("total"))
@@ -40,8 +32,10 @@ def price_tiers(products: DataFrame, plausible_factor: float = 4.0) -> DataFrame
         .select("category_id", "starts", F.inline("bins"))
         .withColumn("tier", F.expr("1 + int(bin >= starts[0]) + int(bin >= starts[1])"))
         .withColumn("tier_price", F.exp(F.sum("total").over(tier) / F.sum("count").over(tier)))
+        .select("category_id", "bin", "tier", "tier_price")
     )
-    return binned.join(tiers, ["category_id", "bin"]).select(*prices.columns, "tier", "tier_price")
+    placed = binned.join(materialize(tiers), ["category_id", "bin"])
+    return placed.select(*prices.columns, "tier", "tier_price")
 
 
 def _with_bins(prices: DataFrame) -> DataFrame:
@@ -54,4 +48,4 @@ def _with_bins(prices: DataFrame) -> DataFrame:
         WHEN high THEN {_BINS} + 1
         ELSE floor({_BINS} * ln(unit_price / low) / ln(high / low))
     END"""
-    return lookup(prices, ends, _CATEGORY).withColumn("bin", F.expr(position))
+    return prices.join(materialize(ends), "category_id").withColumn("bin", F.expr(position))

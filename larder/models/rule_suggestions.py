@@ -30,7 +30,7 @@ def suggest_rules(
     share of the scraped names with that leading word, and ``known_names`` counts those that open
     with the whole phrase: 0 means a variety that the basket has not held before.
     """
-    names = materialize(_leading_words(records, rules))
+    names = materialize(_leading_words(records, rules)).where(has_text("head"))
     share = F.col("names") / F.sum("names").over(Window.partitionBy("head"))
     heads = (
         names.groupBy("head", "category")
@@ -65,7 +65,6 @@ def _leading_words(records: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy("category", _leading_phrase(name_key("name")).alias("phrase"))
         .agg(F.count("*").alias("known_names"))
         .withColumn("head", F.substring_index("phrase", " ", 1))
-        .where(has_text("head"))
     )
 
 

@@ -25,6 +25,11 @@ def succeeded() -> Column:
     return F.col("status").between(200, 299)
 
 
+def cacheable() -> Column:
+    """True for a response that the cache keeps, be it a page, a redirect or a refusal."""
+    return ~F.col("status").isin(UNCACHED_STATUSES)
+
+
 def fresh_fetches(
     fetches: DataFrame, as_of: datetime, lifetime: timedelta = CACHE_LIFETIME
 ) -> DataFrame:
@@ -45,14 +50,13 @@ def crawl_frontier(
 
     A recent redirect or refusal is served from the cache like any page, so it is not listed.
     """
-    cacheable = ~F.col("status").isin(UNCACHED_STATUSES)
     history = (
         fetches.where(F.col("fetched_at") <= instant(as_of))
         .groupBy(*ADDRESS)
         .agg(
             F.count_distinct("fetch_id").alias("attempts"),
             F.max("fetched_at").alias("last_fetched_at"),
-            F.max(F.when(cacheable, F.col("fetched_at"))).alias("cached_at"),
+            F.max(F.when(cacheable(), F.col("fetched_at"))).alias("cached_at"),
         )
     )
     cached_at = F.col("cached_at")
@@ -84,7 +88,7 @@ def follow_redirects(fetches: DataFrame, max_hops: int = 20) -> DataFrame:
     )
     reach = 1
     while reach <= max_hops:
-        onward = chains.selectExpr("shop_id", "url AS final_url", "final_url AS end", "hops AS more")
+        onward = chains.toDF("shop_id", "final_url", "end", "more")
         longer = chains.join(onward, ["shop_id", "final_url"], "left").selectExpr(
             *ADDRESS, "coalesce(end, final_url) AS final_url", "hops + coalesce(more, 0) AS hops"
         )

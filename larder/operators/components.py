@@ -12,7 +12,7 @@ from larder.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The ``root``, or lowest id, of each ``node``'s component, given links between ``a`` and ``b``.
+    """The ``root``, or lowest id, of each ``node``'s component, from links of ``a`` and ``b``.
 
     Roots themselves are not listed.
     """

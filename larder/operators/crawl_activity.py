@@ -1,11 +1,13 @@
-"""How the crawler behaves over time: its runs per shop, and how soon it fetches listed pages."""
+"""How the crawler behaves: its runs, how soon it fetches listed pages, and its manners."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.times import seconds_between, time_slot
-from larder.operators.cache import ADDRESS, succeeded
-from larder.operators.sequences import OrderedGroups, later
+from larder.functions.times import day_of, seconds_between, time_slot
+from larder.operators.cache import ADDRESS, CACHE_LIFETIME, FETCH_ORDER, cacheable, succeeded
+from larder.operators.relational import once_per_key
+from larder.operators.sequences import OrderedGroups, earlier, later, previous
+from larder.sources.scratch import materialize
 
 _COUNTS = ["fetches", "succeeded", "redirected"]
 
@@ -60,3 +62,34 @@ def first_fetch_after_listing(events: DataFrame, within_seconds: int) -> DataFra
             F.when(delay <= within_seconds, (delay * 1000).cast("bigint")).alias("lag_ms"),
         )
     )
+
+
+def politeness(fetches: DataFrame, least_pause_seconds: float = 1.0) -> DataFrame:
+    """Per shop and ``fetch_day``, the requests that broke the crawler's rules of conduct.
+
+    A request is ``too_fast`` if it followed the shop's previous one by less than the pause, which
+    by default is the shortest that a randomized delay of two seconds allows. It is ``needless``
+    if the cache still held a response for its URL. ``refused`` counts the answers 403 and 429,
+    with which shops react to both.
+    """
+    requests = materialize(
+        once_per_key(fetches.select(*ADDRESS, *FETCH_ORDER, "status"), ["fetch_id"])
+    )
+    slot = time_slot("fetched_at", 60)
+    shops = OrderedGroups(requests, ["shop_id"], FETCH_ORDER, slot)
+    urls = OrderedGroups(requests, ADDRESS, FETCH_ORDER, slot)
+    cached_at = earlier(F.max, F.when(cacheable(), F.col("fetched_at")))
+    with_cache = urls.annotate(requests, cached_at=cached_at).drop("url")
+
+    pause = seconds_between("before.fetched_at", "fetched_at")
+    age = seconds_between("cached_at", "fetched_at")
+    return (
+        shops.annotate(with_cache, before=previous("fetched_at"))
+        .groupBy("shop_id", day_of("fetched_at").alias("fetch_day"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(pause < least_pause_seconds).alias("too_fast"),
+            F.count_if(age <= CACHE_LIFETIME.total_seconds()).alias("needless"),
+            F.count_if(F.col("status").isin(403, 429)).alias("refused"),
+        )
+    )

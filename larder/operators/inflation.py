@@ -22,11 +22,12 @@ _DATE_ORDER = ["ref_date", "rate_id"]
 
 def annual_rates(rates: DataFrame) -> DataFrame:
     """Each series' compounded ``annual_pct`` per year, to 4 decimals, from the months it has."""
+    factors = _in_date_order("rate_id", growth_factor("rate_pct").alias("factor"))
     return (
         rates.groupBy("series_id", F.year("ref_date").alias("year"))
         .agg(
             F.count("*").alias("months"),
-            ((_compound(_dated_factors()) - 1) * 100).alias("annual_pct"),
+            ((_compound(factors) - 1) * 100).alias("annual_pct"),
         )
         .withColumn("annual_pct", round_exact("annual_pct", 4))
     )
@@ -96,7 +97,13 @@ def deflate(amount: str, convention: str = "own_year") -> Column:
     """An amount walked back along a row of ``deflators``; null from a zero factor on."""
     if convention not in CONVENTIONS:
         raise ValueError(f"unknown convention {convention!r}; choose from {CONVENTIONS}")
-    return F.expr(f"aggregate({convention}, {amount}, (value, factor) -> try_divide(value, factor))")
+    return F.aggregate(convention, amount, F.try_divide)
+
+
+def by_series(rows: DataFrame, shops: DataFrame, per_series: DataFrame) -> DataFrame:
+    """Join rows that belong to shops to what is known about those shops' series."""
+    located = rows.join(shops.select("shop_id", "series_id"), "shop_id")
+    return lookup(located, per_series, ["series_id"])
 
 
 def basket_history(
@@ -113,7 +120,7 @@ def basket_history(
         amounts[f"{tier}_full"] = f"max(core_total + extra_total) FILTER (WHERE tier = '{tier}')"
     today = totals.groupBy("shop_id").agg(*[F.expr(sql).alias(n) for n, sql in amounts.items()])
     return (
-        _by_series(today, shops, deflators(annual_rates(rates), first_year))
+        by_series(today, shops, deflators(annual_rates(rates), first_year))
         .withColumns({name: deflate(name, convention) for name in amounts})
         .select("shop_id", "year", "annual_pct", *[round_exact(n, 2).alias(n) for n in amounts])
     )
@@ -125,7 +132,7 @@ def product_price_history(products: DataFrame, shops: DataFrame, rates: DataFram
     worth = F.struct("year", *[deflate("unit", name).alias(name) for name in CONVENTIONS])
     years = one_unit.groupBy("series_id").agg(F.collect_list(worth).alias("years"))
     return (
-        _by_series(products.where(is_positive("price")), shops, years)
+        by_series(products.where(is_positive("price")), shops, years)
         .select("product_id", "price", F.inline("years"))
         .selectExpr("product_id", "year", *[f"price * {c} AS {c}_price" for c in CONVENTIONS])
     )
@@ -141,14 +148,12 @@ def monthly_basket_history(
     """Each shop's cheapest and dearest core basket, deflated to every month of its series."""
     lines = baskets.cost_ranges(baskets.eligible_products(products, baskets.core_items(categories)))
     today = lines.groupBy("shop_id").agg(*[F.sum(tier).alias(tier) for tier in baskets.TIERS])
-    newest_first = Window.partitionBy("series_id").orderBy(F.unix_date("ref_date").desc())
-    since = F.product(growth_factor("rate_pct")).over(
-        newest_first.rangeBetween(Window.unboundedPreceding, -1)
-    )
-    months = rates.where(F.year("ref_date") >= first_year).select(
+    newest_first = Window.partitionBy("series_id").orderBy(F.desc("ref_date"))
+    since = F.product("factor").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    months = _factor_per_date(rates.where(F.year("ref_date") >= first_year)).select(
         "series_id", "ref_date", F.coalesce(since, F.lit(1.0)).alias("since")
     )
-    return _by_series(today, shops, months).selectExpr(
+    return by_series(today, shops, months).selectExpr(
         "shop_id", "ref_date", *[f"try_divide({t}, since) AS {t}_core" for t in baskets.TIERS]
     )
 
@@ -162,14 +167,15 @@ def real_unit_prices(records: DataFrame, shops: DataFrame, rates: DataFrame) ->
     prices = records.where(is_positive("unit_price")).select(
         "record_id", "shop_id", "unit_price", day_of("scraped_at").alias("day")
     )
-    series = rates.groupBy("series_id").agg(_dated_factors().alias("factors"))
+    factors = _in_date_order("factor", "rates").alias("factors")
+    series = _factor_per_date(rates).groupBy("series_id").agg(factors)
     uplifts = (
-        _by_series(prices.select("shop_id", "day").distinct(), shops, series)
+        by_series(prices.select("shop_id", "day").distinct(), shops, series)
         .withColumn("later", F.expr("filter(factors, rate -> rate.ref_date > day)"))
         .select(
             "shop_id",
             "day",
-            F.size("later").cast("bigint").alias("rates_applied"),
+            F.expr("aggregate(later.rates, 0L, (total, n) -> total + n) AS rates_applied"),
             _compound(F.col("later")).alias("uplift"),
         )
     )
@@ -181,7 +187,9 @@ def real_unit_prices(records: DataFrame, shops: DataFrame, rates: DataFrame) ->
     )
 
 
-def missing_months(rates: DataFrame, shops: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def missing_months(
+    rates: DataFrame, shops: DataFrame, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Each run of months in the period that a stored or used series has no rate for."""
     start = period.first.replace(day=1)
     length = (period.last.year - start.year) * 12 + period.last.month - start.month + 1
@@ -215,17 +223,16 @@ def missing_months(rates: DataFrame, shops: DataFrame, period: Period = DEFAULT_
     )
 
 
-def _dated_factors() -> Column:
-    """An aggregate of the group's factors in date order, since order can move the last digit."""
-    factor = growth_factor("rate_pct").alias("factor")
-    return F.sort_array(F.collect_list(F.struct(*_DATE_ORDER, factor)))
+def _factor_per_date(rates: DataFrame) -> DataFrame:
+    return rates.groupBy("series_id", "ref_date").agg(
+        F.product(growth_factor("rate_pct")).alias("factor"), F.count("*").alias("rates")
+    )
 
 
-def _compound(dated_factors: Column) -> Column:
-    return F.aggregate(dated_factors["factor"], F.lit(1.0), lambda so_far, factor: so_far * factor)
+def _in_date_order(*values: Column | str) -> Column:
+    """Collect a group's values by date, since the order of a product can move its last digit."""
+    return F.sort_array(F.collect_list(F.struct("ref_date", *values)))
 
 
-def _by_series(rows: DataFrame, shops: DataFrame, per_series: DataFrame) -> DataFrame:
-    """Join rows that belong to shops to what is known about those shops' series."""
-    located = rows.join(shops.select("shop_id", "series_id"), "shop_id")
-    return lookup(located, per_series, ["series_id"])
+def _compound(dated_factors: Column) -> Column:
+    return F.aggregate(dated_factors["factor"], F.lit(1.0), lambda so_far, factor: so_far * factor)

@@ -27,8 +27,10 @@ def product_identities(records: DataFrame) -> DataFrame:
     )
     names = variants.groupBy("shop_id", "name").agg(F.min("record_id").alias("node"))
     variants = materialize(lookup(variants, names, ["shop_id", "name"]))
-    urls = variants.groupBy("shop_id", "url").agg(F.min("node").alias("b"), F.max("node").alias("c"))
-    links = lookup(variants, urls.where("b != c"), ["shop_id", "url"]).selectExpr("node AS a", "b")
+    urls = variants.groupBy("shop_id", "url").agg(
+        F.min("node").alias("b"), F.expr("min(node) < max(node) AS shared")
+    )
+    links = lookup(variants, urls.where("shared"), ["shop_id", "url"]).selectExpr("node AS a", "b")
 
     keyed = variants.join(connected_components(links), "node", "left").withColumn(
         "product_key", F.coalesce("root", "node")
@@ -121,7 +123,8 @@ def _candidate_pairs(rare: DataFrame, least_pct: int, names_per_bucket: int) ->
     return (
         longer.join(shorter, ["token", "salt"])
         .where("other_size < size OR (other_size = size AND other_id < id)")
-        .where(f"least(left, other_left) * (100 + {least_pct}) >= (size + other_size) * {least_pct}")
+        .withColumn("most_shared", F.least("left", "other_left"))
+        .where(f"most_shared * (100 + {least_pct}) >= (size + other_size) * {least_pct}")
         .select("id", "other_id")
         .distinct()
     )

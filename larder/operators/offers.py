@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.functions import packs
 from larder.functions.json_values import as_number, as_string, member, parse_document
-from larder.functions.numbers import is_finite, parse_decimal, round_exact
+from larder.functions.numbers import finite_or_null, parse_decimal, round_exact
 from larder.functions.page_html import first_json_ld, markup_brand
 from larder.functions.text import has_text
 from larder.operators import cache
@@ -40,11 +40,8 @@ def extract_offers(pages: DataFrame) -> DataFrame:
         (has_text("_script") & ~is_object).alias("unreadable"),
     )
     offers = evaluate_once(products.withColumn("_price", _stated_price("_json")), "_offer", fields)
-    return (
-        offers.select(*pages.columns, "_offer.*")
-        .withColumn("price", F.when(is_finite("price"), F.col("price")))
-        .withColumn("valid", F.expr("coalesce(name != '' AND price > 0, false)"))
-    )
+    valid = F.expr("coalesce(name != '' AND price > 0, false)")
+    return offers.select(*pages.columns, "_offer.*").withColumn("valid", valid)
 
 
 def fill_brands(offers: DataFrame) -> DataFrame:
@@ -123,4 +120,4 @@ def _stated_price(product: str) -> Column:
 
 
 def _as_price(value: Column) -> Column:
-    return F.coalesce(as_number(value), parse_decimal(as_string(value)))
+    return F.coalesce(finite_or_null(as_number(value)), parse_decimal(as_string(value)))

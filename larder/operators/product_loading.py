@@ -31,15 +31,16 @@ def parse_feed_files(files: DataFrame) -> DataFrame:
     The outcome is 'missing', 'unreadable' (no JSON array of objects, or a mistyped value),
     'rejected' (a named item lacks the category key) or, pending ``choose_items``, 'loaded'.
     """
-    items = F.transform(parse_document("body", _RAW_ITEMS), _typed_item)
+    documents = evaluate_once(files, "raw", parse_document("body", _RAW_ITEMS))
+    items = F.zip_with("raw", F.transform("raw", _typed_values), _checked_item)
     outcome = F.expr("""CASE
         WHEN body IS NULL THEN 'missing'
         WHEN items IS NULL OR array_contains(items.mistyped, true) THEN 'unreadable'
         WHEN exists(items, item -> item.name != '' AND NOT item.has_category) THEN 'rejected'
         ELSE 'loaded'
     END""")
-    parsed = evaluate_once(files, "items", items).withColumn("outcome", outcome)
-    return parsed.drop("body").dropDuplicates(["file_id"])
+    parsed = evaluate_once(documents, "items", items).withColumn("outcome", outcome)
+    return parsed.drop("body", "raw").dropDuplicates(["file_id"])
 
 
 def named_items(parsed: DataFrame) -> DataFrame:
@@ -90,7 +91,9 @@ def load_counts(parsed: DataFrame, inserted: DataFrame, rejected: DataFrame) ->
     )
 
 
-def merge_latest_prices(products: DataFrame, records: DataFrame, categories: DataFrame) -> DataFrame:
+def merge_latest_prices(
+    products: DataFrame, records: DataFrame, categories: DataFrame
+) -> DataFrame:
     """The products with each name's latest scraped price, and the ``action`` that this took.
 
     Known names keep their id, category and brand. New names are 'inserted' without an id.
@@ -111,14 +114,17 @@ def merge_latest_prices(products: DataFrame, records: DataFrame, categories: Dat
     return known.unionByName(inserted, allowMissingColumns=True)
 
 
-def _typed_item(raw: Column) -> Column:
-    """Type an item's values. Defaults fill absent keys only; an explicit null stays null."""
+def _typed_values(raw: Column) -> Column:
+    return F.struct(*[_READERS[f.data_type](raw[f.key]).alias(f.key) for f in FEED_FIELDS])
+
+
+def _checked_item(raw: Column, typed: Column) -> Column:
+    """An item's values and faults. Defaults fill absent keys only; an explicit null stays null."""
     values, faults = [], [raw.isNull()]
     for field in FEED_FIELDS:
-        given = raw[field.key]
-        typed = _READERS[field.data_type](given)
-        values.append(F.when(given.isNull(), field.if_absent).otherwise(typed).alias(field.column))
-        faults.append(is_given(given) & typed.isNull())
+        given, value = raw[field.key], typed[field.key]
+        values.append(F.when(given.isNull(), field.if_absent).otherwise(value).alias(field.column))
+        faults.append(value.isNull() & is_given(given))
     return F.struct(
         *values,
         raw["categoria"].isNotNull().alias("has_category"),

@@ -7,7 +7,7 @@ from larder.functions.numbers import is_positive
 from larder.functions.packs import label_size, label_unit
 from larder.functions.text import has_text
 from larder.functions.times import day_of, month_of
-from larder.operators.baskets import is_rankable, usable_records
+from larder.operators.baskets import eligible_products, is_rankable, usable_records, winners
 from larder.operators.product_loading import PRODUCT_KEY, resolve_categories
 from larder.operators.relational import lookup
 from larder.operators.sequences import middle_values
@@ -47,13 +47,15 @@ def audit_products(products: DataFrame, categories: DataFrame, shops: DataFrame)
 def name_collisions(records: DataFrame) -> DataFrame:
     """Names that stood for several listings on one day, where a load by name keeps only one."""
     group = ["shop_id", "scrape_day", "name"]
-    named = records.where(has_text("name", "url")).withColumn("scrape_day", day_of("scraped_at"))
-    # Collisions are rare, so a cheap test comes first and only they pay for the distinct counts.
-    colliding = (
-        named.groupBy(*group).agg(F.expr("min(url) != max(url) AS collides")).where("collides")
+    named = (
+        records.where(has_text("name", "url"))
+        .withColumn("scrape_day", day_of("scraped_at"))
+        .withColumn("digest", F.xxhash64(*group))
     )
+    # Most groups hold one record. A shuffle of numbers alone rules them out before any text moves.
+    crowded = named.groupBy("digest").agg(F.expr("min(record_id) < max(record_id) AS several"))
     return (
-        lookup(named, colliding, group, "left_semi")
+        named.join(materialize(crowded.where("several")), "digest", "left_semi")
         .groupBy(*group)
         .agg(
             F.count_distinct("url").alias("listings"),
@@ -61,6 +63,7 @@ def name_collisions(records: DataFrame) -> DataFrame:
             F.min(F.struct("landed_at", "record_id", "url", "unit_price")).alias("kept"),
             F.min(F.when(is_positive("unit_price"), F.col("unit_price"))).alias("lowest"),
         )
+        .where("listings >= 2")
         .selectExpr(
             *group,
             "listings",
@@ -72,23 +75,48 @@ def name_collisions(records: DataFrame) -> DataFrame:
     )
 
 
-def unit_price_outliers(records: DataFrame, categories: DataFrame, factor: float = 4.0) -> DataFrame:
+def unit_price_outliers(
+    records: DataFrame, categories: DataFrame, factor: float = 4.0
+) -> DataFrame:
     """Records more than ``factor`` times above or below their category's median for the month."""
     group = ["category", "scrape_month"]
     prices = usable_records(records, categories).select(
         "record_id", "shop_id", "category", month_of("scraped_at").alias(group[1]), "unit_price"
     )
     prices = materialize(prices.distinct())
-    medians = middle_values(prices, group, "unit_price")
+    medians = materialize(middle_values(prices, group, "unit_price"))
     price, median = F.col("unit_price"), F.col("lower")
     side = F.when(price > median * factor, "high").when(price < median / factor, "low")
     return (
-        lookup(prices, medians, group)
+        prices.join(medians, group)
         .select(*prices.columns, median.alias("median_unit_price"), side.alias("side"))
         .where("side IS NOT NULL")
     )
 
 
+def plausible_products(products: DataFrame, factor: float = 4.0) -> DataFrame:
+    """The rankable products priced within a factor of their category's median over all shops."""
+    rankable = products.where(is_rankable())
+    medians = materialize(middle_values(rankable, ["category_id"], "unit_price"))
+    in_range = F.col("unit_price").between(F.col("lower") / factor, F.col("lower") * factor)
+    return rankable.join(medians, "category_id").where(in_range).select(products.columns)
+
+
+def distorted_baskets(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Basket lines won by an implausible price, each with the plausible product that should win.
+
+    The ``vetted`` columns are null where the shop has no plausible product for the item.
+    """
+    line = ["shop_id", "tier", "category"]
+    winner = ["product_id", "unit_price", "line_cost"]
+    reported = winners(eligible_products(products, categories)).select(*line, *winner)
+    vetted = winners(eligible_products(plausible_products(products), categories)).select(
+        *line, *[F.col(name).alias(f"vetted_{name}") for name in winner]
+    )
+    compared = reported.join(vetted, line, "left")
+    return compared.where("product_id IS DISTINCT FROM vetted_product_id")
+
+
 def with_faults(records: DataFrame, categories: DataFrame, price_is_good: Column) -> DataFrame:
     """Add each record's ``category_id`` and its first ``fault``, which is null for a sound one."""
     fault = (

@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.json_values import as_string, member, parse_document
-from larder.functions.numbers import is_finite, parse_decimal
+from larder.functions.json_values import parse_document
+from larder.functions.numbers import parse_decimal
 from larder.operators.cache import succeeded
 from larder.operators.relational import evaluate_once, first_per_key, last_per_key
 
@@ -41,7 +41,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     the payload) or 'loaded'.
     """
     array = parse_document(F.when(succeeded(), F.col("body")), "array<variant>")
-    entries = F.transform(F.transform(F.transform(array, _entry_texts), _entry_values), _finite)
+    # Only JSON strings cast to binary, so any other value, or an entry that is no object, is null.
+    texts = array.try_cast("array<struct<data: binary, valor: binary>>")
+    entries = F.transform(texts, _typed_entry)
     all_good = F.expr("forall(entries, e -> e.ref_date IS NOT NULL AND e.rate_pct IS NOT NULL)")
     outcome = (
         F.when(all_good, "loaded")
@@ -75,7 +77,14 @@ def new_rates(received: DataFrame, stored: DataFrame) -> DataFrame:
     return first_per_key(received, RATE_KEY, ARRIVAL).join(stored, RATE_KEY, "left_anti")
 
 
-def load_counts(parsed: DataFrame, inserted: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def one_rate_per_date(rates: DataFrame) -> DataFrame:
+    """The first rate stored for each series and date, should a carried-over table repeat one."""
+    return first_per_key(rates, RATE_KEY, ["rate_id"])
+
+
+def load_counts(
+    parsed: DataFrame, inserted: DataFrame, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
     """Per payload, its outcome and the entries ``received``, ``inserted`` and ``skipped``."""
     in_period = F.filter("entries", lambda entry: entry["ref_date"].between(*period))
     received = F.when(F.col("outcome") == "loaded", F.size(in_period)).otherwise(0)
@@ -109,20 +118,9 @@ def revised_rates(received: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _entry_texts(entry: Column) -> Column:
-    return F.struct(
-        F.try_variant_get(entry, "$.data", "string").alias("date"),
-        F.replace(as_string(member(entry, "$.valor")), F.lit(","), F.lit(".")).alias("rate"),
-    )
-
-
-def _entry_values(texts: Column) -> Column:
-    year_first = F.regexp_replace(texts["date"], _DAY_FIRST_OR_ANYTHING, "$3-$2-$1")
+def _typed_entry(entry: Column) -> Column:
+    year_first = F.regexp_replace(entry["data"].cast("string"), _DAY_FIRST_OR_ANYTHING, "$3-$2-$1")
+    rate = F.replace(entry["valor"].cast("string"), F.lit(","), F.lit("."))
     return F.struct(
-        year_first.try_cast("date").alias("ref_date"),
-        parse_decimal(texts["rate"]).alias("rate_pct"),
+        year_first.try_cast("date").alias("ref_date"), parse_decimal(rate).alias("rate_pct")
     )
-
-
-def _finite(entry: Column) -> Column:
-    return entry.withField("rate_pct", F.when(is_finite(entry["rate_pct"]), entry["rate_pct"]))

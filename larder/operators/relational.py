@@ -30,7 +30,26 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
-def lookup(rows: DataFrame, details: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def once_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One of each key's identical copies. On wide rows this beats ``dropDuplicates``."""
+    return first_per_key(rows, key, key)
+
+
+def spread(documents: DataFrame) -> DataFrame:
+    """Share a scan among all cores before its bodies are parsed, if most would be idle.
+
+    Markup compresses so well that a few file splits can hold a lot of parsing. Larger inputs are
+    left alone, and parsed where they are scanned.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if documents.rdd.getNumPartitions() * 2 <= cores:
+        return documents.repartition(cores)
+    return documents
+
+
+def lookup(
+    rows: DataFrame, details: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows with a possibly hot key to details that were aggregated by that same key.
 
     Adaptive execution splits a hot partition only when both sides come straight from a shuffle.

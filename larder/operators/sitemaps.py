@@ -20,6 +20,8 @@ from larder.sources.scratch import materialize
 START_SUFFIX = "/sitemap.xml"
 PRODUCT_SITEMAP_TERM = "product"
 
+_LEVELS_PER_TABLE = 8
+
 
 def parse_sitemaps(fetches: DataFrame) -> DataFrame:
     """Successful fetches with the link arrays ``sitemaps`` and ``pages`` in place of the body.
@@ -75,14 +77,17 @@ def walk_sitemaps(fetches: DataFrame, as_of: datetime) -> DataFrame:
         )
     )
     starts = documents.where(F.col("url").endswith(START_SUFFIX))
+    indexes = documents.where("size(sitemaps) > 0")
     frontier = reached = starts.select(*ADDRESS, F.lit(0).alias("depth"))
     depth = 0
     while not frontier.isEmpty():
         depth += 1
-        linked = _addresses(documents.join(frontier, ADDRESS, "left_semi"), "sitemaps")
-        new = linked.join(reached, ADDRESS, "left_anti").withColumn("depth", F.lit(depth))
-        reached = materialize(reached.unionByName(new))
-        frontier = reached.where(F.col("depth") == depth)
+        linked = _addresses(indexes.join(frontier, ADDRESS, "left_semi"), "sitemaps")
+        new = linked.join(reached, ADDRESS, "left_anti")
+        frontier = materialize(new.withColumn("depth", F.lit(depth)))
+        reached = reached.unionByName(frontier)
+        if depth % _LEVELS_PER_TABLE == 0:
+            reached = materialize(reached)
     return reached.join(documents, ADDRESS, "left").selectExpr(
         *ADDRESS,
         "depth",

@@ -3,7 +3,7 @@
 Records are first reduced to one row per day or month, so the calendar bounds every window here.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import growth_factor
@@ -11,7 +11,8 @@ from larder.functions.text import has_text
 from larder.functions.times import day_of, month_of
 from larder.operators import baskets
 from larder.operators.baskets import usable_records
-from larder.operators.relational import first_per_key, last_per_key
+from larder.operators.rate_loading import one_rate_per_date
+from larder.operators.relational import first_per_key, last_per_key, lookup
 
 _RECENCY = ["scraped_at", "record_id"]
 
@@ -39,24 +40,22 @@ def month_end_basket_cost(
     that it is young enough for.
     """
     listing = ["shop_id", "url"]
-    usable = usable_records(records, baskets.core_items(categories)).where(has_text("url"))
-    monthly = last_per_key(
-        usable.withColumns({"scraped_in": month_of("scraped_at"), "cost": baskets.line_cost()}),
-        [*listing, "scraped_in"],
-        _RECENCY,
-    )
+    usable = usable_records(records, baskets.core_items(categories))
+    monthly = _last_of_each_month(usable, listing, "category_id", baskets.line_cost().alias("cost"))
     expires_in = F.trunc(F.date_add(day_of("scraped_at"), carry_days), "month")
-    month_ends = F.months_between(expires_in, "scraped_in").cast("int")
-    scrape_months = records.select(month_of("scraped_at").alias("month_start")).distinct()
+    month_ends = F.months_between(expires_in, "scrape_month").cast("int")
     carried = (
         monthly.select("*", F.posexplode(F.array_repeat(F.lit(0), month_ends)).alias("age", "_"))
-        .withColumn("month_start", F.add_months("scraped_in", "age"))
-        .join(scrape_months, "month_start", "left_semi")
+        .withColumn("month_start", F.add_months("scrape_month", "age"))
     )
     return (
         first_per_key(carried, [*listing, "month_start"], ["age"])
         .groupBy("shop_id", "month_start", "category_id")
-        .agg(F.expr("count(*) AS n"), F.expr("count_if(age > 0) AS old"), F.expr("min(cost) AS line"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("age") > 0).alias("old"),
+            F.min("cost").alias("line"),
+        )
         .groupBy("shop_id", "month_start")
         .agg(
             F.sum("n").alias("listings"),
@@ -64,6 +63,7 @@ def month_end_basket_cost(
             F.count("*").alias("core_items"),
             F.sum("line").alias("cheapest_core"),
         )
+        .where(F.col("month_start").isin(records.select(month_of("scraped_at")).distinct()))
     )
 
 
@@ -87,7 +87,8 @@ def basket_changes(records: DataFrame, categories: DataFrame) -> DataFrame:
     return (
         picks.groupBy("shop_id", "scrape_day")
         .agg(F.expr(basket).alias("now"))
-        .withColumns({"previous_day": F.lag("scrape_day").over(days), "was": F.lag("now").over(days)})
+        .withColumn("previous_day", F.lag("scrape_day").over(days))
+        .withColumn("was", F.lag("now").over(days))
         .withColumn("category", F.expr("explode(array_union(map_keys(was), map_keys(now)))"))
         .selectExpr("*", "was[category] AS old", "now[category] AS new")
         .where("old.unit_price IS DISTINCT FROM new.unit_price")
@@ -106,12 +107,8 @@ def basket_changes(records: DataFrame, categories: DataFrame) -> DataFrame:
 def observed_inflation(records: DataFrame, categories: DataFrame) -> DataFrame:
     """A chained Jevons index per category, from listings priced in two months running."""
     listing = ["shop_id", "url", "category"]
-    usable = usable_records(records, categories).where(has_text("url"))
-    monthly = last_per_key(
-        usable.withColumns({"scrape_month": month_of("scraped_at"), "log": F.log("unit_price")}),
-        [*listing, "scrape_month"],
-        _RECENCY,
-    )
+    usable = usable_records(records, categories)
+    monthly = _last_of_each_month(usable, listing, F.log("unit_price").alias("log"))
     so_far = Window.partitionBy("category").orderBy("scrape_month")
     return (
         _with_last_month(monthly, listing, "log")
@@ -138,14 +135,14 @@ def inflation_against_official(
             F.expr("try_divide(sum(cheapest), sum(last_month))").alias("basket_factor"),
         )
     )
-    official = rates.select(
+    official = one_rate_per_date(rates).select(
         "series_id",
         F.col("ref_date").alias("scrape_month"),
         growth_factor("rate_pct").alias("official_factor"),
     )
+    located = changes.join(shops.select("shop_id", "series_id"), "shop_id", "left")
     return (
-        changes.join(shops.select("shop_id", "series_id"), "shop_id", "left")
-        .join(official, ["series_id", "scrape_month"], "left")
+        lookup(located, official, ["series_id", "scrape_month"], "left")
         .select(*changes.columns, "official_factor")
         .withColumn("real_factor", F.try_divide("basket_factor", "official_factor"))
     )
@@ -153,14 +150,12 @@ def inflation_against_official(
 
 def catalog_churn(records: DataFrame) -> DataFrame:
     """Per shop and scrape day, the listings shown, first seen, back again, and gone."""
-    sightings = (
-        records.where(has_text("url"))
-        .select("shop_id", "url", day_of("scraped_at").alias("scrape_day"))
-        .distinct()
-    )
-    last_seen = F.lag("scrape_day").over(Window.partitionBy("shop_id", "url").orderBy("scrape_day"))
     days = (
-        sightings.withColumn("last_seen", last_seen)
+        records.where(has_text("url"))
+        .groupBy("shop_id", "url")
+        .agg(F.sort_array(F.collect_set(day_of("scraped_at"))).alias("days"))
+        .selectExpr("shop_id", "days", "posexplode(days) AS (place, scrape_day)")
+        .withColumn("last_seen", F.expr("get(days, place - 1)"))
         .groupBy("shop_id", "scrape_day", "last_seen")
         .count()
         .groupBy("shop_id", "scrape_day")
@@ -185,6 +180,13 @@ def catalog_churn(records: DataFrame) -> DataFrame:
     )
 
 
+def _last_of_each_month(records: DataFrame, listing: list[str], *values: Column | str) -> DataFrame:
+    """The values of each listing's latest record in each ``scrape_month``."""
+    month = month_of("scraped_at").alias("scrape_month")
+    narrow = records.where(has_text("url")).select(*listing, *_RECENCY, month, *values)
+    return last_per_key(narrow, [*listing, "scrape_month"], _RECENCY)
+
+
 def _with_last_month(monthly: DataFrame, key: list[str], value: str) -> DataFrame:
     """Add ``last_month``, the key's value one calendar month earlier; null after a gap."""
     months = Window.partitionBy(*key).orderBy("scrape_month")

@@ -6,7 +6,7 @@ from datetime import datetime
 from larder.operators.rate_loading import DEFAULT_PERIOD, Period
 from larder.plans.loads import LoadReport, load_rates, load_scraped_feed
 from larder.plans.reports import Reports, publish_reports
-from larder.plans.scraping import scrape_feed
+from larder.plans.scraping import scrape_dataset
 from larder.sources.dataset import Dataset
 from larder.sources.store import create_store
 
@@ -30,13 +30,7 @@ def run_all(
     """
     store = create_store(data.spark, f"{location}/store", data.table("basket_categories"))
     rates = load_rates(data.documents("index_payloads"), store.location, period)
-    feed = scrape_feed(
-        data.documents("sitemap_fetches"),
-        data.documents("page_fetches"),
-        data.table("url_rules"),
-        as_of,
-        f"{location}/feed",
-    )
+    feed = scrape_dataset(data, as_of, f"{location}/feed")
     products = load_scraped_feed(feed.read(), store.location)
     reports = publish_reports(data.table("shops"), store.location, f"{location}/reports")
     return RunSummary(rates, products, reports)

@@ -37,7 +37,9 @@ class LoadReport:
         return self.received - self.inserted
 
 
-def load_rates(payloads: DataFrame, store_location: str, period: Period = DEFAULT_PERIOD) -> LoadReport:
+def load_rates(
+    payloads: DataFrame, store_location: str, period: Period = DEFAULT_PERIOD
+) -> LoadReport:
     """Store the period's new monthly rates from the payloads that are valid as a whole."""
     store = create_store(payloads.sparkSession, store_location)
     stored = store.rates.read()
@@ -58,18 +60,25 @@ def read_feed_items(files: DataFrame) -> DataFrame:
 
 
 def load_feed_files(files: DataFrame, store_location: str) -> LoadReport:
-    """Store the new products of JSON feed files, each file wholly or not at all."""
+    """Store the new products of JSON feed files, each file wholly or not at all.
+
+    A file with a null price could pass on a rerun, once a later file has claimed that name. So
+    rejections are recorded before any product is, and they stand.
+    """
     store = create_store(files.sparkSession, store_location)
-    stored = store.products.read()
+    stored, rejected_before = store.products.read(), store.rejected_files.read()
     parsed = materialize(product_loading.parse_feed_files(files))
-    new, rejected = product_loading.choose_items(parsed, stored, store.categories.read())
+    candidates = parsed.join(rejected_before, "file_id", "left_anti")
+    new, rejected = product_loading.choose_items(candidates, stored, store.categories.read())
     new = with_new_ids(new, stored, "product_id", product_loading.ARRIVAL)
+    store.rejected_files.append(rejected)
     store.products.append(new)
-    return _report(store, "feed_files", product_loading.load_counts(parsed, new, rejected), new)
+    outcomes = product_loading.load_counts(parsed, new, store.rejected_files.read())
+    return _report(store, "feed_files", outcomes, new)
 
 
 def load_scraped_feed(feed: DataFrame, store_location: str) -> LoadReport:
-    """Store the new products of a scrape's feed. Its records have no order but that of their URLs."""
+    """Store the new products of a scrape's feed. Of equal names, the first by URL wins."""
     store = create_store(feed.sparkSession, store_location)
     stored = store.products.read()
     feed = materialize(feed)

@@ -2,11 +2,13 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators import baskets, inflation
+from larder.session import run_together
 from larder.sources.scratch import materialize
 from larder.sources.store import PriceStore
 from larder.sources.table import publish
@@ -50,12 +52,11 @@ def publish_reports(shops: DataFrame, store_location: str, report_location: str)
         tables[f"{tier}_core"] = baskets.core_report(basket)
         tables[f"{tier}_full"] = baskets.full_report(basket)
 
-    reports = Reports(
-        **{
-            name: publish(_in_reading_order(rows), f"{report_location}/{name}")
-            for name, rows in tables.items()
-        }
-    )
+    writes = [
+        partial(publish, _in_reading_order(rows), f"{report_location}/{name}")
+        for name, rows in tables.items()
+    ]
+    reports = Reports(**dict(zip(tables, run_together(store.spark, *writes))))
     for reason, count in reports.omitted_shops.groupBy("reason").count().collect():
         log.warning("%d shops omitted for %s; see %s/omitted_shops", count, reason, report_location)
     return reports

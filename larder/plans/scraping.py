@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import day_of
 from larder.operators import cache, offers, sitemaps
-from larder.operators.relational import lookup
+from larder.operators.relational import once_per_key
+from larder.session import run_together
+from larder.sources.dataset import Dataset
 from larder.sources.feeds import Feed
 from larder.sources.scratch import materialize
 from larder.sources.table import publish
@@ -29,15 +31,23 @@ def scrape_feed(
     """
     pages = materialize(offers.scrape(sitemap_fetches, page_fetches, rules, as_of))
     feed = Feed(pages.sparkSession, feed_location)
-    feed.replace(pages.where("priced"))
-
     location = f"{feed_location}/unreadable_pages"
-    unreadable = publish(pages.where("unreadable").select("shop_id", "url", "fetch_id"), location)
+    _, unreadable = run_together(
+        pages.sparkSession,
+        lambda: feed.replace(pages.where("priced")),
+        lambda: publish(pages.where("unreadable").select(*cache.ADDRESS, "fetch_id"), location),
+    )
     if count := unreadable.count():
         log.warning("%d pages hold JSON that cannot be read; see %s", count, location)
     return feed
 
 
+def scrape_dataset(data: Dataset, as_of: datetime, feed_location: str) -> Feed:
+    """Run ``scrape_feed`` on a dataset's cache and rules."""
+    fetches = data.documents("sitemap_fetches"), data.documents("page_fetches")
+    return scrape_feed(*fetches, data.table("url_rules"), as_of, feed_location)
+
+
 def write_crawl_frontier(
     sitemap_fetches: DataFrame,
     page_fetches: DataFrame,
@@ -53,8 +63,8 @@ def write_crawl_frontier(
 def export_latest_scrapes(records: DataFrame, feed_location: str) -> Feed:
     """Replace the feed with the records of each shop's last scrape day, however dirty."""
     dated = records.withColumn("day", day_of("scraped_at"))
-    last_days = dated.groupBy("shop_id").agg(F.max("day").alias("day"))
-    latest = lookup(dated, last_days, ["shop_id", "day"], "left_semi")
-    feed = Feed(records.sparkSession, feed_location, extra_keys="record_id bigint")
-    feed.replace(latest.dropDuplicates(["record_id"]))
+    last_days = materialize(dated.groupBy("shop_id").agg(F.max("day").alias("day")))
+    latest = dated.join(last_days, ["shop_id", "day"], "left_semi")
+    feed = Feed(records.sparkSession, feed_location, with_record_id=True)
+    feed.replace(materialize(once_per_key(latest, ["record_id"])))
     return feed

@@ -8,6 +8,7 @@ from larder.functions.times import month_of
 from larder.operators.listings import price_intervals
 from larder.operators.product_loading import merge_latest_prices
 from larder.operators.quality import with_faults
+from larder.session import run_together
 from larder.sources import schemas
 from larder.sources.table import Table, publish
 
@@ -43,11 +44,15 @@ class RecordArchive:
 
     def deliver(self, records: DataFrame, categories: DataFrame) -> None:
         """Add the records not stored yet. Only the months that they fall in are searched."""
-        judged = with_faults(records, categories, is_positive("price")).withColumns(
+        checked = with_faults(records, categories, is_positive("price")).withColumns(
             {"verdict": F.col("fault"), "scrape_month": month_of("scraped_at")}
         )
-        self.archive.append_missing(judged.where("fault IS NULL"), ["record_id"])
-        self.quarantine.append_missing(judged.where("fault IS NOT NULL"), ["record_id"])
+        sound, faulty = checked.where("fault IS NULL"), checked.where("fault IS NOT NULL")
+        run_together(
+            records.sparkSession,
+            lambda: self.archive.append_missing(sound, ["record_id"]),
+            lambda: self.quarantine.append_missing(faulty, ["record_id"]),
+        )
 
     def summary(self) -> DataFrame:
         """Stored records, their shops, and those that landed in a later month, per verdict."""

@@ -77,7 +77,8 @@ def city_split_basket(spark: SparkSession, folder: str) -> DataFrame:
 
 def _core_report(spark: SparkSession, folder: str, tier: str) -> DataFrame:
     products, categories = read_tables(spark, folder, *_SHELVES)
-    return baskets.core_report(baskets.report_lines(products, baskets.core_items(categories), [tier]))
+    lines = baskets.report_lines(products, baskets.core_items(categories), [tier])
+    return baskets.core_report(lines)
 
 
 def _full_report(spark: SparkSession, folder: str, tier: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import cache, offers, sitemaps, url_rules
+from larder.operators import cache, crawl_activity, offers, sitemaps, url_rules
 from larder.plans import scraping
 from larder.sources import scratch
 from larder.sources.dataset import Dataset
@@ -17,7 +17,8 @@ def fresh_pages(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> Da
     """The latest successful snapshot of each product page that is at most 24 hours old."""
     fresh = cache.fresh_fetches(Dataset(spark, folder).table("page_fetches"), as_of)
     size = F.length("body").cast("bigint").alias("body_chars")
-    return cache.latest_fetches(fresh.select(*cache.ADDRESS, "fetch_id", "status", "fetched_at", size))
+    snapshots = fresh.select(*cache.ADDRESS, "fetch_id", "status", "fetched_at", size)
+    return cache.latest_fetches(snapshots)
 
 
 def expand_sitemap_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,14 +88,8 @@ def price_page_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 def scrape_product_feed(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Scrape the cache into a JSON feed of classified offers, and read the feed back."""
-    data = Dataset(spark, folder)
-    feed = scraping.scrape_feed(
-        data.documents("sitemap_fetches"),
-        data.documents("page_fetches"),
-        data.table("url_rules"),
-        as_of,
-        scratch.new_location(spark, "feed"),
-    )
+    location = scratch.new_location(spark, "feed")
+    feed = scraping.scrape_dataset(Dataset(spark, folder), as_of, location)
     offer = ["category", "name", "brand", "price", "pack_label", "unit_price"]
     return feed.read().select(*cache.ADDRESS, *offer)
 
@@ -117,6 +112,11 @@ def crawl_yield(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> Da
     return offers.scrape_funnel(data.table("shops"), urls, data.documents("page_fetches"), as_of)
 
 
+def audit_crawl_politeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop and day, the page requests that came too fast or that the cache could serve."""
+    return crawl_activity.politeness(Dataset(spark, folder).table("page_fetches"))
+
+
 def _offers_on_all_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = Dataset(spark, folder).documents("page_fetches")
     return offers.extract_offers(pages.where(cache.succeeded()))

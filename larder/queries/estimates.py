@@ -1,4 +1,4 @@
-"""Queries that learn from the data. Those with a cutoff are judged only on what follows it."""
+"""Queries that learn from the data. Those with a cutoff learn before it and predict after it."""
 
 from datetime import datetime
 
@@ -15,21 +15,25 @@ from larder.models import (
     price_tiers,
     rule_suggestions,
 )
+from larder.operators.baskets import basket_totals
 from larder.operators.sitemaps import listed_urls
 from larder.sources.dataset import Dataset, read_tables
 
 CUTOFF = datetime(2025, 1, 1)
-FORECAST_YEAR = 2024
+TEST_YEAR = 2024
+COMING_YEAR = 2025
 
 
-def learn_product_category(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
+def learn_product_category(
+    spark: SparkSession, folder: str, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The basket category predicted from each name, to recover missing or misspelt ones."""
     inputs = read_tables(spark, folder, "feed_records", "basket_categories")
     return categories.categorize_new_records(*inputs, cutoff)
 
 
 def learn_fair_unit_price(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """The unit price to expect of each new offer, to judge it as cheap or dear."""
+    """The unit price to expect of each new offer, to tell whether it is cheap or dear."""
     inputs = read_tables(spark, folder, "feed_records", "basket_categories")
     return fair_prices.expected_unit_prices(*inputs, cutoff)
 
@@ -39,11 +43,18 @@ def predict_price_changes(spark: SparkSession, folder: str, cutoff: datetime = C
     return price_changes.predict_changes(Dataset(spark, folder).table("feed_records"), cutoff)
 
 
-def forecast_index_rates(spark: SparkSession, folder: str, year: int = FORECAST_YEAR) -> DataFrame:
+def forecast_index_rates(spark: SparkSession, folder: str, year: int = TEST_YEAR) -> DataFrame:
     """A year of forecast monthly inflation for every series, beside the stored rates."""
     return forecasts.backtest(Dataset(spark, folder).table("stored_rates"), year)
 
 
+def project_basket_costs(spark: SparkSession, folder: str, year: int = COMING_YEAR) -> DataFrame:
+    """What each shop's baskets will cost in each month of the year, if the forecast holds."""
+    totals = basket_totals(*read_tables(spark, folder, "stored_products", "basket_categories"))
+    shops, rates = read_tables(spark, folder, "shops", "stored_rates")
+    return forecasts.project_baskets(totals, shops, rates, year)
+
+
 def shop_price_levels(spark: SparkSession, folder: str) -> DataFrame:
     """How dear each shop is overall, allowing for the different goods that shops sell."""
     return price_levels.shop_price_levels(Dataset(spark, folder).table("stored_products"))
@@ -70,3 +81,9 @@ def suggest_url_rules(spark: SparkSession, folder: str) -> DataFrame:
 def build_master_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """All shops' listings merged into real products, each with a name, brand and pack size."""
     return catalog.build_catalog(*read_tables(spark, folder, "stored_products", "feed_records"))
+
+
+def map_listings_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The master catalog's product for each way in which a shop has listed something."""
+    inputs = read_tables(spark, folder, "stored_products", "feed_records")
+    return catalog.match_listings(*inputs).select("shop_id", "url", "name", "brand", "catalog_id")

@@ -43,6 +43,12 @@ def audit_stored_products(spark: SparkSession, folder: str) -> DataFrame:
     return quality.audit_products(*inputs)
 
 
+def audit_basket_winners(spark: SparkSession, folder: str) -> DataFrame:
+    """Report lines won by an implausible price, and the product that should stand there."""
+    inputs = read_tables(spark, folder, "stored_products", "basket_categories")
+    return quality.distorted_baskets(*inputs)
+
+
 def feed_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Names that stand for several listings in one scrape, where a load would lose products."""
     return quality.name_collisions(Dataset(spark, folder).table("feed_records"))

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT DISTINCT *, date_trunc('month', scraped_at)::DATE AS scrape_month,
            CASE WHEN coalesce(name, '') = '' THEN 'no_name'
                 WHEN category_id IS NULL THEN 'unknown_category'
@@ -8,5 +8,5 @@ WITH judged AS (
 )
 SELECT scrape_month, verdict, count(*) AS records, count(DISTINCT shop_id) AS shops,
        count(*) FILTER (date_trunc('month', landed_at) > scrape_month) AS late_records
-FROM judged
+FROM checked
 GROUP BY ALL

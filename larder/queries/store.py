@@ -11,11 +11,10 @@ from larder.plans import end_to_end, loads, reports, scraping, upkeep
 from larder.queries.crawl import AS_OF
 from larder.sources import scratch
 from larder.sources.dataset import Dataset
-from larder.sources.schemas import OFFER_COLUMNS
+from larder.sources.schemas import OFFER_COLUMNS, OFFER_DETAILS
 from larder.sources.store import create_store, scratch_store
 
 SECOND_DELIVERY = datetime(2024, 12, 1)
-OFFER_DETAILS = OFFER_COLUMNS[1:]
 
 
 def create_price_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +59,9 @@ def product_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the product load: each feed file's outcome and its item counts."""
     data = Dataset(spark, folder)
     parsed = scratch.materialize(product_loading.parse_feed_files(data.documents("feed_files")))
-    choice = product_loading.choose_items(parsed, *data.tables("stored_products", "basket_categories"))
-    return product_loading.load_counts(parsed, *choice)
+    stored, categories = data.tables("stored_products", "basket_categories")
+    inserted, rejected = product_loading.choose_items(parsed, stored, categories)
+    return product_loading.load_counts(parsed, inserted, rejected)
 
 
 def load_product_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.queries.store import OFFER_DETAILS
+from larder.sources import scratch
 from larder.sources.dataset import Dataset
-from larder.sources.scratch import new_location
+from larder.sources.schemas import OFFER_DETAILS
 from larder.sources.store import scratch_store
-from larder.streaming import crawl, loads, prices
+from larder.streaming.wiring import wire
 
 
 def stream_product_load(spark: SparkSession, folder: str) -> DataFrame:
     """Insert new products as feed records arrive; the first record of a name wins."""
     data = Dataset(spark, folder)
     store = scratch_store(data, products=data.table("stored_products"))
-    job = loads.ProductLoad(spark, new_location(spark, "stream"), store.location)
-    inserted = job.catch_up(data.stream("feed_records"))
+    inserted = _catch_up("product_load", data, store.location)
     return inserted.select("shop_id", "name", "record_id", "category_id", *OFFER_DETAILS)
 
 
@@ -22,53 +21,44 @@ def stream_index_load(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the stored inflation series up to date as payloads arrive."""
     data = Dataset(spark, folder)
     store = scratch_store(data, rates=data.table("stored_rates"))
-    job = loads.RateLoad(spark, new_location(spark, "stream"), store.location)
-    return job.catch_up(data.stream("index_payloads"))
+    return _catch_up("index_load", data, store.location)
 
 
 def stream_page_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Turn product pages into feed records as they are fetched."""
-    data = Dataset(spark, folder)
-    job = crawl.PageOffers(spark, new_location(spark, "stream"), data.table("url_rules"))
-    return job.catch_up(data.stream("page_fetches"))
+    return _catch_up("page_offers", Dataset(spark, folder))
 
 
 def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain every listing's latest price from a feed with late and repeated records."""
-    job = prices.LatestPrices(spark, new_location(spark, "stream"))
-    return job.catch_up(Dataset(spark, folder).stream("feed_records"))
+    return _catch_up("latest_prices", Dataset(spark, folder))
 
 
 def stream_live_basket(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each shop's cheapest and dearest basket current as prices arrive."""
-    data = Dataset(spark, folder)
-    job = prices.LiveBasket(spark, new_location(spark, "stream"), data.table("basket_categories"))
-    return job.catch_up(data.stream("feed_records"))
+    return _catch_up("live_basket", Dataset(spark, folder))
 
 
 def stream_weekly_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain weekly unit price statistics per province and item, counting late arrivals."""
-    data = Dataset(spark, folder)
-    lookups = data.tables("basket_categories", "shops")
-    job = prices.WeeklyPrices(spark, new_location(spark, "stream"), *lookups)
-    return job.catch_up(data.stream("feed_records"))
+    return _catch_up("weekly_prices", Dataset(spark, folder))
 
 
 def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise an alert whenever a listing's price moves by a fifth or more."""
-    job = prices.PriceAlerts(spark, new_location(spark, "stream"))
-    return job.catch_up(Dataset(spark, folder).stream("feed_records"))
+    return _catch_up("price_alerts", Dataset(spark, folder))
 
 
 def stream_crawl_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group arriving page fetches into crawl runs per shop, with their error counts."""
-    job = crawl.CrawlSessions(spark, new_location(spark, "stream"))
-    return job.catch_up(Dataset(spark, folder).stream("page_fetches"))
+    return _catch_up("crawl_sessions", Dataset(spark, folder))
 
 
 def stream_listing_fetch_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Match listed basket URLs with page fetches, to see which were fetched within an hour."""
-    data = Dataset(spark, folder)
-    job = crawl.FetchLag(spark, new_location(spark, "stream"), data.table("url_rules"))
-    events = crawl.crawl_events(data.stream("sitemap_fetches"), data.stream("page_fetches"))
-    return job.catch_up(events)
+    return _catch_up("listing_fetch_lag", Dataset(spark, folder))
+
+
+def _catch_up(name: str, data: Dataset, store_location: str | None = None) -> DataFrame:
+    job, stream = wire(name, data, scratch.new_location(data.spark, name), store_location)
+    return job.catch_up(stream)

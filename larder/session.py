@@ -1,5 +1,10 @@
-"""Spark sessions and the settings that the jobs count on."""
+"""Spark sessions, the settings that the jobs count on, and running jobs side by side."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -12,6 +17,8 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
+            # Large shuffles report only average block sizes by default, which would hide skew.
+            "spark.shuffle.accurateBlockSkewedFactor": "5",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -40,3 +47,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that none leaves the cluster idle for the next."""
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        runs = [pool.submit(copy_context().run, target) for target in targets]
+    return [run.result() for run in runs]

@@ -1,9 +1,17 @@
 """A folder of Parquet input tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.defaults import standard_basket, standard_url_rules
+from larder.operators.relational import spread
 from larder.session import apply_defaults
-from larder.sources import schemas
+from larder.sources import filesystem, schemas
+
+log = logging.getLogger(__name__)
+
+_STANDARD_TABLES = {"basket_categories": standard_basket, "url_rules": standard_url_rules}
 
 
 class Dataset:
@@ -14,23 +22,20 @@ class Dataset:
         self.folder = str(folder).rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        """One table."""
-        reader = self.spark.read.schema(schemas.BY_TABLE[name])
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        """One table. The basket and the URL rules may be left out, to use the standard ones."""
+        location = f"{self.folder}/{name}.parquet"
+        if name in _STANDARD_TABLES and not filesystem.exists(self.spark, location):
+            log.info("%s is absent; using the standard table", location)
+            return _STANDARD_TABLES[name](self.spark)
+        return self.spark.read.schema(schemas.BY_TABLE[name]).parquet(location)
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables, in the order named."""
         return [self.table(name) for name in names]
 
     def documents(self, name: str) -> DataFrame:
-        """A table whose bodies are about to be parsed.
-
-        Markup compresses so well that a few file splits can hold a lot of parsing, so a table
-        with fewer splits than there are cores is spread out. Larger ones are parsed as scanned.
-        """
-        rows = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+        """A table whose bodies are about to be parsed."""
+        return spread(self.table(name))
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its present and future files."""

@@ -1,31 +1,51 @@
-"""Product feeds: UTF-8 JSON records with Portuguese keys, one per line, in a folder per shop."""
+"""Product feeds: each shop's offers as UTF-8 JSON records with Portuguese keys.
 
-from pyspark.sql import DataFrame, SparkSession
+A line of a feed file is ``{"shop_id": 7, "records": [...]}``, where the array has the form that
+the loader accepts as a feed file. Small shops thus share files instead of needing a folder each,
+and a large shop's feed runs over many lines, which are written and read in parallel.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import is_finite
-from larder.sources.schemas import FEED_FIELDS
+from larder.functions.numbers import finite_or_null
+from larder.operators.relational import lookup
+from larder.sources.schemas import FEED_FIELDS, FeedField
 from larder.sources.table import Table
 
+RECORDS_PER_LINE = 1000
 
-class Feed:
-    """The feeds of all shops under one location.
-
-    Every record has every key, with explicit nulls. ``extra_keys`` declares further ones, such
-    as ``"record_id bigint"``.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, extra_keys: str | None = None):
-        keys = [f"{field.key} {field.data_type}" for field in FEED_FIELDS]
-        schema = ", ".join(filter(None, ["shop_id bigint", *keys, extra_keys]))
-        self.table = Table(spark, location, schema, partition_by="shop_id", file_format="json")
 
-    def replace(self, offers: DataFrame) -> None:
-        """Replace the earlier feeds. JSON has no infinity or NaN, so those are written as null."""
-        numbers = [field.column for field in FEED_FIELDS if field.data_type == "double"]
-        records = offers.withColumns({n: F.when(is_finite(n), F.col(n)) for n in numbers})
-        self.table.replace(records.withColumnsRenamed({f.column: f.key for f in FEED_FIELDS}))
+class Feed:
+    """The feeds of all shops under one location. Every record has every key, nulls included."""
+
+    def __init__(self, spark: SparkSession, location: str, with_record_id: bool = False):
+        record_id = [FeedField("record_id", "record_id", "bigint")] if with_record_id else []
+        self.fields = record_id + FEED_FIELDS
+        keys = ", ".join(f"{field.key}: {field.data_type}" for field in self.fields)
+        schema = f"shop_id bigint, records array<struct<{keys}>>"
+        self.table = Table(spark, location, schema, file_format="json")
+
+    def replace(self, offers: DataFrame, records_per_line: int = RECORDS_PER_LINE) -> None:
+        """Replace the earlier feeds with distinct offers, which are scanned twice."""
+        records = offers.select("shop_id", F.struct(*map(_json_value, self.fields)).alias("record"))
+        lines = F.ceil(F.count("*") / records_per_line)
+        sizes = offers.groupBy("shop_id").agg(lines.alias("lines"))
+        self.table.replace(
+            lookup(records, sizes.where("lines > 1"), ["shop_id"], "left")
+            .groupBy("shop_id", F.pmod(F.xxhash64("record"), "lines"))
+            .agg(F.sort_array(F.collect_list("record")).alias("records"))
+        )
 
     def read(self) -> DataFrame:
         """The current records with ``shop_id``, under the library's column names."""
-        return self.table.read().withColumnsRenamed({f.key: f.column for f in FEED_FIELDS})
+        records = self.table.read().select("shop_id", F.inline("records"))
+        return records.toDF("shop_id", *[field.column for field in self.fields])
+
+
+def _json_value(field: FeedField) -> Column:
+    """The field under its key. JSON has no infinity or NaN, so those become null."""
+    value = F.col(field.column)
+    if field.data_type == "double":
+        value = finite_or_null(value)
+    return value.alias(field.key)

@@ -2,7 +2,7 @@
 
 Files lie in subfolders such as ``shop_id=7`` or ``series_id=433``, unless the caller names the
 one shop or series they all belong to. A file's time is its modification time, and its id is a
-hash of the path kept in ``source``.
+hash of that time and its path, which is kept in ``source``. A corrected file is thus a new one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +41,7 @@ def _read_files(spark: SparkSession, location: str, owner: str, owner_id: int |
     if owner_id is not None or owner not in files.columns:
         files = files.withColumn(owner, F.lit(owner_id))
     return files.select(
-        F.xxhash64("path").alias("file_id"),
+        F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col(owner).cast("bigint"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),
         _text(F.col("content")).alias("body"),

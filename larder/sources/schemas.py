@@ -19,7 +19,8 @@ FEED_FILES = "file_id bigint, shop_id bigint, landed_at timestamp_ntz, body stri
 # What every table of offers says about one of them. The price is for a pack, the unit price for
 # a kilogram or litre.
 OFFER = "name string, brand string, price double, pack_label string, unit_price double, url string"
-OFFER_COLUMNS = ["name", "brand", "price", "pack_label", "unit_price", "url"]
+OFFER_DETAILS = ["brand", "price", "pack_label", "unit_price", "url"]
+OFFER_COLUMNS = ["name", *OFFER_DETAILS]
 
 FEED_RECORDS = (
     "record_id bigint, shop_id bigint, scraped_at timestamp_ntz, landed_at timestamp_ntz, "

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.defaults import standard_basket
-from larder.session import apply_defaults
+from larder.session import apply_defaults, run_together
 from larder.sources import schemas, scratch
 from larder.sources.dataset import Dataset
 from larder.sources.table import Table
 
 
 class PriceStore:
-    """The tables ``categories``, ``products`` and ``rates`` under one location."""
+    """The tables ``categories``, ``products`` and ``rates`` under one location.
+
+    ``rejected_files`` is the product load's memory of the feed files that it turned down.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = apply_defaults(spark)
@@ -18,6 +21,7 @@ class PriceStore:
         self.categories = Table(spark, f"{self.location}/categories", schemas.CATEGORIES)
         self.products = Table(spark, f"{self.location}/products", schemas.PRODUCTS)
         self.rates = Table(spark, f"{self.location}/rates", schemas.RATES)
+        self.rejected_files = Table(spark, f"{self.location}/rejected_files", "file_id bigint")
 
 
 def create_store(
@@ -34,13 +38,12 @@ def create_store(
     collected, and fill only tables that do not exist yet.
     """
     store = PriceStore(spark, location)
-    if store.categories.read().isEmpty():
-        store.categories.replace(standard_basket(spark) if categories is None else categories)
-    for table, rows in ((store.products, products), (store.rates, rates)):
-        if rows is None:
-            table.create()
-        elif not table.folders():
-            table.replace(rows)
+    run_together(
+        spark,
+        lambda: _seed_categories(store.categories, categories),
+        lambda: store.products.create(products),
+        lambda: store.rates.create(rates),
+    )
     return store
 
 
@@ -50,3 +53,8 @@ def scratch_store(
     """A throwaway store with the dataset's basket definition, and any rows to start from."""
     location = scratch.new_location(data.spark, "store")
     return create_store(data.spark, location, data.table("basket_categories"), products, rates)
+
+
+def _seed_categories(table: Table, categories: DataFrame | None) -> None:
+    if table.read().isEmpty():
+        table.replace(standard_basket(table.spark) if categories is None else categories)

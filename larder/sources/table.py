@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.operators.relational import first_per_key, lookup
+from larder.operators.relational import first_per_key, lookup, once_per_key
 from larder.sources import filesystem
 
 _PREFIX = "commit="
@@ -66,10 +66,10 @@ class Table:
         """The partitions that the rows belong to, for tables divided by day, week or month."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
-    def create(self) -> None:
-        """Make the table, empty, unless it exists."""
+    def create(self, rows: DataFrame | None = None) -> None:
+        """Make the table, empty or with the given rows, unless it exists."""
         if not self.folders():
-            self.replace(self._no_rows())
+            self.replace(self._no_rows() if rows is None else rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
@@ -77,7 +77,7 @@ class Table:
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add one row for each key not yet stored. Rows with equal keys must be copies."""
-        missing = rows.dropDuplicates(list(key))
+        missing = once_per_key(rows, key)
         if self.folders():
             stored = (
                 self.read_partitions(self.partitions_of(rows)) if self.partition_by else self.read()

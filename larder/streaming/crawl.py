@@ -9,7 +9,7 @@ from larder.functions.times import day_of
 from larder.operators import crawl_activity
 from larder.operators.cache import ADDRESS, succeeded
 from larder.operators.offers import read_basket_pages
-from larder.operators.relational import lookup
+from larder.operators.relational import lookup, spread
 from larder.operators.sitemaps import parse_sitemaps
 from larder.operators.url_rules import basket_urls
 from larder.sources.table import KeyedTable, Table
@@ -30,7 +30,8 @@ class PageOffers(StreamJob):
         self.unreadable = Table(spark, f"{location}/unreadable_pages", f"{_FETCH}, day date", "day")
 
     def apply(self, batch: DataFrame) -> None:
-        pages = self.keep(read_basket_pages(batch, self.rules).withColumn("day", day_of("fetched_at")))
+        offers = read_basket_pages(spread(batch), self.rules)
+        pages = self.keep(offers.withColumn("day", day_of("fetched_at")))
         self.feed.append_missing(pages.where("priced"), ["fetch_id"])
         self.unreadable.append_missing(pages.where("unreadable"), ["fetch_id"])
 
@@ -91,7 +92,8 @@ class FetchLag(StreamJob):
         self.rules = rules
         match = """sitemap_fetch_id bigint, url string, shop_id bigint, page_fetch_id bigint,
             lag_ms bigint"""
-        self.events = Table(spark, f"{location}/events", f"{_FETCH}, is_page boolean, day date", "day")
+        event = f"{_FETCH}, is_page boolean, day date"
+        self.events = Table(spark, f"{location}/events", event, "day")
         self.matches = KeyedTable(spark, f"{location}/matches", match, ["sitemap_fetch_id", "url"])
 
     def apply(self, batch: DataFrame) -> None:

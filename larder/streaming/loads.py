@@ -9,7 +9,8 @@ from larder.operators import rate_loading
 from larder.operators.product_loading import PRODUCT_KEY
 from larder.operators.quality import with_faults
 from larder.operators.rate_loading import DEFAULT_PERIOD, RATE_KEY, Period
-from larder.operators.relational import first_per_key, with_new_ids
+from larder.operators.relational import first_per_key, spread, with_new_ids
+from larder.session import run_together
 from larder.sources import schemas
 from larder.sources.store import create_store
 from larder.sources.table import Table
@@ -27,14 +28,19 @@ class ProductLoad(StreamJob):
             self.store.products.location,
             f"{schemas.PRODUCTS}, landed_at timestamp_ntz, record_id bigint",
         )
-        self.set_aside = Table(spark, f"{location}/set_aside", f"{schemas.FEED_RECORDS}, fault string")
+        self.set_aside = Table(
+            spark, f"{location}/set_aside", f"{schemas.FEED_RECORDS}, fault string"
+        )
 
     def apply(self, batch: DataFrame) -> None:
-        judged = with_faults(batch, self.store.categories.read(), F.col("price").isNotNull())
-        judged = self.keep(judged)
-        self.set_aside.append_missing(judged.where("fault IS NOT NULL"), ["record_id"])
-        accepted = judged.where("fault IS NULL")
-        insert_first(self.products, accepted, PRODUCT_KEY, ["landed_at", "record_id"], "product_id")
+        checked = with_faults(batch, self.store.categories.read(), F.col("price").isNotNull())
+        accepted, faulty = checked.where("fault IS NULL"), checked.where("fault IS NOT NULL")
+        arrival = ["landed_at", "record_id"]
+        run_together(
+            self.spark,
+            lambda: insert_first(self.products, accepted, PRODUCT_KEY, arrival, "product_id"),
+            lambda: self.set_aside.append_missing(faulty, ["record_id"]),
+        )
 
     def result(self) -> DataFrame:
         """The products that the stream inserted, each with the record it came from."""
@@ -42,10 +48,14 @@ class ProductLoad(StreamJob):
 
 
 class RateLoad(StreamJob):
-    """Inserts the rates of arriving payloads; ``set_aside`` lists the payloads that are not good."""
+    """Inserts the rates of arriving payloads; ``set_aside`` lists those that do not load."""
 
     def __init__(
-        self, spark: SparkSession, location: str, store_location: str, period: Period = DEFAULT_PERIOD
+        self,
+        spark: SparkSession,
+        location: str,
+        store_location: str,
+        period: Period = DEFAULT_PERIOD,
     ):
         super().__init__(spark, location)
         self.period = period
@@ -59,7 +69,7 @@ class RateLoad(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        parsed = self.keep(rate_loading.parse_payloads(batch))
+        parsed = self.keep(rate_loading.parse_payloads(spread(batch)))
         self.set_aside.append_missing(parsed.where("outcome != 'loaded'"), ["payload_id"])
         received = rate_loading.received_rates(parsed, self.period)
         insert_first(self.rates, received, RATE_KEY, rate_loading.ARRIVAL, "rate_id")

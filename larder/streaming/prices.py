@@ -68,7 +68,8 @@ class LiveBasket(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         latest = _latest("category", "price", "unit_price").alias("latest")
-        return stream.where(has_text("url")).groupBy(*LISTING).agg(latest).select(*LISTING, "latest.*")
+        listings = stream.where(has_text("url")).groupBy(*LISTING)
+        return listings.agg(latest).select(*LISTING, "latest.*")
 
     def apply(self, batch: DataFrame) -> None:
         batch = self.keep(batch)
@@ -148,10 +149,12 @@ class PriceAlerts(StreamJob):
             previous_cents bigint, cents bigint"""
         step = f"{move}, record_id bigint, month date"
         self.steps = KeyedTable(spark, f"{location}/steps", step, OBSERVATION, "month")
-        self.alerts = KeyedTable(spark, f"{location}/alerts", f"{move}, direction string", OBSERVATION)
+        alert = f"{move}, direction string"
+        self.alerts = KeyedTable(spark, f"{location}/alerts", alert, OBSERVATION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return priced_records(stream).select(*OBSERVATION, "record_id", cents("price").alias("cents"))
+        price = cents("price").alias("cents")
+        return priced_records(stream).select(*OBSERVATION, "record_id", price)
 
     def apply(self, batch: DataFrame) -> None:
         batch = self.keep(batch)
@@ -181,7 +184,7 @@ def _relink(batch: DataFrame, affected: DataFrame, touched: DataFrame) -> DataFr
     anchors = affected.where("previous_at < since").selectExpr(
         *LISTING, "previous_at AS scraped_at", "previous_cents AS cents", "true AS is_anchor"
     )
-    ends = touched.select(*LISTING, instant(datetime(9999, 1, 1)).alias("scraped_at"))
+    ends = touched.select(*LISTING, instant(datetime.max).alias("scraped_at"))
     points = batch.unionByName(affected.select(batch.columns))
     for more in (anchors, ends):
         points = points.unionByName(more, allowMissingColumns=True)
@@ -189,7 +192,9 @@ def _relink(batch: DataFrame, affected: DataFrame, touched: DataFrame) -> DataFr
     return (
         listings.annotate(observations, before=previous("scraped_at", "cents"))
         .where("is_anchor IS NULL")
-        .selectExpr(*batch.columns, "before.scraped_at AS previous_at", "before.cents AS previous_cents")
+        .selectExpr(
+            *batch.columns, "before.scraped_at AS previous_at", "before.cents AS previous_cents"
+        )
         .withColumn("month", month_of("scraped_at"))
     )
 

@@ -37,7 +37,7 @@ PATHS = [
     "sal_iodado_{}",
 ]
 PAGE_URLS = [f"https://shop.example/{path.format(n)}" for path in PATHS for n in range(3)]
-SITEMAP_NAMES = ["sitemap", "a/sitemap", "product-0", "product-1", "Product-2", "index-1", "index-2"]
+SITEMAP_NAMES = "sitemap a/sitemap product-0 product-1 Product-2 index-1 index-2".split()
 SITEMAP_URLS = [f"https://shop.example/{name}.xml" for name in SITEMAP_NAMES]
 STATUSES = [200] * 14 + [204, 299, 300, 301, 302, 308, 403, 404, 503, None]
 ABSENT = object()
@@ -47,7 +47,7 @@ SCRIPT_TAGS = [
     "<SCRIPT id=x TYPE='application/ld+json' async>{}</SCRIPT >",
     '<script data-note="a > b"\n type = application/ld+json>{}</script>',
 ]
-DECOYS = [""] * 6 + [
+DECOYS = [""] * 9 + [
     '<!-- <script type="application/ld+json">{"name": "Old 1kg"}</script> -->',
     "<script>let tag = '<!-- <b class=\"brandName\">no</b>';</script>",
     '<script data-type="application/ld+json">{"name": "Wrong 1kg"}</script>',
@@ -73,7 +73,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     item = ["category", "required_qty", "unit", "is_extra"]
     return {
-        "basket_categories": _numbered("category_id", [dict(zip(item, b)) for b in defaults.BASKET]),
+        "basket_categories": _numbered(
+            "category_id", [dict(zip(item, b)) for b in defaults.BASKET]
+        ),
         "url_rules": _numbered("rule_id", _rules())[::-1],
         "shops": _numbered("shop_id", [_shop(rng, number) for number in range(10)]),
         "stored_products": _numbered("product_id", [_product(rng) for _ in range(400)]),
@@ -81,8 +83,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "feed_records": _with_copies(rng, "record_id", [_record(rng) for _ in range(2500)]),
         "feed_files": _with_copies(rng, "file_id", [_feed_file(rng) for _ in range(200)]),
         "index_payloads": _with_copies(rng, "payload_id", [_payload(rng) for _ in range(150)]),
-        "sitemap_fetches": _with_copies(rng, "fetch_id", [_sitemap(rng) for _ in range(400)]),
-        "page_fetches": _with_copies(rng, "fetch_id", [_page(rng) for _ in range(1500)]),
+        "sitemap_fetches": _with_copies(rng, "fetch_id", [_sitemap(rng) for _ in range(600)]),
+        "page_fetches": _with_copies(rng, "fetch_id", [_page(rng) for _ in range(2500)]),
     }
 
 
@@ -248,8 +250,8 @@ def _sitemap(rng):
         element = f"<{prefix}{parent}><{prefix}loc>{text}</{prefix}loc>{image}</{prefix}{parent}>"
         return rng.choice([element] * 8 + [f"<group>{element}</group>"])
 
-    links = [link("sitemap", url) for url in rng.choices(SITEMAP_URLS, k=rng.randrange(5))]
-    links += [link("url", url) for url in rng.choices(PAGE_URLS, k=rng.choice([0, 9, 30]))]
+    links = [link("sitemap", url) for url in rng.choices(SITEMAP_URLS, k=rng.choice([1, 3, 9]))]
+    links += [link("url", url) for url in rng.choices(PAGE_URLS, k=rng.choice([0, 9, 30, 60]))]
     spaces = 'xmlns="urn:s" xmlns:sm="urn:s" xmlns:im="urn:i"'
     body = f'<?xml version="1.0"?><{prefix}urlset {spaces}>{"".join(links)}</{prefix}urlset>'
     bodies = [body] * 25 + [body[:-5], body + "<", "<html><hr></html>", "", None]
@@ -257,7 +259,7 @@ def _sitemap(rng):
 
 
 def _page(rng):
-    amounts = [4, 5.35, "5.5", 10.7] * 4 + [0, "0", "", "4,99", "NaN", -1, None, False, True, []]
+    amounts = [4, 5.35, "5.5", 10.7] * 7 + [0, "0", "", "4,99", "NaN", -1, None, False, True, []]
     prices = _present(lowPrice=rng.choice(amounts + [0.0, ABSENT] * 5), price=rng.choice(amounts))
     product = _present(
         name=rng.choice(NAMES + ["", 7, ABSENT]),

@@ -139,7 +139,8 @@ def _typed(value, *types):
 @cache
 def _offer(body):
     page = _Outline(body)
-    scripts = [e for e in page.elements if (e["tag"], e.get("type")) == ("script", "application/ld+json")]
+    wanted = ("script", "application/ld+json")
+    scripts = [e for e in page.elements if (e["tag"], e.get("type")) == wanted]
     root = strict_json(scripts[0]["text"]) if scripts else None
     product = _typed(root[0] if _typed(root, list) else root, dict) or {}
     brand, prices = product.get("brand"), _typed(product.get("offers"), dict) or {}
@@ -271,7 +272,8 @@ def stream_page_offers(data):
     for fetch, offer in _all_offers(data):
         outcome, _, category = _verdict(data, fetch.url)
         if outcome == "kept" and offer.record:
-            yield fetch.fetch_id, fetch.shop_id, fetch.url, fetch.fetched_at, category, *offer.record
+            origin = (fetch.fetch_id, fetch.shop_id, fetch.url, fetch.fetched_at)
+            yield *origin, category, *offer.record
 
 
 def stream_listing_fetch_lag(data):

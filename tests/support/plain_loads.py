@@ -59,7 +59,8 @@ def load_rates(data, stored):
 def parse_index_payloads(data):
     for payload, _, entries in _payloads(data):
         for position, (day, rate) in enumerate(entries):
-            state = "bad" if None in (day, rate) else "ok" if 2015 <= day.year <= 2024 else "outside"
+            in_period = day is not None and 2015 <= day.year <= 2024
+            state = "bad" if None in (day, rate) else "ok" if in_period else "outside"
             yield payload.payload_id, position, payload.series_id, day, rate, state
 
 

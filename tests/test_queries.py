@@ -13,7 +13,8 @@ QUERIES = all_queries()
 def test_query_agrees_with_its_sql(spark, folder, name):
     actual, expected = QUERIES[name](spark, folder).toArrow(), expected_rows(name, folder)
     assert expected.num_rows > 0
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
