@@ -16,7 +16,7 @@ from larder.functions.text import brand_key, name_key
 from larder.functions.times import instant
 from larder.operators.baskets import usable_records
 from larder.operators.relational import lookup, once_per_key
-from larder.sources.scratch import materialize
+from larder.sources.scratch import Iteration
 
 _DESCRIPTION = ["shop_id", "category", "name", "brand", "pack_label"]
 # Keeps a prediction finite and above 0.
@@ -54,12 +54,13 @@ def expected_unit_prices(records: DataFrame, categories: DataFrame, cutoff: date
     usable = usable_records(records, categories).withColumn("offer", F.xxhash64(*_DESCRIPTION))
     is_past = F.col("scraped_at") < instant(cutoff)
     targets = _typical_log_prices(usable.where(is_past))
-    offers = materialize(_effect_keys(usable).join(targets, "offer", "left"))
+    stages = Iteration()
+    offers = stages.advance(_effect_keys(usable).join(targets, "offer", "left"))
 
     (overall,) = offers.agg(F.avg("target")).first()
     offers = offers.withColumn("fitted", F.lit(overall).cast("double")).where("fitted IS NOT NULL")
     for key, effect in _EFFECTS.items():
-        offers = materialize(_add_effect(offers, key, effect))
+        offers = stages.advance(_add_effect(offers, key, effect))
 
     new = usable.where(~is_past).select("offer", "record_id", "category", "unit_price").distinct()
     expected = F.exp(clip(F.col("fitted"), _LARGEST_LOG)).alias("expected_unit_price")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.baskets import is_rankable
 from larder.operators.relational import lookup
-from larder.sources.scratch import materialize
+from larder.sources.scratch import Iteration, materialize
 
 _MOST_STEPS = 1000
 
@@ -20,7 +20,8 @@ _MOST_STEPS = 1000
 def shop_price_levels(products: DataFrame, tolerance: float = 0.004) -> DataFrame:
     """Each shop's ``price_level``, within the relative tolerance, and the ``goods`` it rests on."""
     prices = materialize(_shared_prices(products))
-    shops = materialize(
+    steps = Iteration()
+    shops = steps.advance(
         prices.groupBy("shop_id").agg(
             F.count("*").alias("goods"),
             F.expr("1 + sum(1 - 1 / sellers)").alias("diagonal"),
@@ -31,7 +32,7 @@ def shop_price_levels(products: DataFrame, tolerance: float = 0.004) -> DataFram
     for _ in range(_MOST_STEPS):
         if shops.where(F.abs("residual") > tolerance).isEmpty():
             return shops.selectExpr("shop_id", "goods", "exp(effect) AS price_level")
-        shops = _step(shops, prices)
+        shops = _descend(steps.advance(_with_image(shops, prices)))
     raise RuntimeError(f"shop price levels did not converge in {_MOST_STEPS} steps")
 
 
@@ -53,13 +54,16 @@ def _shared_prices(products: DataFrame) -> DataFrame:
     )
 
 
-def _step(shops: DataFrame, prices: DataFrame) -> DataFrame:
-    """One diagonally preconditioned step. ``image`` is the matrix times the search direction."""
+def _with_image(shops: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add ``image``, the system's matrix times the search direction."""
     means = prices.join(shops, "shop_id").groupBy("good").agg(F.avg("direction").alias("mean"))
     pulls = lookup(prices, means, ["good"]).groupBy("shop_id").agg(F.sum("mean").alias("pull"))
     image = F.expr("(goods + 1) * direction - pull")
-    state = materialize(shops.join(pulls, "shop_id").select(*shops.columns, image.alias("image")))
+    return shops.join(pulls, "shop_id").select(*shops.columns, image.alias("image"))
 
+
+def _descend(state: DataFrame) -> DataFrame:
+    """Move to the minimum along the direction, and pick the next one, scaled by the diagonal."""
     energy, curvature, overlap, image_energy = state.selectExpr(
         "sum(residual * residual / diagonal)",
         "sum(direction * image)",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.text import has_text
 from larder.functions.times import instant
 from larder.operators.relational import last_per_key
-from larder.sources.scratch import materialize
+from larder.sources.scratch import Iteration, materialize
 
 ADDRESS = ["shop_id", "url"]
 FETCH_ORDER = ["fetched_at", "fetch_id"]
@@ -86,13 +86,13 @@ def follow_redirects(fetches: DataFrame, max_hops: int = 20) -> DataFrame:
     chains = pages.where("target IS NOT NULL").selectExpr(
         *ADDRESS, "target AS final_url", "1 AS hops"
     )
-    reach = 1
+    passes, reach = Iteration(), 1
     while reach <= max_hops:
         onward = chains.toDF("shop_id", "final_url", "end", "more")
         longer = chains.join(onward, ["shop_id", "final_url"], "left").selectExpr(
             *ADDRESS, "coalesce(end, final_url) AS final_url", "hops + coalesce(more, 0) AS hops"
         )
-        chains, reach = materialize(longer), reach * 2
+        chains, reach = passes.advance(longer), reach * 2
 
     answers = pages.select(
         "shop_id",

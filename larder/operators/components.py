@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.relational import lookup
-from larder.sources.scratch import materialize
+from larder.sources.scratch import Iteration
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves are not listed.
     """
     ordered = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(ordered.distinct())
+    passes = Iteration()
+    edges = passes.advance(ordered.distinct())
     while True:
-        edges = materialize(_hand_down_smaller(_hand_down_larger(edges)))
+        edges = passes.advance(_hand_down_smaller(_hand_down_larger(edges)))
         if edges.where("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS root")
 

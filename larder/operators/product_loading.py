@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from larder.functions.json_values import as_number, as_string, is_given, parse_document
 from larder.functions.text import has_text
 from larder.operators.baskets import usable_records
-from larder.operators.relational import evaluate_once, first_per_key, last_per_key, lookup
+from larder.operators.relational import (
+    evaluate_once,
+    first_per_key,
+    last_per_key,
+    lookup,
+    once_per_key,
+)
 from larder.sources.schemas import FEED_FIELDS, OFFER_COLUMNS
 from larder.sources.scratch import materialize
 
@@ -40,7 +46,7 @@ def parse_feed_files(files: DataFrame) -> DataFrame:
         ELSE 'loaded'
     END""")
     parsed = evaluate_once(documents, "items", items).withColumn("outcome", outcome)
-    return parsed.drop("body", "raw").dropDuplicates(["file_id"])
+    return once_per_key(parsed.drop("body", "raw"), ["file_id"])
 
 
 def named_items(parsed: DataFrame) -> DataFrame:

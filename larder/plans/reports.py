@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import baskets, inflation
 from larder.session import run_together
-from larder.sources.scratch import materialize
+from larder.sources.scratch import materialize, scope
 from larder.sources.store import PriceStore
 from larder.sources.table import publish
 
@@ -38,10 +38,24 @@ class Reports:
 def publish_reports(shops: DataFrame, store_location: str, report_location: str) -> Reports:
     """Replace the reports. The products are ranked once for all of them."""
     store = PriceStore(shops.sparkSession, store_location)
+    if not store.categories.folders():
+        raise FileNotFoundError(f"no price store at {store.location}")
+    with scope(store.spark):
+        tables = _report_tables(store, shops)
+        writes = [
+            partial(publish, _in_reading_order(rows), f"{report_location}/{name}")
+            for name, rows in tables.items()
+        ]
+        reports = Reports(**dict(zip(tables, run_together(store.spark, *writes))))
+    for reason, count in reports.omitted_shops.groupBy("reason").count().collect():
+        log.warning("%d shops omitted for %s; see %s/omitted_shops", count, reason, report_location)
+    return reports
+
+
+def _report_tables(store: PriceStore, shops: DataFrame) -> dict[str, DataFrame]:
     products, rates = store.products.read(), store.rates.read()
     lines = materialize(baskets.report_lines(products, store.categories.read()))
     totals = baskets.totals_of(lines)
-
     tables = {
         "history": inflation.basket_history(totals, shops, rates),
         "totals": totals,
@@ -51,15 +65,7 @@ def publish_reports(shops: DataFrame, store_location: str, report_location: str)
         basket = lines.where(F.col("tier") == tier)
         tables[f"{tier}_core"] = baskets.core_report(basket)
         tables[f"{tier}_full"] = baskets.full_report(basket)
-
-    writes = [
-        partial(publish, _in_reading_order(rows), f"{report_location}/{name}")
-        for name, rows in tables.items()
-    ]
-    reports = Reports(**dict(zip(tables, run_together(store.spark, *writes))))
-    for reason, count in reports.omitted_shops.groupBy("reason").count().collect():
-        log.warning("%d shops omitted for %s; see %s/omitted_shops", count, reason, report_location)
-    return reports
+    return tables
 
 
 def _in_reading_order(rows: DataFrame) -> DataFrame:

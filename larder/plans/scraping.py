@@ -12,7 +12,7 @@ from larder.operators.relational import once_per_key
 from larder.session import run_together
 from larder.sources.dataset import Dataset
 from larder.sources.feeds import Feed
-from larder.sources.scratch import materialize
+from larder.sources.scratch import materialize, scope
 from larder.sources.table import publish
 
 log = logging.getLogger(__name__)
@@ -29,14 +29,15 @@ def scrape_feed(
 
     Pages whose embedded JSON cannot be read are listed in ``<feed_location>/unreadable_pages``.
     """
-    pages = materialize(offers.scrape(sitemap_fetches, page_fetches, rules, as_of))
-    feed = Feed(pages.sparkSession, feed_location)
-    location = f"{feed_location}/unreadable_pages"
-    _, unreadable = run_together(
-        pages.sparkSession,
-        lambda: feed.replace(pages.where("priced")),
-        lambda: publish(pages.where("unreadable").select(*cache.ADDRESS, "fetch_id"), location),
-    )
+    spark, location = page_fetches.sparkSession, f"{feed_location}/unreadable_pages"
+    feed = Feed(spark, feed_location)
+    with scope(spark):
+        pages = materialize(offers.scrape(sitemap_fetches, page_fetches, rules, as_of))
+        _, unreadable = run_together(
+            spark,
+            lambda: feed.replace(pages.where("priced")),
+            lambda: publish(pages.where("unreadable").select(*cache.ADDRESS, "fetch_id"), location),
+        )
     if count := unreadable.count():
         log.warning("%d pages hold JSON that cannot be read; see %s", count, location)
     return feed
@@ -63,8 +64,9 @@ def write_crawl_frontier(
 def export_latest_scrapes(records: DataFrame, feed_location: str) -> Feed:
     """Replace the feed with the records of each shop's last scrape day, however dirty."""
     dated = records.withColumn("day", day_of("scraped_at"))
-    last_days = materialize(dated.groupBy("shop_id").agg(F.max("day").alias("day")))
-    latest = dated.join(last_days, ["shop_id", "day"], "left_semi")
     feed = Feed(records.sparkSession, feed_location, with_record_id=True)
-    feed.replace(materialize(once_per_key(latest, ["record_id"])))
+    with scope(records.sparkSession):
+        last_days = materialize(dated.groupBy("shop_id").agg(F.max("day").alias("day")))
+        latest = dated.join(last_days, ["shop_id", "day"], "left_semi")
+        feed.replace(materialize(once_per_key(latest, ["record_id"])))
     return feed

@@ -10,8 +10,11 @@ from larder.operators.product_loading import merge_latest_prices
 from larder.operators.quality import with_faults
 from larder.session import run_together
 from larder.sources import schemas
+from larder.sources.scratch import scope
 from larder.sources.table import Table, publish
 
+_MONTH = "scrape_month"
+
 
 def upsert_prices(
     products: DataFrame, records: DataFrame, categories: DataFrame, location: str
@@ -23,29 +26,30 @@ def upsert_prices(
     """
     table = Table(products.sparkSession, location, f"{schemas.PRODUCTS}, action string")
     current = table.read() if table.folders() else products
-    table.replace(merge_latest_prices(current, records, categories))
+    with scope(table.spark):
+        table.replace(merge_latest_prices(current, records, categories))
     return table.read()
 
 
 def write_price_history(records: DataFrame, location: str) -> DataFrame:
     """Replace the table of every listing's price intervals, and return it."""
-    return publish(price_intervals(records), location)
+    with scope(records.sparkSession):
+        return publish(price_intervals(records), location)
 
 
 class RecordArchive:
     """Feed records by scrape month: sound ones in ``archive``, the others in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        schema = f"{schemas.FEED_RECORDS}, scrape_month date"
-        self.archive = Table(spark, f"{location}/archive", schema, "scrape_month")
-        self.quarantine = Table(
-            spark, f"{location}/quarantine", f"{schema}, verdict string", "scrape_month"
-        )
+        schema = f"{schemas.FEED_RECORDS}, {_MONTH} date"
+        refused = f"{schema}, verdict string"
+        self.archive = Table(spark, f"{location}/archive", schema, partition_by=_MONTH)
+        self.quarantine = Table(spark, f"{location}/quarantine", refused, partition_by=_MONTH)
 
     def deliver(self, records: DataFrame, categories: DataFrame) -> None:
         """Add the records not stored yet. Only the months that they fall in are searched."""
         checked = with_faults(records, categories, is_positive("price")).withColumns(
-            {"verdict": F.col("fault"), "scrape_month": month_of("scraped_at")}
+            {"verdict": F.col("fault"), _MONTH: month_of("scraped_at")}
         )
         sound, faulty = checked.where("fault IS NULL"), checked.where("fault IS NOT NULL")
         run_together(
@@ -59,10 +63,10 @@ class RecordArchive:
         archived = self.archive.read().withColumn("verdict", F.lit("archived"))
         return (
             archived.unionByName(self.quarantine.read())
-            .groupBy("scrape_month", "verdict")
+            .groupBy(_MONTH, "verdict")
             .agg(
                 F.count("*").alias("records"),
                 F.count_distinct("shop_id").alias("shops"),
-                F.count_if(month_of("landed_at") > F.col("scrape_month")).alias("late_records"),
+                F.count_if(month_of("landed_at") > F.col(_MONTH)).alias("late_records"),
             )
         )

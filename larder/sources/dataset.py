@@ -17,9 +17,10 @@ _STANDARD_TABLES = {"basket_categories": standard_basket, "url_rules": standard_
 class Dataset:
     """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with its declared schema."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = 1000):
         self.spark = apply_defaults(spark)
         self.folder = str(folder).rstrip("/")
+        self.files_per_batch = files_per_batch
 
     def table(self, name: str) -> DataFrame:
         """One table. The basket and the URL rules may be left out, to use the standard ones."""
@@ -37,12 +38,13 @@ class Dataset:
         """A table whose bodies are about to be parsed."""
         return spread(self.table(name))
 
-    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
-        """The table as a stream of its present and future files."""
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream of its present and future files, ``files_per_batch`` at a time."""
         reader = self.spark.readStream.schema(schemas.BY_TABLE[name])
+        # By default Spark would skip a file that is a week older than the newest it has seen.
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         # The file source refuses the path of a single file, but takes a pattern that matches it.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -27,9 +27,23 @@ def new_location(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and read that (in ``spark``, if given)."""
     spark = spark or rows.sparkSession
-    location = new_location(spark, "rows")
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _write_and_read(rows, spark, new_location(spark, "rows"))
+
+
+class Iteration:
+    """Materializes the states of a loop, and keeps only the newest on disk."""
+
+    def __init__(self):
+        self._location = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. The frame returned by the call before can no longer be read."""
+        spark, outdated = rows.sparkSession, self._location
+        self._location = new_location(spark, "state")
+        state = _write_and_read(rows, spark, self._location)
+        if outdated:
+            _remove(spark, outdated)
+        return state
 
 
 @contextmanager
@@ -41,8 +55,7 @@ def scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        file_system, path = filesystem.resolve(spark, folder)
-        file_system.delete(path, True)
+        _remove(spark, folder)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,6 +70,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _write_and_read(rows: DataFrame, spark: SparkSession, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def _remove(spark: SparkSession, own_location: str) -> None:
+    file_system, path = filesystem.resolve(spark, own_location)
+    file_system.delete(path, True)
+
+
 def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark).rstrip("/")
     if parent not in _application_folders:

@@ -172,3 +172,11 @@ def publish(rows: DataFrame, location: str) -> DataFrame:
     table = Table(rows.sparkSession, location, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def read_published(spark: SparkSession, location: str) -> DataFrame:
+    """The rows last published at ``location``, such as one of the reports."""
+    folders = Table(spark, location, StructType()).folders()
+    if not folders:
+        raise FileNotFoundError(f"nothing is published at {location}")
+    return spark.read.parquet(*folders)

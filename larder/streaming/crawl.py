@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.times import day_of
+from larder.functions.times import day_of, seconds_between
 from larder.operators import crawl_activity
 from larder.operators.cache import ADDRESS, succeeded
 from larder.operators.offers import read_basket_pages
@@ -26,8 +26,10 @@ class PageOffers(StreamJob):
         self.rules = rules
         offer = f"""{_FETCH}, category string, name string, brand string, price double,
             pack_label string, unit_price double, day date"""
-        self.feed = Table(spark, f"{location}/feed", offer, "day")
-        self.unreadable = Table(spark, f"{location}/unreadable_pages", f"{_FETCH}, day date", "day")
+        self.feed = Table(spark, f"{location}/feed", offer, partition_by="day")
+        self.unreadable = Table(
+            spark, f"{location}/unreadable_pages", f"{_FETCH}, day date", partition_by="day"
+        )
 
     def apply(self, batch: DataFrame) -> None:
         offers = read_basket_pages(spread(batch), self.rules)
@@ -42,7 +44,8 @@ class PageOffers(StreamJob):
 class CrawlSessions(StreamJob):
     """Each shop's runs of fetches with no pause above ``gap_seconds``, and their error counts.
 
-    A batch recounts the bursts of the days it touches, then rejoins those of the shops it touches.
+    A batch recounts the bursts of the days that it touches. It then joins each of its shops'
+    bursts again, from the first session that the new fetches could extend.
     """
 
     def __init__(self, spark: SparkSession, location: str, gap_seconds: int = 300):
@@ -53,9 +56,10 @@ class CrawlSessions(StreamJob):
         fetch = "fetch_id bigint, shop_id bigint, fetched_at timestamp_ntz, status int, day date"
         span = """shop_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, fetches bigint,
             succeeded bigint, redirected bigint"""
-        self.fetches = Table(spark, f"{location}/fetches", fetch, "day")
+        burst = f"{span}, slot bigint, day date"
+        self.fetches = Table(spark, f"{location}/fetches", fetch, partition_by="day")
         self.bursts = KeyedTable(
-            spark, f"{location}/bursts", f"{span}, slot bigint", ["shop_id", "slot"]
+            spark, f"{location}/bursts", burst, ["shop_id", "slot"], partition_by="day"
         )
         self.sessions = KeyedTable(
             spark, f"{location}/sessions", f"{span}, failed bigint", ["shop_id", "started_at"]
@@ -68,15 +72,32 @@ class CrawlSessions(StreamJob):
         batch = self.keep(batch)
         self.fetches.append_missing(batch, ["fetch_id"])
         fetches = self.fetches.read_partitions(self.fetches.partitions_of(batch))
-        self.bursts.upsert(crawl_activity.fetch_bursts(fetches, self.gap_seconds))
+        bursts = crawl_activity.fetch_bursts(fetches, self.gap_seconds)
+        self.bursts.upsert(bursts.withColumn("day", day_of("started_at")))
+
+        shops = self.keep(self._reopened_since(batch))
+        (first_day,) = shops.agg(F.min(day_of("since"))).first()
 
-        shops = batch.select("shop_id").distinct()
-        sessions = crawl_activity.crawl_sessions(self.bursts.read(among=shops), self.gap_seconds)
-        self.sessions.upsert(sessions, replacing=self.sessions.read(among=shops))
+        def reopened(spans: DataFrame) -> DataFrame:
+            return spans.join(shops, "shop_id").where("ended_at >= since")
+
+        recent = self.bursts.read(where=F.col("day") >= F.lit(first_day))
+        outdated = self.sessions.read(where=day_of("started_at") >= F.lit(first_day))
+        sessions = crawl_activity.crawl_sessions(reopened(recent), self.gap_seconds)
+        self.sessions.upsert(sessions, replacing=reopened(outdated))
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
+    def _reopened_since(self, batch: DataFrame) -> DataFrame:
+        """Per shop, its first new fetch, or the start of the stored session that this joins."""
+        firsts = batch.groupBy("shop_id").agg(F.min("fetched_at").alias("first_new"))
+        within_reach = seconds_between("ended_at", "first_new") <= self.gap_seconds
+        start = F.least("first_new", F.when(within_reach, F.col("started_at")))
+        stored = self.sessions.read(among=firsts.select("shop_id"))
+        known = firsts.join(stored, "shop_id", "left")
+        return known.groupBy("shop_id").agg(F.min(start).alias("since"))
+
 
 class FetchLag(StreamJob):
     """For each basket URL that a sitemap lists, its first fetch within an hour, if any.
@@ -93,7 +114,7 @@ class FetchLag(StreamJob):
         match = """sitemap_fetch_id bigint, url string, shop_id bigint, page_fetch_id bigint,
             lag_ms bigint"""
         event = f"{_FETCH}, is_page boolean, day date"
-        self.events = Table(spark, f"{location}/events", event, "day")
+        self.events = Table(spark, f"{location}/events", event, partition_by="day")
         self.matches = KeyedTable(spark, f"{location}/matches", match, ["sitemap_fetch_id", "url"])
 
     def apply(self, batch: DataFrame) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.times import month_of
 from larder.operators import rate_loading
 from larder.operators.product_loading import PRODUCT_KEY
 from larder.operators.quality import with_faults
@@ -12,6 +13,7 @@ from larder.operators.rate_loading import DEFAULT_PERIOD, RATE_KEY, Period
 from larder.operators.relational import first_per_key, spread, with_new_ids
 from larder.session import run_together
 from larder.sources import schemas
+from larder.sources.scratch import materialize
 from larder.sources.store import create_store
 from larder.sources.table import Table
 from larder.streaming.job import StreamJob
@@ -28,13 +30,13 @@ class ProductLoad(StreamJob):
             self.store.products.location,
             f"{schemas.PRODUCTS}, landed_at timestamp_ntz, record_id bigint",
         )
-        self.set_aside = Table(
-            spark, f"{location}/set_aside", f"{schemas.FEED_RECORDS}, fault string"
-        )
+        refused = f"{schemas.FEED_RECORDS}, fault string, month date"
+        self.set_aside = Table(spark, f"{location}/set_aside", refused, partition_by="month")
 
     def apply(self, batch: DataFrame) -> None:
         checked = with_faults(batch, self.store.categories.read(), F.col("price").isNotNull())
-        accepted, faulty = checked.where("fault IS NULL"), checked.where("fault IS NOT NULL")
+        accepted = checked.where("fault IS NULL")
+        faulty = checked.where("fault IS NOT NULL").withColumn("month", month_of("landed_at"))
         arrival = ["landed_at", "record_id"]
         run_together(
             self.spark,
@@ -90,9 +92,11 @@ def insert_first(
     """
     stored = table.read()
     turn = F.struct(*arrival)
+    firsts = materialize(first_per_key(rows, key, arrival), table.spark)
+    contested = stored.join(firsts.select(*key), list(key), "left_semi")
     # Nulls sort first, so nothing arrives before a row from another load.
-    holders = stored.groupBy(*key).agg(F.min(turn).alias("held_since"))
-    contenders = first_per_key(rows, key, arrival).join(holders, list(key), "left")
+    holders = contested.groupBy(*key).agg(F.min(turn).alias("held_since"))
+    contenders = firsts.join(holders, list(key), "left")
     winners = contenders.where(F.col("held_since").isNull() | (turn < F.col("held_since")))
     winners = with_new_ids(winners, stored, id_column, arrival)
 

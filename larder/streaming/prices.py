@@ -98,7 +98,7 @@ class WeeklyPrices(StreamJob):
         record = f"{group}, record_id bigint, late boolean, unit_price double"
         figures = f"""{group}, records bigint, late_records bigint, min_unit_price double,
             mean_unit_price double, max_unit_price double"""
-        self.records = Table(spark, f"{location}/records", record, "week_start")
+        self.records = Table(spark, f"{location}/records", record, partition_by="week_start")
         self.weeks = KeyedTable(
             spark, f"{location}/weeks", figures, ["week_start", "province", "category"]
         )
@@ -148,7 +148,7 @@ class PriceAlerts(StreamJob):
         move = """shop_id bigint, url string, scraped_at timestamp_ntz, previous_at timestamp_ntz,
             previous_cents bigint, cents bigint"""
         step = f"{move}, record_id bigint, month date"
-        self.steps = KeyedTable(spark, f"{location}/steps", step, OBSERVATION, "month")
+        self.steps = KeyedTable(spark, f"{location}/steps", step, OBSERVATION, partition_by="month")
         alert = f"{move}, direction string"
         self.alerts = KeyedTable(spark, f"{location}/alerts", alert, OBSERVATION)
 

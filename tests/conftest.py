@@ -28,8 +28,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def data_root():
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_folder(data_root):
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

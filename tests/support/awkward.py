@@ -13,7 +13,7 @@ from larder import defaults
 
 SHOP_IDS = [1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 99]
 CATEGORIES = [item[0] for item in defaults.BASKET]
-WRITTEN_CATEGORIES = CATEGORIES * 3 + ["arroz", "Sal ", "Café", "", None]
+WRITTEN_CATEGORIES = CATEGORIES * 3 + ["arroz", "Sal ", "Cafe\u0301", "", None]
 PRICES = [1.0, 2.675, 4.0, 4.5, 4.98, 5.0, 5.35, 6.0, 8.32, 9.0, 10.0, 20.0, 86.33, 0.004] * 3
 PRICES += [0.0, -3.0, 900.0, math.nan, math.inf]
 LABELS = ["1.0kg", "0.5kg", "2.0kg", "5.0KG", "0.4kg", "0.9L", "1.0l", "0.25L", "3kg"] * 2
@@ -21,9 +21,9 @@ LABELS += ["0.0kg", "0.0004kg", "1.5 kg", "2.0kg\n", "1,5kg", "pacote", "", None
 BRANDS = ["Alfa", "ALFA", " alfa ", "Beta", "Ômega", "ÔMEGA", "Gama & Cia", "", " ", None]
 NAMES = [
     f"{good} {brand} {size}"
-    for good in ["Açúcar Cristal", "ACUCAR  CRISTAL", "Açúcar Cristal", 'Sal "Fino" 🧂']
+    for good in ["Açúcar Cristal", "ACUCAR  CRISTAL", "Ac\u0327u\u0301car Cristal", 'Sal "Fino" 🧂']
     for brand in ["Alfa", "Beta Extra"]
-    for size in ["1kg", "500 g", "1,5 L", "3x200g", "1.000g", "500gr", "2 litros", "0g"]
+    for size in ["1kg", "500\u00a0g", "1,5 L", "3x200g", "1.000g", "500gr", "2 litros", "0g"]
 ]
 NAMES += ["!!!", "ab", "linha\nnova\\ 900ML", "Sachê 0,5g"]
 PATHS = [

@@ -36,7 +36,7 @@ def extract(spark, bodies, *columns):
         ("<s:set xmlns:s='x'><s:url><s:loc> a&amp;b </s:loc></s:url></s:set>", ["a&b"]),
         ("<set><url><loc>a<!-- b --><![CDATA[&c]]></loc><loc/></url></set>", ["a&c"]),
         ("<set><url><image><loc>a</loc></image></url><loc>b</loc></set>", []),
-        ("﻿<?xml version='1.0' encoding='ISO-8859-1'?><url><loc>pão</loc></url>", ["pão"]),
+        ("\ufeff<?xml version='1.0' encoding='ISO-8859-1'?><url><loc>pão</loc></url>", ["pão"]),
         ("<set><url><loc>a</loc></url><url>", None),
         ("<set><url><loc>a</loc></url></set>junk", None),
         ("<!DOCTYPE url [<!ENTITY e SYSTEM 'file:///etc/hosts'>]><url><loc>&e;</loc></url>", []),

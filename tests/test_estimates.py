@@ -1,5 +1,6 @@
 """Sketches against exact figures, and models against held-out data."""
 
+from datetime import timedelta
 from itertools import combinations
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from larder.defaults import standard_basket
 from larder.models.categories import categorize_new_records
 from larder.models.fair_prices import expected_unit_prices
 from larder.models.forecasts import forecast_year
@@ -187,6 +189,21 @@ def test_models_do_not_see_what_they_predict(spark, awkward_folder):
     )
 
 
+def test_models_cope_with_a_single_training_record(spark):
+    offer = {"shop_id": 1, "url": "u", "name": "Sal", "category": "Sal", "price": 2.0}
+    stranger = {"shop_id": 2, "name": "?", "category": "Café", "price": 9.0}
+    rows = [
+        {**row, "record_id": n, "unit_price": row["price"], "scraped_at": CUTOFF + timedelta(n)}
+        for n, row in enumerate([offer, offer, stranger], start=-1)
+    ]
+    records, basket = frame(spark, "feed_records", rows), standard_basket(spark)
+    predicted = categorize_new_records(records, basket, CUTOFF).select("predicted_category")
+    assert_same_rows(predicted, [("Sal",)] * 2)
+    expected = expected_unit_prices(records, basket, CUTOFF).select("expected_unit_price")
+    assert_same_rows(expected, [(2.0,)] * 2)
+    assert_same_rows(predict_changes(records, CUTOFF), [(0, 1, False, 1 / 3)])
+
+
 def test_price_levels_reach_the_least_squares_solution(query, sql):
     seen = sql(f"""SELECT shop_id, category_id || name AS good, ln(min(unit_price)) AS y
         FROM stored_products WHERE {PRICED} GROUP BY shop_id, good
@@ -235,9 +252,9 @@ def test_completed_baskets_have_every_line_and_keep_the_stored_ones(query, sql):
 
 @pytest.mark.parametrize(("source", "gain"), [("scraped", 0.6), ("modelled", 1.0)])
 def test_hidden_basket_lines_are_estimated_better_than_by_the_median(
-    spark, sample_folder, source, gain
+    spark, data_root, source, gain
 ):
-    data = Dataset(spark, sample_folder.replace("sf0.01", "sf0.1"))
+    data = Dataset(spark, data_root / "sf0.1")
     products, records, *lookups = data.tables(
         "stored_products", "feed_records", "basket_categories", "shops"
     )

@@ -70,7 +70,7 @@ def test_times_ignore_the_session_zone(spark):
 
 
 def test_name_key_ignores_case_accents_and_spacing(spark):
-    spellings = ["Açúcar 1kg", "AÇÚCAR  1KG ", "Açúcar - 1kg 🌾", "acucar 1kg"]
+    spellings = ["Açúcar 1kg", "AÇÚCAR\u00a0 1KG ", "Ac\u0327u\u0301car - 1kg 🌾", "acucar 1kg"]
     cases = dict.fromkeys(spellings, "acucar 1kg") | {"!?": "", None: None}
     check(spark, "string", cases, text.name_key("x"))
 
@@ -88,7 +88,7 @@ def label_from_name():
 def test_pack_sizes_in_names(spark):
     cases = {
         "5kg": "5.0kg",
-        "5 KG": "5.0kg",
+        "5\u00a0KG": "5.0kg",
         "1,5kg": "1.5kg",
         "500g": "0.5kg",
         "900ml": "0.9L",

@@ -13,6 +13,7 @@ from larder.queries.crawl import AS_OF
 from larder.queries.store import run_end_to_end
 from larder.sources.dataset import Dataset
 from larder.sources.store import PriceStore, create_store
+from larder.sources.table import read_published
 from tests.support import plain_crawl, plain_loads
 from tests.support.expected import expected_rows
 from tests.support.rows import assert_same_rows, read_dataset, write_dataset
@@ -55,7 +56,8 @@ def test_published_reports(spark, folder, tmp_path):
 
     for name in ("cheapest_core", "cheapest_full", "dearest_core", "dearest_full"):
         assert_same_rows(getattr(published, name), expected_rows(f"report_{name}", folder))
-    assert_same_rows(published.history, expected_rows("report_basket_history", folder))
+    history = read_published(spark, tmp_path / "history")
+    assert_same_rows(history, expected_rows("report_basket_history", folder))
 
     orders = {"dearest_full": ["shop_id", "is_extra", "category"], "history": ["shop_id", "year"]}
     for name, order in orders.items():
@@ -73,6 +75,11 @@ def test_published_reports(spark, folder, tmp_path):
     assert_same_rows(published.omitted_shops, omitted)
 
 
+def test_a_mistyped_store_does_not_replace_the_reports_with_nothing(data, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        reports.publish_reports(data.table("shops"), tmp_path / "absent", tmp_path)
+
+
 def test_end_to_end_agrees_with_the_brute_force_stages(spark, folder, tmp_path):
     plain = read_dataset(folder)
     ids = {item.category: item.category_id for item in plain.basket_categories}

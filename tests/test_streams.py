@@ -3,11 +3,11 @@
 import random
 from contextlib import suppress
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from larder.queries import all_queries
 from larder.sources.dataset import Dataset
 from larder.sources.store import create_store
 from larder.streaming.wiring import JOB_NAMES, wire
@@ -16,19 +16,31 @@ from tests.support.expected import expected_rows
 from tests.support.rows import assert_same_rows, settings
 from tests.support.stops import stop_at_write
 
-STREAMED = ["feed_records", "index_payloads", "page_fetches", "sitemap_fetches"]
-DELIVERIES = 3
+# The streamed tables, each with the time at which its rows came about.
+EVENT_TIMES = {
+    "feed_records": "scraped_at",
+    "index_payloads": "fetched_at",
+    "page_fetches": "fetched_at",
+    "sitemap_fetches": "fetched_at",
+}
 
 
-def deliveries(source, target):
-    """Copy the dataset in steps. Every streamed row lands in a step chosen at random."""
-    rng = random.Random(0)
+def at_random(times, count):
+    return random.Random(0).choices(range(count), k=len(times))
+
+
+def by_time(times, count):
+    return [(rank - 1) * count // len(times) for rank in pc.rank(times).to_pylist()]
+
+
+def deliveries(source, target, count=3, assign=at_random):
+    """Copy the dataset in steps, with each streamed row in the step that it is assigned to."""
     target.mkdir()
     for name in ("basket_categories", "url_rules", "shops"):
         pq.write_table(pq.read_table(f"{source}/{name}.parquet"), target / f"{name}.parquet")
-    tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in STREAMED}
-    steps = {name: rng.choices(range(DELIVERIES), k=len(rows)) for name, rows in tables.items()}
-    for step in range(DELIVERIES):
+    tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in EVENT_TIMES}
+    steps = {name: assign(tables[name][time], count) for name, time in EVENT_TIMES.items()}
+    for step in range(count):
         for name, rows in tables.items():
             (target / f"{name}.parquet").mkdir(exist_ok=True)
             hidden = target / f"{name}.parquet/.arriving"
@@ -37,6 +49,11 @@ def deliveries(source, target):
         yield step
 
 
+def assert_final(result, name, folder):
+    expected = expected_rows(f"stream_{name}", folder)
+    assert_same_rows(result.select(getattr(expected, "column_names", "*")), expected)
+
+
 @pytest.fixture
 def store(spark, awkward_folder, tmp_path):
     names = ["basket_categories", "stored_products", "stored_rates"]
@@ -54,10 +71,15 @@ def test_shuffled_deliveries_with_stops(spark, awkward_folder, store, tmp_path,
             with stop_at_write(step), suppress(StreamingQueryException):
                 restart()
             restart()
-        result = restart()
+        assert_final(restart(), name, awkward_folder)
+
 
-    columns = all_queries()[f"stream_{name}"](spark, awkward_folder).columns
-    assert_same_rows(result.select(columns), expected_rows(f"stream_{name}", awkward_folder))
+@pytest.mark.parametrize("name", ["price_alerts", "crawl_sessions", "listing_fetch_lag"])
+def test_batches_in_time_order_connect_to_the_past(spark, awkward_folder, tmp_path, name):
+    list(deliveries(awkward_folder, tmp_path / "in", 6, by_time))
+    job, stream = wire(name, Dataset(spark, tmp_path / "in", files_per_batch=1), tmp_path / "job")
+    assert_final(job.catch_up(stream), name, awkward_folder)
+    assert (tmp_path / "job/checkpoint/commits/5").exists()
 
 
 def test_the_product_load_keeps_stored_rows_and_explains_refusals(
