@@ -1,18 +1,14 @@
 """Recognizing one product behind several names or URLs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import brand_key, has_text, name_key, shingles
+from larder.functions.text import brand_key, has_text, name_key
 from larder.operators.components import connected_components
 from larder.operators.relational import lookup
+from larder.operators.similarity import similar_names
 from larder.sources.scratch import materialize
 
-_SHINGLE_WIDTH = 3
-_NAMES_PER_BUCKET = 1000
-
 
 def product_identities(records: DataFrame) -> DataFrame:
     """A lasting ``product_key`` for each shop's name and URL, through renames and URL changes.
@@ -52,79 +48,3 @@ def similar_product_names(products: DataFrame, least_pct: int = 70) -> DataFrame
         .withColumn("name", name_key("name"))
     )
     return similar_names(names, ["category_id", "brand_key"], least_pct)
-
-
-def similar_names(
-    names: DataFrame,
-    block: Sequence[str],
-    least_pct: int,
-    names_per_bucket: int = _NAMES_PER_BUCKET,
-) -> DataFrame:
-    """All pairs of a block's names whose trigram Jaccard ``similarity`` reaches the percentage.
-
-    This is an exact prefix-filtering join (Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", WWW 2008). With each name's trigrams ordered from rare to common, a
-    similar pair must share one of the first few, so common trigrams bring no names together.
-    """
-    distinct = names.select(*block, "name").distinct()
-    numbered = materialize(
-        distinct.withColumns(
-            {"id": F.monotonically_increasing_id(), "grams": shingles("name", _SHINGLE_WIDTH)}
-        )
-    )
-    pairs = _candidate_pairs(_rarest_grams(numbered, block, least_pct), least_pct, names_per_bucket)
-    one = numbered.selectExpr("id", *block, "name", "grams")
-    other = numbered.selectExpr("id AS other_id", "name AS other_name", "grams AS other_grams")
-    return (
-        pairs.join(one, "id")
-        .join(other, "other_id")
-        .withColumn("shared", F.size(F.array_intersect("grams", "other_grams")))
-        .withColumn("combined", F.expr("size(grams) + size(other_grams) - shared"))
-        .where(f"shared * (100L + {least_pct}) >= {least_pct}L * (size(grams) + size(other_grams))")
-        .selectExpr(
-            *block,
-            "least(name, other_name) AS name_a",
-            "greatest(name, other_name) AS name_b",
-            "shared / combined AS similarity",
-        )
-    )
-
-
-def _rarest_grams(numbered: DataFrame, block: Sequence[str], least_pct: int) -> DataFrame:
-    """Each name's rare trigrams, with the number of its trigrams ``left`` from that one on.
-
-    A ``token`` is a trigram within one block, which the first name that holds it identifies.
-    """
-    grams = numbered.select("id", *block, F.explode("grams").alias("gram"))
-    tokens = grams.groupBy(*block, "gram").agg(
-        F.count("*").alias("holders"), F.struct(F.min("id").alias("first"), "gram").alias("token")
-    )
-    return (
-        lookup(grams, tokens, [*block, "gram"])
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("tokens"))
-        .selectExpr("id", "bigint(size(tokens)) AS size", "posexplode(tokens) AS (place, item)")
-        .selectExpr("id", "size", "size - place AS left", "item.*")
-        .where(f"holders > 1 AND left * 100 >= size * {least_pct}")
-    )
-
-
-def _candidate_pairs(rare: DataFrame, least_pct: int, names_per_bucket: int) -> DataFrame:
-    """Pairs that share a rare token early enough to be similar. Crowded tokens are salted."""
-    rare = materialize(rare).withColumn("salts", F.ceil(F.col("holders") / names_per_bucket))
-    longer = rare.withColumn("salt", F.expr("pmod(xxhash64(id), salts)"))
-    shorter = rare.where(f"left * (100 + {least_pct}) >= 2 * size * {least_pct}").selectExpr(
-        "token",
-        "explode(sequence(0, salts - 1)) AS salt",
-        "id AS other_id",
-        "size AS other_size",
-        "left AS other_left",
-    )
-    return (
-        longer.join(shorter, ["token", "salt"])
-        .where("other_size < size OR (other_size = size AND other_id < id)")
-        .withColumn("most_shared", F.least("left", "other_left"))
-        .where(f"most_shared * (100 + {least_pct}) >= (size + other_size) * {least_pct}")
-        .select("id", "other_id")
-        .distinct()
-    )

@@ -1,0 +1,109 @@
+"""An exact similarity join on the trigrams of names.
+
+With each name's trigrams ordered from rare to common, a similar pair must share one of the first
+few, so common trigrams bring no names together (Xiao et al., "Efficient Similarity Joins for Near
+Duplicate Detection", WWW 2008). Most pairs that do meet are ruled out on the spot by their bit
+signatures (Sandes et al., "Bitmap Filter", Information Systems 2020). Neither filter can lose a
+true pair.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from larder.functions.text import shingles
+from larder.operators.relational import lookup
+from larder.sources.scratch import materialize
+
+_SHINGLE_WIDTH = 3
+_SIGNATURE_WORDS = ["bits_0", "bits_1", "bits_2", "bits_3"]
+_NAMES_PER_BUCKET = 1000
+
+
+def similar_names(
+    names: DataFrame,
+    block: Sequence[str],
+    least_pct: int,
+    names_per_bucket: int = _NAMES_PER_BUCKET,
+) -> DataFrame:
+    """The pairs of a block's names whose trigram Jaccard ``similarity`` reaches the percentage."""
+    numbered = materialize(
+        names.select(*block, "name")
+        .distinct()
+        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("grams", shingles("name", _SHINGLE_WIDTH))
+    )
+    rare = materialize(_rarest_grams(numbered, block, least_pct))
+    sized = numbered.withColumn("size", F.size("grams").cast("bigint"))
+    return (
+        _candidate_pairs(rare, least_pct, names_per_bucket)
+        .join(sized, "id")
+        .join(_as_other(sized), "other_id")
+        .withColumn("shared", F.size(F.array_intersect("grams", "other_grams")))
+        .where(_is_enough(F.col("shared"), least_pct))
+        .selectExpr(
+            *block,
+            "least(name, other_name) AS name_a",
+            "greatest(name, other_name) AS name_b",
+            "shared / (size + other_size - shared) AS similarity",
+        )
+    )
+
+
+def _rarest_grams(numbered: DataFrame, block: Sequence[str], least_pct: int) -> DataFrame:
+    """Each name's rare trigrams, with its signature and the trigrams ``remaining`` from there on.
+
+    The trigram and its ``first_holder`` stand for the trigram within one block.
+    """
+    grams = numbered.select("id", *block, F.explode("grams").alias("gram"))
+    usage = grams.groupBy(*block, "gram").agg(
+        F.count("*").alias("holders"), F.min("id").alias("first_holder")
+    )
+    ranked = F.sort_array(F.collect_list(F.struct("holders", "gram", "first_holder")))
+    return (
+        lookup(grams, usage, [*block, "gram"])
+        .groupBy("id")
+        .agg(ranked.alias("ranked"), F.count("*").alias("size"), *_signature("gram"))
+        .select("*", F.posexplode("ranked").alias("place", "item"))
+        .selectExpr("id", "size", "size - place AS remaining", "item.*", *_SIGNATURE_WORDS)
+        .where(f"holders > 1 AND remaining * 100 >= size * {least_pct}")
+    )
+
+
+def _signature(gram: str) -> list[Column]:
+    """Every trigram flips one bit, so two names differ in at least as many trigrams as bits."""
+    word = F.pmod(F.xxhash64(gram), F.lit(len(_SIGNATURE_WORDS)))
+    bit = F.expr(f"shiftleft(1L, pmod(hash({gram}), 64))")
+    return [
+        F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(_SIGNATURE_WORDS)
+    ]
+
+
+def _candidate_pairs(rare: DataFrame, least_pct: int, names_per_bucket: int) -> DataFrame:
+    """Pairs that share a rare trigram and could be similar. Crowded trigrams are salted."""
+    salts = F.ceil(F.col("holders") / names_per_bucket)
+    longer = rare.withColumn("salt", F.pmod(F.xxhash64("id"), salts))
+    shorter = rare.where(f"remaining * (100 + {least_pct}) >= 2 * size * {least_pct}")
+    shorter = _as_other(shorter.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))))
+
+    bucket = [F.col(name) == F.col(f"other_{name}") for name in ("gram", "first_holder", "salt")]
+    differing = " + ".join(f"bit_count({word} ^ other_{word})" for word in _SIGNATURE_WORDS)
+    most_shared = f"least(remaining, other_remaining, (size + other_size - ({differing})) DIV 2)"
+    return (
+        longer.join(shorter, bucket)
+        .where("other_size < size OR (other_size = size AND other_id < id)")
+        .where(_is_enough(F.expr(most_shared), least_pct))
+        .select("id", "other_id")
+        .distinct()
+    )
+
+
+def _is_enough(shared: Column, least_pct: int) -> Column:
+    """The Jaccard threshold in whole numbers, for two names of ``size`` and ``other_size``."""
+    return shared * (100 + least_pct) >= (F.col("size") + F.col("other_size")) * least_pct
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[f"other_{name}" for name in rows.columns])

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.link_depths import link_depths
 from larder.functions.sitemap_xml import sitemap_links
 from larder.functions.times import time_slot
 from larder.operators import cache
@@ -20,6 +21,7 @@ from larder.sources.scratch import materialize
 START_SUFFIX = "/sitemap.xml"
 PRODUCT_SITEMAP_TERM = "product"
 
+_LINKS_PER_TASK = 20_000
 _LEVELS_PER_TABLE = 8
 
 
@@ -64,30 +66,33 @@ def discover_basket_urls(fetches: DataFrame, rules: DataFrame, as_of: datetime)
     return basket_urls(discover_pages(fetches, as_of), rules)
 
 
-def walk_sitemaps(fetches: DataFrame, as_of: datetime) -> DataFrame:
-    """Every sitemap reachable from a start sitemap, at its least ``depth``.
+def walk_sitemaps(
+    fetches: DataFrame, as_of: datetime, links_per_task: int = _LINKS_PER_TASK
+) -> DataFrame:
+    """Every sitemap reachable from a start sitemap, at its least ``depth``. Cycles are harmless.
 
-    The search is breadth-first over all shops at once, one pass per level. A URL is expanded
-    only the first time it is reached, so cycles end.
+    A shop with at most ``links_per_task`` links between its sitemaps is searched in one step, so
+    that one long chain of paged indexes cannot hold up the job. Larger shops are searched by joins.
     """
-    page_count = F.coalesce(F.array_size(F.array_distinct("pages")), F.lit(0)).cast("bigint")
     documents = materialize(
         _latest_documents(cache.fresh_fetches(fetches, as_of)).select(
-            *ADDRESS, "sitemaps", page_count.alias("page_links")
+            *ADDRESS,
+            "sitemaps",
+            F.col("url").endswith(START_SUFFIX).alias("is_start"),
+            F.expr("coalesce(array_size(array_distinct(pages)), 0L)").alias("page_links"),
         )
     )
-    starts = documents.where(F.col("url").endswith(START_SUFFIX))
-    indexes = documents.where("size(sitemaps) > 0")
-    frontier = reached = starts.select(*ADDRESS, F.lit(0).alias("depth"))
-    depth = 0
-    while not frontier.isEmpty():
-        depth += 1
-        linked = _addresses(indexes.join(frontier, ADDRESS, "left_semi"), "sitemaps")
-        new = linked.join(reached, ADDRESS, "left_anti")
-        frontier = materialize(new.withColumn("depth", F.lit(depth)))
-        reached = reached.unionByName(frontier)
-        if depth % _LEVELS_PER_TABLE == 0:
-            reached = materialize(reached)
+    indexes = documents.where("is_start OR size(sitemaps) > 0")
+    size = F.expr("sum(greatest(1, size(sitemaps)))")
+    sizes = indexes.groupBy("shop_id").agg(size.alias("links"))
+    large_shops = materialize(sizes.where(F.col("links") > links_per_task))
+    reached = (
+        indexes.join(large_shops, "shop_id", "left_anti")
+        .groupBy("shop_id")
+        .agg(F.collect_list(F.struct("url", "is_start", "sitemaps")).alias("graph"))
+        .select("shop_id", F.inline(link_depths("graph")))
+        .unionByName(_walk_by_levels(indexes.join(large_shops, "shop_id", "left_semi")))
+    )
     return reached.join(documents, ADDRESS, "left").selectExpr(
         *ADDRESS,
         "depth",
@@ -118,6 +123,21 @@ def link_changes(fetches: DataFrame) -> DataFrame:
     )
 
 
+def _walk_by_levels(indexes: DataFrame) -> DataFrame:
+    """Breadth-first search with one pass per level. A URL is expanded when it is first reached."""
+    frontier = reached = indexes.where("is_start").select(*ADDRESS, F.lit(0).alias("depth"))
+    depth = 0
+    while not frontier.isEmpty():
+        depth += 1
+        linked = _addresses(indexes.join(frontier, ADDRESS, "left_semi"), "sitemaps")
+        new = linked.join(reached, ADDRESS, "left_anti")
+        frontier = materialize(new.withColumn("depth", F.lit(depth)))
+        reached = reached.unionByName(frontier)
+        if depth % _LEVELS_PER_TABLE == 0:
+            reached = materialize(reached)
+    return reached
+
+
 def _latest_documents(fetches: DataFrame) -> DataFrame:
     return cache.latest_fetches(parse_sitemaps(fetches))
 

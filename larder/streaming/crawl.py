@@ -134,9 +134,10 @@ class FetchLag(StreamJob):
 def crawl_events(sitemap_fetches: DataFrame, page_fetches: DataFrame) -> DataFrame:
     """One stream of URLs being listed in a sitemap or, where ``is_page``, fetched with success."""
     fetch = ["fetch_id", "shop_id", "fetched_at"]
-    listed = parse_sitemaps(sitemap_fetches).selectExpr(
-        *fetch, "explode(pages) AS url", "false AS is_page"
-    )
+    # A batch is often a single file, which one task would have to parse alone.
+    cores = sitemap_fetches.sparkSession.sparkContext.defaultParallelism
+    sitemaps = parse_sitemaps(sitemap_fetches.repartition(cores))
+    listed = sitemaps.selectExpr(*fetch, "explode(pages) AS url", "false AS is_page")
     fetched = page_fetches.where(succeeded()).selectExpr(*fetch, "url", "true AS is_page")
     return listed.unionByName(fetched)
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from larder.operators import sequences
 from larder.operators.components import connected_components
-from larder.operators.matching import similar_names
 from larder.operators.relational import number_rows
 from larder.operators.sequences import HOT_ROWS_SETTING, OrderedGroups
+from larder.operators.similarity import similar_names
 from tests.support.rows import assert_same_rows, settings
 
 

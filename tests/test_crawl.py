@@ -10,6 +10,7 @@ from larder.functions.sitemap_xml import read_links
 from larder.operators import cache, offers, sitemaps, url_rules
 from larder.queries.crawl import AS_OF
 from larder.sources.dataset import Dataset
+from tests.support.expected import expected_rows
 from tests.support.rows import assert_same_rows, frame
 
 PRODUCT = '{"name": "A 1kg", "offers": {"price": 5}}'
@@ -140,9 +141,16 @@ def test_redirects_are_followed_for_exactly_twenty_hops(spark):
     assert_same_rows(ends, resolved + [(1, f"{n}", None, None, "too_many") for n in range(21, 40)])
 
 
-def test_a_deep_cycle_of_sitemaps_is_walked_once(spark):
+def test_large_shops_are_walked_by_joins_to_the_same_end(spark, folder):
+    documents = Dataset(spark, folder).table("sitemap_fetches")
+    walked = sitemaps.walk_sitemaps(documents, AS_OF, links_per_task=5)
+    assert_same_rows(walked, expected_rows("walk_nested_sitemaps", folder))
+
+
+@pytest.mark.parametrize("links_per_task", [0, 100])
+def test_a_deep_cycle_of_sitemaps_is_walked_once(spark, links_per_task):
     urls = ["x/sitemap.xml", *map(str, range(1, 11))]
     links = zip(urls, urls[1:] + urls[:1])
     rows = [{"url": url, "body": f"<sitemap><loc>{to}</loc></sitemap>"} for url, to in links]
-    walked = sitemaps.walk_sitemaps(fetches(spark, rows), AS_OF)
+    walked = sitemaps.walk_sitemaps(fetches(spark, rows), AS_OF, links_per_task)
     assert_same_rows(walked, [(1, url, depth, True, 0) for depth, url in enumerate(urls)])
