@@ -8,6 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.inflation import inflation_report
 from larder.operators.rate_loading import DEFAULT_PERIOD, Period
 from larder.plans import end_to_end, loads, reports, scraping
 from larder.queries import all_queries
@@ -15,7 +16,7 @@ from larder.session import build_session
 from larder.sources import landed
 from larder.sources.dataset import Dataset
 from larder.sources.feeds import Feed
-from larder.sources.store import create_store
+from larder.sources.store import PriceStore, create_store
 from larder.streaming import wiring
 
 
@@ -40,6 +41,9 @@ def _load_rates(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         payloads = Dataset(spark, options.data).documents("index_payloads")
     loads.load_rates(payloads, options.store, Period(options.first, options.last))
+    if options.show_series is not None:
+        rates = PriceStore(spark, options.store).rates.read()
+        _show(inflation_report(rates.where(F.col("series_id") == options.show_series)).sort("year"))
 
 
 def _scrape(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -59,8 +63,12 @@ def _load_products(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish the five basket reports for the shops in --data."""
-    shops = Dataset(spark, options.data).table("shops")
+    """Publish the five basket reports for the shops in --data, or for all under one series."""
+    if options.data:
+        shops = Dataset(spark, options.data).table("shops")
+    else:
+        stocked = PriceStore(spark, options.store).products.read().select("shop_id").distinct()
+        shops = stocked.withColumn("series_id", F.lit(options.series_id).cast("bigint"))
     published = reports.publish_reports(shops, options.store, options.reports)
     if options.show_shop is not None:
         for name, rows in vars(published).items():
@@ -119,10 +127,14 @@ def _parser() -> argparse.ArgumentParser:
     create.add_argument("--data", help=data_help)
     rates = command("load-rates", _load_rates, "store", needs_data=False)
     input_choice(rates, "series")
+    rates.add_argument("--show-series", type=int, help="also print this series' annual rates")
     scrape = command("scrape", _scrape, "feed")
     products = command("load-products", _load_products, "store", needs_data=False)
     input_choice(products, "shop").add_argument("--feed", help="a feed written by 'scrape'")
-    report = command("report", _report, "store", "reports")
+    report = command("report", _report, "store", "reports", needs_data=False)
+    series = report.add_mutually_exclusive_group(required=True)
+    series.add_argument("--data", help=data_help)
+    series.add_argument("--series-id", type=int, help="the inflation series of every shop")
     report.add_argument("--show-shop", type=int, help="also print this shop's reports")
     run = command("run", _run, "location")
 

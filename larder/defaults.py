@@ -1,6 +1,8 @@
 """The standard Brazilian staple basket and the URL rules that find its goods."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from larder.sources import schemas
 
@@ -39,13 +41,17 @@ SLUGS = {
 
 def standard_basket(spark: SparkSession) -> DataFrame:
     """The standard basket in the shape of ``basket_categories``."""
-    rows = [(number, *item) for number, item in enumerate(BASKET, start=1)]
-    return spark.createDataFrame(rows, schemas.CATEGORIES).coalesce(1)
+    return _numbered(spark, BASKET, schemas.CATEGORIES)
 
 
 def standard_url_rules(spark: SparkSession) -> DataFrame:
     """The standard block terms and slugs in the shape of ``url_rules``."""
     rules = [("block", term, None) for term in BLOCK_TERMS]
     rules += [("slug", slug, name) for name, slugs in SLUGS.items() for slug in slugs.split()]
-    rows = [(number, *rule) for number, rule in enumerate(rules, start=1)]
-    return spark.createDataFrame(rows, schemas.URL_RULES).coalesce(1)
+    return _numbered(spark, rules, schemas.URL_RULES)
+
+
+def _numbered(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """The rows under ids from 1. Going through Arrow lets the planner see how few they are."""
+    columns = [range(1, len(rows) + 1), *zip(*rows)]
+    return spark.createDataFrame(pa.table(columns, StructType.fromDDL(schema).names), schema)

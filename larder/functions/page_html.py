@@ -1,5 +1,6 @@
 """What a product page says about its product: the JSON-LD script and the brand markup."""
 
+from contextlib import suppress
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -61,26 +62,27 @@ def first_json_ld(body: Column | str) -> Column:
     return F.regexp_extract(body, _FIRST_LD_SCRIPT, 2)
 
 
-def markup_brand(body: Column) -> Column:
+def may_hold_brand(body: Column) -> Column:
+    """False for a page that cannot spell 'brand' anywhere, even with character codes."""
+    return body.contains("brand") | body.contains("&#")
+
+
+def markup_brand(body: Column | str) -> Column:
     """A struct of the ``brand`` in the markup and its ``source``; null if there is none.
 
-    Nested elements need a real parser, so this is a UDF. Pages that cannot spell 'brand', even
-    with character codes, are not sent to it.
+    Nested elements need a real parser, so this is a UDF.
     """
-    candidate = F.when(body.contains("brand") | body.contains("&#"), body)
-    return F.arrow_udf(_read_batch, "brand string, source string")(candidate)
+    return F.arrow_udf(_read_batch, "brand string, source string")(body)
 
 
 def read_brand(body: str) -> dict[str, str] | None:
     """The first text directly inside the best kind of brand element that has any."""
     finder = _BrandFinder()
-    try:
+    # Some Python versions fail an assertion on a malformed '<![' section. The text before stands.
+    with suppress(_BestFound, AssertionError):
         finder.feed(body)
         finder.close()
-    except AssertionError:
-        # Some Python versions give up on a malformed '<![' section. The text before it stands.
-        pass
-    finder.end_text()
+        finder.end_text()
     for source in _BRAND_SOURCES:
         if source in finder.first_text:
             return {"brand": finder.first_text[source].strip(), "source": source}
@@ -91,6 +93,10 @@ def _read_batch(bodies: pa.Array) -> pa.Array:
     return pa.array([read_brand(body) if body else None for body in bodies.to_pylist()], _BRAND)
 
 
+class _BestFound(Exception):
+    """Ends the parse once nothing further on could change its result."""
+
+
 class _Element(NamedTuple):
     tag: str
     sources: list[str]
@@ -139,3 +145,5 @@ class _BrandFinder(HTMLParser):
             for source in self._open[-1].sources:
                 self.first_text.setdefault(source, "".join(self._text))
             self._text.clear()
+            if _BRAND_SOURCES[0] in self.first_text:
+                raise _BestFound

@@ -46,7 +46,7 @@ def build_catalog(products: DataFrame, records: DataFrame) -> DataFrame:
 def match_listings(products: DataFrame, records: DataFrame) -> DataFrame:
     """The ``catalog_id`` of every distinct shop, URL, name and brand in either table.
 
-    The id is a hash of the product's size and words, so it is the same in every rebuild.
+    The id is a hash of the product's size and words, so it lasts as long as they do.
     """
     columns = ["shop_id", "url", "name", "brand"]
     listings = materialize(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.functions import packs
 from larder.functions.json_values import as_number, as_string, member, parse_document
 from larder.functions.numbers import finite_or_null, parse_decimal, round_exact
-from larder.functions.page_html import first_json_ld, markup_brand
+from larder.functions.page_html import first_json_ld, markup_brand, may_hold_brand
 from larder.functions.text import has_text
 from larder.operators import cache
 from larder.operators.relational import evaluate_once
@@ -45,14 +45,17 @@ def extract_offers(pages: DataFrame) -> DataFrame:
 
 
 def fill_brands(offers: DataFrame) -> DataFrame:
-    """Fill a blank ``brand`` from the markup in ``body``, or with '', and add its ``source``."""
+    """Fill a blank ``brand`` from the markup or with ''. Adds ``source`` and drops ``body``."""
     stated = has_text("brand")
     choice = {
         "brand": F.when(stated, F.col("brand")).otherwise(F.coalesce("_markup.brand", F.lit(""))),
         "source": F.when(stated, "json").otherwise(F.coalesce("_markup.source", F.lit("none"))),
     }
-    markup = markup_brand(F.when(~stated, F.col("body")))
-    return offers.withColumn("_markup", markup).withColumns(choice).drop("_markup")
+    # Spark queues a UDF's input rows, so bodies that it will not read are shed beforehand.
+    body = F.col("body")
+    pages = evaluate_once(offers, "_markup", F.when(~stated & may_hold_brand(body), body))
+    read = pages.drop("body").withColumn("_markup", markup_brand("_markup"))
+    return read.withColumns(choice).drop("_markup")
 
 
 def price_per_unit(offers: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def price_per_unit(offers: DataFrame) -> DataFrame:
 def read_basket_pages(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     """Successful fetches of basket URLs, with category and offer in place of the body."""
     pages = basket_urls(fetches.where(cache.succeeded()), rules)
-    return price_per_unit(fill_brands(extract_offers(pages)).drop("body"))
+    return price_per_unit(fill_brands(extract_offers(pages)))
 
 
 def scrape(
@@ -89,7 +92,8 @@ def scrape(
     """What the latest fresh page of each discovered basket URL offers, priced or not."""
     pages = read_basket_pages(cache.fresh_fetches(page_fetches, as_of), rules)
     discovered = discover_pages(sitemap_fetches, as_of)
-    return cache.latest_fetches(pages).join(discovered, cache.ADDRESS)
+    # Spark sizes exploded links by the compressed bodies, and might broadcast far too many.
+    return cache.latest_fetches(pages).join(discovered.hint("merge"), cache.ADDRESS)
 
 
 def scrape_funnel(

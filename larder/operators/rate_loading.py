@@ -106,7 +106,7 @@ def revised_rates(received: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*ARRIVAL, "rate_pct")).alias("latest"), F.count("*").alias("versions"))
     )
     return (
-        stored.join(latest, RATE_KEY)
+        stored.join(latest.hint("merge"), RATE_KEY)
         .where("rate_pct != latest.rate_pct")
         .selectExpr(
             *RATE_KEY,

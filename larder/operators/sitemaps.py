@@ -57,7 +57,7 @@ def discover_pages(
     fresh = cache.fresh_fetches(fetches, as_of)
     starts = _latest_documents(fresh.where(F.col("url").endswith(START_SUFFIX)))
     candidates = _latest_documents(fresh.where(F.col("url").contains(term)))
-    linked = candidates.join(_addresses(starts, "sitemaps"), ADDRESS, "left_semi")
+    linked = candidates.join(_addresses(starts, "sitemaps").hint("merge"), ADDRESS, "left_semi")
     return _addresses(linked, "pages")
 
 

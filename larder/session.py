@@ -35,7 +35,9 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Shops repeat JSON keys. The last one counts, as it does in a browser.
         "spark.sql.variant.allowDuplicateKeys": "true",
-        # A feed has a folder per shop, and a task for each would take longer than the read.
+        # Bodies run to a megabyte, so the usual 4096 rows per batch could fill an executor.
+        "spark.sql.parquet.columnarReaderBatchSize": "512",
+        # Tables have many small folders, and a task to list each would take longer than the read.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism
         ),

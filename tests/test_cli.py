@@ -1,9 +1,12 @@
 """The command line."""
 
+import json
+
 import pytest
 
 from larder.cli import main
 from larder.sources.store import PriceStore
+from larder.sources.table import read_published
 from larder.streaming.prices import LatestPrices
 from tests.support.expected import expected_rows
 from tests.support.rows import assert_same_rows
@@ -31,11 +34,19 @@ def test_the_five_steps_do_what_the_single_run_does(spark, larder, tmp_path, cap
     assert_same_rows(stepwise.rates.read(), at_once.rates.read())
 
 
-def test_one_shops_feed_file_is_loaded(spark, larder, tmp_path):
-    (tmp_path / "feed.json").write_text('[{"categoria": "Sal", "nome": "Sal 1kg"}]')
+def test_one_shop_is_reported_from_two_json_files(spark, larder, tmp_path, capsys):
+    rice = {"categoria": "Arroz", "nome": "Arroz 1kg", "preco": 5, "preco_por_kg": 5}
+    rates = [{"data": "01/01/2023", "valor": "25,004"}, {"data": "01/01/2024", "valor": "1"}]
+    (tmp_path / "feed.json").write_text(json.dumps([rice]))
+    (tmp_path / "rates.json").write_text(json.dumps(rates))
+
+    larder("load-rates {to}/store --files {to}/rates.json --series-id 9 --show-series 9")
+    assert "25.0|" in capsys.readouterr().out
     larder("load-products {to}/store --files {to}/feed.json --shop-id 4")
-    stored = PriceStore(spark, tmp_path / "store").products.read()
-    assert_same_rows(stored.select("shop_id", "name"), [(4, "Sal 1kg")])
+    larder("report {to}/store {to}/reports --series-id 9")
+    history = read_published(spark, tmp_path / "reports/history")
+    expected = [(4, 2023, 20.0), (4, 2024, 25.0)]
+    assert_same_rows(history.select("shop_id", "year", "cheapest_core"), expected)
 
 
 def test_queries_and_streams_write_their_results(spark, larder, awkward_folder, tmp_path):
