@@ -19,23 +19,42 @@ BASKET = [
 ]
 
 # URL terms that mark a product as something other than a staple.
-BLOCK_TERMS = """
-    zero_acucar biscoito bolacha bebida energetico refrigerante esmalte pet cachorro gato bala
-    goma pastilha gelatina mistura_para bolo achocolatado
-""".split()
+BLOCK_TERMS = [
+    "zero_acucar",
+    "biscoito",
+    "bolacha",
+    "bebida",
+    "energetico",
+    "refrigerante",
+    "esmalte",
+    "pet",
+    "cachorro",
+    "gato",
+    "bala",
+    "goma",
+    "pastilha",
+    "gelatina",
+    "mistura_para",
+    "bolo",
+    "achocolatado",
+]
 
 # URL slugs that name each category's goods, in order of priority.
 SLUGS = {
-    "Arroz": "arroz_polido arroz_parboilizado arroz_branco arroz_integral",
-    "Feijão": "feijao_preto feijao_carioca feijao_vermelho",
-    "Óleo de Soja": "oleo_de_soja",
-    "Açúcar": "acucar_refinado acucar_cristal acucar_demerara",
-    "Café": "cafe_torrado cafe_moido cafe_em_po cafe_vacuo",
-    "Macarrão": (
-        "macarrao_de_semola macarrao_com_ovos macarrao_espaguete macarrao_parafuso macarrao_penne"
-    ),
-    "Farinha": "farinha_de_trigo farinha_de_milho farinha_de_mandioca",
-    "Sal": "sal_refinado sal_iodado",
+    "Arroz": ["arroz_polido", "arroz_parboilizado", "arroz_branco", "arroz_integral"],
+    "Feijão": ["feijao_preto", "feijao_carioca", "feijao_vermelho"],
+    "Óleo de Soja": ["oleo_de_soja"],
+    "Açúcar": ["acucar_refinado", "acucar_cristal", "acucar_demerara"],
+    "Café": ["cafe_torrado", "cafe_moido", "cafe_em_po", "cafe_vacuo"],
+    "Macarrão": [
+        "macarrao_de_semola",
+        "macarrao_com_ovos",
+        "macarrao_espaguete",
+        "macarrao_parafuso",
+        "macarrao_penne",
+    ],
+    "Farinha": ["farinha_de_trigo", "farinha_de_milho", "farinha_de_mandioca"],
+    "Sal": ["sal_refinado", "sal_iodado"],
 }
 
 
@@ -47,7 +66,7 @@ def standard_basket(spark: SparkSession) -> DataFrame:
 def standard_url_rules(spark: SparkSession) -> DataFrame:
     """The standard block terms and slugs in the shape of ``url_rules``."""
     rules = [("block", term, None) for term in BLOCK_TERMS]
-    rules += [("slug", slug, name) for name, slugs in SLUGS.items() for slug in slugs.split()]
+    rules += [("slug", slug, name) for name, slugs in SLUGS.items() for slug in slugs]
     return _numbered(spark, rules, schemas.URL_RULES)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from larder.functions import packs
 from larder.functions.text import fold_accents, has_text
-from larder.operators.relational import evaluate_once, first_per_key, lookup
-from larder.sources.scratch import materialize
+from larder.toolkit.relational import evaluate_once, first_per_key, lookup
+from larder.toolkit.scratch import materialize
 
 # Sales copy in a name: a long tail after a dash, a slogan in quotes, a free extra, a pictograph.
 _SALES_COPY = r"""(?iu) - .{80,}| "[^"]*"| ?\+ ?[0-9.,]+ ?[a-z]+ gr\S{1,2}tis| ?\p{So}"""

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import has_text, name_key
 from larder.functions.times import instant
-from larder.operators.relational import evaluate_once, lookup
-from larder.sources.scratch import materialize
+from larder.toolkit.relational import evaluate_once, lookup
+from larder.toolkit.scratch import materialize
 
 # Hashing fixes the model's size, whatever the vocabulary.
 _FEATURES = 2**16

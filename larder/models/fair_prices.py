@@ -15,8 +15,8 @@ from larder.functions.numbers import clip
 from larder.functions.text import brand_key, name_key
 from larder.functions.times import instant
 from larder.operators.baskets import usable_records
-from larder.operators.relational import lookup, once_per_key
-from larder.sources.scratch import Iteration
+from larder.toolkit.relational import lookup, once_per_key
+from larder.toolkit.scratch import Iteration
 
 _DESCRIPTION = ["shop_id", "category", "name", "brand", "pack_label"]
 # Keeps a prediction finite and above 0.

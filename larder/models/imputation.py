@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import clip
 from larder.functions.times import day_of, month_of
 from larder.operators import baskets
-from larder.operators.relational import lookup
-from larder.sources.scratch import materialize
+from larder.toolkit.relational import lookup
+from larder.toolkit.scratch import materialize
 
 _LINE = ["shop_id", "category"]
 

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.times import day_of, instant
-from larder.operators.listings import OBSERVATION, priced_records, timelines
-from larder.operators.relational import lookup
-from larder.operators.sequences import earlier, previous
-from larder.sources.scratch import materialize
+from larder.operators.listings import OBSERVATION, observe, priced_records, timelines
+from larder.toolkit.relational import lookup
+from larder.toolkit.scratch import materialize
+from larder.toolkit.sequences import earlier, previous
 
 _SIGNALS = {
     "shop_odds": "ln(shop_rate / (1 - shop_rate))",
@@ -40,7 +40,9 @@ def predict_changes(records: DataFrame, cutoff: datetime) -> DataFrame:
 
 def _revisits(records: DataFrame) -> DataFrame:
     """Observations that have an earlier one, with their listing's history up to then."""
-    listings, observations = timelines(priced_records(records), "price")
+    priced = priced_records(records)
+    listings = timelines(priced)
+    observations = observe(listings, priced, "price")
     moves = (
         listings.annotate(observations, before=previous("scraped_at", "price"))
         .where("before IS NOT NULL")

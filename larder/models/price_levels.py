@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.baskets import is_rankable
-from larder.operators.relational import lookup
-from larder.sources.scratch import Iteration, materialize
+from larder.toolkit.relational import lookup
+from larder.toolkit.scratch import Iteration, materialize
 
 _MOST_STEPS = 1000
 

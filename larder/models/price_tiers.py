@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.three_means import range_starts
 from larder.operators.quality import plausible_products
-from larder.sources.scratch import materialize
+from larder.toolkit.scratch import materialize
 
 _BINS = 2000
 

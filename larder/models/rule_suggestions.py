@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import has_text, name_key
-from larder.operators.relational import lookup
 from larder.operators.url_rules import PRODUCT_MARKER, match_rules
-from larder.sources.scratch import materialize
+from larder.toolkit.relational import lookup
+from larder.toolkit.scratch import materialize
 
 # The leading word and the next one that is no preposition, with their separators as written.
 _LEADING_PHRASE = r"\A[a-z]++(?:[-_+ ](?:de|do|da|em|com|para)(?=[-_+ ]))?(?:[-_+ ][a-z]++)?"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import is_positive, nearest_whole, round_exact
 from larder.functions.packs import leading_number
-from larder.operators.relational import first_per_key
+from larder.toolkit.relational import first_per_key
 
 TIERS = ("cheapest", "dearest")
 BASKET_ITEM = ["category", "required_qty", "is_extra"]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import has_text
 from larder.functions.times import instant
-from larder.operators.relational import last_per_key
-from larder.sources.scratch import Iteration, materialize
+from larder.toolkit.relational import last_per_key
+from larder.toolkit.scratch import Iteration, materialize
 
 ADDRESS = ["shop_id", "url"]
 FETCH_ORDER = ["fetched_at", "fetch_id"]

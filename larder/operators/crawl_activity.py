@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import day_of, seconds_between, time_slot
 from larder.operators.cache import ADDRESS, CACHE_LIFETIME, FETCH_ORDER, cacheable, succeeded
-from larder.operators.relational import once_per_key
-from larder.operators.sequences import OrderedGroups, earlier, later, previous
-from larder.sources.scratch import materialize
+from larder.toolkit.relational import once_per_key
+from larder.toolkit.scratch import materialize
+from larder.toolkit.sequences import OrderedGroups, earlier, later, previous
 
 _COUNTS = ["fetches", "succeeded", "redirected"]
 

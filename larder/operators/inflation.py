@@ -12,7 +12,7 @@ from larder.functions.numbers import growth_factor, is_positive, round_exact
 from larder.functions.times import day_of, month_number
 from larder.operators import baskets
 from larder.operators.rate_loading import DEFAULT_PERIOD, Period
-from larder.operators.relational import lookup
+from larder.toolkit.relational import lookup
 
 FIRST_REPORT_YEAR = 2016
 CONVENTIONS = ("own_year", "following_year")
@@ -180,8 +180,7 @@ def real_unit_prices(records: DataFrame, shops: DataFrame, rates: DataFrame) ->
         )
     )
     return (
-        prices.distinct()
-        .join(uplifts, ["shop_id", "day"], "left")
+        lookup(prices.distinct(), uplifts, ["shop_id", "day"], "left")
         .withColumn("real_unit_price", F.expr("unit_price * uplift"))
         .select("record_id", "shop_id", "unit_price", "rates_applied", "real_unit_price")
     )

@@ -9,8 +9,8 @@ from larder.functions.numbers import cents, is_positive
 from larder.functions.packs import label_size, label_unit
 from larder.functions.text import has_text
 from larder.functions.times import seconds_between, time_slot
-from larder.operators.relational import last_per_key
-from larder.operators.sequences import OrderedGroups, following, later, previous
+from larder.toolkit.relational import evaluate_once, last_per_key
+from larder.toolkit.sequences import OrderedGroups, following, later, previous
 
 LISTING = ["shop_id", "url"]
 OBSERVATION = [*LISTING, "scraped_at"]
@@ -21,20 +21,25 @@ def priced_records(records: DataFrame) -> DataFrame:
     return records.where(has_text("url") & is_positive("price"))
 
 
-def timelines(records: DataFrame, *values: Column | str) -> tuple[OrderedGroups, DataFrame]:
-    """The listings in time order, and their observations of the given values.
+def timelines(records: DataFrame) -> OrderedGroups:
+    """The records' listings, each in the order of its scrape times."""
+    return OrderedGroups(records, LISTING, ["scraped_at"], time_slot("scraped_at", 3600))
 
-    An observation is a listing at one scrape time. The record with the highest id stands for it,
-    since a correction repeats the time under a new id.
+
+def observe(listings: OrderedGroups, records: DataFrame, *values: Column | str) -> DataFrame:
+    """The given values of each observation, which is a listing at one scrape time.
+
+    The record with the highest id stands for it, since a correction repeats the time.
     """
-    listings = OrderedGroups(records, LISTING, ["scraped_at"], time_slot("scraped_at", 3600))
     narrow = listings.gather(records.select(*OBSERVATION, "record_id", *values))
-    return listings, last_per_key(narrow, OBSERVATION, ["record_id"])
+    return last_per_key(narrow, OBSERVATION, ["record_id"])
 
 
 def price_intervals(records: DataFrame) -> DataFrame:
     """One row for each stretch of time in which a listing kept its price. The last one is open."""
-    listings, observations = timelines(priced_records(records), "price")
+    priced = priced_records(records)
+    listings = timelines(priced)
+    observations = observe(listings, priced, "price")
     starts = (
         listings.annotate(observations, before=previous("price"), after=later(F.sum, F.lit(1)))
         .where("before.price IS DISTINCT FROM price")
@@ -53,7 +58,9 @@ def promotion_dips(
     records: DataFrame, least_cut_pct: int = 10, longest: timedelta = timedelta(days=60)
 ) -> DataFrame:
     """Short stretches in which a price lay well below the prices on both sides of it."""
-    listings, observations = timelines(priced_records(records), cents("price").alias("cents"))
+    priced = priced_records(records)
+    listings = timelines(priced)
+    observations = observe(listings, priced, cents("price").alias("cents"))
     starts = (
         listings.annotate(observations, before=previous("cents"))
         .where("before.cents != cents")
@@ -75,12 +82,11 @@ def promotion_dips(
 
 def shrinkflation_events(records: DataFrame) -> DataFrame:
     """Observations whose pack is smaller than the one before and dearer per kilogram or litre."""
-    sized = (
-        records.where(has_text("url") & is_positive("unit_price"))
-        .withColumns({"size": label_size("pack_label"), "unit": label_unit("pack_label")})
-        .where("size IS NOT NULL")
-    )
-    listings, observations = timelines(sized, "size", "unit", "unit_price")
+    priced = records.where(has_text("url", "pack_label") & is_positive("unit_price"))
+    listings = timelines(priced)
+    sized = evaluate_once(priced, "size", label_size("pack_label")).where("size IS NOT NULL")
+    unit = label_unit("pack_label").alias("unit")
+    observations = observe(listings, sized, "size", unit, "unit_price")
     return (
         listings.annotate(observations, old=previous("size", "unit", "unit_price"))
         .where("unit = old.unit AND size < old.size AND unit_price > old.unit_price")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from larder.functions.packs import label_size, label_unit
 from larder.functions.text import brand_key, has_text, name_key
 from larder.operators.baskets import eligible_products, is_rankable
-from larder.operators.relational import evaluate_once, lookup
-from larder.operators.sequences import OrderedGroups, earlier, middle_values, price_band
-from larder.sources.scratch import materialize
+from larder.toolkit.relational import evaluate_once, lookup
+from larder.toolkit.scratch import materialize
+from larder.toolkit.sequences import OrderedGroups, earlier, middle_values, price_band
 
 _SHELF = ["shop_id", "category_id"]
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import brand_key, has_text, name_key
-from larder.operators.components import connected_components
-from larder.operators.relational import lookup
-from larder.operators.similarity import similar_names
-from larder.sources.scratch import materialize
+from larder.toolkit.components import connected_components
+from larder.toolkit.relational import lookup
+from larder.toolkit.scratch import materialize
+from larder.toolkit.similarity import similar_names
 
 
 def product_identities(records: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from larder.functions.numbers import finite_or_null, parse_decimal, round_exact
 from larder.functions.page_html import first_json_ld, markup_brand, may_hold_brand
 from larder.functions.text import has_text
 from larder.operators import cache
-from larder.operators.relational import evaluate_once
 from larder.operators.sitemaps import discover_pages
 from larder.operators.url_rules import basket_urls
+from larder.toolkit.relational import evaluate_once
 
 _BLANK_JSON = ["null", "false", '""', "[]", "{}", "0", "0.0", "-0.0"]
 

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from larder.functions.json_values import as_number, as_string, is_given, parse_document
 from larder.functions.text import has_text
 from larder.operators.baskets import usable_records
-from larder.operators.relational import (
+from larder.sources.schemas import FEED_FIELDS, OFFER_COLUMNS
+from larder.toolkit.relational import (
     evaluate_once,
     first_per_key,
     last_per_key,
     lookup,
     once_per_key,
 )
-from larder.sources.schemas import FEED_FIELDS, OFFER_COLUMNS
-from larder.sources.scratch import materialize
+from larder.toolkit.scratch import materialize
 
 PRODUCT_KEY = ["shop_id", "name"]
 ARRIVAL = ["landed_at", "file_id", "item_pos"]
@@ -151,7 +151,7 @@ def _files_inserting_null_prices(items: DataFrame, stored: DataFrame) -> DataFra
         .distinct()
         .join(stored.select(PRODUCT_KEY).distinct(), PRODUCT_KEY, "left_anti")
     )
-    mentions = items.join(at_risk, PRODUCT_KEY, "left_semi")
+    mentions = lookup(items, at_risk, PRODUCT_KEY, "left_semi")
     claims = materialize(
         first_per_key(mentions, ["file_id", "name"], ["item_pos"]).select(
             *PRODUCT_KEY,

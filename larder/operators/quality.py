@@ -9,9 +9,9 @@ from larder.functions.text import has_text
 from larder.functions.times import day_of, month_of
 from larder.operators.baskets import eligible_products, is_rankable, usable_records, winners
 from larder.operators.product_loading import PRODUCT_KEY, resolve_categories
-from larder.operators.relational import lookup
-from larder.operators.sequences import middle_values
-from larder.sources.scratch import materialize
+from larder.toolkit.relational import lookup
+from larder.toolkit.scratch import materialize
+from larder.toolkit.sequences import middle_values
 
 # Half a cent of rounding, and a little slack.
 UNIT_PRICE_TOLERANCE = 0.0051

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from larder.functions.json_values import parse_document
 from larder.functions.numbers import parse_decimal
 from larder.operators.cache import succeeded
-from larder.operators.relational import evaluate_once, first_per_key, last_per_key, once_per_key
+from larder.toolkit.relational import evaluate_once, first_per_key, last_per_key, once_per_key
 
 RATE_KEY = ["series_id", "ref_date"]
 ARRIVAL = ["fetched_at", "payload_id", "entry_pos"]

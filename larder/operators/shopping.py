@@ -9,9 +9,9 @@ from larder.functions.packs import leading_number
 from larder.functions.text import brand_key
 from larder.operators import baskets
 from larder.operators.baskets import eligible_products
-from larder.operators.relational import first_per_key, lookup, top_per_key
-from larder.operators.sequences import OrderedGroups, earlier, later, middle_values, price_band
-from larder.sources.scratch import materialize
+from larder.toolkit.relational import first_per_key, lookup, top_per_key
+from larder.toolkit.scratch import materialize
+from larder.toolkit.sequences import OrderedGroups, earlier, later, middle_values, price_band
 
 _SHELF = ["shop_id", "category"]
 

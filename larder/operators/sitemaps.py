@@ -13,10 +13,10 @@ from larder.functions.sitemap_xml import sitemap_links
 from larder.functions.times import time_slot
 from larder.operators import cache
 from larder.operators.cache import ADDRESS, FETCH_ORDER
-from larder.operators.relational import evaluate_once
-from larder.operators.sequences import OrderedGroups, previous
 from larder.operators.url_rules import basket_urls
-from larder.sources.scratch import materialize
+from larder.toolkit.relational import evaluate_once
+from larder.toolkit.scratch import materialize
+from larder.toolkit.sequences import OrderedGroups, previous
 
 START_SUFFIX = "/sitemap.xml"
 PRODUCT_SITEMAP_TERM = "product"

@@ -12,7 +12,7 @@ from larder.functions.times import day_of, month_of
 from larder.operators import baskets
 from larder.operators.baskets import usable_records
 from larder.operators.rate_loading import one_rate_per_date
-from larder.operators.relational import first_per_key, last_per_key, lookup
+from larder.toolkit.relational import first_per_key, last_per_key, lookup
 
 _RECENCY = ["scraped_at", "record_id"]
 

@@ -10,7 +10,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.relational import evaluate_once, lookup
+from larder.toolkit.relational import evaluate_once, lookup
 
 PRODUCT_MARKER = "/p"
 INLINE_RULES = 1000

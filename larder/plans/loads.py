@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from larder.functions.text import has_text
 from larder.operators import product_loading, rate_loading
 from larder.operators.rate_loading import DEFAULT_PERIOD, Period
-from larder.operators.relational import with_new_ids
-from larder.sources.scratch import materialize
 from larder.sources.store import PriceStore, create_store
 from larder.sources.table import publish
+from larder.toolkit.relational import with_new_ids
+from larder.toolkit.scratch import materialize
 
 log = logging.getLogger(__name__)
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from larder.operators import baskets, inflation
 from larder.session import run_together
-from larder.sources.scratch import materialize, scope
 from larder.sources.store import PriceStore
 from larder.sources.table import publish
+from larder.toolkit.scratch import materialize, scope
 
 log = logging.getLogger(__name__)
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from larder.functions.times import day_of
 from larder.operators import cache, offers, sitemaps
-from larder.operators.relational import once_per_key
 from larder.session import run_together
 from larder.sources.dataset import Dataset
 from larder.sources.feeds import Feed
-from larder.sources.scratch import materialize, scope
 from larder.sources.table import publish
+from larder.toolkit.relational import once_per_key
+from larder.toolkit.scratch import materialize, scope
 
 log = logging.getLogger(__name__)
 

@@ -10,8 +10,8 @@ from larder.operators.product_loading import merge_latest_prices
 from larder.operators.quality import with_faults
 from larder.session import run_together
 from larder.sources import schemas
-from larder.sources.scratch import scope
 from larder.sources.table import Table, publish
+from larder.toolkit.scratch import scope
 
 _MONTH = "scrape_month"
 

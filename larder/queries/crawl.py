@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from larder.operators import cache, crawl_activity, offers, sitemaps, url_rules
 from larder.plans import scraping
-from larder.sources import scratch
 from larder.sources.dataset import Dataset
+from larder.toolkit import scratch
 
 AS_OF = datetime(2025, 3, 4)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import listings, sketches, trends
 from larder.plans import upkeep
-from larder.sources import scratch
 from larder.sources.dataset import Dataset, read_tables
+from larder.toolkit import scratch
 
 _RECORDS = ("feed_records", "basket_categories")
 

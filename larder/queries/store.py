@@ -9,10 +9,10 @@ from larder.functions.times import instant
 from larder.operators import inflation, product_loading, rate_loading
 from larder.plans import end_to_end, loads, reports, scraping, upkeep
 from larder.queries.crawl import AS_OF
-from larder.sources import scratch
 from larder.sources.dataset import Dataset
 from larder.sources.schemas import OFFER_COLUMNS, OFFER_DETAILS
 from larder.sources.store import create_store, scratch_store
+from larder.toolkit import scratch
 
 SECOND_DELIVERY = datetime(2024, 12, 1)
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources import scratch
 from larder.sources.dataset import Dataset
 from larder.sources.schemas import OFFER_DETAILS
 from larder.sources.store import scratch_store
 from larder.streaming.wiring import wire
+from larder.toolkit import scratch
 
 
 def stream_product_load(spark: SparkSession, folder: str) -> DataFrame:

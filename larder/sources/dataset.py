@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.defaults import standard_basket, standard_url_rules
-from larder.operators.relational import spread
 from larder.session import apply_defaults
-from larder.sources import filesystem, schemas
+from larder.sources import schemas
+from larder.toolkit import filesystem
+from larder.toolkit.relational import spread
 
 log = logging.getLogger(__name__)
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import finite_or_null
-from larder.operators.relational import lookup
 from larder.sources.schemas import FEED_FIELDS, FeedField
 from larder.sources.table import Table
+from larder.toolkit.relational import lookup
 
 RECORDS_PER_LINE = 1000
 

@@ -8,7 +8,7 @@ hash of that time and its path, which is kept in ``source``. A corrected file is
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.sources import filesystem
+from larder.toolkit import filesystem
 
 
 def read_feed_folder(spark: SparkSession, location: str, shop_id: int | None = None) -> DataFrame:

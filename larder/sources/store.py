@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.defaults import standard_basket
 from larder.session import apply_defaults, run_together
-from larder.sources import schemas, scratch
+from larder.sources import schemas
 from larder.sources.dataset import Dataset
 from larder.sources.table import Table
+from larder.toolkit import scratch
 
 
 class PriceStore:

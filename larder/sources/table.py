@@ -8,12 +8,12 @@ A table has one writer at a time.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.operators.relational import first_per_key, lookup, once_per_key
-from larder.sources import filesystem
+from larder.toolkit import filesystem
+from larder.toolkit.relational import first_per_key, lookup, once_per_key
 
 _PREFIX = "commit="
 _WRITE_OPTIONS = {
@@ -55,8 +55,7 @@ class Table:
         folders = self.folders()
         if not folders:
             return self._no_rows()
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.option("basePath", self.location).load(folders).select(self.schema.names)
+        return self._reader().schema(self.schema).load(folders).select(self.schema.names)
 
     def read_partitions(self, values: Sequence) -> DataFrame:
         """The current rows of the given partitions."""
@@ -73,7 +72,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows."""
-        self._write(rows, "append")
+        self._write(self._conform(rows), "append")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add one row for each key not yet stored. Rows with equal keys must be copies."""
@@ -87,11 +86,16 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may derive from the table itself."""
-        self._write(rows, "replace")
+        self._write(self._conform(rows), "replace")
 
     def compact(self) -> None:
-        """Rewrite the current rows into one folder, so that many appends read fast again."""
-        self.replace(self.read())
+        """Rewrite the current rows into one folder, so that many appends read fast again.
+
+        Columns that other writers store beyond this schema are kept.
+        """
+        if len(self.read().inputFiles()) > 1:
+            stored = self._reader().load(self.folders(), mergeSchema=True).drop("commit")
+            self._write(stored, "replace")
 
     def next_commit(self) -> int:
         """The number that the next write will get. Unfinished writes use theirs up."""
@@ -106,8 +110,13 @@ class Table:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(1).select(columns).limit(0)
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.file_format).option("basePath", self.location)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+
     def _write(self, rows: DataFrame, kind: str) -> None:
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         if self.partition_by:
             # Rebalancing gives a small partition one file and splits a large one among tasks.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)

@@ -9,11 +9,11 @@ from larder.functions.times import day_of, seconds_between
 from larder.operators import crawl_activity
 from larder.operators.cache import ADDRESS, succeeded
 from larder.operators.offers import read_basket_pages
-from larder.operators.relational import lookup, spread
 from larder.operators.sitemaps import parse_sitemaps
 from larder.operators.url_rules import basket_urls
 from larder.sources.table import KeyedTable, Table
 from larder.streaming.job import StreamJob
+from larder.toolkit.relational import lookup, spread
 
 _FETCH = "fetch_id bigint, shop_id bigint, url string, fetched_at timestamp_ntz"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.session import apply_defaults
-from larder.sources import scratch
+from larder.toolkit import scratch
 
 
 class StreamJob(ABC):

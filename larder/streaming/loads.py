@@ -10,13 +10,13 @@ from larder.operators import rate_loading
 from larder.operators.product_loading import PRODUCT_KEY
 from larder.operators.quality import with_faults
 from larder.operators.rate_loading import DEFAULT_PERIOD, RATE_KEY, Period
-from larder.operators.relational import first_per_key, spread, with_new_ids
 from larder.session import run_together
 from larder.sources import schemas
-from larder.sources.scratch import materialize
 from larder.sources.store import create_store
 from larder.sources.table import Table
 from larder.streaming.job import StreamJob
+from larder.toolkit.relational import first_per_key, spread, with_new_ids
+from larder.toolkit.scratch import materialize
 
 
 class ProductLoad(StreamJob):

@@ -9,11 +9,11 @@ from larder.functions.numbers import cents
 from larder.functions.text import has_text
 from larder.functions.times import instant, month_of, week_of
 from larder.operators import baskets
-from larder.operators.listings import LISTING, OBSERVATION, priced_records, timelines
-from larder.operators.relational import lookup
-from larder.operators.sequences import previous
+from larder.operators.listings import LISTING, OBSERVATION, observe, priced_records, timelines
 from larder.sources.table import KeyedTable, Table
 from larder.streaming.job import StreamJob
+from larder.toolkit.relational import lookup
+from larder.toolkit.sequences import previous
 
 
 class LatestPrices(StreamJob):
@@ -185,10 +185,11 @@ def _relink(batch: DataFrame, affected: DataFrame, touched: DataFrame) -> DataFr
         *LISTING, "previous_at AS scraped_at", "previous_cents AS cents", "true AS is_anchor"
     )
     ends = touched.select(*LISTING, instant(datetime.max).alias("scraped_at"))
-    points = batch.unionByName(affected.select(batch.columns))
+    points = known = batch.unionByName(affected.select(batch.columns))
     for more in (anchors, ends):
         points = points.unionByName(more, allowMissingColumns=True)
-    listings, observations = timelines(points, "cents", "is_anchor")
+    listings = timelines(known)
+    observations = observe(listings, points, "cents", "is_anchor")
     return (
         listings.annotate(observations, before=previous("scraped_at", "cents"))
         .where("is_anchor IS NULL")

@@ -7,8 +7,8 @@ passes grows with the logarithm of a component's size, and the number of edges n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.relational import lookup
-from larder.sources.scratch import Iteration
+from larder.toolkit.relational import lookup
+from larder.toolkit.scratch import Iteration
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.sources.scratch import materialize
+from larder.toolkit.scratch import materialize
 
 
 def top_per_key(

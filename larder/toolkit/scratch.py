@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources import filesystem
+from larder.toolkit import filesystem
 
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.sources.scratch import materialize
+from larder.toolkit.scratch import materialize
 
 HOT_ROWS_SETTING = "spark.larder.hotGroupRows"
 _HOT_ROWS = 500_000

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.text import shingles
-from larder.operators.relational import lookup
-from larder.sources.scratch import materialize
+from larder.toolkit.relational import lookup
+from larder.toolkit.scratch import materialize
 
 _SHINGLE_WIDTH = 3
 _SIGNATURE_WORDS = ["bits_0", "bits_1", "bits_2", "bits_3"]

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from larder.operators.sequences import HOT_ROWS_SETTING
 from larder.session import build_session
+from larder.toolkit.sequences import HOT_ROWS_SETTING
 from tests.support import awkward
 from tests.support.rows import settings, write_dataset
 

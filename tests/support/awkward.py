@@ -112,7 +112,7 @@ def _spoiled(rng, text):
 def _rules():
     rules = [{"kind": "block", "term": term} for term in defaults.BLOCK_TERMS]
     for category, slugs in defaults.SLUGS.items():
-        for slug in slugs.split():
+        for slug in slugs:
             known = None if slug == "feijao_carioca" else category
             rules.insert(len(rules) // 2, {"kind": "slug", "term": slug, "category": known})
     return rules

@@ -4,8 +4,6 @@ import itertools
 from contextlib import contextmanager
 from unittest import mock
 
-from pyspark.sql import functions as F
-
 from larder.sources.table import Table
 
 
@@ -23,8 +21,7 @@ def stop_at_write(number: int):
             return real_write(table, rows, kind)
         folder = f"{table.location}/commit={table.next_commit():010d}-{kind}"
         unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        typed = [F.col(field.name).cast(field.dataType) for field in table.schema]
-        rows.select(typed).write.save(folder, table.file_format, **unmarked)
+        rows.write.save(folder, table.file_format, **unmarked)
         raise Stopped(folder)
 
     with mock.patch.object(Table, "_write", write):

@@ -8,11 +8,11 @@ from statistics import median_high, median_low
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import sequences
-from larder.operators.components import connected_components
-from larder.operators.relational import number_rows
-from larder.operators.sequences import HOT_ROWS_SETTING, OrderedGroups
-from larder.operators.similarity import similar_names
+from larder.toolkit import sequences
+from larder.toolkit.components import connected_components
+from larder.toolkit.relational import number_rows
+from larder.toolkit.sequences import HOT_ROWS_SETTING, OrderedGroups
+from larder.toolkit.similarity import similar_names
 from tests.support.rows import assert_same_rows, settings
 
 

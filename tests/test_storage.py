@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from larder.sources import scratch
 from larder.sources.dataset import Dataset
 from larder.sources.feeds import Feed
 from larder.sources.table import KeyedTable, Table
+from larder.toolkit import scratch
 from tests.support.rows import assert_same_rows, settings
 from tests.support.stops import Stopped, stop_at_write
 

@@ -90,7 +90,9 @@ def test_the_product_load_keeps_stored_rows_and_explains_refusals(
         data = Dataset(spark, tmp_path / "in")
         job, stream = wire("product_load", data, tmp_path / "job", store.location)
         inserted = job.catch_up(stream)
+        store.products.compact()
 
+    assert_final(job.result(), "product_load", awkward_folder)
     after = store.products.read()
     assert before.exceptAll(after).isEmpty()
     assert after.select("product_id").distinct().count() == before.count() + inserted.count()
