@@ -27,7 +27,7 @@ _FIRST_LD_SCRIPT = rf"""(?isx)
         [^<]++
       | <!(?=--) .*? (?: --> | \z )
       | (?!{_LD_START_TAG}) (?:
-            <(script|style|title|textarea)(?=[\s/>]) {_REST_OF_TAG} (?: [^<]++ | <(?!/\1[\s/>]) )*+
+            <(script|style|textarea)(?=[\s/>]) {_REST_OF_TAG} (?: [^<]++ | <(?!/\1[\s/>]) )*+
           | <[a-z] {_REST_OF_TAG}
           | <
         )

@@ -60,12 +60,12 @@ def match_listings(products: DataFrame, records: DataFrame) -> DataFrame:
     words = materialize(_spell_out(names))
     telling = (
         lookup(words, _filler_words(listings, words), ["word"], "left_anti")
-        .groupBy("name")
+        .groupBy("name_id")
         .agg(F.array_join(F.sort_array(F.collect_set("word")), " ").alias("telling"))
     )
     identity = F.concat_ws("|", F.coalesce("telling", "name"), *_PACK)
     catalog_id = F.md5(identity).alias("catalog_id")
-    ids = names.join(telling, "name", "left").select("name", *_PACK, catalog_id)
+    ids = names.join(telling, "name_id", "left").select("name", *_PACK, catalog_id)
     return lookup(listings, ids, ["name"])
 
 
@@ -78,6 +78,7 @@ def _read_names(names: DataFrame) -> DataFrame:
     count = F.regexp_extract("title", _PACK_COUNT, 1).try_cast("int")
     return sized.select(
         "name",
+        _name_id(),
         F.coalesce(count, F.lit(1)).alias("pack_count"),
         F.round(packs.size_quantity("size"), 6).alias("pack_qty"),
         F.replace(packs.size_unit("size"), F.lit("l"), F.lit("L")).alias("pack_unit"),
@@ -90,8 +91,8 @@ def _spell_out(names: DataFrame) -> DataFrame:
 
     The word before decides: 'par.' is 'parboilizado' after rice and 'parafuso' after pasta.
     """
-    words = names.selectExpr("name", "words", "posexplode(words) AS (place, word)").selectExpr(
-        "name", "word", "coalesce(left(get(words, place - 1), 3), '') AS context"
+    words = names.selectExpr("name_id", "words", "posexplode(words) AS (place, word)").selectExpr(
+        "name_id", "word", "coalesce(left(get(words, place - 1), 3), '') AS context"
     )
     short_forms = "transform(sequence(3, least(length(full), 8)), n -> concat(left(full, n), '.'))"
     candidates = (
@@ -103,7 +104,7 @@ def _spell_out(names: DataFrame) -> DataFrame:
     meanings = first_per_key(candidates, ["context", "word"], [F.desc("count"), "full"])
     return (
         lookup(words, meanings, ["context", "word"], "left")
-        .selectExpr("name", "coalesce(full, replace(word, '.', '')) AS word")
+        .selectExpr("name_id", "coalesce(full, replace(word, '.', '')) AS word")
         .distinct()
     )
 
@@ -113,11 +114,11 @@ def _filler_words(listings: DataFrame, words: DataFrame) -> DataFrame:
 
     Only renamed listings are evidence. A rename that swaps words may be another product.
     """
-    spellings = listings.select("listing", "name").distinct()
+    spellings = listings.select("listing", _name_id()).distinct()
     renamed = spellings.groupBy("listing").agg(F.count("*").alias("names")).where("names > 1")
-    lengths = words.withColumn("length", F.count("*").over(Window.partitionBy("name")))
+    lengths = words.withColumn("length", F.count("*").over(Window.partitionBy("name_id")))
     uses = materialize(
-        lookup(lookup(spellings, renamed, ["listing"]), lengths, ["name"])
+        lookup(lookup(spellings, renamed, ["listing"]), lengths, ["name_id"])
         .groupBy("listing", "word")
         .agg(F.expr("count(*) = max(names) AS constant"), F.expr("min(length) AS shortest"))
     )
@@ -147,6 +148,11 @@ def _most_used(listings: DataFrame, column: str) -> DataFrame:
     return first_per_key(votes, ["catalog_id"], order).drop("count")
 
 
+def _name_id() -> Column:
+    """A number to carry beside each word, instead of a name that may run to pages."""
+    return F.xxhash64("name").alias("name_id")
+
+
 def _tidy(column: str) -> Column:
     single_spaced = F.regexp_replace(column, r"\p{IsWhite_Space}+", " ")
     return F.trim(F.regexp_replace(single_spaced, _SALES_COPY, ""))

@@ -119,6 +119,7 @@ def test_only_the_first_real_script_counts(spark):
     bodies = [
         f"<!-- {decoy} -->{real}{decoy}",
         f"<!-->{real}",
+        f"<title>never closed{real}",
         f"<textarea>{decoy}</textarea>{real}",
         f"<p title='{decoy}'>it's{real}",
         f"<script type=module type='application/ld+json'>1</script>{real}",
