@@ -32,13 +32,12 @@ def complete_baskets(
     drifts = evidence.groupBy("category", "month").agg(
         F.expr("percentile_approx(ln(stored) - ln(scraped), 0.5) AS drift")
     )
-    known = lookup(evidence, drifts, ["category", "month"], "left").withColumn(
+    known = evidence.join(materialize(drifts), ["category", "month"], "left").withColumn(
         "known", F.expr("coalesce(stored, scraped * exp(coalesce(drift, 0)))")
     )
     market = known.groupBy("category").agg(F.expr("percentile_approx(known, 0.5) AS market"))
     deviation = clip(F.log("known") - F.log("market"), _LARGEST_DEVIATION)
-    sold = lookup(known, market.where("market IS NOT NULL"), ["category"])
-    lines = materialize(sold.withColumn("deviation", deviation))
+    lines = known.join(materialize(market.where("market IS NOT NULL")), "category")
 
     shop = Window.partitionBy("shop_id")
     source = """CASE
@@ -49,7 +48,7 @@ def complete_baskets(
     full_total = F.sum("line_cost").over(shop)
     imputed = F.expr("sum(if(stored IS NULL, line_cost, 0D))").over(shop)
     return (
-        _with_price_level(lines)
+        _with_price_level(lines.withColumn("deviation", deviation))
         .withColumn("unit_price", F.expr("coalesce(known, market * exp(level))"))
         .withColumn("line_cost", F.expr("unit_price * required_qty"))
         .select(

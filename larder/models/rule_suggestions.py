@@ -59,7 +59,7 @@ def suggest_rules(
 def _leading_words(records: DataFrame, rules: DataFrame) -> DataFrame:
     """How many distinct scraped names of each category open with each phrase."""
     return (
-        records.join(rules.select("category").distinct(), "category", "left_semi")
+        records.join(rules.select("category"), "category", "left_semi")
         .select("category", "name")
         .distinct()
         .groupBy("category", _leading_phrase(name_key("name")).alias("phrase"))

@@ -42,11 +42,12 @@ def month_end_basket_cost(
     listing = ["shop_id", "url"]
     usable = usable_records(records, baskets.core_items(categories))
     monthly = _last_of_each_month(usable, listing, "category_id", baskets.line_cost().alias("cost"))
-    expires_in = F.trunc(F.date_add(day_of("scraped_at"), carry_days), "month")
-    month_ends = F.months_between(expires_in, "scrape_month").cast("int")
+    months = [month for (month,) in records.select(month_of("scraped_at")).distinct().collect()]
     carried = (
-        monthly.select("*", F.posexplode(F.array_repeat(F.lit(0), month_ends)).alias("age", "_"))
+        monthly.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(carry_days // 28))))
         .withColumn("month_start", F.add_months("scrape_month", "age"))
+        .where(F.datediff(F.add_months("month_start", 1), day_of("scraped_at")) <= carry_days)
+        .where(F.col("month_start").isin(months))
     )
     return (
         first_per_key(carried, [*listing, "month_start"], ["age"])
@@ -63,7 +64,6 @@ def month_end_basket_cost(
             F.count("*").alias("core_items"),
             F.sum("line").alias("cheapest_core"),
         )
-        .where(F.col("month_start").isin(records.select(month_of("scraped_at")).distinct()))
     )
 
 

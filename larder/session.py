@@ -18,7 +18,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             # Large shuffles report only average block sizes by default, which would hide skew.
-            "spark.shuffle.accurateBlockSkewedFactor": "5",
+            "spark.shuffle.accurateBlockSkewedFactor": "2",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
@@ -33,6 +33,13 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     defaults = {
         # Split a join's hot partition even where that costs a later operator its partitioning.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A join that becomes a broadcast after its shuffle is never split, and can pass its hot
+        # partition on to the steps that follow.
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        # A hot key's rows compress so well that its partition holds more work than its size shows.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
         # Shops repeat JSON keys. The last one counts, as it does in a browser.
         "spark.sql.variant.allowDuplicateKeys": "true",
         # Bodies run to a megabyte, so the usual 4096 rows per batch could fill an executor.

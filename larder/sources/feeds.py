@@ -5,6 +5,8 @@ the loader accepts as a feed file. Small shops thus share files instead of needi
 and a large shop's feed runs over many lines, which are written and read in parallel.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from larder.sources.schemas import FEED_FIELDS, FeedField
 from larder.sources.table import Table
 from larder.toolkit.relational import lookup
 
+log = logging.getLogger(__name__)
+
 RECORDS_PER_LINE = 1000
 
 
@@ -39,6 +43,8 @@ class Feed:
 
     def read(self) -> DataFrame:
         """The current records with ``shop_id``, under the library's column names."""
+        if not self.table.folders():
+            log.warning("no feed has been written to %s", self.table.location)
         records = self.table.read().select("shop_id", F.inline("records"))
         return records.toDF("shop_id", *[field.column for field in self.fields])
 

@@ -111,7 +111,8 @@ class Table:
         return self.spark.range(1).select(columns).limit(0)
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format(self.file_format).option("basePath", self.location)
+        reader = self.spark.read.format(self.file_format)
+        return reader.options(basePath=self.location, mode="FAILFAST")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])

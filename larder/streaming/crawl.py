@@ -124,7 +124,7 @@ class FetchLag(StreamJob):
         listing_days = _with_neighbours(self.events.partitions_of(batch), -1)
         nearby = self.events.read_partitions(_with_neighbours(listing_days, 1))
         nearby = nearby.where(F.col("is_page") | F.col("day").isin(listing_days))
-        events = lookup(nearby, batch.select(ADDRESS).distinct(), ADDRESS, "left_semi")
+        events = self.keep(lookup(nearby, batch.select(ADDRESS).distinct(), ADDRESS, "left_semi"))
         self.matches.upsert(crawl_activity.first_fetch_after_listing(events, self.WITHIN_SECONDS))
 
     def result(self) -> DataFrame:

@@ -74,7 +74,7 @@ class LiveBasket(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         batch = self.keep(batch)
         self.listings.upsert(batch)
-        shops = batch.select("shop_id").distinct()
+        shops = self.keep(batch.select("shop_id").distinct())
         competitors = baskets.usable_records(self.listings.read(among=shops), self.categories)
         total = F.sum("line_cost").over(Window.partitionBy("shop_id", "tier"))
         lines = baskets.winners(competitors, tie_break="record_id").withColumn("full_total", total)
