@@ -180,7 +180,8 @@ def real_unit_prices(records: DataFrame, shops: DataFrame, rates: DataFrame) ->
         )
     )
     return (
-        lookup(prices.distinct(), uplifts, ["shop_id", "day"], "left")
+        lookup(prices, uplifts, ["shop_id", "day"], "left")
+        .distinct()
         .withColumn("real_unit_price", F.expr("unit_price * uplift"))
         .select("record_id", "shop_id", "unit_price", "rates_applied", "real_unit_price")
     )

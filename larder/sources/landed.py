@@ -3,6 +3,7 @@
 Files lie in subfolders such as ``shop_id=7`` or ``series_id=433``, unless the caller names the
 one shop or series they all belong to. A file's time is its modification time, and its id is a
 hash of that time and its path, which is kept in ``source``. A corrected file is thus a new one.
+Spark passes over files of zero bytes, so those appear in no report.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

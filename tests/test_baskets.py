@@ -8,9 +8,10 @@ from datetime import date
 import pytest
 
 from larder.defaults import standard_basket
-from larder.operators import baskets, inflation
+from larder.operators import baskets, inflation, shopping
 from larder.queries.baskets import cheapest_pack_mix
-from tests.support.rows import assert_same_rows, frame, read_dataset
+from larder.toolkit.sequences import HOT_ROWS_SETTING
+from tests.support.rows import assert_same_rows, frame, read_dataset, settings
 
 # Category id, pack price, pack label and unit price; product ids count from 1.
 SHELF = [
@@ -146,6 +147,22 @@ def test_unknown_tiers_and_conventions_are_refused(products):
         inflation.deflate("price", "last_year")
 
 
+@pytest.mark.parametrize("hot_rows", ["0", "1000"])
+def test_tied_shops_share_a_rank_and_incomplete_ones_have_none(spark, hot_rows):
+    prices = {1: 3.0, 2: 1.0, 3: 2.0, 4: 1.0, 5: 2.0, 6: 0.5}
+    rows = [
+        {"shop_id": shop, "category_id": category, "price": price, "unit_price": price}
+        for shop, price in prices.items()
+        for category in range(1, 6)
+    ]
+    products = frame(spark, "stored_products", rows[:-1])
+    shops = frame(spark, "shops", [{"shop_id": shop, "city": "Rio"} for shop in prices])
+    with settings(spark, {HOT_ROWS_SETTING: hot_rows}):
+        ranked = shopping.rank_shops_in_city(products, standard_basket(spark), shops).collect()
+    assert {row.shop_id: row.city_rank for row in ranked} == {2: 1, 4: 1, 3: 3, 5: 3, 1: 5}
+    assert {(row.city_shops, row.city_best) for row in ranked} == {(5, 9.4)}
+
+
 def test_pack_mix_is_feasible_and_optimal(spark, folder):
     data = read_dataset(folder)
     items = {item.category_id: item for item in data.basket_categories}
