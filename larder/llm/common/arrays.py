@@ -106,3 +106,12 @@ def shingle_hashes(
     stretches = np.column_stack([counts, lengths - counts]).ravel()
     inside = np.repeat(np.tile([True, False], len(lengths)), stretches)
     return hashes[inside[: len(hashes)]], counts
+
+
+def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The place of the least hash in every window. Equal windows choose alike."""
+    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least.astype(np.uint32)

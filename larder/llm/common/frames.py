@@ -29,6 +29,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def key_columns() -> list[Column]:
     """The ``KEY`` of a document: its id, the highest if it has none, and a hash of its text."""
     identifier = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))

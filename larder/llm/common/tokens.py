@@ -4,13 +4,14 @@ from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from larder.llm.common.arrays import combine, mix, offsets_of, ranges, shingle_hashes
 from larder.llm.common.batches import flat_bytes
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# A rough mean, with the space, for sizing partitions.
+BYTES_PER_WORD = 6
 _WORD_BYTES = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -25,6 +26,11 @@ def flag_bytes(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), bool)
 
 
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return np.frombuffer(data.tobytes().lower(), np.uint8)
+
+
 def eight_bytes(data: np.ndarray, byte_order: str = "<", beyond: int = 0) -> np.ndarray:
     """A view of the eight bytes at each place as an integer, ``beyond`` places past the end too.
 
@@ -57,9 +63,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 
 def word_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's shingles of ``width`` words, with A-Z in lower case, and their numbers."""
-    data, offsets = flat_bytes(pc.ascii_lower(texts))
+    data, offsets = flat_bytes(texts)
     starts, lengths, counts = find_words(data, offsets)
-    return shingle_hashes(hash_spans(data, starts, lengths), counts, width)
+    return shingle_hashes(hash_spans(lower_ascii(data), starts, lengths), counts, width)
 
 
 def character_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,13 +6,98 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import bpe, mixing, quality, toxicity, warc
+from larder.llm import (
+    bpe,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    neighbours,
+    paragraph_dedup,
+    quality,
+    suffix_dedup,
+    toxicity,
+    warc,
+)
 from larder.llm.common.frames import read_table
 from larder.toolkit.scratch import new_location
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 
+# Plain DuckDB statements of the queries that SQL can express, used to test them.
+NEAR_DUPLICATE_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT DISTINCT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 1, 2)), lambda i: array_to_string(words[i:i + 2], ' '))) AS gram
+    FROM split WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id
+), shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
+    FROM shingles x JOIN shingles y USING (gram) GROUP BY ALL
+), links AS (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * shared.n >= 90 * (x.n + y.n - shared.n)
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
+SELECT doc_id, coalesce(n, 0) AS n_shingles, component_id
+FROM documents LEFT JOIN sizes USING (doc_id)
+JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+"""
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+        sha256(coalesce(html, '')) AS payload_digest
+    FROM pages
+), ranked AS (
+    SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS original,
+        payload_bytes >= 100 AND page_id IS DISTINCT FROM original AS revisit
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, if(revisit, 'revisit', 'response') AS record_type,
+    if(revisit, original, NULL) AS refers_to
+FROM ranked
+"""
+
+
+def deduplicated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the paragraphs and passages that repeat earlier ones."""
+    documents = read_table(spark, folder, "documents")
+    sized = documents.select("doc_id", "text", F.octet_length("text").alias("before"))
+    return paragraph_dedup.dedup_paragraphs(sized).selectExpr(
+        "doc_id",
+        "text",
+        "size(removed) > 0 AS has_duplicates",
+        "bigint(coalesce(before - octet_length(text), 0)) AS removed_bytes",
+    )
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of those whose three-word shingles are at least 90% alike."""
+    documents = read_table(spark, folder, "documents")
+    return jaccard_join.jaccard_components(documents, shingle_words=3, threshold=0.9)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings found for each one whose id is a multiple of 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
+def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of the rest."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return suffix_dedup.dedup_substrings(documents, min_bytes=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
+    )
+
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of their decoded text."""
@@ -40,6 +125,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return standard_mix(read_table(spark, folder, "documents")).taken()
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that nearly repeat earlier ones."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = line_dedup.dedup_lines(documents)
+    return cleaned.selectExpr("doc_id", "text", "bigint(size(removed)) AS n_removed_lines")
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the pages, with revisits for repeated payloads, and read the records back."""
     archives = warc.write_warc(read_table(spark, folder, "pages"), new_location(spark, "warc"))
