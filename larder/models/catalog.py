@@ -4,6 +4,9 @@ Two names mean the same product if they have the same pack size and the same tel
 Case, accents, word order, abbreviations and filler such as 'nova embalagem' do not count, while
 'tipo 1' and 'tipo 2' stay apart, which a similarity threshold could not promise. Abbreviations
 and filler are learnt from the listings. Names meet through keys, so no pairs are compared.
+
+The brand that a listing is filed under counts only where the name holds none, since shops often
+file a product under the wrong one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +17,8 @@ from larder.functions.text import fold_accents, has_text
 from larder.toolkit.relational import evaluate_once, first_per_key, lookup
 from larder.toolkit.scratch import materialize
 
-# Sales copy in a name: a long tail after a dash, a slogan in quotes, a free extra, a pictograph.
-_SALES_COPY = r"""(?iu) - .{80,}| "[^"]*"| ?\+ ?[0-9.,]+ ?[a-z]+ gr\S{1,2}tis| ?\p{So}"""
+# Decoration in a name: a free extra, or a pictograph.
+_DECORATION = r"(?iu) ?\+ ?[0-9.,]+ ?[a-z]+ gr\S{1,2}tis| ?\p{So}"
 # Sizes that the feed's own rule misses or misreads: '500gr', '1.000g' and the count in '2x250g'.
 _GRAMS_SPELT_OUT = r"(?i)(?<=[0-9]) ?(?:grs?|gramas)\b"
 _THOUSANDS_MARK = r"(?i)(?<=[1-9])\.(?=[0-9]{3} ?(?:g|ml)\b)"
@@ -31,15 +34,16 @@ _FILLER_LISTINGS = 2
 def build_catalog(products: DataFrame, records: DataFrame) -> DataFrame:
     """One row per real product, with the name and brand that most of its listings use."""
     listings = materialize(match_listings(products, records))
-    product = listings.groupBy("catalog_id", *_PACK).agg(
-        F.count_distinct("shop_id").alias("shops"),
-        F.count_distinct("listing").alias("listings"),
-        F.count_distinct("name").alias("spellings"),
+    product = (
+        listings.groupBy("catalog_id", *_PACK, "shop_id")
+        .agg(F.count_distinct("listing").alias("listings"))
+        .groupBy("catalog_id", *_PACK)
+        .agg(F.count("*").alias("shops"), F.sum("listings").alias("listings"))
     )
     return (
         product.join(_most_used(listings, "name"), "catalog_id", "left")
-        .join(_most_used(listings, "brand"), "catalog_id", "left")
-        .select("catalog_id", "name", "brand", *product.columns[1:])
+        .join(_most_used(listings, "brand").drop("spellings"), "catalog_id", "left")
+        .select("catalog_id", "name", "brand", *product.columns[1:], "spellings")
     )
 
 
@@ -59,30 +63,57 @@ def match_listings(products: DataFrame, records: DataFrame) -> DataFrame:
     names = materialize(_read_names(listings.select("name").distinct()))
     words = materialize(_spell_out(names))
     telling = (
-        lookup(words, _filler_words(listings, words), ["word"], "left_anti")
+        words.join(materialize(_filler_words(listings, words)), "word", "left_anti")
         .groupBy("name_id")
-        .agg(F.array_join(F.sort_array(F.collect_set("word")), " ").alias("telling"))
+        .agg(F.sort_array(F.collect_set("word")).alias("telling"))
+    )
+    described = names.join(telling, "name_id", "left").select(
+        "name", *_PACK, F.coalesce("telling", F.array("name")).alias("telling")
+    )
+    branded = _with_missing_brands(materialize(lookup(listings, described, ["name"])))
+    catalog_id = F.md5(F.concat_ws("|", F.array_join("telling", " "), *_PACK))
+    return branded.select(*listings.columns, *_PACK, catalog_id.alias("catalog_id"))
+
+
+def _with_missing_brands(listings: DataFrame) -> DataFrame:
+    """Add the filed brand to the ``telling`` words of names that hold no brand.
+
+    Words hold a brand if any shop files them under one that they spell. A listing without a brand
+    takes that of the others with its words, if they agree.
+    """
+    filed = F.regexp_extract_all(fold_accents("brand"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    listings = evaluate_once(listings, "filed", F.nullif(filed, F.array()))
+    evidence = listings.groupBy("telling").agg(
+        F.expr("bool_or(array_size(array_except(filed, telling)) = 0) AS holds_brand"),
+        F.expr("if(min(filed) = max(filed), min(filed), array()) AS only_brand"),
     )
-    identity = F.concat_ws("|", F.coalesce("telling", "name"), *_PACK)
-    catalog_id = F.md5(identity).alias("catalog_id")
-    ids = names.join(telling, "name_id", "left").select("name", *_PACK, catalog_id)
-    return lookup(listings, ids, ["name"])
+    completed = "sort_array(array_union(telling, coalesce(filed, only_brand)))"
+    telling = F.expr(f"if(holds_brand, telling, {completed})")
+    return lookup(listings, evidence, ["telling"]).withColumn("telling", telling)
 
 
 def _read_names(names: DataFrame) -> DataFrame:
-    """Split each name into its pack size and its other ``words``; abbreviations keep their dot."""
+    """Split each name into its pack size and its other ``words``; abbreviations keep their dot.
+
+    A word that is said again and again after a dash is sales talk, and is left out there.
+    """
     title = F.regexp_replace(_tidy("name"), _GRAMS_SPELT_OUT, "g")
     titled = evaluate_once(names, "title", F.regexp_replace(title, _THOUSANDS_MARK, ""))
     sized = evaluate_once(titled, "size", packs.size_in_name("title"))
     text = fold_accents(F.regexp_replace("title", f"{_PACK_COUNT}|{packs.SIZE_IN_NAME}", " "))
     count = F.regexp_extract("title", _PACK_COUNT, 1).try_cast("int")
-    return sized.select(
+    parts = F.split(text, " - ", 2)
+    parts = F.transform(parts, lambda part: F.regexp_extract_all(part, F.lit(_WORD), 0))
+    split = evaluate_once(sized, "parts", parts)
+    split = evaluate_once(split, "tail", F.sort_array(F.coalesce(F.get("parts", 1), F.array())))
+    talk = "filter(tail, (word, place) -> word = get(tail, place + 1))"
+    return split.select(
         "name",
         _name_id(),
         F.coalesce(count, F.lit(1)).alias("pack_count"),
         F.round(packs.size_quantity("size"), 6).alias("pack_qty"),
         F.replace(packs.size_unit("size"), F.lit("l"), F.lit("L")).alias("pack_unit"),
-        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
+        F.expr(f"parts[0] || array_except(coalesce(get(parts, 1), array()), {talk}) AS words"),
     )
 
 
@@ -94,17 +125,17 @@ def _spell_out(names: DataFrame) -> DataFrame:
     words = names.selectExpr("name_id", "words", "posexplode(words) AS (place, word)").selectExpr(
         "name_id", "word", "coalesce(left(get(words, place - 1), 3), '') AS context"
     )
-    short_forms = "transform(sequence(3, least(length(full), 8)), n -> concat(left(full, n), '.'))"
-    candidates = (
-        words.where("word RLIKE '^[a-z]{3,}$'")
-        .groupBy("context", F.col("word").alias("full"))
-        .count()
-        .withColumn("word", F.explode(F.expr(short_forms)))
-    )
+    is_short, opening = F.col("word").endswith("."), F.left("word", F.lit(3)).alias("opening")
+    short, whole = words.where(is_short), words.where(~is_short)
+    uses = whole.groupBy("context", opening, F.col("word").alias("full")).count()
+    forms = short.select("context", opening, "word").distinct()
+    fits = "full RLIKE '^[a-z]+$' AND startswith(full, replace(word, '.', ''))"
+    candidates = lookup(uses, forms, ["context", "opening"]).where(fits)
     meanings = first_per_key(candidates, ["context", "word"], [F.desc("count"), "full"])
     return (
-        lookup(words, meanings, ["context", "word"], "left")
+        lookup(short, meanings, ["context", "word"], "left")
         .selectExpr("name_id", "coalesce(full, replace(word, '.', '')) AS word")
+        .union(whole.select("name_id", "word"))
         .distinct()
     )
 
@@ -135,17 +166,19 @@ def _filler_words(listings: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _most_used(listings: DataFrame, column: str) -> DataFrame:
-    """Each product's commonest spelling, preferring those neither in capitals nor abbreviated."""
+    """Each product's number of ``spellings``, and the commonest, if possible neither in capitals
+    nor abbreviated.
+    """
     spellings = listings.groupBy("catalog_id", column).count()
-    votes = (
-        evaluate_once(spellings, "tidy", _tidy(column))
-        .where(has_text("tidy"))
-        .groupBy("catalog_id", F.col("tidy").alias(column))
-        .agg(F.sum("count").alias("count"))
+    votes = spellings.groupBy("catalog_id", _tidy(column).alias("text")).agg(
+        F.sum("count").alias("count"), F.count("*").alias("spellings")
+    )
+    text = F.col("text")
+    order = [text.rlike(r"\p{L}\."), text == F.upper(text), -F.col("count"), F.length(text), text]
+    best = F.min(F.when(has_text("text"), F.struct(*order)))["text"]
+    return votes.groupBy("catalog_id").agg(
+        best.alias(column), F.sum("spellings").alias("spellings")
     )
-    text = F.col(column)
-    order = [text.rlike(r"\p{L}\."), text == F.upper(text), F.desc("count"), F.length(text), text]
-    return first_per_key(votes, ["catalog_id"], order).drop("count")
 
 
 def _name_id() -> Column:
@@ -155,4 +188,4 @@ def _name_id() -> Column:
 
 def _tidy(column: str) -> Column:
     single_spaced = F.regexp_replace(column, r"\p{IsWhite_Space}+", " ")
-    return F.trim(F.regexp_replace(single_spaced, _SALES_COPY, ""))
+    return F.trim(F.regexp_replace(single_spaced, _DECORATION, ""))

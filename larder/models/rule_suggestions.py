@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import has_text, name_key
 from larder.operators.url_rules import PRODUCT_MARKER, match_rules
-from larder.toolkit.relational import lookup
+from larder.toolkit.relational import first_per_key
 from larder.toolkit.scratch import materialize
 
 # The leading word and the next one that is no preposition, with their separators as written.
 _LEADING_PHRASE = r"\A[a-z]++(?:[-_+ ](?:de|do|da|em|com|para)(?=[-_+ ]))?(?:[-_+ ][a-z]++)?"
+# Article numbers that shops put before a name, such as '123-' or 'sku45_'.
+_LEADING_IDS = r"\A(?:[a-z]*+[0-9][a-z0-9]*+[-_+ ]++)++"
 
 
 def suggest_rules(
@@ -26,9 +28,10 @@ def suggest_rules(
     """New slugs and exceptions to block terms, each with the dropped URLs that it would recover.
 
     A 'slug' row proposes ``term`` for URLs that no slug matches. An 'exception' row proposes that
-    the slug ``term`` should beat the block term ``blocked_by``. ``confidence`` is the category's
-    share of the scraped names with that leading word, and ``known_names`` counts those that open
-    with the whole phrase: 0 means a variety that the basket has not held before.
+    the slug ``term`` should beat the block term ``blocked_by``. A URL that needs both counts in
+    both. ``confidence`` is the category's share of the scraped names with that leading word, and
+    ``known_names`` counts those that open with the whole phrase: 0 means a variety that the basket
+    has not held before.
     """
     names = materialize(_leading_words(records, rules)).where(has_text("head"))
     share = F.col("names") / F.sum("names").over(Window.partitionBy("head"))
@@ -40,7 +43,7 @@ def suggest_rules(
     )
     proposal = ["kind", "term", "blocked_by", "category"]
     return (
-        lookup(_dropped_urls(urls, rules), heads, ["head"])
+        _changes(_dropped_urls(urls, rules), materialize(heads))
         .groupBy(*proposal)
         .agg(
             F.count("*").alias("urls"),
@@ -69,28 +72,35 @@ def _leading_words(records: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _dropped_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Product URLs that the rules drop, with each change that it would take to keep them."""
+    """Product URLs that the rules drop, once for each segment of the path, with its ``phrase``."""
     path = F.regexp_replace(F.lower("url"), r"\A[a-z]+://[^/]*|[?#].*", "")
-    longest = "array_max(transform(split(path, '/'), part -> struct(length(part), part))).part"
     matched = match_rules(urls.where(F.lower("url").contains(PRODUCT_MARKER)), rules)
     return (
-        matched.withColumn("path", path)
-        .withColumns(
-            {
-                "phrase": _leading_phrase(F.expr(longest)),
-                "blocks": F.expr("filter(matches, rule -> rule.kind = 'block').term"),
-                "slug": F.expr("get(filter(matches, rule -> rule.kind = 'slug'), 0).term"),
-            }
-        )
-        .where("(slug IS NULL) = (size(blocks) = 0)")
-        .selectExpr(
+        matched.selectExpr(
             "shop_id",
             "url",
-            "regexp_extract(phrase, '^[a-z]+', 0) AS head",
-            "if(slug IS NULL, 'slug', 'exception') AS kind",
-            "coalesce(slug, phrase) AS term",
-            "explode_outer(blocks) AS blocked_by",
+            "filter(matches, rule -> rule.kind = 'block').term AS blocks",
+            "get(filter(matches, rule -> rule.kind = 'slug'), 0).term AS slug",
         )
+        .where("slug IS NULL OR size(blocks) > 0")
+        .select("*", F.posexplode(F.split(path, "/")).alias("depth", "segment"))
+        .withColumn("phrase", _leading_phrase(F.regexp_replace("segment", _LEADING_IDS, "")))
+        .withColumn("head", F.regexp_extract("phrase", "^[a-z]+", 0))
+    )
+
+
+def _changes(segments: DataFrame, heads: DataFrame) -> DataFrame:
+    """Each change that it would take to keep a URL, by its last segment that names a basket good.
+
+    Earlier segments name departments.
+    """
+    goods = first_per_key(segments.join(heads, "head"), ["shop_id", "url"], [F.desc("depth")])
+    obstacles = "if(slug IS NULL, array_append(blocks, string(NULL)), blocks)"
+    return goods.withColumn("blocked_by", F.explode(F.expr(obstacles))).withColumns(
+        {
+            "kind": F.expr("if(blocked_by IS NULL, 'slug', 'exception')"),
+            "term": F.coalesce("slug", "phrase"),
+        }
     )
 
 

@@ -3,11 +3,13 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.defaults import standard_url_rules
 from larder.models.catalog import build_catalog, match_listings
 from larder.models.rule_suggestions import suggest_rules
 from larder.queries import estimates
+from larder.sources.dataset import read_tables
 from tests.support.rows import assert_same_rows, frame
 
 RICE = "Arroz Parboilizado Alfa Tipo 1 1kg"
@@ -57,6 +59,29 @@ def test_spellings_of_one_product_share_an_id_and_others_do_not(listings):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, PRODUCTS))
 
 
+def test_sizes_and_brands_anywhere_in_a_listing_keep_products_apart(spark):
+    talk = "colhido à mão nas várzeas do sul, seco ao sol e escolhido grão por grão para sua mesa"
+    products = [
+        [(f"Arroz Branco Alfa - {talk} 1kg", "Alfa")],
+        [(f"Arroz Branco Alfa - {talk} 5kg", "Alfa")],
+        [('Café "Alfa" 500g', None), ("Café Alfa 500g", None)],
+        [('Café "Beta" 500g', None)],
+        [("Café Beta 500g - " + "bom demais " * 20 + "descafeinado", None)],
+        [("Feijão Preto 1kg", "Alfa"), ("Feijão Preto Alfa 1kg", "Alfa")],
+        [("Feijão Preto 1kg", "Beta"), ("Feijão Preto 1kg", " BETA")],
+        [("Feijão Preto 1kg", "")],
+        [("Sal Grosso 1kg", "Gama"), ("Sal Grosso 1kg", None)],
+        [(RICE, "Alfa"), (RICE, "Beta"), ("Arroz Parboiliz. Alfa Tipo 1 1kg", "Gama")],
+    ]
+    rows = [{"shop_id": 1, "name": n, "brand": b} for product in products for n, b in product]
+    groups = defaultdict(set)
+    tables = frame(spark, "stored_products", rows), frame(spark, "feed_records", [])
+    for row in match_listings(*tables).collect():
+        groups[row.catalog_id].add((row.name, row.brand))
+        assert row.pack_qty is not None
+    assert set(map(frozenset, groups.values())) == set(map(frozenset, products))
+
+
 def test_the_catalog_prefers_the_common_spelling(listings):
     rice = build_catalog(*listings).orderBy("shops", ascending=False).first()
     assert rice[1:] == (RICE, "Alfa", 1, 1.0, "kg", 8, 8, 7)
@@ -68,7 +93,12 @@ def test_the_catalog_accounts_for_every_listing(spark, folder):
     counts = mapping.groupby("catalog_id")[["shop_id", "name"]].nunique()
     catalog = estimates.build_master_catalog(spark, folder)
     assert_same_rows(catalog.select("catalog_id", "shops", "spellings"), counts.itertuples())
-    assert len(counts) < 0.6 * mapping.name.nunique()
+
+
+def test_most_spellings_merge_when_no_filed_brand_tells_them_apart(spark, folder):
+    tables = read_tables(spark, folder, "stored_products", "feed_records")
+    mapping = match_listings(*(table.withColumn("brand", F.lit("")) for table in tables)).toPandas()
+    assert mapping.catalog_id.nunique() < 0.6 * mapping.name.nunique()
 
 
 def test_rules_are_suggested_only_for_basket_goods(spark):
@@ -97,3 +127,35 @@ def test_rules_are_suggested_only_for_basket_goods(spark):
         ("exception", "oleo_de_soja", "pet", "Óleo de Soja", 2, 2, 1, 1.0),
     ]
     assert_same_rows(suggestions.drop("example_url"), expected)
+
+
+def test_rules_are_suggested_from_any_part_of_a_path(spark):
+    paths = ["oleo-de-soja-alfa-pet-900ml", "123-feijao-fradinho-1kg"]
+    paths += ["mercearia-e-alimentos-basicos/arroz-negro-1kg", "arroz-e-feijao/feijao-rajado"]
+    urls = [
+        {"shop_id": n, "url": f"https://{n}.example/{path}/p"} for path in paths for n in (1, 2)
+    ]
+    known = {"Arroz Branco": "Arroz", "Feijão Preto": "Feijão", "Óleo de Soja": "Óleo de Soja"}
+    records = [{"name": name, "category": category} for name, category in known.items()]
+    suggestions = suggest_rules(
+        frame(spark, "shop_id bigint, url string", urls),
+        standard_url_rules(spark),
+        frame(spark, "feed_records", records),
+    )
+    expected = [
+        ("slug", "oleo-de-soja", None, "Óleo de Soja", 2),
+        ("exception", "oleo-de-soja", "pet", "Óleo de Soja", 2),
+        ("slug", "feijao-fradinho", None, "Feijão", 2),
+        ("slug", "arroz-negro", None, "Arroz", 2),
+        ("slug", "feijao-rajado", None, "Feijão", 2),
+    ]
+    assert_same_rows(suggestions.select(suggestions.columns[:5]), expected)
+
+
+def test_the_suggestions_for_the_samples_fit_their_examples(spark, sample_folder):
+    rows = estimates.suggest_url_rules(spark, sample_folder).collect()
+    assert {row.kind for row in rows} == {"slug", "exception"}
+    assert ("oleo_de_soja", "pet") in {(row.term, row.blocked_by) for row in rows}
+    for row in rows:
+        assert row.term in row.example_url.lower() and row.urls >= 2
+        assert (row.blocked_by or "") in row.example_url.lower()
