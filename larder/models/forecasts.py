@@ -65,10 +65,13 @@ def backtest(rates: DataFrame, year: int) -> DataFrame:
 
 
 def project_baskets(totals: DataFrame, shops: DataFrame, rates: DataFrame, year: int) -> DataFrame:
-    """Each shop's totals per tier, taken as of the year's start and grown through its months."""
+    """Each shop's totals per tier, taken as of the year's start and grown through its months.
+
+    A series is forecast from whatever earlier rates it has, even a single one.
+    """
     so_far = Window.partitionBy("series_id").orderBy("ref_date")
     growth = F.product(growth_factor("forecast_pct")).over(so_far)
-    months = forecast_year(rates, year).withColumn("growth", growth)
+    months = forecast_year(rates, year, least_history=1).withColumn("growth", growth)
     return by_series(totals, shops, months).selectExpr(
         "shop_id",
         "tier",

@@ -1,6 +1,6 @@
 """Sketches against exact figures, and models against held-out data."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.defaults import standard_basket
 from larder.models.categories import categorize_new_records
 from larder.models.fair_prices import expected_unit_prices
-from larder.models.forecasts import forecast_year
+from larder.models.forecasts import forecast_year, project_baskets
 from larder.models.imputation import complete_baskets
 from larder.models.price_changes import predict_changes
 from larder.models.price_tiers import price_tiers
@@ -146,7 +146,8 @@ def test_forecasts_beat_the_series_mean(query, sql, has_signal):
 
 
 def test_projections_compound_the_forecast_onto_the_totals(spark, folder, query, sql):
-    forecast = forecast_year(Dataset(spark, folder).table("stored_rates"), 2025).toPandas()
+    forecast = forecast_year(Dataset(spark, folder).table("stored_rates"), 2025, 1).toPandas()
+    assert set(forecast.series_id) == set(sql("FROM stored_rates").series_id)
     forecast = forecast.sort_values("ref_date")
     forecast["growth"] = (1 + forecast.forecast_pct / 100).groupby(forecast.series_id).cumprod()
     totals = expected_rows("publish_basket_reports", folder).to_pandas()
@@ -156,6 +157,19 @@ def test_projections_compound_the_forecast_onto_the_totals(spark, folder, query,
         assert np.allclose(rows[name], rows[f"{name}_true"] * rows.growth)
 
 
+def test_short_series_are_projected_from_the_rates_they_have(spark):
+    months = [(1, date(2024, 12, 1), 10.0), (2, date(2015, 1, 1), 1.0), (2, date(2015, 2, 1), 4.0)]
+    rates = [dict(zip(["series_id", "ref_date", "rate_pct"], month)) for month in months]
+    shops = frame(spark, "shops", [{"shop_id": n, "series_id": n} for n in (1, 2)])
+    totals = shops.selectExpr("shop_id", "'cheapest' tier", "100D core_total", "200D full_total")
+    projected = project_baskets(totals, shops, frame(spark, "stored_rates", rates), 2025)
+    assert projected.count() == 24
+    expected = [(1, 10.0, 110.0), (1, 10.0, 121.0), (1, 10.0, 133.1)]
+    expected += [(2, 1.5, 101.5), (2, 3.5, 105.0525), (2, 2.5, 107.6788125)]
+    spring = projected.where("month(ref_date) <= 3").select("shop_id", "forecast_pct", "core_total")
+    assert_same_rows(spring, expected)
+
+
 def test_models_do_not_see_what_they_predict(spark, awkward_folder):
     data = Dataset(spark, awkward_folder)
     records, categories, rates = data.tables("feed_records", "basket_categories", "stored_rates")
