@@ -15,8 +15,8 @@ from larder.functions.numbers import clip
 from larder.functions.text import brand_key, name_key
 from larder.functions.times import instant
 from larder.operators.baskets import usable_records
-from larder.toolkit.relational import lookup, once_per_key
-from larder.toolkit.scratch import Iteration
+from larder.toolkit.relational import once_per_key
+from larder.toolkit.scratch import materialize
 
 _DESCRIPTION = ["shop_id", "category", "name", "brand", "pack_label"]
 # Keeps a prediction finite and above 0.
@@ -54,13 +54,12 @@ def expected_unit_prices(records: DataFrame, categories: DataFrame, cutoff: date
     usable = usable_records(records, categories).withColumn("offer", F.xxhash64(*_DESCRIPTION))
     is_past = F.col("scraped_at") < instant(cutoff)
     targets = _typical_log_prices(usable.where(is_past))
-    stages = Iteration()
-    offers = stages.advance(_effect_keys(usable).join(targets, "offer", "left"))
+    offers = materialize(_effect_keys(usable).join(targets, "offer", "left"))
 
     (overall,) = offers.agg(F.avg("target")).first()
     offers = offers.withColumn("fitted", F.lit(overall).cast("double")).where("fitted IS NOT NULL")
     for key, effect in _EFFECTS.items():
-        offers = stages.advance(_add_effect(offers, key, effect))
+        offers = _add_effect(offers, key, effect)
 
     new = usable.where(~is_past).select("offer", "record_id", "category", "unit_price").distinct()
     expected = F.exp(clip(F.col("fitted"), _LARGEST_LOG)).alias("expected_unit_price")
@@ -84,6 +83,7 @@ def _typical_log_prices(past: DataFrame) -> DataFrame:
 
 
 def _add_effect(offers: DataFrame, key: str, effect: Effect) -> DataFrame:
+    """Only the effects are stored. Spark then knows their size, and broadcasts the small ones."""
     leftover = clip(F.expr("target - fitted"), effect.limit)
     effects = (
         offers.where("target IS NOT NULL")
@@ -91,4 +91,5 @@ def _add_effect(offers: DataFrame, key: str, effect: Effect) -> DataFrame:
         .agg((F.sum(leftover) / (F.count("*") + effect.prior_offers)).alias("effect"))
     )
     fitted = F.expr("fitted + coalesce(effect, 0)")
-    return lookup(offers, effects, [key], "left").withColumn("fitted", fitted).drop(key, "effect")
+    joined = offers.join(materialize(effects), key, "left")
+    return joined.withColumn("fitted", fitted).drop(key, "effect")

@@ -5,8 +5,13 @@ the shop effects. Solving for the good effects leaves a linear system in the sho
 whose matrix is a graph Laplacian plus the identity. Conjugate gradients solve it with two joins
 per step. No row of that matrix's inverse sums to more than 1, so the largest residual bounds the
 error of every effect, and the stopping rule is a guarantee.
+
+The observations are laid out once by shop and once by good. A step shuffles only the vectors.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +21,35 @@ from larder.toolkit.scratch import Iteration, materialize
 
 _MOST_STEPS = 1000
 
+Join = Callable[[DataFrame], DataFrame]
+
 
-def shop_price_levels(products: DataFrame, tolerance: float = 0.004) -> DataFrame:
-    """Each shop's ``price_level``, within the relative tolerance, and the ``goods`` it rests on."""
+def shop_price_levels(
+    products: DataFrame, tolerance: float = 0.004, slice_rows: int = 100_000
+) -> DataFrame:
+    """Each shop's ``price_level``, within the relative tolerance, and the ``goods`` it rests on.
+
+    A shop or good with more than ``slice_rows`` observations is split among tasks.
+    """
     prices = materialize(_shared_prices(products))
-    steps = Iteration()
-    shops = steps.advance(
+    sizes = materialize(
         prices.groupBy("shop_id").agg(
             F.count("*").alias("goods"),
             F.expr("1 + sum(1 - 1 / sellers)").alias("diagonal"),
             F.sum("deviation").alias("residual"),
         )
-    ).selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
-
-    for _ in range(_MOST_STEPS):
-        if shops.where(F.abs("residual") > tolerance).isEmpty():
-            return shops.selectExpr("shop_id", "goods", "exp(effect) AS price_level")
-        shops = _descend(steps.advance(_with_image(shops, prices)))
+    )
+    pairs = prices.join(sizes, "shop_id").select("shop_id", "goods", "good", "sellers")
+    shops = sizes.selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
+    steps = Iteration()
+    with (
+        _laid_out(pairs, "shop_id", "goods", slice_rows) as join_by_shop,
+        _laid_out(pairs, "good", "sellers", slice_rows) as join_by_good,
+    ):
+        for _ in range(_MOST_STEPS):
+            if shops.where(F.abs("residual") > tolerance).isEmpty():
+                return shops.selectExpr("shop_id", "goods", "exp(effect) AS price_level")
+            shops = _descend(steps.advance(_with_image(shops, join_by_shop, join_by_good)))
     raise RuntimeError(f"shop price levels did not converge in {_MOST_STEPS} steps")
 
 
@@ -54,10 +71,30 @@ def _shared_prices(products: DataFrame) -> DataFrame:
     )
 
 
-def _with_image(shops: DataFrame, prices: DataFrame) -> DataFrame:
+@contextmanager
+def _laid_out(pairs: DataFrame, key: str, size: str, slice_rows: int) -> Iterator[Join]:
+    """Keep the pairs partitioned by slices of a key, and yield a way to join a vector to them.
+
+    A partition that is lost with its executor is computed again from the scratch tables.
+    """
+    slices = F.ceil(F.col(size) / slice_rows)
+    sliced = pairs.select("shop_id", "good", F.pmod(F.xxhash64("shop_id", "good"), slices))
+    sliced = sliced.toDF("shop_id", "good", "slice").repartition(key, "slice")
+    layout = sliced.sortWithinPartitions(key, "slice").persist()
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    try:
+        # The planner trusts the partitioning of a cache only once it is filled.
+        layout.count()
+        yield lambda vector: layout.join(vector.withColumn("slice", every_slice), [key, "slice"])
+    finally:
+        layout.unpersist()
+
+
+def _with_image(shops: DataFrame, join_by_shop: Join, join_by_good: Join) -> DataFrame:
     """Add ``image``, the system's matrix times the search direction."""
-    means = prices.join(shops, "shop_id").groupBy("good").agg(F.avg("direction").alias("mean"))
-    pulls = lookup(prices, means, ["good"]).groupBy("shop_id").agg(F.sum("mean").alias("pull"))
+    goods = join_by_shop(shops).groupBy("good")
+    means = goods.agg(F.avg("direction").alias("mean"), F.count("*").alias("sellers"))
+    pulls = join_by_good(means).groupBy("shop_id").agg(F.sum("mean").alias("pull"))
     image = F.expr("(goods + 1) * direction - pull")
     return shops.join(pulls, "shop_id").select(*shops.columns, image.alias("image"))
 

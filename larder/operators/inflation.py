@@ -13,6 +13,7 @@ from larder.functions.times import day_of, month_number
 from larder.operators import baskets
 from larder.operators.rate_loading import DEFAULT_PERIOD, Period
 from larder.toolkit.relational import lookup
+from larder.toolkit.scratch import materialize
 
 FIRST_REPORT_YEAR = 2016
 CONVENTIONS = ("own_year", "following_year")
@@ -112,15 +113,19 @@ def basket_history(
     rates: DataFrame,
     first_year: int = FIRST_REPORT_YEAR,
     convention: str = "own_year",
+    base_year: int | None = None,
 ) -> DataFrame:
-    """What each shop's four baskets would have cost in each year, from its totals per tier."""
+    """What each shop's four baskets would have cost in each year, from its totals per tier.
+
+    The totals are taken as of ``base_year``, by default the latest year of the shop's series.
+    """
     amounts = {}
     for tier in baskets.TIERS:
         amounts[f"{tier}_core"] = f"max(core_total) FILTER (WHERE tier = '{tier}')"
         amounts[f"{tier}_full"] = f"max(core_total + extra_total) FILTER (WHERE tier = '{tier}')"
     today = totals.groupBy("shop_id").agg(*[F.expr(sql).alias(n) for n, sql in amounts.items()])
     return (
-        by_series(today, shops, deflators(annual_rates(rates), first_year))
+        by_series(today, shops, deflators(annual_rates(rates), first_year, base_year))
         .withColumns({name: deflate(name, convention) for name in amounts})
         .select("shop_id", "year", "annual_pct", *[round_exact(n, 2).alias(n) for n in amounts])
     )
@@ -131,8 +136,10 @@ def product_price_history(products: DataFrame, shops: DataFrame, rates: DataFram
     one_unit = deflators(annual_rates(rates)).withColumn("unit", F.lit(1.0))
     worth = F.struct("year", *[deflate("unit", name).alias(name) for name in CONVENTIONS])
     years = one_unit.groupBy("series_id").agg(F.collect_list(worth).alias("years"))
+    shop_years = materialize(lookup(shops, years, ["series_id"]).select("shop_id", "years"))
     return (
-        by_series(products.where(is_positive("price")), shops, years)
+        products.where(is_positive("price"))
+        .join(shop_years, "shop_id")
         .select("product_id", "price", F.inline("years"))
         .selectExpr("product_id", "year", *[f"price * {c} AS {c}_price" for c in CONVENTIONS])
     )
