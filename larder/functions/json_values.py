@@ -1,5 +1,7 @@
 """Strict JSON reading that keeps absent keys, explicit nulls and mistyped values apart."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,24 +10,27 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def parse_document(text: Column | str, data_type: str) -> Column:
     """The text as a value of ``data_type``; null unless all of it is one such JSON value.
 
     Spark's parsers stop after the first value, return parts of a broken one and read an object
-    as an array of one. Inside an envelope all three show up as errors.
+    as an array of one. Inside an envelope all three show up as errors. The envelope's keys are
+    random, so no text can close it and open another.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{data_type}>, closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"{_SEAL}":{{"values":['), text, F.lit(f'],"{_SEAL}":[]}}}}')),
+        f"{_SEAL} map<string, array<{data_type}>>, corrupt string",
         _STRICT,
     )
-    intact = F.filter(
-        F.array(envelope),
-        lambda it: it["closed"] & it["corrupt"].isNull() & (F.size(it["values"]) == 1),
-    )
-    return F.get(F.get(intact, 0)["values"], 0)
+
+    def is_intact(it: Column) -> Column:
+        sealed = F.map_keys(it[_SEAL]) == F.lit(["values", _SEAL])
+        return sealed & it["corrupt"].isNull() & (F.size(it[_SEAL]["values"]) == 1)
+
+    return F.get(F.get(F.filter(F.array(envelope), is_intact), 0)[_SEAL]["values"], 0)
 
 
 def member(value: Column | str, path: str) -> Column:

@@ -51,6 +51,8 @@ def test_parse_decimal_takes_only_finite_decimals(spark):
 def test_documents_must_be_one_whole_json_value(spark):
     cases = {"[1, 2]": [1, 2], " []\n": []}
     cases |= dict.fromkeys(["[1", "[1] x", "[1],[2]", "[1,]", "[NaN]", "1", "{}", "null", "", None])
+    escapes = ['[1]],"x":[1', '[1]],"x":[[2]', '[1]],"values":[[2]', '[1]]},"x":{"y":[1', "[1]]}}"]
+    cases |= dict.fromkeys(escapes)
     check(spark, "string", cases, parse_document("x", "array<int>"))
 
 
