@@ -32,7 +32,9 @@ _REPRICED_COLUMNS = ["price", "pack_label", "unit_price", "url"]
 
 
 def parse_feed_files(files: DataFrame) -> DataFrame:
-    """One row per file, with typed ``items`` and an ``outcome`` in place of the body.
+    """A row for each typed ``item``, at ``item_pos``, and one with neither for a file without any.
+
+    In place of the body, each row has its file's number of ``items`` and its ``outcome``.
 
     The outcome is 'missing', 'unreadable' (no JSON array of objects, or a mistyped value),
     'rejected' (a named item lacks the category key) or, pending ``choose_items``, 'loaded'.
@@ -46,17 +48,19 @@ def parse_feed_files(files: DataFrame) -> DataFrame:
         ELSE 'loaded'
     END""")
     parsed = evaluate_once(documents, "items", items).withColumn("outcome", outcome)
-    return once_per_key(parsed.drop("body", "raw"), ["file_id"])
+    readable = F.when(F.col("outcome") != "unreadable", F.col("items"))
+    return (
+        once_per_key(parsed.drop("body", "raw"), ["file_id"])
+        .withColumns({"readable": readable, "items": F.array_size("items").cast("bigint")})
+        .select("*", F.posexplode_outer("readable").alias("item_pos", "item"))
+        .drop("readable")
+    )
 
 
 def named_items(parsed: DataFrame) -> DataFrame:
     """The items of readable files that have a name, each with its position in the file."""
-    return (
-        parsed.where("outcome != 'unreadable'")
-        .select("*", F.posexplode("items").alias("item_pos", "item"))
-        .select(*ARRIVAL, "shop_id", *[f"item.{field.column}" for field in FEED_FIELDS])
-        .where(has_text("name"))
-    )
+    values = [f"item.{field.column}" for field in FEED_FIELDS]
+    return parsed.select(*ARRIVAL, "shop_id", *values).where(has_text("name"))
 
 
 def resolve_categories(offers: DataFrame, categories: DataFrame, how: str = "inner") -> DataFrame:
@@ -86,11 +90,11 @@ def load_counts(parsed: DataFrame, inserted: DataFrame, rejected: DataFrame) ->
     """Per file, its final outcome and the items ``received``, ``inserted`` and ``skipped``."""
     counts = inserted.groupBy("file_id").agg(F.count("*").alias("inserted"))
     return (
-        parsed.withColumn("received", F.array_size("items").cast("bigint"))
+        parsed.where("item_pos IS NULL OR item_pos = 0")
         .join(rejected.withColumn("verdict", F.lit("rejected")), "file_id", "left")
         .withColumn("outcome", F.coalesce("verdict", "outcome"))
-        .withColumn("received", F.expr("if(outcome = 'loaded', received, 0)"))
-        .drop("items", "landed_at", "verdict")
+        .withColumn("received", F.expr("if(outcome = 'loaded', items, 0)"))
+        .drop("items", "item", "item_pos", "landed_at", "verdict")
         .join(counts, "file_id", "left")
         .fillna(0, ["inserted"])
         .withColumn("skipped", F.expr("received - inserted"))

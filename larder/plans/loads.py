@@ -14,9 +14,9 @@ from larder.functions.text import has_text
 from larder.operators import product_loading, rate_loading
 from larder.operators.rate_loading import DEFAULT_PERIOD, Period
 from larder.sources.store import PriceStore, create_store
-from larder.sources.table import publish
-from larder.toolkit.relational import with_new_ids
-from larder.toolkit.scratch import materialize
+from larder.sources.table import NumberedTable, publish
+from larder.toolkit.relational import number_rows
+from larder.toolkit.scratch import materialize, scope
 
 log = logging.getLogger(__name__)
 
@@ -42,12 +42,12 @@ def load_rates(
 ) -> LoadReport:
     """Store the period's new monthly rates from the payloads that are valid as a whole."""
     store = create_store(payloads.sparkSession, store_location)
-    stored = store.rates.read()
-    parsed = materialize(rate_loading.parse_payloads(payloads))
-    new = rate_loading.new_rates(rate_loading.received_rates(parsed, period), stored)
-    new = with_new_ids(new, stored, "rate_id", rate_loading.ARRIVAL)
-    store.rates.append(new)
-    return _report(store, "rates", rate_loading.load_counts(parsed, new, period), new)
+    with scope(store.spark):
+        parsed = materialize(rate_loading.parse_payloads(payloads))
+        received = rate_loading.received_rates(parsed, period)
+        new = rate_loading.new_rates(received, store.rates.read())
+        new = _insert(new, store.rates.widened("payload_id bigint"), rate_loading.ARRIVAL)
+        return _report(store, "rates", rate_loading.load_counts(parsed, new, period), new)
 
 
 def read_feed_items(files: DataFrame) -> DataFrame:
@@ -63,30 +63,36 @@ def load_feed_files(files: DataFrame, store_location: str) -> LoadReport:
     """Store the new products of JSON feed files, each file wholly or not at all.
 
     A file with a null price could pass on a rerun, once a later file has claimed that name. So
-    rejections are recorded before any product is, and they stand.
+    rejections are recorded before any product is, and they stand until the file's content changes.
     """
     store = create_store(files.sparkSession, store_location)
-    stored, rejected_before = store.products.read(), store.rejected_files.read()
-    parsed = materialize(product_loading.parse_feed_files(files))
-    candidates = parsed.join(rejected_before, "file_id", "left_anti")
-    new, rejected = product_loading.choose_items(candidates, stored, store.categories.read())
-    new = with_new_ids(new, stored, "product_id", product_loading.ARRIVAL)
-    store.rejected_files.append(rejected)
-    store.products.append(new)
-    outcomes = product_loading.load_counts(parsed, new, store.rejected_files.read())
-    return _report(store, "feed_files", outcomes, new)
+    stored, categories = store.products.read(), store.categories.read()
+    version = store.rejected_files.schema.names
+    with scope(store.spark):
+        hashed = files.withColumn("body_hash", F.xxhash64("body"))
+        parsed = materialize(product_loading.parse_feed_files(hashed))
+        versions = parsed.where("item_pos = 0").select(version)
+        candidates = parsed.join(store.rejected_files.read(), version, "left_anti")
+        new, rejected = product_loading.choose_items(candidates, stored, categories)
+        store.rejected_files.append(versions.join(rejected, "file_id"))
+        new = _insert(new, store.products.widened("file_id bigint"), product_loading.ARRIVAL)
+        rejected = versions.join(store.rejected_files.read(), version).select("file_id")
+        outcomes = product_loading.load_counts(parsed.drop("body_hash"), new, rejected)
+        return _report(store, "feed_files", outcomes, new)
 
 
 def load_scraped_feed(feed: DataFrame, store_location: str) -> LoadReport:
-    """Store the new products of a scrape's feed. Of equal names, the first by URL wins."""
+    """Store the new products of a written feed, which is scanned twice.
+
+    Of equal names the first wins, by ``record_id`` if the feed has that, and then by URL.
+    """
     store = create_store(feed.sparkSession, store_location)
-    stored = store.products.read()
-    feed = materialize(feed)
-    complete = feed.where(has_text("name") & F.col("price").isNotNull())
-    offers = product_loading.resolve_categories(complete, store.categories.read())
-    new = product_loading.new_products(offers, stored, ["url"])
-    new = with_new_ids(new, stored, "product_id", ["shop_id", "url", "name"])
-    store.products.append(new)
+    order = [name for name in ("record_id", "url") if name in feed.columns]
+    with scope(store.spark):
+        complete = feed.where(has_text("name") & F.col("price").isNotNull())
+        offers = product_loading.resolve_categories(complete, store.categories.read())
+        new = product_loading.new_products(offers, store.products.read(), order)
+        new = _insert(new, store.products, ["shop_id", *order, "name"])
     per_shop = (
         feed.selectExpr("shop_id", "1 AS received", "0 AS inserted")
         .unionByName(new.selectExpr("shop_id", "0 AS received", "1 AS inserted"))
@@ -97,6 +103,12 @@ def load_scraped_feed(feed: DataFrame, store_location: str) -> LoadReport:
     return _report(store, "scraped_feed", per_shop, new)
 
 
+def _insert(rows: DataFrame, table: NumberedTable, order: list[str]) -> DataFrame:
+    """Append the rows under new ids that rise with ``order``, and read them back."""
+    numbered = number_rows(rows, order, table.id_column, after=table.highest_id())
+    return table.read_folders([table.append(numbered)])
+
+
 def _report(store: PriceStore, name: str, outcomes: DataFrame, new_rows: DataFrame) -> LoadReport:
     location = f"{store.location}/last_load/{name}"
     outcomes = publish(outcomes, location)

@@ -1,8 +1,9 @@
 """Product feeds: each shop's offers as UTF-8 JSON records with Portuguese keys.
 
-A line of a feed file is ``{"shop_id": 7, "records": [...]}``, where the array has the form that
-the loader accepts as a feed file. Small shops thus share files instead of needing a folder each,
-and a large shop's feed runs over many lines, which are written and read in parallel.
+A line of a feed file is ``{"shop_id": 7, "part": 0, "records": [...]}``, where the array has the
+form that the loader accepts as a feed file. Small shops thus share files instead of needing a
+folder each, and a large shop's feed runs over many parts, which are written and read in parallel.
+Records are in order of their ``record_id``, if they have one, and else of their URL.
 """
 
 import logging
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import finite_or_null
 from larder.sources.schemas import FEED_FIELDS, FeedField
 from larder.sources.table import Table
-from larder.toolkit.relational import lookup
+from larder.toolkit.relational import number_rows
+from larder.toolkit.scratch import materialize, scope
 
 log = logging.getLogger(__name__)
 
@@ -27,18 +29,34 @@ class Feed:
         record_id = [FeedField("record_id", "record_id", "bigint")] if with_record_id else []
         self.fields = record_id + FEED_FIELDS
         keys = ", ".join(f"{field.key}: {field.data_type}" for field in self.fields)
-        schema = f"shop_id bigint, records array<struct<{keys}>>"
+        self.order = [field.column for field in record_id] + ["url"]
+        schema = f"shop_id bigint, part bigint, records array<struct<{keys}>>"
         self.table = Table(spark, location, schema, file_format="json")
 
     def replace(self, offers: DataFrame, records_per_line: int = RECORDS_PER_LINE) -> None:
-        """Replace the earlier feeds with distinct offers, which are scanned twice."""
-        records = offers.select("shop_id", F.struct(*map(_json_value, self.fields)).alias("record"))
-        lines = F.ceil(F.count("*") / records_per_line)
-        sizes = offers.groupBy("shop_id").agg(lines.alias("lines"))
-        self.table.replace(
-            lookup(records, sizes.where("lines > 1"), ["shop_id"], "left")
-            .groupBy("shop_id", F.pmod(F.xxhash64("record"), "lines"))
-            .agg(F.sort_array(F.collect_list("record")).alias("records"))
+        """Replace the earlier feeds with distinct offers, which are scanned several times."""
+        record = F.struct(*map(_json_value, self.fields)).alias("record")
+        records = offers.select("shop_id", F.struct(*self.order, record).alias("entry"))
+        with scope(offers.sparkSession):
+            sizes = offers.groupBy("shop_id").count().where(F.col("count") > records_per_line)
+            large = materialize(sizes.select("shop_id"))
+            placed = records.join(large, "shop_id", "left_anti").withColumn("place", F.lit(0))
+            if not large.isEmpty():
+                long_feeds = records.join(large, "shop_id", "left_semi")
+                placed = placed.union(number_rows(long_feeds, ["shop_id", "entry"], "place"))
+            lines = placed.groupBy("shop_id", F.expr(f"place DIV {records_per_line} AS part"))
+            in_order = F.sort_array(F.collect_list("entry")).record
+            self.table.replace(lines.agg(in_order.alias("records")))
+
+    def as_files(self) -> DataFrame:
+        """Each line as a ``feed_files`` row. The times only put a shop's parts in order."""
+        body = F.to_json("records", {"ignoreNullFields": "false"}).alias("body")
+        lines = self.table.read().select("shop_id", "part", body)
+        return lines.selectExpr(
+            "xxhash64(shop_id, part, body) AS file_id",
+            "shop_id",
+            "timestampadd(SECOND, coalesce(part, 0), TIMESTAMP_NTZ '1970-01-01') AS landed_at",
+            "body",
         )
 
     def read(self) -> DataFrame:

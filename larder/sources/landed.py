@@ -1,19 +1,49 @@
 """JSON files that were dropped into a folder, in the shape of the matching input table.
 
-Files lie in subfolders such as ``shop_id=7`` or ``series_id=433``, unless the caller names the
-one shop or series they all belong to. A file's time is its modification time, and its id is a
-hash of that time and its path, which is kept in ``source``. A corrected file is thus a new one.
-Spark passes over files of zero bytes, so those appear in no report.
+Files lie, at any depth, under folders such as ``shop_id=7`` or ``series_id=433``, unless the caller
+names the one shop or series they all belong to. A file's time is its modification time, and its id
+is a hash of that time and its path, which is kept in ``source``. A corrected file is a new one.
+
+Every file gets a row, whatever its name or size. One that is empty, is not UTF-8, does not open a
+JSON array or belongs to nobody has an empty body, which the loads report as unreadable. Spark's own
+sources pass over empty and hidden files, so the tasks list and read the files themselves.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from larder.functions.shipping import ship_with_tasks
+from larder.sources.feeds import Feed
+from larder.toolkit.filesystem import in_task, qualified
+from larder.toolkit.scratch import materialize
+
+ship_with_tasks(__name__)
 
-from larder.toolkit import filesystem
+_ENTRY = pa.schema(
+    {
+        "source": pa.string(), "is_folder": pa.bool_(), "time": pa.timestamp("us"), "body": pa.string()
+    }
+)
+_PEEK_BYTES = 1 << 16
+_BATCH_BYTES = 1 << 22
 
 
 def read_feed_folder(spark: SparkSession, location: str, shop_id: int | None = None) -> DataFrame:
-    """Feed files, each a JSON array of offers, as ``feed_files`` rows."""
+    """Feed files, each a JSON array of offers, as ``feed_files`` rows.
+
+    The location may also be one file, or a ``Feed`` that a scrape or an export wrote.
+    """
+    feed = Feed(spark, location)
+    if feed.table.folders():
+        files = feed.as_files()
+        return files if shop_id is None else files.withColumn(
+            "shop_id", F.lit(shop_id).cast("long")
+        )
     return _read_files(spark, location, "shop_id", shop_id)
 
 
@@ -27,29 +57,64 @@ def read_payload_folder(
 
 
 def _read_files(spark: SparkSession, location: str, owner: str, owner_id: int | None) -> DataFrame:
-    if filesystem.exists(spark, location):
-        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(location)
-    else:
-        # One row without a body, so that the load reports the location and goes on.
-        files = spark.range(1).select(
-            F.lit(location).alias("path"),
-            F.current_timestamp().alias("modificationTime"),
-            F.lit(None).cast("binary").alias("content"),
-            F.lit(None).alias(owner),
-        )
-    if owner_id is None and owner not in files.columns and not files.isEmpty():
+    root = spark.range(1).select(F.lit(qualified(spark, str(location))).alias("source"))
+    top = _expand(root, lambda entry: _list(entry["source"], recursive=False))
+    files = materialize(_expand(top, _files_under))
+    in_path = F.regexp_extract("source", f".*/{owner}=(-?[0-9]+)/", 1).try_cast("bigint")
+    whose = in_path if owner_id is None else F.lit(owner_id).cast("bigint")
+    present, owned = files.agg(F.count("time"), F.count(whose)).first()
+    if present and not owned:
         raise ValueError(f"put the files in {location} into {owner}=<number> folders or give one")
-    if owner_id is not None or owner not in files.columns:
-        files = files.withColumn(owner, F.lit(owner_id))
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.col(owner).cast("bigint"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("landed_at"),
-        _text(F.col("content")).alias("body"),
-        F.col("path").alias("source"),
+    stray = whose.isNull() & F.col("body").isNotNull()
+    return _expand(files, lambda entry: [entry | {"body": _read(entry["source"])}]).select(
+        F.xxhash64("source", "time").alias("file_id"),
+        whose.alias(owner),
+        F.col("time").alias("landed_at"),
+        F.when(stray, "").otherwise(F.col("body")).alias("body"),
+        "source",
     )
 
 
-def _text(content: Column) -> Column:
-    """The file's text; '', which no reader accepts, if it is not UTF-8."""
-    return F.when(~F.is_valid_utf8(content.cast("string")), "").otherwise(content.cast("string"))
+def _expand(entries: DataFrame, step: Callable[[dict], Iterable[dict]]) -> DataFrame:
+    """Share the entries among all cores, and replace each by what ``step`` makes of it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for row in (row for batch in batches for entry in batch.to_pylist() for row in step(entry)):
+            rows.append(row)
+            size += len(row["source"]) + len(row.get("body") or "")
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _ENTRY)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, _ENTRY)
+
+    shared = entries.repartition(entries.sparkSession.sparkContext.defaultParallelism)
+    return shared.mapInArrow(run, from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True))
+
+
+def _list(location: str, recursive: bool) -> Iterator[dict]:
+    """The entries of a folder, or else the location itself, without a time if it is absent."""
+    file_system, path = in_task(location)
+    found = [file_system.get_file_info(path)]
+    if found[0].type == fs.FileType.Directory:
+        found = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
+    for info in found:
+        source, is_folder = location + info.path[len(path) :], info.type == fs.FileType.Directory
+        yield {"source": source, "is_folder": is_folder, "time": info.mtime}
+
+
+def _files_under(entry: dict) -> Iterator[dict]:
+    entries = _list(entry["source"], recursive=True) if entry["is_folder"] else [entry]
+    return (each for each in entries if not each["is_folder"])
+
+
+def _read(location: str) -> str | None:
+    file_system, path = in_task(location)
+    try:
+        with file_system.open_input_file(path) as file:
+            content = file.read(_PEEK_BYTES)
+            return (content + file.read()).decode() if content.lstrip()[:1] in b"[" else ""
+    except FileNotFoundError:
+        return None
+    except (UnicodeDecodeError, PermissionError):
+        return ""

@@ -6,7 +6,7 @@ from larder.defaults import standard_basket
 from larder.session import apply_defaults, run_together
 from larder.sources import schemas
 from larder.sources.dataset import Dataset
-from larder.sources.table import Table
+from larder.sources.table import NumberedTable, Table
 from larder.toolkit import scratch
 
 
@@ -20,9 +20,15 @@ class PriceStore:
         self.spark = apply_defaults(spark)
         self.location = str(location).rstrip("/")
         self.categories = Table(spark, f"{self.location}/categories", schemas.CATEGORIES)
-        self.products = Table(spark, f"{self.location}/products", schemas.PRODUCTS)
-        self.rates = Table(spark, f"{self.location}/rates", schemas.RATES)
-        self.rejected_files = Table(spark, f"{self.location}/rejected_files", "file_id bigint")
+        self.products = NumberedTable(
+            spark, f"{self.location}/products", schemas.PRODUCTS, "shop_id", "product_id"
+        )
+        self.rates = NumberedTable(
+            spark, f"{self.location}/rates", schemas.RATES, "series_id", "rate_id"
+        )
+        self.rejected_files = Table(
+            spark, f"{self.location}/rejected_files", "file_id bigint, body_hash bigint"
+        )
 
 
 def create_store(

@@ -1,29 +1,43 @@
 """Lasting tables whose writes appear wholly or not at all.
 
 Spark's own append and overwrite modes leave a mixture behind when a job stops while committing.
-Here each write goes to a new numbered folder, and readers see only the folders that Spark marked
-as finished. Nothing is changed in place, so a DataFrame keeps the rows it was read with.
-A table has one writer at a time.
+Here each write goes to a new numbered folder, and readers see only the folders that are marked as
+finished. Nothing is changed in place, so a DataFrame keeps the rows it was read with. A table has
+one writer at a time.
+
+Recent folders are merged once they outweigh the oldest among them. A table thus has few folders
+however many writes it has had, and a row is rewritten only a logarithmic number of times.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.toolkit import filesystem
-from larder.toolkit.relational import first_per_key, lookup, once_per_key
+from larder.toolkit.relational import first_per_key, once_per_key
 
 _PREFIX = "commit="
+_KINDS = ("append", "replace", "merge")
+# Spares readers a listing of all the folders that were ever written.
+_LAST_COMMIT = "_last_commit"
+# Finishes a merge, by naming the last commit that it leaves standing.
+_MERGED_AFTER = "_merged_after"
+_MOST_PRUNING_VALUES = 2000
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "ignoreNullFields": "false",
+    "parquet.block.size": str(16 << 20),
 }
 
 
 class Table:
-    """Rows under ``location``: the last finished replacement and the appends after it."""
+    """Rows under ``location``: the last finished replacement and the appends after it.
+
+    Files are sorted by ``sort_by``, so that a search for some values of its first column skips
+    most row groups. A merge takes at least ``compact_after`` folders.
+    """
 
     def __init__(
         self,
@@ -32,83 +46,124 @@ class Table:
         schema: str | StructType,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        sort_by: Sequence[str] = (),
+        compact_after: int = 8,
     ):
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = partition_by
+        self.partition_by = [partition_by] if partition_by else []
         self.file_format = file_format
+        self.sort_by = list(sort_by)
+        self.compact_after = compact_after
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, oldest first; none if the table is absent."""
-        current = []
-        for name in reversed(self._attempts()):
-            folder = f"{self.location}/{name}"
-            if filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
-                current.append(folder)
-                if name.endswith("-replace"):
-                    break
+        current, number = [], self.next_commit() - 1
+        while number:
+            folder, number = self._look_up(number)
+            current += [folder] if folder else []
         return current[::-1]
 
-    def read(self) -> DataFrame:
-        """The current rows. An absent table counts as empty."""
-        folders = self.folders()
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``among`` in its columns.
+
+        An absent table counts as empty. ``among`` is read several times, so it should be stored.
+        """
+        if among is None:
+            return self.read_folders(self.folders())
+        return self._near(among).join(among, among.columns, "left_semi").select(self.schema.names)
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not folders:
-            return self._no_rows()
+            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(1).select(columns).limit(0)
         return self._reader().schema(self.schema).load(folders).select(self.schema.names)
 
-    def read_partitions(self, values: Sequence) -> DataFrame:
-        """The current rows of the given partitions."""
-        return self.read().where(F.col(self.partition_by).isin(list(values)))
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that the rows belong to, for tables divided by day, week or month."""
-        return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """One row for each key not yet stored. Rows with equal keys must be copies."""
+        stored = self._near(rows).join(rows.select(*key), list(key), "left_semi")
+        return once_per_key(rows, key).join(stored, list(key), "left_anti")
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Make the table, empty or with the given rows, unless it exists."""
         if not self.folders():
-            self.replace(self._no_rows() if rows is None else rows)
+            self.replace(self.read_folders([]) if rows is None else rows)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows."""
-        self._write(self._conform(rows), "append")
+    def append(self, rows: DataFrame, fold: Callable | None = None) -> str:
+        """Add the rows, and return the folder that they were written to.
+
+        If a merge is due, ``fold`` may thin its rows out, knowing whether they are the whole table.
+        """
+        folder = self._write(self._conform(rows), "append")
+        folders = self.folders()
+        if len(folders) >= self.compact_after:
+            sizes = [filesystem.size(self.spark, each) for each in folders]
+            starts = range(len(folders) - self.compact_after + 1)
+            if due := [start for start in starts if sizes[start] <= sum(sizes[start + 1 :])]:
+                self._merge(folders, due[0], fold)
+        return folder
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add one row for each key not yet stored. Rows with equal keys must be copies."""
-        missing = once_per_key(rows, key)
-        if self.folders():
-            stored = (
-                self.read_partitions(self.partitions_of(rows)) if self.partition_by else self.read()
-            )
-            missing = missing.join(stored, list(key), "left_anti")
-        self.append(missing)
+        """Add the ``missing`` rows."""
+        self.append(self.missing(rows, key))
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may derive from the table itself."""
         self._write(self._conform(rows), "replace")
 
     def compact(self) -> None:
-        """Rewrite the current rows into one folder, so that many appends read fast again.
-
-        Columns that other writers store beyond this schema are kept.
-        """
-        if len(self.read().inputFiles()) > 1:
-            stored = self._reader().load(self.folders(), mergeSchema=True).drop("commit")
-            self._write(stored, "replace")
+        """Merge all folders into one now."""
+        self._merge(self.folders(), 0)
 
     def next_commit(self) -> int:
         """The number that the next write will get. Unfinished writes use theirs up."""
-        attempts = self._attempts()
-        return int(attempts[-1].removeprefix(_PREFIX).partition("-")[0]) + 1 if attempts else 1
-
-    def _attempts(self) -> list[str]:
-        names = filesystem.children(self.spark, self.location)
-        return [name for name in names if name.startswith(_PREFIX)]
-
-    def _no_rows(self) -> DataFrame:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(columns).limit(0)
+        last = filesystem.read_number(self.spark, self._hint_file())
+        if last is None:
+            names = filesystem.children(self.spark, self.location)
+            return max((_number(name) for name in names if name.startswith(_PREFIX)), default=0) + 1
+        while any(filesystem.exists(self.spark, self._folder(last + 1, kind)) for kind in _KINDS):
+            last += 1
+        return last + 1
+
+    def _folder(self, number: int, kind: str) -> str:
+        return f"{self.location}/{_PREFIX}{number:010d}-{kind}"
+
+    def _look_up(self, number: int) -> tuple[str | None, int]:
+        """A commit's folder if it is finished, and the last earlier commit that may still count."""
+        append, replace, merge = (self._folder(number, kind) for kind in _KINDS)
+        if filesystem.exists(self.spark, f"{append}/_SUCCESS"):
+            return append, number - 1
+        if filesystem.exists(self.spark, f"{replace}/_SUCCESS"):
+            return replace, 0
+        standing = filesystem.read_number(self.spark, f"{merge}/{_MERGED_AFTER}")
+        return (None, number - 1) if standing is None else (merge, standing)
+
+    def _near(self, rows: DataFrame) -> DataFrame:
+        """The current rows, without the partitions and row groups where none of these belongs."""
+        folders = self.folders()
+        stored = self.read_folders(folders)
+        for name in [*self.partition_by, *self.sort_by[:1]]:
+            if folders and name in rows.columns:
+                found = rows.select(name).distinct().limit(_MOST_PRUNING_VALUES + 1).collect()
+                values = [value for (value,) in found]
+                if len(values) <= _MOST_PRUNING_VALUES and None not in values:
+                    stored = stored.where(F.col(name).isin(values))
+        return stored
+
+    def _merge(self, folders: list[str], start: int, fold: Callable | None = None) -> None:
+        """Rewrite the folders from ``start`` on as one, with any columns of other writers."""
+        rows = self.read_folders(folders[start:])
+        if rows.inputFiles():
+            stored = self._reader().load(folders[start:], mergeSchema=True).drop("commit")
+            rows = stored.unionByName(rows.limit(0), allowMissingColumns=True)
+        rows = fold(rows, start == 0) if fold else rows
+        rows = rows.repartitionByRange(*self.sort_by) if self.sort_by else rows.hint("rebalance")
+        folder = self._write(rows, "merge" if start else "replace")
+        if start:
+            standing = _number(folders[start - 1])
+            filesystem.write_number(self.spark, f"{folder}/{_MERGED_AFTER}", standing)
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format(self.file_format)
@@ -117,21 +172,27 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str) -> str:
         if self.partition_by:
             # Rebalancing gives a small partition one file and splits a large one among tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        folder = f"{self.location}/{_PREFIX}{self.next_commit():010d}-{kind}"
-        writer.format(self.file_format).options(**_WRITE_OPTIONS).save(folder)
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        number = self.next_commit()
+        if number > self.compact_after or filesystem.exists(self.spark, self._hint_file()):
+            filesystem.write_number(self.spark, self._hint_file(), number)
+        writer = rows.write.partitionBy(*self.partition_by).options(**_WRITE_OPTIONS)
+        writer.save(self._folder(number, kind), self.file_format)
+        return self._folder(number, kind)
+
+    def _hint_file(self) -> str:
+        return f"{self.location}/{_LAST_COMMIT}"
 
 
 class KeyedTable:
     """A table with one row per key, where an upsert writes only the rows that it touches.
 
-    Changes are appended and the latest one of each key is picked when reading. They are folded
-    together every ``compact_after`` upserts.
+    Changes are appended, and the latest one of each key is picked when reading or merging.
     """
 
     def __init__(
@@ -141,11 +202,13 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         partition_by: str | None = None,
-        compact_after: int = 32,
+        compact_after: int = 8,
     ):
         self.key = list(key)
-        self.compact_after = compact_after
-        self.changes = Table(spark, location, f"{schema}, _commit int, _live boolean", partition_by)
+        schema = f"{schema}, _commit int, _live boolean"
+        self.changes = Table(
+            spark, location, schema, partition_by, sort_by=key, compact_after=compact_after
+        )
 
     def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, narrowed before the changes are resolved.
@@ -153,30 +216,60 @@ class KeyedTable:
         ``among`` holds wanted values of some key columns, and ``where`` is a test of the key or
         of the partition column.
         """
-        changes = self.changes.read()
+        changes = self.changes.read(among)
         if where is not None:
             changes = changes.where(where)
-        if among is not None:
-            changes = lookup(changes, among, among.columns, "left_semi").select(changes.columns)
         if len(self.changes.folders()) > 1:
-            changes = first_per_key(changes, self.key, [F.desc("_commit"), F.desc("_live")])
-        return changes.where("_live").drop("_commit", "_live")
+            changes = self._fold(changes, is_whole=True)
+        return changes.drop("_commit", "_live")
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store rows with distinct keys, and withdraw those in ``replacing`` that they omit."""
-        earlier_commits = len(self.changes.folders())
         changes = self._stamp(rows, live=True)
-        if replacing is not None and earlier_commits:
+        if replacing is not None and self.changes.folders():
             changes = changes.unionByName(self._stamp(replacing, live=False))
-        self.changes.append(changes)
-        if earlier_commits >= self.compact_after:
-            self.changes.replace(self._stamp(self.read(), live=True))
+        self.changes.append(changes, self._fold)
+
+    def _fold(self, changes: DataFrame, is_whole: bool) -> DataFrame:
+        """Each key's latest change. A withdrawal must stay while older changes are elsewhere."""
+        latest = first_per_key(changes, self.key, [F.desc("_commit"), F.desc("_live")])
+        return latest.where("_live") if is_whole else latest
 
     def _stamp(self, rows: DataFrame, live: bool) -> DataFrame:
         stamps = {"_commit": F.lit(self.changes.next_commit()), "_live": F.lit(live)}
         return rows.withColumns(stamps).select(self.changes.schema.names)
 
 
+class NumberedTable(Table):
+    """A table that only grows, under rising ids. Corrections to its rows are kept beside it."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: str, owner: str, id_column: str):
+        super().__init__(spark, location, schema, sort_by=[owner])
+        self.id_column = id_column
+        self.corrections = KeyedTable(spark, f"{location}/corrections", schema, [owner, id_column])
+
+    def widened(self, columns: str) -> "NumberedTable":
+        """The same table with further columns, which are null in the rows of other writers."""
+        schema = f"{self.schema.toDDL()}, {columns}"
+        return NumberedTable(self.spark, self.location, schema, self.sort_by[0], self.id_column)
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The rows as corrected. ``among`` must hold only columns that no correction changes."""
+        rows = super().read(among)
+        if not self.corrections.changes.folders():
+            return rows
+        corrected = self.corrections.read(among)
+        return corrected.unionByName(rows.join(corrected, self.id_column, "left_anti"))
+
+    def highest_id(self) -> int:
+        """The last id given out, or 0. Only the newest folder with any rows is read."""
+        for folder in reversed(self.folders()):
+            (highest,) = self.read_folders([folder]).agg(F.max(self.id_column)).first()
+            if highest is not None:
+                return highest
+        return 0
+
+
 def publish(rows: DataFrame, location: str) -> DataFrame:
     """Replace the table at ``location`` with the rows, and read it back."""
     table = Table(rows.sparkSession, location, rows.schema)
@@ -190,3 +283,7 @@ def read_published(spark: SparkSession, location: str) -> DataFrame:
     if not folders:
         raise FileNotFoundError(f"nothing is published at {location}")
     return spark.read.parquet(*folders)
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition(_PREFIX)[2].partition("-")[0])

@@ -1,11 +1,11 @@
 """Tables that follow the streams of fetched pages and sitemaps."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.times import day_of, seconds_between
+from larder.functions.times import day_of, seconds_between, time_slot
 from larder.operators import crawl_activity
 from larder.operators.cache import ADDRESS, succeeded
 from larder.operators.offers import read_basket_pages
@@ -13,7 +13,7 @@ from larder.operators.sitemaps import parse_sitemaps
 from larder.operators.url_rules import basket_urls
 from larder.sources.table import KeyedTable, Table
 from larder.streaming.job import StreamJob
-from larder.toolkit.relational import lookup, spread
+from larder.toolkit.relational import spread
 
 _FETCH = "fetch_id bigint, shop_id bigint, url string, fetched_at timestamp_ntz"
 
@@ -25,13 +25,11 @@ class PageOffers(StreamJob):
         super().__init__(spark, location)
         self.rules = rules
         offer = f"""{_FETCH}, category string, name string, brand string, price double,
-            pack_label string, unit_price double, day date"""
-        self.feed = Table(spark, f"{location}/feed", offer, partition_by="day")
-        self.unreadable = Table(
-            spark, f"{location}/unreadable_pages", f"{_FETCH}, day date", partition_by="day"
-        )
+            pack_label string, unit_price double"""
+        self.feed = _daily_table(spark, f"{location}/feed", offer)
+        self.unreadable = _daily_table(spark, f"{location}/unreadable_pages", _FETCH)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         offers = read_basket_pages(spread(batch), self.rules)
         pages = self.keep(offers.withColumn("day", day_of("fetched_at")))
         self.feed.append_missing(pages.where("priced"), ["fetch_id"])
@@ -44,8 +42,8 @@ class PageOffers(StreamJob):
 class CrawlSessions(StreamJob):
     """Each shop's runs of fetches with no pause above ``gap_seconds``, and their error counts.
 
-    A batch recounts the bursts of the days that it touches. It then joins each of its shops'
-    bursts again, from the first session that the new fetches could extend.
+    A batch recounts the bursts that it adds fetches to. It then joins each of its shops' bursts
+    again, from the first session that the new fetches could extend.
     """
 
     def __init__(self, spark: SparkSession, location: str, gap_seconds: int = 300):
@@ -53,11 +51,11 @@ class CrawlSessions(StreamJob):
         if timedelta(days=1).total_seconds() % gap_seconds:
             raise ValueError("gap_seconds must divide a day, so that no burst spans two")
         self.gap_seconds = gap_seconds
-        fetch = "fetch_id bigint, shop_id bigint, fetched_at timestamp_ntz, status int, day date"
+        fetch = "fetch_id long, shop_id long, fetched_at timestamp_ntz, status int, slot long"
         span = """shop_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, fetches bigint,
             succeeded bigint, redirected bigint"""
         burst = f"{span}, slot bigint, day date"
-        self.fetches = Table(spark, f"{location}/fetches", fetch, partition_by="day")
+        self.fetches = _daily_table(spark, f"{location}/fetches", fetch)
         self.bursts = KeyedTable(
             spark, f"{location}/bursts", burst, ["shop_id", "slot"], partition_by="day"
         )
@@ -66,12 +64,13 @@ class CrawlSessions(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("day", day_of("fetched_at")).select(self.fetches.schema.names)
+        times = {"day": day_of("fetched_at"), "slot": time_slot("fetched_at", self.gap_seconds)}
+        return stream.withColumns(times).select(self.fetches.schema.names)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.keep(batch)
         self.fetches.append_missing(batch, ["fetch_id"])
-        fetches = self.fetches.read_partitions(self.fetches.partitions_of(batch))
+        fetches = self.fetches.read(among=batch.select("day", "shop_id", "slot"))
         bursts = crawl_activity.fetch_bursts(fetches, self.gap_seconds)
         self.bursts.upsert(bursts.withColumn("day", day_of("started_at")))
 
@@ -81,8 +80,9 @@ class CrawlSessions(StreamJob):
         def reopened(spans: DataFrame) -> DataFrame:
             return spans.join(shops, "shop_id").where("ended_at >= since")
 
-        recent = self.bursts.read(where=F.col("day") >= F.lit(first_day))
-        outdated = self.sessions.read(where=day_of("started_at") >= F.lit(first_day))
+        touched = shops.select("shop_id")
+        recent = self.bursts.read(touched, where=F.col("day") >= F.lit(first_day))
+        outdated = self.sessions.read(touched, where=day_of("started_at") >= F.lit(first_day))
         sessions = crawl_activity.crawl_sessions(reopened(recent), self.gap_seconds)
         self.sessions.upsert(sessions, replacing=reopened(outdated))
 
@@ -113,18 +113,18 @@ class FetchLag(StreamJob):
         self.rules = rules
         match = """sitemap_fetch_id bigint, url string, shop_id bigint, page_fetch_id bigint,
             lag_ms bigint"""
-        event = f"{_FETCH}, is_page boolean, day date"
-        self.events = Table(spark, f"{location}/events", event, partition_by="day")
+        self.events = _daily_table(spark, f"{location}/events", f"{_FETCH}, is_page boolean")
         self.matches = KeyedTable(spark, f"{location}/matches", match, ["sitemap_fetch_id", "url"])
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.keep(basket_urls(batch, self.rules).withColumn("day", day_of("fetched_at")))
         self.events.append_missing(batch, ["is_page", "fetch_id", "url"])
 
-        listing_days = _with_neighbours(self.events.partitions_of(batch), -1)
-        nearby = self.events.read_partitions(_with_neighbours(listing_days, 1))
-        nearby = nearby.where(F.col("is_page") | F.col("day").isin(listing_days))
-        events = self.keep(lookup(nearby, batch.select(ADDRESS).distinct(), ADDRESS, "left_semi"))
+        # A listing of the day before can match a new page, and one of the same day a later page.
+        wanted = "array((false, -1), (false, 0), (true, -1), (true, 0), (true, 1))"
+        nearby = batch.selectExpr(*ADDRESS, "day", f"inline({wanted}) AS (is_page, shift)")
+        nearby = nearby.select(*ADDRESS, "is_page", F.date_add("day", "shift").alias("day"))
+        events = self.keep(self.events.read(among=nearby))
         self.matches.upsert(crawl_activity.first_fetch_after_listing(events, self.WITHIN_SECONDS))
 
     def result(self) -> DataFrame:
@@ -142,5 +142,5 @@ def crawl_events(sitemap_fetches: DataFrame, page_fetches: DataFrame) -> DataFra
     return listed.unionByName(fetched)
 
 
-def _with_neighbours(days: list[date], step: int) -> list[date]:
-    return sorted({*days, *(day + timedelta(days=step) for day in days)})
+def _daily_table(spark: SparkSession, location: str, schema: str) -> Table:
+    return Table(spark, location, f"{schema}, day date", partition_by="day", sort_by=["shop_id"])

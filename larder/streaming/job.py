@@ -15,6 +15,8 @@ class StreamJob(ABC):
     Records may be weeks late and none may be dropped, so the jobs use no watermark. They correct
     their tables instead. After a stop Spark hands over the unfinished batch again, and ``apply``
     is written so that repeating all or part of it changes nothing.
+
+    A batch searches the tables only for the keys that it touches, and writes only those.
     """
 
     output_mode = "append"
@@ -49,13 +51,13 @@ class StreamJob(ABC):
         return scratch.materialize(rows, self.spark)
 
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of the prepared stream."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's current output."""
 
-    def _on_batch(self, batch: DataFrame, _batch_id: int) -> None:
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch.scope(self.spark):
-            self.apply(batch)
+            self.apply(batch, batch_id)

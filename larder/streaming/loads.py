@@ -13,9 +13,9 @@ from larder.operators.rate_loading import DEFAULT_PERIOD, RATE_KEY, Period
 from larder.session import run_together
 from larder.sources import schemas
 from larder.sources.store import create_store
-from larder.sources.table import Table
+from larder.sources.table import NumberedTable, Table
 from larder.streaming.job import StreamJob
-from larder.toolkit.relational import first_per_key, spread, with_new_ids
+from larder.toolkit.relational import first_per_key, number_rows, spread
 from larder.toolkit.scratch import materialize
 
 
@@ -25,22 +25,20 @@ class ProductLoad(StreamJob):
     def __init__(self, spark: SparkSession, location: str, store_location: str):
         super().__init__(spark, location)
         self.store = create_store(spark, store_location)
-        self.products = Table(
-            spark,
-            self.store.products.location,
-            f"{schemas.PRODUCTS}, landed_at timestamp_ntz, record_id bigint",
-        )
+        self.products = self.store.products.widened("landed_at timestamp_ntz, record_id bigint")
         refused = f"{schemas.FEED_RECORDS}, fault string, month date"
-        self.set_aside = Table(spark, f"{location}/set_aside", refused, partition_by="month")
+        self.set_aside = Table(
+            spark, f"{location}/set_aside", refused, partition_by="month", sort_by=["shop_id"]
+        )
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         checked = with_faults(batch, self.store.categories.read(), F.col("price").isNotNull())
         accepted = checked.where("fault IS NULL")
         faulty = checked.where("fault IS NOT NULL").withColumn("month", month_of("landed_at"))
         arrival = ["landed_at", "record_id"]
         run_together(
             self.spark,
-            lambda: insert_first(self.products, accepted, PRODUCT_KEY, arrival, "product_id"),
+            lambda: insert_first(self.products, accepted, PRODUCT_KEY, arrival),
             lambda: self.set_aside.append_missing(faulty, ["record_id"]),
         )
 
@@ -61,48 +59,44 @@ class RateLoad(StreamJob):
     ):
         super().__init__(spark, location)
         self.period = period
-        self.rates = Table(
-            spark,
-            create_store(spark, store_location).rates.location,
-            f"{schemas.RATES}, fetched_at timestamp_ntz, payload_id bigint, entry_pos int",
-        )
-        self.set_aside = Table(
-            spark, f"{location}/set_aside", "payload_id bigint, series_id bigint, outcome string"
-        )
+        origin = "fetched_at timestamp_ntz, payload_id bigint, entry_pos int"
+        self.rates = create_store(spark, store_location).rates.widened(origin)
+        refused = "payload_id bigint, series_id bigint, outcome string"
+        self.set_aside = Table(spark, f"{location}/set_aside", refused, sort_by=["series_id"])
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = self.keep(rate_loading.parse_payloads(spread(batch)))
         self.set_aside.append_missing(parsed.where("outcome != 'loaded'"), ["payload_id"])
         received = rate_loading.received_rates(parsed, self.period)
-        insert_first(self.rates, received, RATE_KEY, rate_loading.ARRIVAL, "rate_id")
+        insert_first(self.rates, received, RATE_KEY, rate_loading.ARRIVAL)
 
     def result(self) -> DataFrame:
         """All stored rates; ``payload_id`` is null for those that the stream did not insert."""
-        return self.rates.read().select(*RATE_KEY, "rate_pct", "payload_id")
+        streamed = "if(fetched_at IS NULL, NULL, payload_id) AS payload_id"
+        return self.rates.read().selectExpr(*RATE_KEY, "rate_pct", streamed)
 
 
 def insert_first(
-    table: Table, rows: DataFrame, key: Sequence[str], arrival: Sequence[str], id_column: str
+    table: NumberedTable, rows: DataFrame, key: Sequence[str], arrival: Sequence[str]
 ) -> None:
     """Store each key's first row by ``arrival``, whichever batch brings it.
 
     Streamed rows are stored with their ``arrival`` columns, which other readers of the table do
     not see and which are null in rows from other loads. Those rows never change. If files are
-    read out of order a streamed row can be beaten, and only then is the table rewritten.
+    read out of order a streamed row can be beaten. It is then corrected, and keeps its id.
     """
-    stored = table.read()
-    turn = F.struct(*arrival)
+    turn, id_column = F.struct(*arrival), table.id_column
     firsts = materialize(first_per_key(rows, key, arrival), table.spark)
-    contested = stored.join(firsts.select(*key), list(key), "left_semi")
     # Nulls sort first, so nothing arrives before a row from another load.
-    holders = contested.groupBy(*key).agg(F.min(turn).alias("held_since"))
+    holder = F.min(F.struct(turn.alias("turn"), F.col(id_column).alias("id"))).alias("holder")
+    holders = table.read(among=firsts.select(*key)).groupBy(*key).agg(holder)
     contenders = firsts.join(holders, list(key), "left")
-    winners = contenders.where(F.col("held_since").isNull() | (turn < F.col("held_since")))
-    winners = with_new_ids(winners, stored, id_column, arrival)
-
-    corrections = winners.where("held_since IS NOT NULL")
-    if corrections.isEmpty():
-        table.append(winners)
-    else:
-        standing = stored.join(corrections, list(key), "left_anti")
-        table.replace(standing.unionByName(winners.select(stored.columns)))
+    winners = contenders.where(F.col("holder").isNull() | (turn < F.col("holder.turn")))
+    winners = number_rows(winners, arrival, id_column, after=table.highest_id())
+
+    total, beaten = winners.agg(F.count("*"), F.count("holder")).first()
+    if beaten:
+        corrections = winners.where("holder IS NOT NULL").withColumn(id_column, F.col("holder.id"))
+        table.corrections.upsert(corrections)
+    if total > beaten:
+        table.append(winners.where("holder IS NULL"))

@@ -15,6 +15,8 @@ from larder.streaming.job import StreamJob
 from larder.toolkit.relational import lookup
 from larder.toolkit.sequences import previous
 
+_CONTENDER = [*LISTING, "record_id", "category", "price", "unit_price"]
+
 
 class LatestPrices(StreamJob):
     """Each listing's latest price, first sighting and lowest price. State is a row per listing."""
@@ -40,7 +42,7 @@ class LatestPrices(StreamJob):
             .select(*LISTING, "latest.*", "first_seen_at", "lowest_price")
         )
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.prices.upsert(batch)
 
     def result(self) -> DataFrame:
@@ -50,8 +52,8 @@ class LatestPrices(StreamJob):
 class LiveBasket(StreamJob):
     """Each shop's cheapest and dearest basket among the current records of its listings.
 
-    A winner that is repriced or withdrawn needs a runner-up, so all current records are stored
-    and the shops that a batch touches are ranked again.
+    A winner that is repriced or withdrawn needs a runner-up, so all current records are stored.
+    Only such a winner's shelf is ranked again; elsewhere the batch competes with the winners.
     """
 
     output_mode = "update"
@@ -71,14 +73,22 @@ class LiveBasket(StreamJob):
         listings = stream.where(has_text("url")).groupBy(*LISTING)
         return listings.agg(latest).select(*LISTING, "latest.*")
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.keep(batch)
         self.listings.upsert(batch)
         shops = self.keep(batch.select("shop_id").distinct())
-        competitors = baskets.usable_records(self.listings.read(among=shops), self.categories)
+        before = self.keep(self.lines.read(among=shops))
+        holders = before.withColumn("price", F.col("unit_price")).select(_CONTENDER)
+        contenders = batch.select(_CONTENDER).union(holders.join(batch, LISTING, "left_anti"))
+        vacated = holders.join(batch, LISTING, "left_semi").select("shop_id", "category")
+        if not vacated.isEmpty():
+            ever_shelved = self.listings.changes.read(among=self.keep(vacated)).select(LISTING)
+            runners_up = self.listings.read(among=self.keep(ever_shelved))
+            contenders = contenders.union(runners_up.select(_CONTENDER))
+        competitors = baskets.usable_records(contenders, self.categories)
         total = F.sum("line_cost").over(Window.partitionBy("shop_id", "tier"))
         lines = baskets.winners(competitors, tie_break="record_id").withColumn("full_total", total)
-        self.lines.upsert(lines, replacing=self.lines.read(among=shops))
+        self.lines.upsert(lines, replacing=before)
 
     def result(self) -> DataFrame:
         return self.lines.read()
@@ -87,18 +97,21 @@ class LiveBasket(StreamJob):
 class WeeklyPrices(StreamJob):
     """Unit price statistics per scrape week, province and category.
 
-    Each record is filed once under its week, and a batch recounts only the weeks that it touches.
+    A batch adds the records that are not yet ``counted`` to the stored figures. The figures name
+    the batch that last changed them, so a repeated batch adds nothing twice.
     """
 
     def __init__(self, spark: SparkSession, location: str, categories: DataFrame, shops: DataFrame):
         super().__init__(spark, location)
         self.categories = categories
         self.provinces = shops.select("shop_id", "province")
-        group = "week_start date, province string, category string"
-        record = f"{group}, record_id bigint, late boolean, unit_price double"
-        figures = f"""{group}, records bigint, late_records bigint, min_unit_price double,
-            mean_unit_price double, max_unit_price double"""
-        self.records = Table(spark, f"{location}/records", record, partition_by="week_start")
+        record = "week_start date, shop_id bigint, record_id bigint"
+        figures = """week_start date, province string, category string, records bigint,
+            late_records bigint, min_unit_price double, total double, max_unit_price double,
+            batch_id bigint"""
+        self.counted = Table(
+            spark, f"{location}/counted", record, partition_by="week_start", sort_by=["shop_id"]
+        )
         self.weeks = KeyedTable(
             spark, f"{location}/weeks", figures, ["week_start", "province", "category"]
         )
@@ -113,25 +126,28 @@ class WeeklyPrices(StreamJob):
             F.expr("landed_at > scraped_at + INTERVAL 24 HOURS").alias("late"),
         )
 
-    def apply(self, batch: DataFrame) -> None:
-        batch = self.keep(batch)
-        placed = batch.join(self.provinces, "shop_id", "left").fillna("", ["province"])
-        self.records.append_missing(placed, ["record_id"])
-        figures = (
-            self.records.read_partitions(self.records.partitions_of(batch))
-            .groupBy(*self.weeks.key)
-            .agg(
-                F.count("*").alias("records"),
-                F.count_if("late").alias("late_records"),
-                F.min("unit_price").alias("min_unit_price"),
-                F.avg("unit_price").alias("mean_unit_price"),
-                F.max("unit_price").alias("max_unit_price"),
-            )
-        )
-        self.weeks.upsert(figures)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        new = self.keep(self.counted.missing(self.keep(batch), ["record_id"]))
+        placed = new.join(self.provinces, "shop_id", "left").fillna("", ["province"])
+        prices = dict.fromkeys(["min_unit_price", "total", "max_unit_price"], F.col("unit_price"))
+        counts = {"records": F.lit(1), "late_records": F.expr("if(late, 1, 0)")}
+        added = self.keep(self._sum_up(placed.withColumns(prices | counts)))
+        before = self.weeks.read(among=added.select(self.weeks.key))
+        if before.where(F.col("batch_id") == batch_id).isEmpty():
+            figures = self._sum_up(added.unionByName(before.drop("batch_id")))
+            self.weeks.upsert(figures.withColumn("batch_id", F.lit(batch_id)))
+        self.counted.append(new)
 
     def result(self) -> DataFrame:
-        return self.weeks.read()
+        weeks = self.weeks.read().withColumn("total", F.expr("total / records"))
+        return weeks.withColumnRenamed("total", "mean_unit_price").drop("batch_id")
+
+    def _sum_up(self, figures: DataFrame) -> DataFrame:
+        return figures.groupBy(*self.weeks.key).agg(
+            *[F.sum(name).alias(name) for name in ("records", "late_records", "total")],
+            F.min("min_unit_price").alias("min_unit_price"),
+            F.max("max_unit_price").alias("max_unit_price"),
+        )
 
 
 class PriceAlerts(StreamJob):
@@ -156,11 +172,11 @@ class PriceAlerts(StreamJob):
         price = cents("price").alias("cents")
         return priced_records(stream).select(*OBSERVATION, "record_id", price)
 
-    def apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.keep(batch)
         touched = batch.groupBy(*LISTING).agg(F.min("scraped_at").alias("since"))
         (first_month,) = batch.agg(F.min(month_of("scraped_at"))).first()
-        recent = self.steps.read(where=F.col("month") >= F.lit(first_month))
+        recent = self.steps.read(batch.select(LISTING), where=F.col("month") >= F.lit(first_month))
         affected = lookup(recent, touched, LISTING).where("scraped_at >= since")
 
         steps = self.keep(_relink(batch, affected, touched))

@@ -1,15 +1,37 @@
-"""Path lookups through Hadoop, so that any location Spark can read will do."""
+"""Files and folders: through Hadoop where a job is planned, and through Arrow inside tasks."""
 
+import re
+from urllib.parse import quote
+
+from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from larder.functions.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 def resolve(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and path of a location."""
     context = spark.sparkContext
-    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and whole path, so that it means the same on every machine."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def in_task(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a ``qualified`` location."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", location)
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = resolve(spark, location)
@@ -22,3 +44,35 @@ def children(spark: SparkSession, location: str) -> list[str]:
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in all files under a folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def write_number(spark: SparkSession, location: str, number: int) -> None:
+    """Make a file hold one integer."""
+    file_system, path = resolve(spark, location)
+    stream = file_system.create(path)
+    stream.writeBytes(f"{number}\n")
+    stream.close()
+
+
+def read_number(spark: SparkSession, location: str) -> int | None:
+    """The integer that ``write_number`` left; None if the file is absent or unfinished."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    try:
+        stream = file_system.open(path)
+        try:
+            content = bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+    except Py4JJavaError as error:
+        if not re.search("EOF|Checksum|FileNotFound", error.java_exception.getClass().getName()):
+            raise
+        return None
+    return int(content) if content.endswith(b"\n") else None

@@ -78,8 +78,3 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
         shifts[number] = after - last_position
     shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), "_range")
     return ordered.withColumn(name, F.col("_position") + shift).drop(*positions)
-
-
-def with_new_ids(rows: DataFrame, stored: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Give the rows ids that rise with ``order`` and continue after the highest stored one."""
-    return number_rows(rows, order, name, after=stored.agg(F.max(name)).first()[0] or 0)

@@ -10,8 +10,10 @@ from larder.defaults import standard_basket
 from larder.operators.rate_loading import Period
 from larder.plans import loads
 from larder.sources.dataset import Dataset
+from larder.sources.feeds import Feed
 from larder.sources.landed import read_feed_folder, read_payload_folder
 from larder.sources.store import PriceStore, create_store
+from larder.toolkit import filesystem, scratch
 from tests.support.rows import assert_same_rows, frame
 from tests.support.stops import Stopped, stop_at_write
 
@@ -99,6 +101,58 @@ def test_a_rejected_file_stays_rejected_once_its_name_is_taken(spark, tmp_path):
         assert (outcomes(report), report.inserted) == (["rejected", "loaded"], inserted)
 
 
+def test_a_corrected_file_is_loaded_under_its_old_id(spark, tmp_path):
+    for price, outcome in ((None, "rejected"), (2, "loaded")):
+        report = loads.load_feed_files(feed_files(spark, [salt("A", preco=price)]), tmp_path)
+        assert outcomes(report) == [outcome]
+    assert_same_rows(report.new_rows.select("name", "price"), [("A", 2.0)])
+
+
+@pytest.mark.parametrize("target", LOADS)
+def test_loads_leave_no_scratch_tables(spark, awkward_folder, tmp_path, target):
+    load, source, _ = LOADS[target]
+    with scratch.scope(spark):
+        parent = scratch.new_location(spark, "probe").rpartition("/")[0]
+        report = load(Dataset(spark, awkward_folder).table(source), tmp_path)
+        assert filesystem.children(spark, parent) == []
+    assert report.new_rows.count() == report.inserted > 0
+
+
+@pytest.mark.parametrize("target", LOADS)
+def test_every_landed_file_is_loaded_or_reported(spark, tmp_path, target):
+    load, read = LOADS[target][0], read_feed_folder if target == "products" else read_payload_folder
+    names = ["ok.json", "UP.JSON", "_x.json", "feed.txt", "2025-02/n ü.json"]
+    for month, name in enumerate(names, 1):
+        land(tmp_path / "in" / name, [salt(name, data=f"01/{month}/2020", valor="1")])
+    land(tmp_path / "in/zero.json", b"")
+    land(tmp_path / "in/notes.md", b"# Notes")
+
+    def loaded(path, store):
+        report = load(read(spark, f"{tmp_path}/{path}", 1), tmp_path / store)
+        rows = report.outcomes.collect()
+        return {row.source.partition("/in/")[2]: (row.outcome, row.inserted) for row in rows}
+
+    good, bad = ("loaded", 1), ("unreadable", 0)
+    assert loaded("in", "all") == dict.fromkeys(names, good) | {"zero.json": bad, "notes.md": bad}
+    assert loaded("in/feed.txt", "one") == {"feed.txt": good}
+    assert loaded("in/zero.json", "one") == {"zero.json": bad}
+
+
+def test_a_written_feed_is_loaded_in_record_order_by_either_route(spark, tmp_path):
+    usual = {"shop_id": 1, "category": "Sal"}
+    rows = [
+        usual | {"record_id": n, "name": f"Sal {n % 5}", "price": float(n), "url": f"{99 - n}"}
+        for n in range(40)
+    ]
+    feed = Feed(spark, tmp_path / "feed", with_record_id=True)
+    feed.replace(frame(spark, "feed_records", [usual | {"name": "Outdated", "price": 1.0}]))
+    feed.replace(frame(spark, "feed_records", rows), records_per_line=7)
+    as_files = loads.load_feed_files(read_feed_folder(spark, tmp_path / "feed"), tmp_path / "a")
+    for report in (as_files, loads.load_scraped_feed(feed.read(), tmp_path / "b")):
+        inserted = report.new_rows.select("product_id", "price", "brand")
+        assert_same_rows(inserted, [(n + 1, float(n), None) for n in range(5)])
+
+
 def test_a_named_item_without_a_category_key_rejects_its_file(spark, tmp_path):
     files = feed_files(spark, [salt("A"), {"nome": "V"}], [salt("B"), {"nome": ""}])
     report = loads.load_feed_files(files, tmp_path)

@@ -1,5 +1,6 @@
 """Lasting tables, feeds and scratch space."""
 
+import re
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from larder.sources.dataset import Dataset
 from larder.sources.feeds import Feed
 from larder.sources.table import KeyedTable, Table
-from larder.toolkit import scratch
+from larder.toolkit import filesystem, scratch
 from tests.support.rows import assert_same_rows, settings
 from tests.support.stops import Stopped, stop_at_write
 
@@ -56,6 +57,38 @@ def test_upserts_update_withdraw_and_compact(spark, tmp_path):
         assert len(table.changes.folders()) <= 2
 
 
+def test_small_writes_are_merged_without_the_large_base_or_a_listing(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "id bigint, value bigint", ["id"], compact_after=3)
+    table.upsert(spark.range(200_000).withColumn("value", F.xxhash64("id")))
+    (base,) = table.changes.folders()
+    for step in range(1, 13):
+        row = spark.range(step, step + 1, numPartitions=1).withColumn("value", F.lit(step))
+        table.upsert(row, replacing=row.withColumn("id", F.col("id") - 1))
+        assert table.changes.folders()[0] == base and len(table.changes.folders()) <= 4
+    with mock.patch.object(filesystem, "children", side_effect=AssertionError):
+        assert_same_rows(table.read(among=spark.range(13)), [(12, 12)])
+        assert table.read().count() == 200_000 - 12
+
+
+def test_a_merge_that_was_not_finished_is_invisible(spark, tmp_path):
+    table = Table(spark, tmp_path, "id bigint", compact_after=2)
+    table.append(spark.range(10, 100_000))
+    for _ in range(2):
+        table.append(spark.range(1))
+    (Path(table.folders()[1]) / "_merged_after").write_bytes(b"")
+    assert len(table.folders()) == 3 and table.read().count() == 99_992
+
+
+def test_a_search_for_some_keys_reaches_the_scan(spark, tmp_path, capsys):
+    table = Table(spark, tmp_path, "shop int, id bigint, day int", "day", sort_by=["shop"])
+    table.append(spark.range(100).selectExpr("id % 10 AS shop", "id", "id DIV 50 AS day"))
+    found = table.read(among=spark.createDataFrame([(3, 1), (4, 1)], "shop int, day int"))
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "In(shop, [3,4])" in plan and re.search(r"PartitionFilters.*day#\d+ = 1", plan)
+    assert found.count() == 10
+
+
 def test_a_large_shops_feed_is_split_into_lines(spark, sample_folder, tmp_path):
     records = Dataset(spark, sample_folder).table("feed_records").distinct()
     feed = Feed(spark, tmp_path, with_record_id=True)

@@ -2,6 +2,7 @@
 
 import random
 from contextlib import suppress
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -10,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from larder.sources.dataset import Dataset
 from larder.sources.store import create_store
+from larder.streaming.loads import insert_first
 from larder.streaming.wiring import JOB_NAMES, wire
 from tests.conftest import CLUSTER_LIKE
 from tests.support.expected import expected_rows
-from tests.support.rows import assert_same_rows, settings
+from tests.support.rows import assert_same_rows, frame, settings
 from tests.support.stops import stop_at_write
 
 # The streamed tables, each with the time at which its rows came about.
@@ -101,6 +103,46 @@ def test_the_product_load_keeps_stored_rows_and_explains_refusals(
     assert set(faults.values()) == {"no_name", "unknown_category", "bad_price"}
 
 
+@pytest.mark.parametrize("name", JOB_NAMES)
+def test_one_late_row_after_a_long_history_writes_only_its_own_keys(
+    spark, sample_folder, tmp_path, name
+):
+    def earliest_last(times, _count):
+        return [int(rank == 1) for rank in pc.rank(times).to_pylist()]
+
+    def stored_rows():
+        files = [file for part in ("job", "store") for file in (tmp_path / part).rglob("*.parquet")]
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    names = ["basket_categories", "stored_products", "stored_rates"]
+    store = create_store(spark, tmp_path / "store", *Dataset(spark, sample_folder).tables(*names))
+    for _ in deliveries(sample_folder, tmp_path / "in", 2, earliest_last):
+        history = stored_rows()
+        job, stream = wire(name, Dataset(spark, tmp_path / "in"), tmp_path / "job", store.location)
+        result = job.catch_up(stream)
+    assert stored_rows() - history <= 60 < history / 100
+    assert_final(result, name, sample_folder)
+
+
+def test_a_beaten_row_is_corrected_alone_and_keeps_its_id(spark, store):
+    table = store.products.widened("landed_at timestamp_ntz, record_id bigint")
+
+    def arrive(day, price):
+        row = {"record_id": day, "shop_id": 1, "name": "New", "landed_at": datetime(2025, 1, day)}
+        rows = frame(spark, "feed_records", [row | {"price": price}]).selectExpr(
+            "*", "1 category_id"
+        )
+        insert_first(table, rows, ["shop_id", "name"], ["landed_at", "record_id"])
+        return store.products.read().where("name = 'New'").select("product_id", "price").collect()
+
+    new_id = table.highest_id() + 1
+    assert arrive(5, 5.0) == [(new_id, 5.0)]
+    folders = table.folders()
+    assert arrive(3, 3.0) == arrive(3, 3.0) == arrive(4, 4.0) == [(new_id, 3.0)]
+    assert arrive(1, 1.0) == [(new_id, 1.0)]
+    assert table.folders() == folders and table.corrections.changes.read().count() == 2
+
+
 def test_the_rate_load_sets_bad_payloads_aside(spark, awkward_folder, store, tmp_path):
     job, stream = wire("index_load", Dataset(spark, awkward_folder), tmp_path, store.location)
     job.catch_up(stream)
