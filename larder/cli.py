@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.inflation import inflation_report
+from larder.operators.inflation import CONVENTIONS, FIRST_REPORT_YEAR, inflation_report
 from larder.operators.rate_loading import DEFAULT_PERIOD, Period
 from larder.plans import end_to_end, loads, reports, scraping
 from larder.queries import all_queries
@@ -19,6 +19,8 @@ from larder.sources.feeds import Feed
 from larder.sources.store import PriceStore, create_store
 from larder.streaming import wiring
 
+_CELL_WIDTH = 48
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the subcommand named in the arguments."""
@@ -54,7 +56,8 @@ def _scrape(spark: SparkSession, options: argparse.Namespace) -> None:
 def _load_products(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a scraped feed or JSON feed files into the store."""
     if options.feed:
-        loads.load_scraped_feed(Feed(spark, options.feed).read(), options.store)
+        feed = Feed(spark, options.feed, with_record_id=True)
+        loads.load_scraped_feed(feed.read(), options.store)
     elif options.files:
         files = landed.read_feed_folder(spark, options.files, options.shop_id)
         loads.load_feed_files(files, options.store)
@@ -69,7 +72,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         stocked = PriceStore(spark, options.store).products.read().select("shop_id").distinct()
         shops = stocked.withColumn("series_id", F.lit(options.series_id).cast("bigint"))
-    published = reports.publish_reports(shops, options.store, options.reports)
+    history = options.first_year, options.convention, options.base_year
+    published = reports.publish_reports(shops, options.store, options.reports, *history)
     if options.show_shop is not None:
         for name, rows in vars(published).items():
             print(name)
@@ -88,7 +92,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.out:
         rows.write.parquet(options.out)
     else:
-        _show(rows)
+        rows.show(truncate=_CELL_WIDTH)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -99,7 +103,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(truncate=48)
+    """Print every row of one shop's or series' table."""
+    rows.show(rows.count(), truncate=_CELL_WIDTH)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -136,6 +141,9 @@ def _parser() -> argparse.ArgumentParser:
     series.add_argument("--data", help=data_help)
     series.add_argument("--series-id", type=int, help="the inflation series of every shop")
     report.add_argument("--show-shop", type=int, help="also print this shop's reports")
+    report.add_argument("--base-year", type=int, help="the year of the stored prices; the latest")
+    report.add_argument("--first-year", type=int, default=FIRST_REPORT_YEAR)
+    report.add_argument("--convention", choices=CONVENTIONS, default=CONVENTIONS[0])
     run = command("run", _run, "location")
 
     for sub in (rates, run):

@@ -35,13 +35,23 @@ class Reports:
     omitted_shops: DataFrame
 
 
-def publish_reports(shops: DataFrame, store_location: str, report_location: str) -> Reports:
-    """Replace the reports. The products are ranked once for all of them."""
+def publish_reports(
+    shops: DataFrame,
+    store_location: str,
+    report_location: str,
+    first_year: int = inflation.FIRST_REPORT_YEAR,
+    convention: str = "own_year",
+    base_year: int | None = None,
+) -> Reports:
+    """Replace the reports. The products are ranked once for all of them.
+
+    The years and the convention are those of ``inflation.basket_history``.
+    """
     store = PriceStore(shops.sparkSession, store_location)
     if not store.categories.folders():
         raise FileNotFoundError(f"no price store at {store.location}")
     with scope(store.spark):
-        tables = _report_tables(store, shops)
+        tables = _report_tables(store, shops, first_year, convention, base_year)
         writes = [
             partial(publish, _in_reading_order(rows), f"{report_location}/{name}")
             for name, rows in tables.items()
@@ -52,12 +62,15 @@ def publish_reports(shops: DataFrame, store_location: str, report_location: str)
     return reports
 
 
-def _report_tables(store: PriceStore, shops: DataFrame) -> dict[str, DataFrame]:
+def _report_tables(
+    store: PriceStore, shops: DataFrame, first_year: int, convention: str, base_year: int | None
+) -> dict[str, DataFrame]:
     products, rates = store.products.read(), store.rates.read()
     lines = materialize(baskets.report_lines(products, store.categories.read()))
     totals = baskets.totals_of(lines)
+    history = inflation.basket_history(totals, shops, rates, first_year, convention, base_year)
     tables = {
-        "history": inflation.basket_history(totals, shops, rates),
+        "history": history,
         "totals": totals,
         "omitted_shops": _omitted_shops(shops, products, rates, totals),
     }

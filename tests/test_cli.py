@@ -49,6 +49,25 @@ def test_one_shop_is_reported_from_two_json_files(spark, larder, tmp_path, capsy
     assert_same_rows(history.select("shop_id", "year", "cheapest_core"), expected)
 
 
+def test_long_series_are_shown_whole_and_reports_take_a_base_year(spark, larder, tmp_path, capsys):
+    rice = {"categoria": "Arroz", "nome": "Arroz 1kg", "preco": 8, "preco_por_kg": 8}
+    changes = {2009: "25", 2010: "100"}
+    rates = [{"data": f"01/01/{y}", "valor": changes.get(y, "1")} for y in range(1990, 2025)]
+    (tmp_path / "feed.json").write_text(json.dumps([rice]))
+    (tmp_path / "rates.json").write_text(json.dumps(rates))
+
+    larder(
+        "load-rates {to}/s --files {to}/rates.json --series-id 9 --show-series 9 --first 1990-01-01"
+    )
+    shown = capsys.readouterr().out
+    assert all(f"|{year}|" in shown for year in range(1990, 2025))
+    larder("load-products {to}/s --files {to}/feed.json --shop-id 4")
+    years = "--base-year 2010 --first-year 2008 --convention following_year"
+    larder("report {to}/s {to}/reports --series-id 9 " + years)
+    history = read_published(spark, tmp_path / "reports/history").select("year", "cheapest_core")
+    assert_same_rows(history, [(2008, 16.0), (2009, 20.0), (2010, 40.0)])
+
+
 def test_queries_and_streams_write_their_results(spark, larder, awkward_folder, tmp_path):
     larder("query index_gaps --data {data} --out {to}/gaps")
     gaps = spark.read.parquet(f"{tmp_path}/gaps")
