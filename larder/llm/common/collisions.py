@@ -25,7 +25,6 @@ from larder.llm.common.arrays import mix, owners_of, portions, ranges, runs
 from larder.llm.common.batches import columns_of, flat_bytes, to_binaries, whole_groups
 from larder.llm.common.frames import checkpoint
 from larder.llm.common.union_find import union_find
-from larder.toolkit.relational import lookup
 
 _PAIRS_AT_ONCE = 1 << 13
 _WHOLE, _LEFT, _RIGHT = 0, 1, 2
@@ -43,9 +42,9 @@ def parity_sketches(owners: np.ndarray, elements: np.ndarray, sets: int, bits: i
 
     Two sets differ in at least as many elements as their sketches differ in bits.
     """
-    place = (mix(elements) % np.uint64(bits)).view(np.int64)
+    place = owners.astype(np.int64) * bits + (mix(elements) % np.uint64(bits)).view(np.int64)
     words = np.zeros(sets * bits // 64, np.int64)
-    np.bitwise_xor.at(words, owners.astype(np.int64) * (bits // 64) + (place >> 6), 1 << (place & 63))
+    np.bitwise_xor.at(words, place >> 6, 1 << (place & 63))
     return to_binaries(words, np.full(sets, bits // 64))
 
 

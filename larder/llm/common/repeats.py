@@ -123,7 +123,9 @@ def _answer(questions: pa.Table) -> pa.Table:
     starts, askers = runs(keys[order])
     group = np.empty_like(order)
     group[order] = owners_of(askers)
-    totals = np.add.reduceat(_numbers(questions, "counts", np.uint32)[order], starts, dtype=np.int64)
+    totals = np.add.reduceat(
+        _numbers(questions, "counts", np.uint32)[order], starts, dtype=np.int64
+    )
     hits = np.flatnonzero(totals[group] > 1)
     asked, answered = offsets // _KEY_BYTES, np.searchsorted(hits, offsets // _KEY_BYTES)
     ranks = np.cumsum(totals > 1, dtype=np.uint32)
@@ -172,7 +174,9 @@ def _numbers(messages: pa.Table, part: str, kind: type) -> np.ndarray:
 def _freeze(table: pa.Table) -> pa.Array:
     sink = pa.BufferOutputStream()
     integers = [field.name for field in table.schema if pa.types.is_integer(field.type)]
-    options = {"use_dictionary": False, "write_statistics": False, "use_byte_stream_split": integers}
+    options = {
+        "use_dictionary": False, "write_statistics": False, "use_byte_stream_split": integers
+    }
     pq.write_table(table, sink, compression="zstd", **options)
     return pa.array([sink.getvalue().to_pybytes()], pa.binary())
 

@@ -186,7 +186,9 @@ def _ordered_sets(documents: DataFrame, width: int, threshold: float) -> DataFra
         described = _describe_sets(owners.filter(may_link), owner, grams)
         return pa.concat_tables([described, owners.filter(~may_link)], promote_options="default")
 
-    texts = documents.select(*key_columns(), F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = documents.select(
+        *key_columns(), F.col("doc_id").cast("long"), whole_text().alias("text")
+    )
     schema = (
         "id long, version long, doc_id long, size long, "
         "private long, weight double, fingerprint binary, sketch binary, grams array<long>"
@@ -211,8 +213,8 @@ def _describe_sets(owners: pa.Table, owner: np.ndarray, grams: np.ndarray) -> pa
         own = grams[offsets[number] : offsets[number + 1]]
         own.sort()
         # A set with private n-grams is equal to no other.
-        content = own if len(own) == sizes[number] else np.array([-1, ids[number], versions[number]])
-        fingerprints.append(xxhash.xxh3_128_digest(content))
+        identity = np.array([-1, ids[number], versions[number]])
+        fingerprints.append(xxhash.xxh3_128_digest(own if len(own) == sizes[number] else identity))
     return (
         owners.append_column("private", pa.array(sizes - shared))
         .append_column("weight", pa.array(weights))

@@ -42,6 +42,8 @@ def drop_duplicate_lines(
     return unwrap(rows, {"text": F.col("rest")})
 
 
-def _with_duplicates(documents: DataFrame, threshold: float, width: int, recall: float) -> DataFrame:
+def _with_duplicates(
+    documents: DataFrame, threshold: float, width: int, recall: float
+) -> DataFrame:
     lines = Units("\n", character_shingles, width)
     return with_spans(documents, duplicate_units(documents, lines, threshold, recall))

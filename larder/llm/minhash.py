@@ -106,9 +106,8 @@ def duplicate_units(
         roots = connect(
             nodes, postings, threshold, lambda pairs: _verify(pairs, nodes, units, threshold)
         )
-        members = nodes.join(roots, "node", "left").select(
-            "fingerprint", F.struct(*_PLACE).alias("place"), F.coalesce("root", "node").alias("root")
-        )
+        place, root = F.struct(*_PLACE).alias("place"), F.coalesce("root", "node").alias("root")
+        members = nodes.join(roots, "node", "left").select("fingerprint", place, root)
         keepers = members.groupBy("root").agg(F.min("place").alias("kept"))
         classes = lookup(members, keepers, ["root"]).select("fingerprint", "kept")
         removed = suspects.join(classes, "fingerprint").where(F.struct(*_PLACE) != F.col("kept"))
@@ -156,8 +155,9 @@ def _colliding_units(texts: DataFrame, units: Units, bands: int, rows: int) -> D
             .append_column("weight", pa.array(np.add.reduceat(found["count"][order], starts)))
         )
 
-    removed_bytes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(units.separator)))
-    n_units = texts.agg(F.sum(removed_bytes / len(separator) + 1)).first()[0] or 0
+    bare = F.replace("text", F.lit(units.separator))
+    separators = (F.octet_length("text") - F.octet_length(bare)) / len(separator)
+    n_units = texts.agg(F.sum(separators + 1)).first()[0] or 0
     schema = (
         "id long, version long, start long, end long, fingerprint binary, "
         "buckets array<long>, weight long"
@@ -210,4 +210,5 @@ def _verify(pairs: DataFrame, nodes: DataFrame, units: Units, threshold: float)
         pairs = pairs.join(side, end)
     above, below = as_ratio(threshold)
     needed = (F.col("size_a") + F.col("size_b")) * above
-    return pairs.where(count_shared("text_a", "text_b") * (above + below) >= needed).select("a", "b")
+    links = pairs.where(count_shared("text_a", "text_b") * (above + below) >= needed)
+    return links.select("a", "b")

@@ -49,7 +49,8 @@ class Mix:
         blocks = F.expr(f"sequence(offset DIV {width}, (offset + size - 1) DIV {width})")
         spread = self.layout.where("size > 0").withColumn("block", F.explode(blocks))
         block_start = F.col("block") * width - F.col("offset")
-        first, end = F.greatest(block_start, F.lit(0)), F.least(block_start + F.col("words"), "size")
+        first = F.greatest(block_start, F.lit(0))
+        end = F.least(block_start + F.col("words"), "size")
         return (
             spread.join(self.slots, ["stream", "block"])
             .withColumns({"first_word": first, "n_words": end - first})

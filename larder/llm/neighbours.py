@@ -25,7 +25,7 @@ from larder.toolkit.relational import first_per_key, top_per_key
 
 log = logging.getLogger(__name__)
 
-_BLOCK_VALUES, _VALUES_AT_ONCE = 1 << 19, 1 << 20
+_BLOCK_VALUES, _VALUES_AT_ONCE, _TILES_PER_TASK = 1 << 19, 1 << 20, 16
 _GRAPH_DEGREE, _SAMPLES_PER_PARTITION = 10, 64
 _MATCH = "query_id long, vec_id long, score double, partition int"
 
@@ -166,7 +166,8 @@ def _nearest(rows: DataFrame, queries: DataFrame, parts: int, length: int, k: in
         -(-_partition_sizes(side, parts) // block_rows) for side in (rows, queries)
     )
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks, tile = max(int(row_blocks @ query_blocks) // 16, 2 * cores), ["partition", "row", "column"]
+    tasks = max(int(row_blocks @ query_blocks) // _TILES_PER_TASK, 2 * cores)
+    tile = ["partition", "row", "column"]
 
     def deal(side: DataFrame, own: str, own_blocks: np.ndarray, other: str, others: np.ndarray):
         own_count, other_count = (_longs(n)[F.col("partition")] for n in (own_blocks, others))

@@ -33,7 +33,8 @@ WITH RECURSIVE split AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 1, 2)), lambda i: array_to_string(words[i:i + 2], ' '))) AS gram
+        range(1, greatest(len(words) - 1, 2)), lambda i: array_to_string(words[i:i + 2], ' ')
+    )) AS gram
     FROM split WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id
@@ -149,7 +150,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def standard_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabulary:
     """``TOKENIZER_FILE`` from a folder, by default that in the variable ``TOKENIZER_DIR``."""
-    return bpe.load_vocabulary(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    return bpe.load_vocabulary(Path(folder, TOKENIZER_FILE))
 
 
 def standard_mix(documents: DataFrame) -> mixing.Mix:

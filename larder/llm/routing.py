@@ -131,7 +131,9 @@ def _train(
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         errors = (odds / odds.sum(axis=1, keepdims=True) - targets[batch]) / batch_size
         back = errors @ layers[2].T * (hidden > 0)
-        gradients = [inputs[batch].T @ back, back.sum(axis=0), hidden.T @ errors, errors.sum(axis=0)]
+        gradients = [
+            inputs[batch].T @ back, back.sum(axis=0), hidden.T @ errors, errors.sum(axis=0)
+        ]
         stride = rate * (1 - step / steps) * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for layer, gradient, mean, square in zip(layers, gradients, means, squares):
             mean += 0.1 * (gradient - mean)

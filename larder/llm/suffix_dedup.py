@@ -100,7 +100,7 @@ def repeated_spans(documents: DataFrame, min_bytes: int, hot_count: int) -> Data
 
 
 def _route(pieces: DataFrame, width: int, anchor_bytes: int, hot_count: int) -> DataFrame:
-    """The pieces whose windows may repeat, each with its ``route`` and whether that is ``split``."""
+    """The pieces whose windows may repeat, with their ``route`` and whether it is ``split``."""
 
     def extract(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Found]]:
         source = _Pieces(batch, width)
@@ -127,8 +127,8 @@ def _route(pieces: DataFrame, width: int, anchor_bytes: int, hot_count: int) ->
         return pa.table(joined | {"route": route[starts], "split": ways[starts] > 1})
 
     anchors = 2 * total_bytes(pieces, "bytes") // (width - anchor_bytes + 2)
-    schema = f"{_PIECE}, route long, split boolean"
-    return find_repeats(spread(pieces), [*KEY, "start", "bytes"], anchors, extract, conclude, schema)
+    order, schema = [*KEY, "start", "bytes"], f"{_PIECE}, route long, split boolean"
+    return find_repeats(spread(pieces), order, anchors, extract, conclude, schema)
 
 
 def _sort_shards(routed: DataFrame, width: int) -> DataFrame:
@@ -174,7 +174,8 @@ class _Pieces:
         return pa.table(columns | {"end": columns["start"] + count + self.width - 1})
 
     def _places(self, row: np.ndarray, first: np.ndarray) -> dict:
-        return {"id": self.ids[row], "version": self.versions[row], "start": self.starts[row] + first}
+        start = self.starts[row] + first
+        return {"id": self.ids[row], "version": self.versions[row], "start": start}
 
 
 def _find_anchors(chunks: _Pieces, anchor_bytes: int) -> Found:

@@ -12,7 +12,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from larder.llm.common.frames import checkpoint, prepare
 from larder.llm.warc_format import Record, digest_bytes, gzip_record, read_records
 from larder.toolkit import filesystem
+from larder.toolkit.filesystem import in_task
 from larder.toolkit.relational import lookup
 
 RECORD_SCHEMA = pa.schema(
@@ -76,7 +76,7 @@ def write_warc(
         raise FileExistsError(f"{folder} is not empty")
     file_system, path = filesystem.resolve(pages.sparkSession, folder)
     file_system.mkdirs(path)
-    location = file_system.makeQualified(path).toString()
+    location = filesystem.qualified(pages.sparkSession, folder)
     stamp = f"{(date or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +111,7 @@ def read_warc(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for location in (path for batch in batches for path in batch["path"].to_pylist()):
-            file_system, path = _open(location)
+            file_system, path = in_task(location)
             with file_system.open_input_file(path) as file:
                 for record in read_records(file):
                     payload = record.payload if with_payloads else None
@@ -188,7 +188,7 @@ def _header_safe(url: str) -> str:
 
 
 def _write_archive(location: str, name: str, members: Iterator[bytes], limit: int) -> int:
-    file_system, folder = _open(location)
+    file_system, folder = in_task(location)
     unfinished, count, size = f"{folder}/.{name}.{uuid.uuid4().hex}", 0, 0
     with file_system.open_output_stream(unfinished, None, buffer_size=1 << 20) as file:
         while size < limit and (member := next(members, None)):
@@ -197,13 +197,6 @@ def _write_archive(location: str, name: str, members: Iterator[bytes], limit: in
     return count
 
 
-def _open(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it, which is without escapes."""
-    if re.match("file:|/", location):
-        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", location)
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))
-
-
 def _describe(record: Record) -> dict:
     fields = record.fields
     algorithm, digest = digest_bytes(fields.get("warc-payload-digest", "")) or (None, b"")

@@ -14,7 +14,9 @@ CLASHING = ["id", "version", "row", "spans", "size", "start", "node", "stream",
 def prose(seed, count: int) -> list[str]:
     """Random words that no other seed repeats."""
     dice = random.Random(seed)
-    return ["".join(dice.choices(string.ascii_lowercase, k=dice.randint(3, 9))) for _ in range(count)]
+    return [
+        "".join(dice.choices(string.ascii_lowercase, k=dice.randint(3, 9))) for _ in range(count)
+    ]
 
 
 def text(seed, count: int) -> str:

@@ -52,7 +52,8 @@ def test_query_agrees_with_its_sql(spark, sample_folder, query, statement):
             connection.execute(f"CREATE VIEW {name} AS FROM '{sample_folder}/{name}.parquet'")
         expected = connection.sql(statement).to_arrow_table()
     actual = query(spark, sample_folder).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
@@ -61,7 +62,7 @@ def test_substrings_are_removed_as_by_a_scan(spark, sample_folder, texts):
     assert_same_rows(queries.deduplicated_substrings(spark, sample_folder), expected)
 
 
-def test_documents_with_repeated_passages_are_cut_and_clean_ones_are_not(spark, sample_folder, texts):
+def test_repeated_passages_are_cut_and_clean_documents_are_not(spark, sample_folder, texts):
     def repeating(width):
         seen, found = set(), set()
         for doc_id, text in sorted(texts):
@@ -94,7 +95,9 @@ def test_neighbours_reach_the_recall(spark, data_root):
     ids, points = zip(*sorted(read_rows(folder, "embeddings", "vec_id", "embedding")))
     assert list(ids) == list(range(len(ids)))
     truth = {(n, other) for n in ids[::100] for other in brute_force(np.array(points), n, 10)[0]}
-    found = {(row.query_id, row.vec_id) for row in queries.nearest_neighbours(spark, folder).collect()}
+    found = {
+        (row.query_id, row.vec_id) for row in queries.nearest_neighbours(spark, folder).collect()
+    }
     assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
 
 

@@ -71,5 +71,6 @@ def test_refining_cuts_fewer_edges_and_keeps_the_parts_balanced():
     halved, refined = (
         balanced_partition(points, edges, 7, np.random.default_rng(0), passes=n) for n in (0, 30)
     )
-    assert np.diff(refined[edges]).astype(bool).sum() < 0.6 * np.diff(halved[edges]).astype(bool).sum()
+    cut_before, cut_after = (np.count_nonzero(np.diff(parts[edges])) for parts in (halved, refined))
+    assert cut_after < 0.6 * cut_before
     assert 102 <= np.bincount(refined).min() and np.bincount(refined).max() <= 126

@@ -10,8 +10,8 @@ from tests.llm.corpora import frame, odd_rows
 from tests.support.rows import assert_same_rows
 
 COUNTS = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
-ENGLISH = """The ferry left the harbour an hour late, because a lorry had broken down on the ramp and
-nobody could find its owner. Most of the passengers went below to drink tea. A few of us stayed on
+ENGLISH = """The ferry left the harbour an hour late, because a lorry had broken down on the ramp
+and nobody could find its owner. Most passengers went below to drink tea. A few of us stayed on
 deck and watched the town grow small, until rain came in from the west and drove even the gulls
 away. By evening the sea was calm again, and we could make out the first lights of the island."""
 
@@ -51,7 +51,9 @@ def test_counts_are_those_of_plain_python(spark):
 
 def test_each_band_rejects_its_kind_of_text(spark, sample_folder):
     texts = dict(corpora.read_rows(sample_folder, "documents", "doc_id", "text"))
-    good = [n for n, label in corpora.read_rows(sample_folder, "labels", "doc_id", "quality") if label]
+    good = [
+        n for n, label in corpora.read_rows(sample_folder, "labels", "doc_id", "quality") if label
+    ]
     prose = max((texts[number] for number in good), key=len)[:10_000]
     cases = [
         (ENGLISH, None),

@@ -69,7 +69,9 @@ def test_repeats_are_found_deep_in_a_long_text_but_not_across_documents(spark):
     rows = [(1, halves[:80]), (2, halves[80:]), (3, halves), (4, long + long[8150:8250])]
     rows += [(5, long[-99:]), (6, long[300_000:400_000])]
     found = dedup_substrings(frame(spark, rows)).select("doc_id", "n_removed", "n_spans")
-    assert_same_rows(found, [(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 100, 1), (5, 0, 0), (6, 10**5, 1)])
+    assert_same_rows(
+        found, [(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 100, 1), (5, 0, 0), (6, 10**5, 1)]
+    )
 
 
 def test_a_split_character_is_marked_and_other_columns_stay(spark):

@@ -1,4 +1,4 @@
-"""WARC round trips, and reading foreign and damaged archives. All pages are made up for the test."""
+"""WARC round trips, and foreign and damaged archives. All pages are made up for the test."""
 
 import base64
 import gzip
