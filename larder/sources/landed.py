@@ -25,9 +25,7 @@ from larder.toolkit.scratch import materialize
 ship_with_tasks(__name__)
 
 _ENTRY = pa.schema(
-    {
-        "source": pa.string(), "is_folder": pa.bool_(), "time": pa.timestamp("us"), "body": pa.string()
-    }
+    dict(source=pa.string(), is_folder=pa.bool_(), time=pa.timestamp("us"), body=pa.string())
 )
 _PEEK_BYTES = 1 << 16
 _BATCH_BYTES = 1 << 22
