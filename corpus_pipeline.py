@@ -11,6 +11,7 @@ from larder.llm import bpe, jaccard_join, line_dedup, mixing, toxicity
 from larder.llm.common.frames import read_table
 from larder.llm.queries import standard_mix, standard_vocabulary, training_labels
 from larder.toolkit import scratch
+from larder.toolkit.relational import spread
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and a digest of what they decode to."""
     vocabulary = standard_vocabulary()
-    encoded = bpe.encode(docs.select("doc_id", "source", "text"), vocabulary)
+    encoded = bpe.encode(spread(docs.select("doc_id", "source", "text")), vocabulary)
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
         "source",

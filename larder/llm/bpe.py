@@ -25,7 +25,7 @@ from tokenizers.pre_tokenizers import PreTokenizer
 
 from larder.llm.common.arrays import offsets_of, ranges, runs
 from larder.llm.common.batches import flat_bytes, flat_lists, in_portions, to_binaries, to_lists
-from larder.llm.common.frames import whole_text
+from larder.llm.common.frames import prepare, whole_text
 from larder.llm.common.tokens import byte_table, code_points, flag_bytes, strings
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -106,7 +106,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No special tokens are added, but one that a text spells out gets its id. A null or empty text
     has no tokens, and a long one is never truncated. Ids are not read; repeated rows stay.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    shared = prepare(documents.sparkSession).sparkContext.broadcast(vars(vocabulary))
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
@@ -123,7 +123,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     the tokens as it spells them, joined by spaces. Special tokens are kept, null and unknown ids
     are skipped, and a null list gives an empty text.
     """
-    shared = rows.sparkSession.sparkContext.broadcast((vocabulary.spellings, vocabulary.separator))
+    context = prepare(rows.sparkSession).sparkContext
+    shared = context.broadcast((vocabulary.spellings, vocabulary.separator))
 
     @F.arrow_udf("string")
     def decoded(token_ids: pa.Array) -> pa.Array:

@@ -19,6 +19,7 @@ from larder.llm import (
     warc,
 )
 from larder.llm.common.frames import read_table
+from larder.toolkit.relational import spread
 from larder.toolkit.scratch import new_location
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -103,7 +104,7 @@ def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of their decoded text."""
     vocabulary = standard_vocabulary()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
+    encoded = bpe.encode(spread(read_table(spark, folder, "documents")), vocabulary)
     spelt_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return bpe.decode(encoded, vocabulary).select(
         "doc_id",
@@ -117,7 +118,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score, from a model that has not seen the held-out labels."""
     documents = read_table(spark, folder, "documents")
     model = toxicity.train_toxicity(documents, training_labels(spark, folder))
-    scored = toxicity.score_toxicity(documents, model)
+    scored = toxicity.score_toxicity(spread(documents), model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
 
 
@@ -145,7 +146,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word statistics and compression ratio, and whether it is worth keeping."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return quality.judge_quality(documents).drop("text")
+    return quality.judge_quality(spread(documents)).drop("text")
 
 
 def standard_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabulary:
