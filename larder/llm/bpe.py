@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding by batched merge rounds.
 
-A task cuts its texts into chunks between words and keeps the distinct ones. The symbols of all
-their words go into one flat array. Each round finds every word's lowest-ranked pair, by binary
-search over the sorted pair keys, and merges it in all words at once.
+A task cuts its texts into chunks between words and keeps those that it has not met before.
+The symbols of all their words go into one flat array. Each round finds every word's lowest-ranked
+pair, by binary search over the sorted pair keys, and merges it in all words at once.
 
 The ``tokenizers`` library only normalizes the distinct chunks and splits them into words, so that
 its Unicode tables decide what a letter is. The vocabulary is broadcast, and nothing is shuffled.
@@ -23,15 +23,15 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
-from larder.llm.common.arrays import offsets_of, ranges, runs
+from larder.llm.common.arrays import offsets_of, portions, ranges, runs
 from larder.llm.common.batches import flat_bytes, flat_lists, in_portions, to_binaries, to_lists
 from larder.llm.common.frames import prepare, whole_text
 from larder.llm.common.tokens import byte_table, code_points, flag_bytes, strings
 
 _NO_MERGE = np.iinfo(np.int32).max
-# More text per portion means fewer distinct chunks per byte; fewer words per round, less memory.
-_PORTION_BYTES = 9 << 20
-_CHUNKS_PER_MERGE = 1 << 15
+_PORTION_BYTES, _PORTION_TOKENS = 1 << 21, 1 << 17
+_CHUNKS_PER_MERGE = 1 << 14
+_REMEMBERED_BYTES = 1 << 22
 # No word runs on from a visible character into white space, or from a letter into punctuation.
 _CHUNK_BORDERS = [
     (byte_table(range(0x21, 0x7F)), byte_table(b" \n")),
@@ -107,11 +107,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     has no tokens, and a long one is never truncated. Ids are not read; repeated rows stay.
     """
     shared = prepare(documents.sparkSession).sparkContext.broadcast(vars(vocabulary))
+    encoder = _Encoder()
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         known = Vocabulary(**shared.value)
-        return in_portions(lambda part: _encode_texts(part, known), texts, limit=_PORTION_BYTES)
+        return in_portions(lambda part: encoder.encode(part, known), texts, limit=_PORTION_BYTES)
 
     return documents.withColumn("token_ids", token_ids(whole_text()))
 
@@ -128,7 +129,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(token_ids: pa.Array) -> pa.Array:
-        return _spell(token_ids, *shared.value)
+        parts = list(portions(flat_lists(token_ids)[1], _PORTION_TOKENS)) or [slice(0, 0)]
+        return pa.concat_arrays([_spell(token_ids[part], *shared.value) for part in parts])
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
@@ -202,20 +204,31 @@ def _rank_pairs(left: np.ndarray, right: np.ndarray, vocabulary: Vocabulary) ->
     return np.where(vocabulary.pair_keys[at] == keys, vocabulary.pair_ranks[at], _NO_MERGE)
 
 
-def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    data, offsets = flat_bytes(texts)
-    cut = np.zeros(len(data) + 1, bool)
-    for before, after in _CHUNK_BORDERS:
-        cut[1:-1] |= flag_bytes(data[:-1], before) & flag_bytes(data[1:], after)
-    cut[offsets] = True
-    cuts = np.flatnonzero(cut)
-    chunks = to_binaries(data, np.diff(cuts)).dictionary_encode()
-    encoded = pa.concat_arrays(
-        _encode_chunks(strings(chunks.dictionary[at : at + _CHUNKS_PER_MERGE]), vocabulary)
-        for at in range(0, len(chunks.dictionary) + 1, _CHUNKS_PER_MERGE)
-    ).take(chunks.indices)
-    text_offsets = encoded.offsets.take(np.searchsorted(cuts, offsets))
-    return pa.ListArray.from_arrays(text_offsets, encoded.values)
+class _Encoder:
+    """Encodes texts, and remembers the tokens of the first chunks that its task meets."""
+
+    def __init__(self):
+        self._chunks, self._tokens = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+        """A list of token ids for each text."""
+        data, offsets = flat_bytes(texts)
+        cut = np.zeros(len(data) + 1, bool)
+        for before, after in _CHUNK_BORDERS:
+            cut[1:-1] |= flag_bytes(data[:-1], before) & flag_bytes(data[1:], after)
+        cut[offsets] = True
+        cuts, known = np.flatnonzero(cut), len(self._chunks)
+
+        met = pa.concat_arrays([self._chunks, to_binaries(data, np.diff(cuts))]).dictionary_encode()
+        starts = range(known, len(met.dictionary), _CHUNKS_PER_MERGE)
+        new = (strings(met.dictionary[start : start + _CHUNKS_PER_MERGE]) for start in starts)
+        tokens = pa.concat_arrays([self._tokens, *(_encode_chunks(c, vocabulary) for c in new)])
+        fitting = np.searchsorted(flat_bytes(met.dictionary)[1], _REMEMBERED_BYTES) - 1
+        self._chunks, self._tokens = met.dictionary[:fitting], tokens[:fitting]
+
+        encoded = tokens.take(met.indices[known:])
+        text_offsets = encoded.offsets.take(np.searchsorted(cuts, offsets))
+        return pa.ListArray.from_arrays(text_offsets, encoded.values)
 
 
 def _encode_chunks(chunks: list[str], vocabulary: Vocabulary) -> pa.ListArray:

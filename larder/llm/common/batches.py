@@ -23,7 +23,12 @@ def in_portions(
 ) -> pa.Array:
     """Apply a function of text columns portion by portion."""
     parts = list(text_portions(*columns, limit=limit)) or [slice(0, 0)]
-    return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+    results = []
+    for part in parts:
+        results.append(function(*(column[part] for column in columns)))
+        # Arrow would otherwise keep its freed buffers while NumPy asks the system for more.
+        pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(results)
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:

@@ -20,7 +20,7 @@ _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 def prepare(spark: SparkSession) -> SparkSession:
     """Fill in the library's settings, and keep the batches of text sent to Python small."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, str(8 << 20))
+        spark.conf.set(_ARROW_BATCH_BYTES, str(4 << 20))
     return apply_defaults(spark)
 
 
