@@ -36,9 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and a digest of what they decode to."""
-    vocabulary = standard_vocabulary()
-    encoded = bpe.encode(spread(docs.select("doc_id", "source", "text")), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    texts = spread(docs.select("doc_id", "source", "text"))
+    return bpe.round_trip(texts, standard_vocabulary()).select(
         "doc_id",
         "source",
         F.size("token_ids").cast("long").alias("n_tokens"),

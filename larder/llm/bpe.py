@@ -111,10 +111,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        known = Vocabulary(**shared.value)
-        return in_portions(lambda part: encoder.encode(part, known), texts, limit=_PORTION_BYTES)
+        return encoder.encode(texts, Vocabulary(**shared.value))
 
-    return documents.withColumn("token_ids", token_ids(whole_text()))
+    # Exploding keeps Spark from encoding a second time for a Python function that reads the ids.
+    return documents.withColumn("token_ids", F.explode(F.array(token_ids(whole_text()))))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -129,12 +129,27 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(token_ids: pa.Array) -> pa.Array:
-        parts = list(portions(flat_lists(token_ids)[1], _PORTION_TOKENS)) or [slice(0, 0)]
-        return pa.concat_arrays([_spell(token_ids[part], *shared.value) for part in parts])
+        return _decode(token_ids, *shared.value)
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the columns of ``encode`` and ``decode`` in one pass, with one Python worker per task."""
+    shared = prepare(documents.sparkSession).sparkContext.broadcast(vars(vocabulary))
+    encoder = _Encoder()
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        known = Vocabulary(**shared.value)
+        token_ids = encoder.encode(texts, known)
+        decoded = _decode(token_ids, known.spellings, known.separator)
+        return pa.StructArray.from_arrays([token_ids, decoded], ["token_ids", "decoded"])
+
+    both = there_and_back(whole_text())
+    return documents.withColumns({"token_ids": both.token_ids, "decoded": both.decoded})
+
+
 def merge_words(
     symbols: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -212,6 +227,9 @@ class _Encoder:
 
     def encode(self, texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
         """A list of token ids for each text."""
+        return in_portions(lambda part: self._encode(part, vocabulary), texts, limit=_PORTION_BYTES)
+
+    def _encode(self, texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
         data, offsets = flat_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
         for before, after in _CHUNK_BORDERS:
@@ -265,6 +283,11 @@ def _split_words(
     return words, offsets, special_words
 
 
+def _decode(token_ids: pa.Array, spellings: pa.Array, separator: bytes) -> pa.Array:
+    parts = list(portions(flat_lists(token_ids)[1], _PORTION_TOKENS)) or [slice(0, 0)]
+    return pa.concat_arrays([_spell(token_ids[part], spellings, separator) for part in parts])
+
+
 def _spell(token_ids: pa.Array, spellings: pa.Array, separator: bytes) -> pa.Array:
     ids, counts = flat_lists(token_ids)
     known = (ids >= 0) & (ids < len(spellings))

@@ -103,10 +103,9 @@ def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of their decoded text."""
-    vocabulary = standard_vocabulary()
-    encoded = bpe.encode(spread(read_table(spark, folder, "documents")), vocabulary)
+    documents = spread(read_table(spark, folder, "documents"))
     spelt_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(documents, standard_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelt_ids, 256).alias("ids_sha256"),
