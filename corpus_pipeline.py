@@ -2,14 +2,19 @@
 
 Each stage is a function of a session, the documents that the stage before kept, and the dataset
 folder. All but the last return the columns of the documents, with ``n_chars`` following the text.
+
+Run it as ``spark-submit corpus_pipeline.py DATASET OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import bpe, jaccard_join, line_dedup, mixing, toxicity
 from larder.llm.common.frames import read_table
 from larder.llm.queries import standard_mix, standard_vocabulary, training_labels
+from larder.session import build_session
 from larder.toolkit import scratch
 from larder.toolkit.relational import spread
 
@@ -70,8 +75,21 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.dataset, options.output)
+
+
 def _recount(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
