@@ -4,7 +4,8 @@ Prose compresses to a ratio that depends mostly on its length. Text far below th
 itself, and text far above it is noise, such as encoded data. Fixed chunks are judged too, since
 a repetitive half and a noisy half average out over the whole document.
 
-Each row is judged on its own where it is scanned, so nothing is shuffled.
+Each row is judged where it is scanned. The bands are wide enough for prose in any language, and
+can be narrowed to a corpus from a histogram of all its documents, so no text is shuffled.
 """
 
 from collections.abc import Sequence
@@ -12,11 +13,11 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.common.arrays import combine, offsets_of, owners_of, ranges, runs, window_hashes
-from larder.llm.common.batches import flat_bytes, in_portions
+from larder.llm.common.batches import columns_of, flat_bytes, in_portions
 from larder.llm.common.frames import whole_text
 from larder.llm.common.tokens import byte_table, find_words, flag_bytes, hash_spans
 
@@ -33,6 +34,8 @@ PROSE_BANDS = (
 )
 _LEVEL = 3
 _WINDOW = 3
+# Bands are fitted for each half octave of lengths, which is divided into finer classes.
+_BANDS, _CLASSES_PER_BAND, _RATIO_STEPS = 62, 32, 500
 _SYMBOL_BYTES = byte_table(b"#*$%&|<>")
 _CONTINUATION_BYTES = byte_table(range(0x80, 0xC0))
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -98,6 +101,45 @@ def judge_quality(
     )
 
 
+def fit_bands(
+    documents: DataFrame, deviations: float = 4.0, min_margin: float = 0.08
+) -> list[tuple[int, float, float]]:
+    """Narrow ``PROSE_BANDS`` to what is usual in a corpus, at the lengths that it covers well.
+
+    The floor lies ``deviations`` robust standard deviations below the median ratio, and at least
+    the share ``min_margin`` of it. The ceiling is twice as far above, since names and numbers make
+    sound text harder to compress. Every fine class of lengths weighs the same, so that a large
+    group of copies cannot set the norm. Null and empty texts are ignored.
+    """
+
+    @F.arrow_udf("long")
+    def compressed_size(texts: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(texts)
+        return pa.array(_compressed_sizes(data, offsets[:-1], offsets[1:]))
+
+    length = F.octet_length(whole_text())
+    fine = F.floor((2 * F.log2(length) + 0.5) * _CLASSES_PER_BAND).alias("fine")
+    step = F.round(compressed_size(whole_text()) / length * _RATIO_STEPS).alias("step")
+    counts = documents.where(length > 0).select(fine, step).groupBy("fine", "step").count()
+    weight = F.col("count") / F.sum("count").over(Window.partitionBy("fine"))
+    band = F.floor(F.col("fine") / _CLASSES_PER_BAND).alias("band")
+    weighted = counts.withColumn("weight", weight).groupBy(band, "step").agg(F.sum("weight"))
+    band, step, weight = columns_of(weighted.toArrow(), *weighted.columns)
+
+    fitted, ratio = [], step / _RATIO_STEPS
+    for number in range(_BANDS):
+        knot = round(2 ** (number / 2))
+        low, high = band_limits(PROSE_BANDS, knot)
+        own = (band == number) & (low <= ratio) & (ratio <= high)
+        if round(weight[own].sum()) >= _CLASSES_PER_BAND // 2:
+            median = _weighted_median(ratio[own], weight[own])
+            deviation = 1.4826 * _weighted_median(np.abs(ratio[own] - median), weight[own])
+            margin = max(deviations * deviation, min_margin * median)
+            low, high = np.clip([median - margin, median + 2 * margin], low, high)
+        fitted.append((knot, float(low), float(high)))
+    return fitted
+
+
 def band_limits(bands: Bands, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The lowest and highest acceptable ratio at the given lengths in bytes."""
     knots, lows, highs = zip(*sorted(bands))
@@ -105,6 +147,11 @@ def band_limits(bands: Bands, lengths: np.ndarray | int) -> tuple[np.ndarray, np
     return np.interp(at, knots, lows), np.interp(at, knots, highs)
 
 
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    # Rounding keeps the order in which the weights were summed from deciding a tie.
+    return np.quantile(values, 0.5, weights=np.round(weights * 1e9), method="inverted_cdf")
+
+
 def _measure(texts: pa.Array, bands: Bands, chunk_bytes: int) -> pa.Array:
     data, offsets = flat_bytes(texts)
     measures = _count(data, offsets) | _compress(data, offsets, bands, chunk_bytes)
@@ -144,21 +191,21 @@ def _count_repeat_words(words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.bincount(owners[covered], minlength=len(n_words))
 
 
-def _compress(data: np.ndarray, offsets: np.ndarray, bands: Bands, chunk_bytes: int) -> dict:
-    compressor, view = zstandard.ZstdCompressor(level=_LEVEL), memoryview(data)
+def _compressed_sizes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    compress, view = zstandard.ZstdCompressor(level=_LEVEL).compress, memoryview(data)
+    spans = zip(starts.tolist(), ends.tolist())
+    return np.array([len(compress(view[start:end])) for start, end in spans], np.int64)
 
-    def compressed_sizes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        spans = zip(starts.tolist(), ends.tolist())
-        return np.array([len(compressor.compress(view[start:end])) for start, end in spans])
 
+def _compress(data: np.ndarray, offsets: np.ndarray, bands: Bands, chunk_bytes: int) -> dict:
     lengths = np.diff(offsets)
-    ratios = compressed_sizes(offsets[:-1], offsets[1:]) / np.maximum(lengths, 1)
+    ratios = _compressed_sizes(data, offsets[:-1], offsets[1:]) / np.maximum(lengths, 1)
     low, high = band_limits(bands, lengths)
 
     n_chunks = np.where(lengths > chunk_bytes, -(-lengths // chunk_bytes), 0)
     owners = owners_of(n_chunks)
     ends = np.minimum(offsets[owners] + ranges(1, n_chunks) * chunk_bytes, offsets[owners + 1])
-    chunk_ratios = compressed_sizes(ends - chunk_bytes, ends) / chunk_bytes
+    chunk_ratios = _compressed_sizes(data, ends - chunk_bytes, ends) / chunk_bytes
     chunk_low, chunk_high = band_limits(bands, chunk_bytes)
     return {
         "ratio": pa.array(ratios, mask=lengths == 0),

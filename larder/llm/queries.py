@@ -145,7 +145,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word statistics and compression ratio, and whether it is worth keeping."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return quality.judge_quality(spread(documents)).drop("text")
+    return quality.judge_quality(spread(documents), quality.fit_bands(documents)).drop("text")
 
 
 def standard_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabulary:

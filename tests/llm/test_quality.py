@@ -4,7 +4,9 @@ import base64
 import random
 from collections import Counter
 
-from larder.llm.quality import judge_quality
+import pytest
+
+from larder.llm.quality import PROSE_BANDS, band_limits, fit_bands, judge_quality
 from tests.llm import corpora, plain
 from tests.llm.corpora import frame, odd_rows
 from tests.support.rows import assert_same_rows
@@ -74,6 +76,26 @@ def test_each_band_rejects_its_kind_of_text(spark, sample_folder):
     assert judged.where("NOT base_failed AND NOT kept").isEmpty()
 
 
+def test_fitted_bands_catch_more_junk_and_are_not_swayed_by_copies(spark, data_root):
+    documents, labels = (
+        spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels")
+    )
+    bands = fit_bands(documents)
+    judged = judge_quality(documents.join(labels, "doc_id"), bands).where("NOT base_failed")
+    kept = judged.select("quality", "kept").toPandas().groupby("quality").kept.mean()
+    assert kept[1] >= 0.999 and kept[0] <= 0.6
+
+    copies = frame(spark, [(0, ENGLISH * 2)] * 5000 + odd_rows()[:2])
+    swayed = fit_bands(documents.select(copies.columns).union(copies))
+    length = 2 * len(ENGLISH)
+    assert band_limits(swayed, length) == pytest.approx(band_limits(bands, length), abs=0.03)
+
+
+def test_without_documents_the_bands_are_those_of_prose(spark):
+    limits = band_limits(fit_bands(frame(spark, [])), 3000)
+    assert limits == pytest.approx(band_limits(PROSE_BANDS, 3000))
+
+
 def test_empty_tables_and_clashing_columns(spark):
     assert judge_quality(frame(spark, [])).collect() == []
     judged = judge_quality(corpora.with_clashing_columns(frame(spark, [(1, None)]), "kept"))
