@@ -16,18 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.common.arrays import combine, mix, offsets_of, owners_of, sorted_distinct
-from larder.llm.common.batches import (
-    columns_of,
-    flat_bytes,
-    flat_lists,
-    in_portions,
-    text_portions,
-    to_lists,
-)
+from larder.llm.common.batches import columns_of, flat_bytes, flat_lists, in_portions, text_portions
 from larder.llm.common.frames import checkpoint, whole_text, workspace
 from larder.llm.common.tokens import byte_table, find_words, hash_spans, strings
 from larder.toolkit.relational import first_per_key
@@ -218,28 +212,55 @@ def _frequent_features(examples: DataFrame, max_features: int) -> np.ndarray:
 
 
 def _encode(examples: DataFrame, features: np.ndarray) -> DataFrame:
-    """Replace each text by the ``coordinates`` of its features. The last is the intercept's."""
+    """Replace each text by the ``coordinates`` of its features. The last is the intercept's.
+
+    They are shuffled in every epoch, so their differences are stored, compressed.
+    """
     shared = examples.sparkSession.sparkContext.broadcast(features)
 
-    @F.arrow_udf("array<int>")
-    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        finder = _FeatureFinder(shared.value)
+    @F.arrow_udf("binary")
+    def coordinates(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        finder, compress = _FeatureFinder(shared.value), zstandard.ZstdCompressor(1).compress
 
-        def find_in_portion(texts: pa.Array) -> pa.Array:
+        def encode_portion(texts: pa.Array) -> pa.Array:
             owners, found = finder.find(texts)
-            return to_lists(found.astype(np.int32), np.bincount(owners, minlength=len(texts)))
+            each = np.split(found, np.searchsorted(owners, np.arange(len(texts))))[1:]
+            steps = (np.diff(own, prepend=0, append=len(shared.value)) for own in each)
+            return pa.array([compress(own.astype(np.int32)) for own in steps], pa.binary())
 
         for texts in batches:
-            yield in_portions(find_in_portion, texts)
+            yield in_portions(encode_portion, texts)
+
+    return examples.select("turn", "label", coordinates("text").alias("coordinates"))
+
+
+def _decode(examples: pa.Table | pa.RecordBatch) -> pa.Table:
+    packed = np.asarray(examples["coordinates"])
+    steps = map(zstandard.ZstdDecompressor().decompress, packed)
+    lists = [np.cumsum(np.frombuffer(own, np.int32), dtype=np.int32) for own in steps]
+    coordinates = pa.array(lists, pa.list_(pa.int32()))
+    return pa.table({"label": examples["label"], "coordinates": coordinates})
+
+
+def _count_examples(examples: DataFrame, size: int) -> np.ndarray:
+    """How many toxic examples, and how many in all, have each coordinate."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, total = np.zeros((2, size))
+        for batch in map(_decode, batches):
+            coordinates, counts = flat_lists(batch["coordinates"])
+            toxic += np.bincount(coordinates, np.repeat(batch["label"], counts), size)
+            total += np.bincount(coordinates, minlength=size)
+        at = np.flatnonzero(total)
+        yield pa.record_batch([at, toxic[at], total[at]], ["at", "toxic", "total"])
 
-    coordinates = F.concat(places("text"), F.array(F.lit(len(features))))
-    return examples.select("turn", "label", coordinates.alias("coordinates"))
+    counted = examples.mapInArrow(count, "at long, toxic double, total double")
+    return _sum_by_coordinate(counted, size)
 
 
 def _fit(examples: DataFrame, size: int, learner: Ftrl) -> np.ndarray:
     """The weight that the presence of each coordinate adds to the margin."""
-    occurrences = examples.select(F.explode("coordinates").alias("at"), "label", F.lit(1))
-    toxic, total = _sum_by_coordinate(occurrences.toDF("at", "toxic", "total"), size)
+    toxic, total = _count_examples(examples, size)
     scales = _feature_scales(toxic, total)
     shards = math.ceil(max(total[-1] / _SHARD_EXAMPLES, total.sum() / _SHARD_VALUES))
     sharded = examples.withColumn("shard", F.pmod("turn", F.lit(shards))).groupBy("shard")
@@ -251,7 +272,7 @@ def _fit(examples: DataFrame, size: int, learner: Ftrl) -> np.ndarray:
         def learn(shard: pa.Table) -> pa.Table:
             before, known_scales = shared.value
             after = before.copy()
-            learner.learn(*after, known_scales, shard.sort_by("turn"))
+            learner.learn(*after, known_scales, _decode(shard.sort_by("turn")))
             at = np.flatnonzero((after != before).any(axis=0))
             return pa.table([at, *(after - before)[:, at]], ["at", "z", "n"])
 
