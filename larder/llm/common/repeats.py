@@ -6,9 +6,10 @@ each would cost more than all the work on them, so they travel packed, in two sh
 1. A task gathers its rows into parcels of about a million keys. It counts a parcel's keys, and
    sends each distinct one to the cell that holds its range of hashes.
 2. Each cell adds the counts up and answers every parcel that asked.
-3. A parcel's answers meet its note of where the keys occurred.
+3. A parcel's answers meet its note of where the keys occurred, which travels with its messages in
+   equal slices.
 
-A key is sent once per parcel however often it occurs, and the occurrences stay with their parcel,
+A key is sent once per parcel however often it occurs, and the occurrences return to their parcel,
 so no key is hot. Parcels are cut from sorted rows, so a retried task sends the same messages.
 """
 
@@ -62,7 +63,7 @@ def find_repeats(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in extract(batch))
         for parcel, piece in enumerate(_parcels(pieces), TaskContext.get().partitionId() << 32):
-            yield from _ask(parcel, *piece, cells)
+            yield _ask(parcel, *piece, cells)
 
     def receive(messages: pa.Table) -> pa.Table:
         return conclude(*_read_answers(messages))
@@ -92,31 +93,29 @@ def _concatenate(pieces: list[tuple[pa.RecordBatch, Found]]) -> tuple[pa.Table,
     return pa.Table.from_batches(batches), found
 
 
-def _ask(parcel: int, owners: pa.Table, found: Found, cells: int) -> Iterator[pa.RecordBatch]:
+def _ask(parcel: int, owners: pa.Table, found: Found, cells: int) -> pa.RecordBatch:
     order = np.argsort(found["key"])
     found = {name: found.pop(name)[order] for name in list(found)}
     starts, counts = runs(found["key"])
     keys = found.pop("key")[starts]
     cell = ((keys >> 32) * np.uint64(cells) >> 32).view(np.int64)
     firsts, sizes = runs(cell)
+    # A parcel without keys still needs a message to carry its note.
+    cell, sizes = (cell[firsts], sizes) if len(keys) else (np.array([parcel % cells]), [0])
     parts = {
         "keys": keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES],
         "counts": counts.astype(np.uint32),
     }
     if "mark" in found:
         parts["marks"] = np.minimum.reduceat(found.pop("mark").view(np.int64), starts)
-    yield _messages(cell[firsts], parcel, {n: to_binaries(p, sizes) for n, p in parts.items()})
-
     found["opens_key"] = np.zeros(len(order), bool)
     found["opens_key"][starts] = True
-    note = {"owners": _freeze(owners), "found": _freeze(pa.table(found))}
-    yield _messages(np.array([-1 - parcel]), parcel, note)
+    note = {"owners": _freeze(owners, len(cell)), "found": _freeze(pa.table(found), len(cell))}
+    return _messages(cell, parcel, note | {n: to_binaries(p, sizes) for n, p in parts.items()})
 
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Give each key asked about its total, and each repeated one its rank and least mark."""
-    if questions["cell"][0].as_py() < 0:
-        return questions
     data, offsets = flat_bytes(questions["keys"])
     keys = eight_bytes(data)[::_KEY_BYTES] & np.uint64((1 << 8 * _KEY_BYTES) - 1)
     order = np.argsort(keys)
@@ -133,6 +132,7 @@ def _answer(questions: pa.Table) -> pa.Table:
     parts = {
         "keys": to_binaries(ranks[group[hits]], np.diff(answered)),
         "counts": to_binaries(totals[group], np.diff(asked)),
+        **{name: questions[name].combine_chunks() for name in ("owners", "found")},
     }
     if len(marks := _numbers(questions, "marks", np.int64)):
         least = np.minimum.reduceat(marks[order], starts)
@@ -142,9 +142,9 @@ def _answer(questions: pa.Table) -> pa.Table:
 
 
 def _read_answers(messages: pa.Table) -> tuple[pa.Table, Found]:
-    # The note comes first, and then the answers in the order in which the keys were sent.
+    # This puts the keys, and the slices of the note, in the order in which they were sent.
     messages = messages.sort_by("cell")
-    noted = _thaw(messages["found"][0])
+    noted = _thaw(messages["found"])
     totals = _numbers(messages, "counts", np.uint32)
     key = np.cumsum(np.asarray(noted["opens_key"])) - 1
     hits = np.flatnonzero(totals[key] > 1)
@@ -158,7 +158,7 @@ def _read_answers(messages: pa.Table) -> tuple[pa.Table, Found]:
     marks = _numbers(messages, "marks", np.int64)
     if len(marks) == len(cells):
         found["mark"] = marks[answer]
-    return _thaw(messages["owners"][0]), found
+    return _thaw(messages["owners"]), found
 
 
 def _messages(cell: np.ndarray, parcel: np.ndarray | int, parts: dict) -> pa.RecordBatch:
@@ -171,15 +171,14 @@ def _numbers(messages: pa.Table, part: str, kind: type) -> np.ndarray:
     return flat_bytes(messages[part])[0].view(kind)
 
 
-def _freeze(table: pa.Table) -> pa.Array:
+def _freeze(table: pa.Table, slices: int) -> pa.Array:
     sink = pa.BufferOutputStream()
     integers = [field.name for field in table.schema if pa.types.is_integer(field.type)]
-    options = {
-        "use_dictionary": False, "write_statistics": False, "use_byte_stream_split": integers
-    }
-    pq.write_table(table, sink, compression="zstd", **options)
-    return pa.array([sink.getvalue().to_pybytes()], pa.binary())
+    plain = {"use_dictionary": False, "write_statistics": False}
+    pq.write_table(table, sink, compression="zstd", use_byte_stream_split=integers, **plain)
+    data = np.frombuffer(sink.getvalue(), np.uint8)
+    return to_binaries(data, np.diff(np.arange(slices + 1) * len(data) // slices))
 
 
-def _thaw(frozen: pa.BinaryScalar) -> pa.Table:
-    return pq.ParquetFile(pa.BufferReader(frozen.as_buffer())).read(use_threads=False)
+def _thaw(slices: pa.ChunkedArray) -> pa.Table:
+    return pq.ParquetFile(pa.BufferReader(flat_bytes(slices)[0])).read(use_threads=False)
