@@ -254,19 +254,21 @@ def _draw_shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataF
 def _fill_slots(counts: DataFrame, quotas: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Number each source's draws across the shards, and map each number to a block."""
     numbered = _with_offsets(counts, ["stream"], F.shiftright("shard", 10), ["shard"], "count")
+    order = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "stream", "draw"))
+    # The costly permutation follows the window, whose shuffle has shared the slots among tasks.
     draws = (
         numbered.join(quotas, "stream")
         .withColumn("draw", F.expr("explode(sequence(offset, offset + count - 1))"))
+        .withColumn("slot", F.row_number().over(order) - 1)
         .withColumns({"epoch": F.expr("draw DIV blocks"), "turn": F.expr("draw % blocks")})
     )
     # A short last block comes last in its epoch, so that the words before a draw are known.
     turn, full_blocks = F.col("turn"), F.expr(f"source_size DIV {block_words}")
     shuffled = permute(turn, full_blocks, F.xxhash64(F.lit(seed), "stream", "epoch"))
     in_epoch = F.least("source_size", F.expr("quota - epoch * source_size"))
-    order = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "stream", "draw"))
     return draws.select(
         "shard",
-        (F.row_number().over(order) - 1).alias("slot"),
+        "slot",
         "stream",
         "epoch",
         F.when(turn < full_blocks, shuffled).otherwise(turn).alias("block"),
