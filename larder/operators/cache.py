@@ -18,6 +18,7 @@ CACHE_LIFETIME = timedelta(hours=24)
 UNCACHED_STATUSES = [404, 500, 502, 503]
 
 REDIRECT_STATUSES = [301, 302, 303, 307, 308]
+MAX_HOPS = 20
 
 
 def succeeded() -> Column:
@@ -73,19 +74,14 @@ def crawl_frontier(
     )
 
 
-def follow_redirects(fetches: DataFrame, max_hops: int = 20) -> DataFrame:
-    """Where each URL that last answered with a redirect ends up, and how that page answered.
+def redirect_ends(pages: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+    """The ``final_url`` and ``hops`` of each redirect among the ``latest_fetches``.
 
     Every pass joins the chains onto themselves and so doubles their reach: twenty hops take five
-    passes over the redirects alone. Longer chains and loops come out as 'too_many'.
+    passes over the redirects alone. Both columns are null for longer chains and for loops.
     """
-    redirects = F.col("status").isin(REDIRECT_STATUSES) & has_text("redirect_to")
-    target = F.when(redirects, F.col("redirect_to")).alias("target")
-    pages = materialize(latest_fetches(fetches).select(*ADDRESS, "status", target))
-
-    chains = pages.where("target IS NOT NULL").selectExpr(
-        *ADDRESS, "target AS final_url", "1 AS hops"
-    )
+    redirects = pages.where(F.col("status").isin(REDIRECT_STATUSES) & has_text("redirect_to"))
+    chains = redirects.selectExpr(*ADDRESS, "redirect_to AS final_url", "1 AS hops")
     passes, reach = Iteration(), 1
     while reach <= max_hops:
         onward = chains.toDF("shop_id", "final_url", "end", "more")
@@ -93,17 +89,21 @@ def follow_redirects(fetches: DataFrame, max_hops: int = 20) -> DataFrame:
             *ADDRESS, "coalesce(end, final_url) AS final_url", "hops + coalesce(more, 0) AS hops"
         )
         chains, reach = passes.advance(longer), reach * 2
+    ends = F.col("hops") <= max_hops
+    return chains.withColumns({name: F.when(ends, F.col(name)) for name in ("final_url", "hops")})
+
 
+def follow_redirects(fetches: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+    """Where each URL that last answered with a redirect ends up, and how that page answered.
+
+    Chains of more than ``max_hops`` and loops come out as 'too_many'.
+    """
+    pages = materialize(latest_fetches(fetches).select(*ADDRESS, "status", "redirect_to"))
     answers = pages.select(
         "shop_id",
         F.col("url").alias("final_url"),
         F.when(succeeded(), "resolved").otherwise("failed").alias("answer"),
     )
-    ends = F.col("hops") <= max_hops
-    outcome = F.when(ends, F.coalesce("answer", F.lit("unfetched"))).otherwise("too_many")
-    return chains.join(answers, ["shop_id", "final_url"], "left").select(
-        *ADDRESS,
-        F.when(ends, F.col("final_url")).alias("final_url"),
-        F.when(ends, F.col("hops")).alias("hops"),
-        outcome.alias("outcome"),
-    )
+    ends = redirect_ends(pages, max_hops).join(answers, ["shop_id", "final_url"], "left")
+    outcome = "if(hops IS NULL, 'too_many', coalesce(answer, 'unfetched')) AS outcome"
+    return ends.selectExpr(*ADDRESS, "final_url", "hops", outcome)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import cache, crawl_activity, offers, sitemaps, url_rules
+from larder.operators import cache, crawl_activity, offers, reconciliation, sitemaps, url_rules
 from larder.plans import scraping
 from larder.sources.dataset import Dataset
 from larder.toolkit import scratch
@@ -117,6 +117,13 @@ def audit_crawl_politeness(spark: SparkSession, folder: str) -> DataFrame:
     return crawl_activity.politeness(Dataset(spark, folder).table("page_fetches"))
 
 
+def reconcile_store_with_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored product against its latest page, to find the delisted, renamed and repriced."""
+    data = Dataset(spark, folder)
+    products, fetches = data.table("stored_products"), data.documents("page_fetches")
+    return reconciliation.reconcile_products(products, fetches)
+
+
 def _offers_on_all_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = Dataset(spark, folder).documents("page_fetches")
     return offers.extract_offers(pages.where(cache.succeeded()))

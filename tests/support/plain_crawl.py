@@ -268,6 +268,38 @@ def crawl_yield(data):
         yield shop.shop_id, len(urls), len(offers), valid, len(priced), len(set(priced) - {None})
 
 
+def _final_url(pages, shop, url):
+    for _ in range(21):
+        page = pages.get((shop, url))
+        if not (page and page.status in (301, 302, 303, 307, 308) and page.redirect_to):
+            return url
+        url = page.redirect_to
+    return None
+
+
+def _finding(product, page):
+    if page is None:
+        return "unchecked", None, None
+    if not is_ok(page):
+        return "gone" if page.status in (404, 410) else "failed", None, None
+    offer = _offer(page.body)
+    if not offer.valid:
+        return "no_offer", None, None
+    if offer.name != product.name:
+        return "renamed", offer.name, offer.price
+    return "confirmed" if offer.price == product.price else "repriced", offer.name, offer.price
+
+
+def reconcile_store_with_crawl(data):
+    pages = {(fetch.shop_id, fetch.url): fetch for fetch in _in_order(data.page_fetches)}
+    for product in data.stored_products:
+        own = product.product_id, product.shop_id, product.price
+        if url := product.url and _final_url(pages, product.shop_id, product.url):
+            yield *own, url, *_finding(product, pages.get((product.shop_id, url)))
+        else:
+            yield *own, None, "too_many" if product.url else "no_url", None, None
+
+
 def stream_page_offers(data):
     for fetch, offer in _all_offers(data):
         outcome, _, category = _verdict(data, fetch.url)
