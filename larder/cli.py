@@ -65,6 +65,12 @@ def _load_products(spark: SparkSession, options: argparse.Namespace) -> None:
         loads.load_feed_files(Dataset(spark, options.data).documents("feed_files"), options.store)
 
 
+def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write each shop's latest scrape as JSON files, and load those into the store."""
+    records = Dataset(spark, options.data).table("feed_records")
+    loads.reload_latest_scrapes(records, options.files, options.store)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the five basket reports for the shops in --data, or for all under one series."""
     if options.data:
@@ -80,6 +86,14 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
             _show(rows.where(F.col("shop_id") == options.show_shop).drop("shop_id", "url"))
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the basket history as of past years, each priced from that year's last scrape."""
+    data = Dataset(spark, options.data)
+    inputs = data.tables("feed_records", "basket_categories", "shops", "stored_rates")
+    choices = options.base_years, options.first_year, options.conventions
+    reports.backfill_histories(*inputs, options.reports, *choices)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run every stage, from raw responses to reports. Start it again to resume."""
     period = Period(options.first, options.last)
@@ -144,6 +158,11 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--base-year", type=int, help="the year of the stored prices; the latest")
     report.add_argument("--first-year", type=int, default=FIRST_REPORT_YEAR)
     report.add_argument("--convention", choices=CONVENTIONS, default=CONVENTIONS[0])
+    command("reload", _reload, "store", "files")
+    backfill = command("backfill", _backfill, "reports")
+    backfill.add_argument("--base-years", type=int, nargs="+", help="by default all scraped years")
+    backfill.add_argument("--first-year", type=int, default=FIRST_REPORT_YEAR)
+    backfill.add_argument("--conventions", choices=CONVENTIONS, nargs="+", default=CONVENTIONS)
     run = command("run", _run, "location")
 
     for sub in (rates, run):

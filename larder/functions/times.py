@@ -1,6 +1,9 @@
 """Calendar helpers for zoneless UTC timestamps. None depends on the session's time zone."""
 
+import operator
+from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +16,13 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def in_years(column: str, years: Iterable[int]) -> Column:
+    """True if the timestamp lies in one of the calendar years. Parquet scans can evaluate this."""
+    spans = [(datetime.min.replace(year=year), datetime.max.replace(year=year)) for year in years]
+    tests = [F.col(column).between(instant(first), instant(last)) for first, last in spans]
+    return reduce(operator.or_, tests, F.lit(False))
+
+
 def day_of(column: str) -> Column:
     """The timestamp's date."""
     return F.col(column).cast("date")

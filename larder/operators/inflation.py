@@ -5,6 +5,8 @@ windowed or folded whole. The shops and products that share a series are not bou
 it only in joins that adaptive execution can split.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +14,12 @@ from larder.functions.numbers import growth_factor, is_positive, round_exact
 from larder.functions.times import day_of, month_number
 from larder.operators import baskets
 from larder.operators.rate_loading import DEFAULT_PERIOD, Period
-from larder.toolkit.relational import lookup
+from larder.toolkit.relational import last_per_key, lookup
 from larder.toolkit.scratch import materialize
 
 FIRST_REPORT_YEAR = 2016
 CONVENTIONS = ("own_year", "following_year")
+BASKET_AMOUNTS = [f"{tier}_{extent}" for tier in baskets.TIERS for extent in ("core", "full")]
 
 _DATE_ORDER = ["ref_date", "rate_id"]
 
@@ -131,6 +134,48 @@ def basket_history(
     )
 
 
+def last_totals_of_years(daily: DataFrame) -> DataFrame:
+    """Each shop's daily basket costs on the last day, ``priced_on``, of every ``base_year``."""
+    dated = daily.selectExpr(
+        "shop_id", "year(scrape_day) AS base_year", "scrape_day AS priced_on", *BASKET_AMOUNTS
+    )
+    return last_per_key(dated, ["shop_id", "base_year"], ["priced_on"])
+
+
+def rebased_histories(
+    totals: DataFrame,
+    shops: DataFrame,
+    rates: DataFrame,
+    first_year: int = FIRST_REPORT_YEAR,
+    conventions: Sequence[str] = CONVENTIONS,
+) -> DataFrame:
+    """``last_totals_of_years`` walked back, unrounded, from each base year under each convention.
+
+    The base year is always listed, and so is each earlier year from ``first_year`` that has rates.
+    A year without rates adds no factor, and a shop without any gives no rows.
+    """
+    factor = F.struct("year", growth_factor("annual_pct").alias("factor"))
+    newest_first = F.sort_array(F.collect_list(factor), asc=False).alias("walk")
+    walks = annual_rates(rates).groupBy("series_id").agg(newest_first)
+    base = F.col("base_year")
+    earlier_years = F.filter("walk.year", lambda year: (year >= first_year) & (year < base))
+    factors = {
+        "own_year": F.expr("filter(walk, a -> a.year >= year AND a.year < base_year).factor"),
+        "following_year": F.expr("filter(walk, a -> a.year > year AND a.year <= base_year).factor"),
+    }
+
+    def deflated(convention: str) -> Column:
+        amounts = [deflate(name, convention).alias(name) for name in BASKET_AMOUNTS]
+        return F.struct(F.lit(convention).alias("convention"), "year", "priced_on", *amounts)
+
+    return (
+        by_series(totals, shops, walks)
+        .withColumn("year", F.explode(F.array_append(earlier_years, base)))
+        .withColumns(factors)
+        .select("shop_id", "base_year", F.inline(F.array(*map(deflated, conventions))))
+    )
+
+
 def product_price_history(products: DataFrame, shops: DataFrame, rates: DataFrame) -> DataFrame:
     """Every product's pack price in each earlier year, unrounded, under both conventions."""
     one_unit = deflators(annual_rates(rates)).withColumn("unit", F.lit(1.0))

@@ -22,6 +22,7 @@ from larder.toolkit.relational import (
     once_per_key,
 )
 from larder.toolkit.scratch import materialize
+from larder.toolkit.sequences import OrderedGroups, earlier
 
 PRODUCT_KEY = ["shop_id", "name"]
 ARRIVAL = ["landed_at", "file_id", "item_pos"]
@@ -101,6 +102,13 @@ def load_counts(parsed: DataFrame, inserted: DataFrame, rejected: DataFrame) ->
     )
 
 
+def with_load_order(products: DataFrame) -> DataFrame:
+    """Add ``load_order``, which numbers each shop's products from 1 by their ids."""
+    shops = OrderedGroups(products, ["shop_id"], ["product_id"], F.shiftright("product_id", 16))
+    counted = shops.annotate(products, load_order=earlier(F.sum, F.lit(1)))
+    return counted.withColumn("load_order", F.expr("coalesce(load_order, 0) + 1"))
+
+
 def merge_latest_prices(
     products: DataFrame, records: DataFrame, categories: DataFrame
 ) -> DataFrame:

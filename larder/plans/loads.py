@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from larder.functions.text import has_text
 from larder.operators import product_loading, rate_loading
 from larder.operators.rate_loading import DEFAULT_PERIOD, Period
+from larder.plans.scraping import export_loadable_files
+from larder.sources.feeds import RECORDS_PER_PART
+from larder.sources.landed import read_feed_folder
 from larder.sources.store import PriceStore, create_store
 from larder.sources.table import NumberedTable, publish
 from larder.toolkit.relational import number_rows
@@ -81,6 +84,20 @@ def load_feed_files(files: DataFrame, store_location: str) -> LoadReport:
         return _report(store, "feed_files", outcomes, new)
 
 
+def reload_latest_scrapes(
+    records: DataFrame,
+    feed_location: str,
+    store_location: str,
+    records_per_file: int = RECORDS_PER_PART,
+) -> LoadReport:
+    """Write each shop's last scrape as JSON array files, and load those files into the store.
+
+    Within a shop, the new products' ids rise with ``record_id``. A second run inserts nothing.
+    """
+    export_loadable_files(records, feed_location, records_per_file)
+    return load_feed_files(read_feed_folder(records.sparkSession, feed_location), store_location)
+
+
 def load_scraped_feed(feed: DataFrame, store_location: str) -> LoadReport:
     """Store the new products of a written feed, which is scanned twice.
 

@@ -1,13 +1,16 @@
-"""Publishing the five basket reports from the store."""
+"""Publishing the five basket reports from the store, and histories from earlier scrapes."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators import baskets, inflation
+from larder.functions.numbers import round_exact
+from larder.functions.times import in_years
+from larder.operators import baskets, inflation, trends
 from larder.session import run_together
 from larder.sources.store import PriceStore
 from larder.sources.table import publish
@@ -62,6 +65,57 @@ def publish_reports(
     return reports
 
 
+@dataclass(frozen=True)
+class Backfill:
+    """The unrounded ``history`` of all base years, and the shops left out for lack of rates."""
+
+    history: DataFrame
+    omitted_shops: DataFrame
+
+
+def backfill_histories(
+    records: DataFrame,
+    categories: DataFrame,
+    shops: DataFrame,
+    rates: DataFrame,
+    report_location: str,
+    base_years: Sequence[int] | None = None,
+    first_year: int = inflation.FIRST_REPORT_YEAR,
+    conventions: Sequence[str] = inflation.CONVENTIONS,
+) -> Backfill:
+    """Write the basket history as of each base year, priced from each shop's last scrape in it.
+
+    The reports, in cents, go to ``<base year>/<convention>``, and the shops without rates to
+    ``<base year>/omitted_shops``. Those of other years and conventions stay as they are. Without
+    ``base_years``, every year in which some shop showed a core item is one.
+    """
+    spark, conventions = records.sparkSession, sorted(set(conventions))
+    if not conventions or not set(conventions) <= set(inflation.CONVENTIONS):
+        raise ValueError(f"choose conventions from {inflation.CONVENTIONS}, not {conventions}")
+    if base_years is not None:
+        records = records.where(in_years("scraped_at", base_years))
+    daily = trends.daily_basket_cost(records, categories)
+    totals = materialize(inflation.last_totals_of_years(daily))
+    if base_years is None:
+        base_years = [year for (year,) in totals.select("base_year").distinct().collect()]
+
+    deflated = inflation.rebased_histories(totals, shops, rates, first_year, conventions)
+    history = materialize(deflated)
+    in_cents = history.withColumns({n: round_exact(n, 2) for n in inflation.BASKET_AMOUNTS})
+    tables = {name: in_cents.where(F.col("convention") == name) for name in conventions}
+    tables["omitted_shops"] = _without_rates(totals.select("shop_id", "base_year"), shops, rates)
+
+    def write(year: int, name: str) -> None:
+        rows = tables[name].where(F.col("base_year") == year)
+        publish(_in_reading_order(rows), f"{report_location}/{year}/{name}")
+
+    for year in sorted(set(base_years)):
+        run_together(spark, *[partial(write, year, name) for name in tables])
+    for year, count in tables["omitted_shops"].groupBy("base_year").count().collect():
+        log.warning("%d shops have no rates; see %s/%d/omitted_shops", count, report_location, year)
+    return Backfill(history, tables["omitted_shops"])
+
+
 def _report_tables(
     store: PriceStore, shops: DataFrame, first_year: int, convention: str, base_year: int | None
 ) -> dict[str, DataFrame]:
@@ -92,9 +146,11 @@ def _omitted_shops(
 ) -> DataFrame:
     reported = totals.select("shop_id").distinct()
     known = shops.select("shop_id").union(products.select("shop_id")).distinct()
-    with_rates = shops.join(rates.select("series_id"), "series_id", "left_semi")
     no_basket = known.join(reported, "shop_id", "left_anti")
-    no_history = reported.join(with_rates, "shop_id", "left_anti")
-    return no_basket.withColumn("reason", F.lit("no_core_products")).unionByName(
-        no_history.withColumn("reason", F.lit("no_rates"))
-    )
+    no_history = _without_rates(reported, shops, rates)
+    return no_basket.withColumn("reason", F.lit("no_core_products")).unionByName(no_history)
+
+
+def _without_rates(rows: DataFrame, shops: DataFrame, rates: DataFrame) -> DataFrame:
+    with_rates = shops.join(rates.select("series_id"), "series_id", "left_semi")
+    return rows.join(with_rates, "shop_id", "left_anti").withColumn("reason", F.lit("no_rates"))

@@ -6,11 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.numbers import is_positive
+from larder.functions.text import has_text
 from larder.functions.times import day_of
 from larder.operators import cache, offers, sitemaps
 from larder.session import run_together
 from larder.sources.dataset import Dataset
-from larder.sources.feeds import Feed
+from larder.sources.feeds import RECORDS_PER_PART, Feed, FeedFiles
 from larder.sources.table import publish
 from larder.toolkit.relational import once_per_key
 from larder.toolkit.scratch import materialize, scope
@@ -63,10 +65,27 @@ def write_crawl_frontier(
 
 def export_latest_scrapes(records: DataFrame, feed_location: str) -> Feed:
     """Replace the feed with the records of each shop's last scrape day, however dirty."""
-    dated = records.withColumn("day", day_of("scraped_at"))
     feed = Feed(records.sparkSession, feed_location, with_record_id=True)
     with scope(records.sparkSession):
-        last_days = materialize(dated.groupBy("shop_id").agg(F.max("day").alias("day")))
-        latest = dated.join(last_days, ["shop_id", "day"], "left_semi")
-        feed.replace(materialize(once_per_key(latest, ["record_id"])))
+        feed.replace(materialize(_latest_scrapes(records)))
+    return feed
+
+
+def export_loadable_files(
+    records: DataFrame, feed_location: str, records_per_file: int = RECORDS_PER_PART
+) -> FeedFiles:
+    """Replace the feed files with the named and priced records of each shop's last scrape day.
+
+    A shop with no such record on that day gets no file, whatever it showed earlier.
+    """
+    feed = FeedFiles(records.sparkSession, feed_location)
+    with scope(records.sparkSession):
+        loadable = _latest_scrapes(records).where(has_text("name") & is_positive("price"))
+        feed.replace(materialize(loadable), records_per_file)
     return feed
+
+
+def _latest_scrapes(records: DataFrame) -> DataFrame:
+    dated = records.withColumn("day", day_of("scraped_at"))
+    last_days = materialize(dated.groupBy("shop_id").agg(F.max("day").alias("day")))
+    return once_per_key(dated.join(last_days, ["shop_id", "day"], "left_semi"), ["record_id"])

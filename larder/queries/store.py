@@ -82,6 +82,13 @@ def publish_basket_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reports.publish_reports(data.table("shops"), store.location, location).totals
 
 
+def backfill_basket_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the basket history as of every scraped year, under both deflation conventions."""
+    data = Dataset(spark, folder)
+    inputs = data.tables("feed_records", "basket_categories", "shops", "stored_rates")
+    return reports.backfill_histories(*inputs, scratch.new_location(spark, "histories")).history
+
+
 def run_end_to_end(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run everything from the raw responses into an empty store, and return the history report."""
     location = scratch.new_location(spark, "run")
@@ -95,6 +102,16 @@ def export_latest_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return feed.read().select("record_id", "shop_id", "category", *OFFER_COLUMNS)
 
 
+def reload_exported_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each shop's most recent scrape as JSON files, load them, and return what is new."""
+    data = Dataset(spark, folder)
+    store = scratch_store(data, products=data.table("stored_products"))
+    feed_location = scratch.new_location(spark, "feed")
+    report = loads.reload_latest_scrapes(data.table("feed_records"), feed_location, store.location)
+    inserted = product_loading.with_load_order(report.new_rows)
+    return inserted.select("shop_id", "name", "load_order", "category_id", *OFFER_DETAILS)
+
+
 def upsert_current_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the latest scraped prices into a copy of the product table."""
     inputs = Dataset(spark, folder).tables("stored_products", "feed_records", "basket_categories")

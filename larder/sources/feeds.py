@@ -1,25 +1,31 @@
 """Product feeds: each shop's offers as UTF-8 JSON records with Portuguese keys.
 
-A line of a feed file is ``{"shop_id": 7, "part": 0, "records": [...]}``, where the array has the
-form that the loader accepts as a feed file. Small shops thus share files instead of needing a
-folder each, and a large shop's feed runs over many parts, which are written and read in parallel.
-Records are in order of their ``record_id``, if they have one, and else of their URL.
+A shop's feed is cut into parts, so that a large one is written and read in parallel. Each part is
+a JSON array in the form that the loader accepts, and there are two ways to store them:
+
+- ``Feed`` writes lines of ``{"shop_id": 7, "part": 0, "records": [...]}``, so small shops share
+  files. Records are in order of their ``record_id``, if they have one, and else of their URL.
+- ``FeedFiles`` writes each part as a file of its own, for readers that want plain arrays.
 """
 
 import logging
+import uuid
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import finite_or_null
 from larder.sources.schemas import FEED_FIELDS, FeedField
 from larder.sources.table import Table
+from larder.toolkit.filesystem import qualified, write_in_task
 from larder.toolkit.relational import number_rows
 from larder.toolkit.scratch import materialize, scope
 
 log = logging.getLogger(__name__)
 
-RECORDS_PER_LINE = 1000
+RECORDS_PER_PART = 1000
 
 
 class Feed:
@@ -33,31 +39,16 @@ class Feed:
         schema = f"shop_id bigint, part bigint, records array<struct<{keys}>>"
         self.table = Table(spark, location, schema, file_format="json")
 
-    def replace(self, offers: DataFrame, records_per_line: int = RECORDS_PER_LINE) -> None:
+    def replace(self, offers: DataFrame, records_per_line: int = RECORDS_PER_PART) -> None:
         """Replace the earlier feeds with distinct offers, which are scanned several times."""
-        record = F.struct(*map(_json_value, self.fields)).alias("record")
-        records = offers.select("shop_id", F.struct(*self.order, record).alias("entry"))
         with scope(offers.sparkSession):
-            sizes = offers.groupBy("shop_id").count().where(F.col("count") > records_per_line)
-            large = materialize(sizes.select("shop_id"))
-            placed = records.join(large, "shop_id", "left_anti").withColumn("place", F.lit(0))
-            if not large.isEmpty():
-                long_feeds = records.join(large, "shop_id", "left_semi")
-                placed = placed.union(number_rows(long_feeds, ["shop_id", "entry"], "place"))
-            lines = placed.groupBy("shop_id", F.expr(f"place DIV {records_per_line} AS part"))
-            in_order = F.sort_array(F.collect_list("entry")).record
-            self.table.replace(lines.agg(in_order.alias("records")))
+            self.table.replace(_in_parts(offers, self.fields, self.order, records_per_line))
 
     def as_files(self) -> DataFrame:
         """Each line as a ``feed_files`` row. The times only put a shop's parts in order."""
-        body = F.to_json("records", {"ignoreNullFields": "false"}).alias("body")
-        lines = self.table.read().select("shop_id", "part", body)
-        return lines.selectExpr(
-            "xxhash64(shop_id, part, body) AS file_id",
-            "shop_id",
-            "timestampadd(SECOND, coalesce(part, 0), TIMESTAMP_NTZ '1970-01-01') AS landed_at",
-            "body",
-        )
+        lines = self.table.read().select("shop_id", "part", _body())
+        file_id = F.xxhash64("shop_id", "part", "body").alias("file_id")
+        return lines.select(file_id, "shop_id", _part_time().alias("landed_at"), "body")
 
     def read(self) -> DataFrame:
         """The current records with ``shop_id``, under the library's column names."""
@@ -67,6 +58,65 @@ class Feed:
         return records.toDF("shop_id", *[field.column for field in self.fields])
 
 
+class FeedFiles:
+    """The feeds of all shops as files such as ``shop_id=7/part-0000000000.json``.
+
+    Every export goes to a new folder, and counts once the ``manifest`` lists its files. So a
+    stopped export leaves the earlier one in force, and no reader has to list a folder per shop.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = qualified(spark, str(location))
+        schema = "shop_id bigint, part bigint, file string"
+        self.manifest = Table(spark, f"{self.location}/manifest", schema)
+
+    def replace(self, records: DataFrame, records_per_file: int = RECORDS_PER_PART) -> None:
+        """Replace the earlier feeds with distinct records, in order of their ``record_id``."""
+        location = self.location
+        folder = f"export-{self.manifest.next_commit():010d}-{uuid.uuid4().hex[:8]}"
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for file, body in zip(batch["file"].to_pylist(), batch["body"].to_pylist()):
+                    write_in_task(f"{location}/{file}", body.encode())
+                yield batch.select(["shop_id", "part", "file"])
+
+        name = F.format_string(f"{folder}/shop_id=%d/part-%010d.json", "shop_id", "part")
+        with scope(records.sparkSession):
+            parts = _in_parts(records, FEED_FIELDS, ["record_id"], records_per_file)
+            files = parts.select("shop_id", "part", name.alias("file"), _body())
+            self.manifest.replace(files.mapInArrow(write, self.manifest.schema))
+
+    def listing(self) -> DataFrame:
+        """Each current file's path, as ``source``, and a ``time`` that only puts parts in order."""
+        source = F.concat(F.lit(f"{self.location}/"), "file")
+        return self.manifest.read().select(source.alias("source"), _part_time().alias("time"))
+
+
+def _in_parts(
+    offers: DataFrame, fields: Sequence[FeedField], order: Sequence[str], size: int
+) -> DataFrame:
+    """Each shop's ``records`` in order, at most ``size`` to a ``part``. Parts rise with them."""
+    record = F.struct(*map(_json_value, fields)).alias("record")
+    records = offers.select("shop_id", F.struct(*order, record).alias("entry"))
+    sizes = offers.groupBy("shop_id").count()
+    large = materialize(sizes.where(F.col("count") > size).select("shop_id"))
+    placed = records.join(large, "shop_id", "left_anti").withColumn("place", F.lit(0))
+    if not large.isEmpty():
+        long_feeds = records.join(large, "shop_id", "left_semi")
+        placed = placed.union(number_rows(long_feeds, ["shop_id", "entry"], "place"))
+    parts = placed.groupBy("shop_id", F.expr(f"place DIV {size} AS part"))
+    return parts.agg(F.sort_array(F.collect_list("entry")).record.alias("records"))
+
+
+def _body() -> Column:
+    return F.to_json("records", {"ignoreNullFields": "false"}).alias("body")
+
+
+def _part_time() -> Column:
+    return F.expr("timestampadd(SECOND, coalesce(part, 0), TIMESTAMP_NTZ '1970-01-01')")
+
+
 def _json_value(field: FeedField) -> Column:
     """The field under its key. JSON has no infinity or NaN, so those become null."""
     value = F.col(field.column)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from larder.functions.shipping import ship_with_tasks
-from larder.sources.feeds import Feed
+from larder.sources.feeds import Feed, FeedFiles
 from larder.toolkit.filesystem import in_task, qualified
 from larder.toolkit.scratch import materialize
 
@@ -34,7 +34,7 @@ _BATCH_BYTES = 1 << 22
 def read_feed_folder(spark: SparkSession, location: str, shop_id: int | None = None) -> DataFrame:
     """Feed files, each a JSON array of offers, as ``feed_files`` rows.
 
-    The location may also be one file, or a ``Feed`` that a scrape or an export wrote.
+    The location may also be one file, or the ``Feed`` or ``FeedFiles`` of a scrape or an export.
     """
     feed = Feed(spark, location)
     if feed.table.folders():
@@ -42,22 +42,27 @@ def read_feed_folder(spark: SparkSession, location: str, shop_id: int | None = N
         return files if shop_id is None else files.withColumn(
             "shop_id", F.lit(shop_id).cast("long")
         )
-    return _read_files(spark, location, "shop_id", shop_id)
+    export = FeedFiles(spark, location)
+    listing = export.listing() if export.manifest.folders() else _list_files(spark, location)
+    return _read_files(listing, location, "shop_id", shop_id)
 
 
 def read_payload_folder(
     spark: SparkSession, location: str, series_id: int | None = None
 ) -> DataFrame:
     """Saved responses of the inflation service as ``index_payloads`` rows."""
-    files = _read_files(spark, location, "series_id", series_id)
+    files = _read_files(_list_files(spark, location), location, "series_id", series_id)
     payloads = files.withColumnsRenamed({"file_id": "payload_id", "landed_at": "fetched_at"})
     return payloads.withColumn("status", F.lit(200))
 
 
-def _read_files(spark: SparkSession, location: str, owner: str, owner_id: int | None) -> DataFrame:
+def _list_files(spark: SparkSession, location: str) -> DataFrame:
     root = spark.range(1).select(F.lit(qualified(spark, str(location))).alias("source"))
     top = _expand(root, lambda entry: _list(entry["source"], recursive=False))
-    files = materialize(_expand(top, _files_under))
+    return materialize(_expand(top, _files_under))
+
+
+def _read_files(files: DataFrame, location: str, owner: str, owner_id: int | None) -> DataFrame:
     in_path = F.regexp_extract("source", f".*/{owner}=(-?[0-9]+)/", 1).try_cast("bigint")
     whose = in_path if owner_id is None else F.lit(owner_id).cast("bigint")
     present, owned = files.agg(F.count("time"), F.count(whose)).first()

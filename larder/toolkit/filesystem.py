@@ -1,6 +1,7 @@
 """Files and folders: through Hadoop where a job is planned, and through Arrow inside tasks."""
 
 import re
+import uuid
 from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
@@ -32,6 +33,16 @@ def in_task(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))
 
 
+def write_in_task(location: str, content: bytes) -> None:
+    """Make a file at a ``qualified`` location. It appears whole, even if its task runs twice."""
+    file_system, path = in_task(location)
+    file_system.create_dir(path.rpartition("/")[0])
+    draft = f"{path}.{uuid.uuid4().hex}.tmp"
+    with file_system.open_output_stream(draft, compression=None) as file:
+        file.write(content)
+    file_system.move(draft, path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = resolve(spark, location)
