@@ -26,7 +26,7 @@ def reconcile_products(
     any age, and names and prices compare exactly. ``page_name`` and ``page_price`` are those of
     the page's offer, if it has a valid one.
     """
-    pages = materialize(_latest_answers(fetches))
+    pages = materialize(latest_answers(fetches))
     moves = cache.redirect_ends(pages, max_hops).withColumn("moved", F.lit(True))
     verdict = (
         F.when(F.col("final_url").isNull(), "too_many")
@@ -50,7 +50,7 @@ def reconcile_products(
     return linked.unionByName(unlinked, allowMissingColumns=True)
 
 
-def _latest_answers(fetches: DataFrame) -> DataFrame:
+def latest_answers(fetches: DataFrame) -> DataFrame:
     """Each URL's latest fetch, with the valid offer in place of the body before it is shuffled."""
     offers = extract_offers(fetches.withColumn("body", F.when(cache.succeeded(), F.col("body"))))
     answers = offers.selectExpr(
