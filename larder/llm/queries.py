@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.llm import (
     bpe,
+    byte_bpe,
     jaccard_join,
     line_dedup,
     mixing,
@@ -24,6 +25,7 @@ from larder.toolkit.scratch import new_location
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Plain DuckDB statements of the queries that SQL can express, used to test them.
 NEAR_DUPLICATE_COMPONENTS_SQL = r"""
@@ -104,13 +106,13 @@ def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of their decoded text."""
     documents = spread(read_table(spark, folder, "documents"))
-    spelt_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.round_trip(documents, standard_vocabulary()).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(spelt_ids, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return _token_digests(bpe.round_trip(documents, standard_vocabulary()), " ")
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of their ids and decoded bytes."""
+    documents = spread(read_table(spark, folder, "documents"))
+    return _token_digests(byte_bpe.round_trip(documents, standard_ranks()), ",")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,6 +156,11 @@ def standard_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabulary:
     return bpe.load_vocabulary(Path(folder, TOKENIZER_FILE))
 
 
+def standard_ranks(tokenizer_folder: str | None = None) -> byte_bpe.RankedTokens:
+    """``RANK_FILE`` from a folder, by default that in the variable ``TOKENIZER_DIR``."""
+    return byte_bpe.load_ranks(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def standard_mix(documents: DataFrame) -> mixing.Mix:
     """A mix as large as the documents, with ``SOURCE_WEIGHTS`` given to the sources in turn."""
     return mixing.plan_mix(documents, mixing.cycled_weights(documents, SOURCE_WEIGHTS))
@@ -164,5 +171,15 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~_held_out())
 
 
+def _token_digests(encoded: DataFrame, separator: str) -> DataFrame:
+    spelt_ids = F.array_join(F.col("token_ids").cast("array<string>"), separator)
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(spelt_ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

@@ -1,11 +1,17 @@
 """Brute-force versions of the operators, in plain Python."""
 
+import hashlib
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
 
+def sha256(content: bytes | str) -> str:
+    """The digest in lower-case hex."""
+    return hashlib.sha256(content if isinstance(content, bytes) else content.encode()).hexdigest()
+
+
 def words(text: str | None) -> list[str]:
     """The runs of anything but ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

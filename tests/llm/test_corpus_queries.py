@@ -1,6 +1,5 @@
 """The ready-made corpus queries and the pipeline, on the sample tables and on odd ones."""
 
-import hashlib
 import os
 import zlib
 from collections import Counter
@@ -15,6 +14,7 @@ from larder.llm import queries
 from tests.conftest import CLUSTER_LIKE
 from tests.llm import corpora, plain
 from tests.llm.corpora import frame, read_rows
+from tests.llm.plain import sha256
 from tests.llm.test_mixing import expected_targets
 from tests.llm.test_neighbours import brute_force
 from tests.llm.test_quality import COUNTS, expected_counts
@@ -24,10 +24,6 @@ from tests.support.rows import assert_same_rows, settings
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def sha256(content):
-    return hashlib.sha256(content if isinstance(content, bytes) else content.encode()).hexdigest()
-
-
 @pytest.fixture(scope="module")
 def texts(sample_folder):
     return read_rows(sample_folder, "documents", "doc_id", "text")
