@@ -3,7 +3,8 @@
 Two names mean the same product if they have the same pack size and the same telling words.
 Case, accents, word order, abbreviations and filler such as 'nova embalagem' do not count, while
 'tipo 1' and 'tipo 2' stay apart, which a similarity threshold could not promise. Abbreviations
-and filler are learnt from the listings. Names meet through keys, so no pairs are compared.
+and filler are learnt from the listings, and a repeated word counts once. Names meet through keys,
+so no pairs are compared.
 
 The brand that a listing is filed under counts only where the name holds none, since shops often
 file a product under the wrong one.
@@ -93,27 +94,19 @@ def _with_missing_brands(listings: DataFrame) -> DataFrame:
 
 
 def _read_names(names: DataFrame) -> DataFrame:
-    """Split each name into its pack size and its other ``words``; abbreviations keep their dot.
-
-    A word that is said again and again after a dash is sales talk, and is left out there.
-    """
+    """Split each name into its pack size and its other ``words``. Abbreviations keep their dot."""
     title = F.regexp_replace(_tidy("name"), _GRAMS_SPELT_OUT, "g")
     titled = evaluate_once(names, "title", F.regexp_replace(title, _THOUSANDS_MARK, ""))
     sized = evaluate_once(titled, "size", packs.size_in_name("title"))
     text = fold_accents(F.regexp_replace("title", f"{_PACK_COUNT}|{packs.SIZE_IN_NAME}", " "))
     count = F.regexp_extract("title", _PACK_COUNT, 1).try_cast("int")
-    parts = F.split(text, " - ", 2)
-    parts = F.transform(parts, lambda part: F.regexp_extract_all(part, F.lit(_WORD), 0))
-    split = evaluate_once(sized, "parts", parts)
-    split = evaluate_once(split, "tail", F.sort_array(F.coalesce(F.get("parts", 1), F.array())))
-    talk = "filter(tail, (word, place) -> word = get(tail, place + 1))"
-    return split.select(
+    return sized.select(
         "name",
         _name_id(),
         F.coalesce(count, F.lit(1)).alias("pack_count"),
         F.round(packs.size_quantity("size"), 6).alias("pack_qty"),
         F.replace(packs.size_unit("size"), F.lit("l"), F.lit("L")).alias("pack_unit"),
-        F.expr(f"parts[0] || array_except(coalesce(get(parts, 1), array()), {talk}) AS words"),
+        F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"),
     )
 
 

@@ -32,10 +32,10 @@ PRODUCTS = [
     ["Macarrão Parafuso Alfa 500g", "Mac. Par. Alfa 0,5kg", "Macarrao Parafuso Alfa 500G"],
     [
         "Óleo de Soja Alfa 1L",
-        "Óleo de Soja Alfa Nova Embalagem 1 litro",
+        "Óleo de Soja Alfa Nova Embalagem 1 litro - Muito Bom",
         "Oleo de Soja Alfa 1000ml",
     ],
-    ["Sal Beta 1kg", "Sal Beta Nova Embalagem 1kg"],
+    ["Sal Beta 1kg", "Sal Muito Bom Beta Nova Embalagem 1kg"],
     ["???"],
 ]
 
@@ -70,6 +70,8 @@ def test_sizes_and_brands_anywhere_in_a_listing_keep_products_apart(spark):
         [("Feijão Preto 1kg", "Alfa"), ("Feijão Preto Alfa 1kg", "Alfa")],
         [("Feijão Preto 1kg", "Beta"), ("Feijão Preto 1kg", " BETA")],
         [("Feijão Preto 1kg", "")],
+        [("Feijão Gama 1kg - Preto (feijão preto)", None), ("Feijão Preto Gama 1kg", None)],
+        [("Feijão Gama 1kg - Carioca (feijão carioca)", None)],
         [("Sal Grosso 1kg", "Gama"), ("Sal Grosso 1kg", None)],
         [(RICE, "Alfa"), (RICE, "Beta"), ("Arroz Parboiliz. Alfa Tipo 1 1kg", "Gama")],
     ]
