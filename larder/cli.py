@@ -3,21 +3,22 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.inflation import CONVENTIONS, FIRST_REPORT_YEAR, inflation_report
 from larder.operators.rate_loading import DEFAULT_PERIOD, Period
-from larder.plans import end_to_end, loads, reports, scraping
+from larder.plans import end_to_end, loads, refresh, reports, scraping
 from larder.queries import all_queries
 from larder.session import build_session
-from larder.sources import landed
+from larder.sources import expiry, landed
 from larder.sources.dataset import Dataset
 from larder.sources.feeds import Feed
 from larder.sources.store import PriceStore, create_store
 from larder.streaming import wiring
+from larder.toolkit import filesystem
 
 _CELL_WIDTH = 48
 
@@ -68,7 +69,8 @@ def _load_products(spark: SparkSession, options: argparse.Namespace) -> None:
 def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write each shop's latest scrape as JSON files, and load those into the store."""
     records = Dataset(spark, options.data).table("feed_records")
-    loads.reload_latest_scrapes(records, options.files, options.store)
+    reload = loads.replay_scrapes if options.all_scrapes else loads.reload_latest_scrapes
+    reload(records, options.files, options.store)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,6 +88,22 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
             _show(rows.where(F.col("shop_id") == options.show_shop).drop("shop_id", "url"))
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the waiting feeds and payloads, and renew the reports of the shops that they affect."""
+    data = Dataset(spark, options.data)
+    files = options.feeds and landed.read_feed_folder(spark, options.feeds)
+    payloads = options.payloads and landed.read_payload_folder(spark, options.payloads)
+    waiting = files or data.documents("feed_files"), payloads or data.documents("index_payloads")
+    period = Period(options.first, options.last)
+    refresh.refresh_reports(*waiting, data.table("shops"), options.store, options.reports, period)
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the bytes and path of every folder that the tables under a location no longer need."""
+    for each in expiry.superseded(spark, options.location, options.older_than):
+        print(filesystem.size(spark, each.folder), each.folder, sep="\t")
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the basket history as of past years, each priced from that year's last scrape."""
     data = Dataset(spark, options.data)
@@ -113,7 +131,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with --every."""
     store = options.store or f"{options.location}/store"
     job, stream = wiring.wire(options.job, Dataset(spark, options.data), options.location, store)
-    job.start(stream, options.every).awaitTermination()
+    job.start(stream, options.every, options.expire_after).awaitTermination()
 
 
 def _show(rows: DataFrame) -> None:
@@ -121,6 +139,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(rows.count(), truncate=_CELL_WIDTH)
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="larder")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -139,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument(f"--{owner}-id", type=int, help=f"the one {owner} that all --files are of")
         choice = sub.add_mutually_exclusive_group(required=True)
         choice.add_argument("--data", help=data_help)
-        choice.add_argument("--files", help="a JSON file, or a folder of them")
+        choice.add_argument("--files", help="a JSON file, or a tree of folders of them")
         return choice
 
     create = command("create-store", _create_store, "store", needs_data=False)
@@ -158,14 +180,22 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--base-year", type=int, help="the year of the stored prices; the latest")
     report.add_argument("--first-year", type=int, default=FIRST_REPORT_YEAR)
     report.add_argument("--convention", choices=CONVENTIONS, default=CONVENTIONS[0])
-    command("reload", _reload, "store", "files")
+    reload = command("reload", _reload, "store", "files")
+    reload.add_argument("--all-scrapes", action="store_true", help="take them all, as JSON Lines")
+    renew = command("refresh", _refresh, "store", "reports")
+    renew.add_argument("--feeds", help="a folder of feed files, in place of those in --data")
+    renew.add_argument("--payloads", help="a folder of payloads, in place of those in --data")
+    leftovers = command("superseded", _superseded, "location", needs_data=False)
+    leftovers.add_argument(
+        "--older-than", type=_minutes, default=expiry.READERS_GRACE, metavar="MINUTES"
+    )
     backfill = command("backfill", _backfill, "reports")
     backfill.add_argument("--base-years", type=int, nargs="+", help="by default all scraped years")
     backfill.add_argument("--first-year", type=int, default=FIRST_REPORT_YEAR)
     backfill.add_argument("--conventions", choices=CONVENTIONS, nargs="+", default=CONVENTIONS)
     run = command("run", _run, "location")
 
-    for sub in (rates, run):
+    for sub in (rates, renew, run):
         sub.add_argument("--first", type=date.fromisoformat, default=DEFAULT_PERIOD.first)
         sub.add_argument("--last", type=date.fromisoformat, default=DEFAULT_PERIOD.last)
     for sub in (scrape, run):
@@ -180,4 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("location", help="where the job keeps its tables and checkpoint")
     stream.add_argument("--store", help="the store that a load fills; by default in the location")
     stream.add_argument("--every", help="an interval such as '5 minutes'")
+    stream.add_argument(
+        "--expire-after", type=_minutes, metavar="MINUTES", help="free its superseded folders"
+    )
     return parser

@@ -134,6 +134,23 @@ def basket_history(
     )
 
 
+def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The shops and years in which two basket histories differ. A null equals a null.
+
+    ``change`` is 'added', 'removed' or 'restated'. The rate and the amounts are the new ones, and
+    ``previous_cheapest_core`` and ``previous_dearest_core`` the old.
+    """
+    key, values = ["shop_id", "year"], F.struct("annual_pct", *BASKET_AMOUNTS)
+    change = "if(old IS NULL, 'added', if(new IS NULL, 'removed', 'restated'))"
+    previous = [f"old.{tier}_core AS previous_{tier}_core" for tier in baskets.TIERS]
+    return (
+        before.select(*key, values.alias("old"))
+        .join(after.select(*key, values.alias("new")), key, "full")
+        .where("old IS DISTINCT FROM new")
+        .selectExpr(*key, f"{change} AS change", "new.*", *previous)
+    )
+
+
 def last_totals_of_years(daily: DataFrame) -> DataFrame:
     """Each shop's daily basket costs on the last day, ``priced_on``, of every ``base_year``."""
     dated = daily.selectExpr(

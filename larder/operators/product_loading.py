@@ -7,7 +7,7 @@ to arrive under a name keeps it.
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.json_values import as_number, as_string, is_given, parse_document
@@ -27,7 +27,9 @@ from larder.toolkit.sequences import OrderedGroups, earlier
 PRODUCT_KEY = ["shop_id", "name"]
 ARRIVAL = ["landed_at", "file_id", "item_pos"]
 
-_RAW_ITEMS = "array<struct<" + ", ".join(f"{field.key}: variant" for field in FEED_FIELDS) + ">>"
+_RAW_ITEM = "struct<" + ", ".join(f"{field.key}: variant" for field in FEED_FIELDS) + ">"
+_RAW_ITEMS = f"array<{_RAW_ITEM}>"
+_FROM_BEST_TO_WORST = ["loaded", "rejected", "unreadable", "missing"]
 _READERS = {"string": as_string, "double": as_number}
 _REPRICED_COLUMNS = ["price", "pack_label", "unit_price", "url"]
 
@@ -35,26 +37,20 @@ _REPRICED_COLUMNS = ["price", "pack_label", "unit_price", "url"]
 def parse_feed_files(files: DataFrame) -> DataFrame:
     """A row for each typed ``item``, at ``item_pos``, and one with neither for a file without any.
 
-    In place of the body, each row has its file's number of ``items`` and its ``outcome``.
-
-    The outcome is 'missing', 'unreadable' (no JSON array of objects, or a mistyped value),
+    In place of the body, each row has its file's ``body_hash``, number of ``items`` and
+    ``outcome``. That is 'missing', 'unreadable' (no JSON array of objects, or a mistyped value),
     'rejected' (a named item lacks the category key) or, pending ``choose_items``, 'loaded'.
+
+    Files may also come in the parts that ``read_feed_folder`` gives, and then take the worst
+    outcome of their parts. In JSON Lines every line but a blank one must be an object, and some
+    line must have a key of the feed.
     """
-    documents = evaluate_once(files, "raw", parse_document("body", _RAW_ITEMS))
-    items = F.zip_with("raw", F.transform("raw", _typed_values), _checked_item)
-    outcome = F.expr("""CASE
-        WHEN body IS NULL THEN 'missing'
-        WHEN items IS NULL OR array_contains(items.mistyped, true) THEN 'unreadable'
-        WHEN exists(items, item -> item.name != '' AND NOT item.has_category) THEN 'rejected'
-        ELSE 'loaded'
-    END""")
-    parsed = evaluate_once(documents, "items", items).withColumn("outcome", outcome)
-    readable = F.when(F.col("outcome") != "unreadable", F.col("items"))
+    parsed = _parse_parts(files) if "part" in files.columns else _parse_whole_files(files)
+    items = F.posexplode_outer(F.when(_has_items(), F.col("checked")))
     return (
-        once_per_key(parsed.drop("body", "raw"), ["file_id"])
-        .withColumns({"readable": readable, "items": F.array_size("items").cast("bigint")})
-        .select("*", F.posexplode_outer("readable").alias("item_pos", "item"))
-        .drop("readable")
+        parsed.select("*", items.alias("item_pos", "item"))
+        .withColumn("item_pos", F.expr("items_before + item_pos"))
+        .drop("checked", "items_before")
     )
 
 
@@ -95,7 +91,7 @@ def load_counts(parsed: DataFrame, inserted: DataFrame, rejected: DataFrame) ->
         .join(rejected.withColumn("verdict", F.lit("rejected")), "file_id", "left")
         .withColumn("outcome", F.coalesce("verdict", "outcome"))
         .withColumn("received", F.expr("if(outcome = 'loaded', items, 0)"))
-        .drop("items", "item", "item_pos", "landed_at", "verdict")
+        .drop("items", "item", "item_pos", "landed_at", "verdict", "body_hash")
         .join(counts, "file_id", "left")
         .fillna(0, ["inserted"])
         .withColumn("skipped", F.expr("received - inserted"))
@@ -132,6 +128,63 @@ def merge_latest_prices(
     return known.unionByName(inserted, allowMissingColumns=True)
 
 
+def _parse_bodies(files: DataFrame, raw: Column) -> DataFrame:
+    """Replace each body by its hash, its ``outcome`` and the ``checked`` items made of ``raw``."""
+    items = F.zip_with("raw", F.transform("raw", _typed_values), _checked_item)
+    outcome = F.expr("""CASE
+        WHEN body IS NULL THEN 'missing'
+        WHEN checked IS NULL OR array_contains(checked.mistyped, true) THEN 'unreadable'
+        WHEN exists(checked, item -> item.name != '' AND NOT item.has_category) THEN 'rejected'
+        ELSE 'loaded'
+    END""")
+    parsed = evaluate_once(evaluate_once(files, "raw", raw), "checked", items)
+    verdicts = {"body_hash": F.xxhash64("body"), "outcome": outcome}
+    return parsed.withColumns(verdicts).drop("body", "raw")
+
+
+def _parse_whole_files(files: DataFrame) -> DataFrame:
+    parsed = _parse_bodies(files, parse_document("body", _RAW_ITEMS))
+    counts = {"items": F.array_size("checked").cast("bigint"), "items_before": F.lit(0)}
+    return once_per_key(parsed, ["file_id"]).withColumns(counts)
+
+
+def _parse_parts(parts: DataFrame) -> DataFrame:
+    """Parse each part where it is read, and give it the count, hash and outcome of its file."""
+    lines = F.filter(F.split("body", "\n"), lambda line: line.rlike(r"[^ \t\r]"))
+    by_line = F.transform(lines, lambda line: parse_document(line, _RAW_ITEM))
+    raw = F.when(F.col("line_wise"), by_line).otherwise(parse_document("body", _RAW_ITEMS))
+    parsed = materialize(_parse_bodies(parts, raw))
+
+    file = Window.partitionBy("file_id")
+    summaries = parsed.select(
+        "file_id",
+        "part",
+        "body_hash",
+        F.array_size("checked").alias("items"),
+        F.array_position(F.lit(_FROM_BEST_TO_WORST), F.col("outcome")).cast("int").alias("harm"),
+        F.expr("NOT line_wise OR array_contains(checked.has_keys, true) AS is_feed"),
+    )
+    worst = F.element_at(F.lit(_FROM_BEST_TO_WORST), F.max("harm").over(file))
+    totals = summaries.select(
+        "file_id",
+        "part",
+        F.bit_xor("body_hash").over(file).alias("body_hash"),
+        F.when(F.bool_or("is_feed").over(file), worst).otherwise("unreadable").alias("outcome"),
+        F.sum("items").over(file).alias("items"),
+        (F.sum("items").over(file.orderBy("part")) - F.col("items")).alias("items_before"),
+    )
+    return (
+        parsed.drop("line_wise", "body_hash", "outcome")
+        .join(materialize(totals), ["file_id", "part"])
+        .where(F.when(_has_items(), F.size("checked") > 0).otherwise(F.col("part") == 0))
+        .drop("part")
+    )
+
+
+def _has_items() -> Column:
+    return F.expr("outcome IN ('loaded', 'rejected') AND items > 0")
+
+
 def _typed_values(raw: Column) -> Column:
     return F.struct(*[_READERS[f.data_type](raw[f.key]).alias(f.key) for f in FEED_FIELDS])
 
@@ -146,6 +199,7 @@ def _checked_item(raw: Column, typed: Column) -> Column:
     return F.struct(
         *values,
         raw["categoria"].isNotNull().alias("has_category"),
+        F.coalesce(*(raw[field.key] for field in FEED_FIELDS)).isNotNull().alias("has_keys"),
         reduce(operator.or_, faults).alias("mistyped"),
     )
 

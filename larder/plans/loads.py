@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from larder.functions.text import has_text
 from larder.operators import product_loading, rate_loading
 from larder.operators.rate_loading import DEFAULT_PERIOD, Period
-from larder.plans.scraping import export_loadable_files
-from larder.sources.feeds import RECORDS_PER_PART
+from larder.plans.scraping import export_line_feeds, export_loadable_files
+from larder.sources.feeds import RECORDS_PER_LINE_FILE, RECORDS_PER_PART
 from larder.sources.landed import read_feed_folder
 from larder.sources.store import PriceStore, create_store
 from larder.sources.table import NumberedTable, publish
@@ -72,15 +72,14 @@ def load_feed_files(files: DataFrame, store_location: str) -> LoadReport:
     stored, categories = store.products.read(), store.categories.read()
     version = store.rejected_files.schema.names
     with scope(store.spark):
-        hashed = files.withColumn("body_hash", F.xxhash64("body"))
-        parsed = materialize(product_loading.parse_feed_files(hashed))
+        parsed = materialize(product_loading.parse_feed_files(files))
         versions = parsed.where("item_pos = 0").select(version)
         candidates = parsed.join(store.rejected_files.read(), version, "left_anti")
         new, rejected = product_loading.choose_items(candidates, stored, categories)
         store.rejected_files.append(versions.join(rejected, "file_id"))
         new = _insert(new, store.products.widened("file_id bigint"), product_loading.ARRIVAL)
         rejected = versions.join(store.rejected_files.read(), version).select("file_id")
-        outcomes = product_loading.load_counts(parsed.drop("body_hash"), new, rejected)
+        outcomes = product_loading.load_counts(parsed, new, rejected)
         return _report(store, "feed_files", outcomes, new)
 
 
@@ -98,6 +97,20 @@ def reload_latest_scrapes(
     return load_feed_files(read_feed_folder(records.sparkSession, feed_location), store_location)
 
 
+def replay_scrapes(
+    records: DataFrame,
+    feed_location: str,
+    store_location: str,
+    records_per_file: int = RECORDS_PER_LINE_FILE,
+) -> LoadReport:
+    """Write all scrapes as JSON Lines files, and load those files into the store.
+
+    This rebuilds a store from its history: the first record of each name wins, by ``record_id``.
+    """
+    export_line_feeds(records, feed_location, records_per_file)
+    return load_feed_files(read_feed_folder(records.sparkSession, feed_location), store_location)
+
+
 def load_scraped_feed(feed: DataFrame, store_location: str) -> LoadReport:
     """Store the new products of a written feed, which is scanned twice.
 

@@ -1,11 +1,16 @@
-"""Publishing the five basket reports from the store, and histories from earlier scrapes."""
+"""Publishing and renewing the five basket reports, and histories from earlier scrapes.
 
+The history is always written last, and a ``basis`` written before it says how far into the store
+that version of it reaches. So a stopped run has changed nothing that the next one relies on.
+"""
+
+import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, fields, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import round_exact
@@ -13,12 +18,15 @@ from larder.functions.times import in_years
 from larder.operators import baskets, inflation, trends
 from larder.session import run_together
 from larder.sources.store import PriceStore
-from larder.sources.table import publish
+from larder.sources.table import Table, publish, read_published
+from larder.toolkit.relational import lookup
 from larder.toolkit.scratch import materialize, scope
 
 log = logging.getLogger(__name__)
 
 _READING_ORDER = ["shop_id", "tier", "is_extra", "category", "year"]
+_BASIS = """last_product_id bigint, last_rate_id bigint, first_year int, convention string,
+    base_year int, history_commit int"""
 
 
 @dataclass(frozen=True)
@@ -38,6 +46,46 @@ class Reports:
     omitted_shops: DataFrame
 
 
+@dataclass(frozen=True)
+class Basis:
+    """The last stored rows that a commit of the history covers, and the choices it was made by."""
+
+    last_product_id: int
+    last_rate_id: int
+    first_year: int
+    convention: str
+    base_year: int | None
+    history_commit: int | None = None
+
+
+@dataclass(frozen=True)
+class Renewal:
+    """The current ``reports``, and how many shops were just renewed.
+
+    ``changes`` is also kept in the subfolder of its name. It compares the history before and after
+    the latest renewal of any shop, so a repeated run gives it again.
+    """
+
+    reports: Reports
+    renewed_shops: int
+    changes: DataFrame
+
+
+def open_store(spark: SparkSession, location: str) -> PriceStore:
+    """The store at a location, which must exist."""
+    store = PriceStore(spark, location)
+    if not store.categories.folders():
+        raise FileNotFoundError(f"no price store at {store.location}")
+    return store
+
+
+def read_basis(spark: SparkSession, report_location: str) -> Basis:
+    """What the published reports rest on. They must exist."""
+    if not (found := _bases_in_force(spark, report_location)):
+        raise FileNotFoundError(f"no reports to renew at {report_location}; publish them first")
+    return found[0]
+
+
 def publish_reports(
     shops: DataFrame,
     store_location: str,
@@ -50,19 +98,44 @@ def publish_reports(
 
     The years and the convention are those of ``inflation.basket_history``.
     """
-    store = PriceStore(shops.sparkSession, store_location)
-    if not store.categories.folders():
-        raise FileNotFoundError(f"no price store at {store.location}")
+    store = open_store(shops.sparkSession, store_location)
+    basis = Basis(*_last_ids(store), first_year, convention, base_year)
     with scope(store.spark):
-        tables = _report_tables(store, shops, first_year, convention, base_year)
-        writes = [
-            partial(publish, _in_reading_order(rows), f"{report_location}/{name}")
-            for name, rows in tables.items()
-        ]
-        reports = Reports(**dict(zip(tables, run_together(store.spark, *writes))))
-    for reason, count in reports.omitted_shops.groupBy("reason").count().collect():
-        log.warning("%d shops omitted for %s; see %s/omitted_shops", count, reason, report_location)
-    return reports
+        tables = _report_tables(store, shops, store.products.read(), store.rates.read(), basis)
+        return Reports(**_write_reports(tables, basis, report_location))
+
+
+def renew_reports(shops: DataFrame, store_location: str, report_location: str) -> Renewal:
+    """Work out again the reports of the shops whose products or series have gained rows since.
+
+    The other shops' rows are copied, and the years and the convention stay as published. Publish
+    afresh after changing the shops, or after a stream has corrected stored rows.
+
+    The changes are those of ``inflation.history_changes``, with each shop's number of
+    ``new_products`` and its series' number of ``new_rates``.
+    """
+    spark = shops.sparkSession
+    store, before = open_store(spark, store_location), read_basis(spark, report_location)
+    last_product_id, last_rate_id = _last_ids(store)
+    basis = replace(before, last_product_id=last_product_id, last_rate_id=last_rate_id)
+    old = {f.name: read_published(spark, f"{report_location}/{f.name}") for f in fields(Reports)}
+    with scope(spark):
+        affected = materialize(_affected_shops(store, shops, before, basis))
+        ids, series = affected.select("shop_id"), affected.select("series_id")
+        products, rates = store.products.read(among=ids), store.rates.read(among=series)
+        new = _report_tables(store, affected, products, rates, basis)
+        new["history"] = materialize(new["history"])
+        outdated = old["history"].join(ids, "shop_id", "left_semi")
+        changes = inflation.history_changes(outdated, new["history"])
+        changes = changes.join(affected.drop("series_id"), "shop_id")
+        if not (count := affected.count()):
+            latest = Table(spark, f"{report_location}/changes", changes.schema).read()
+            return Renewal(Reports(**old), 0, latest)
+        tables = {n: old[n].join(ids, "shop_id", "left_anti").unionByName(new[n]) for n in old}
+        written = _write_reports(tables | {"changes": changes}, basis, report_location)
+    log.info("renewed %d shops; see %s/changes", count, report_location)
+    changes = written.pop("changes")
+    return Renewal(Reports(**written), count, changes)
 
 
 @dataclass(frozen=True)
@@ -116,13 +189,65 @@ def backfill_histories(
     return Backfill(history, tables["omitted_shops"])
 
 
+def _last_ids(store: PriceStore) -> list[int]:
+    return run_together(store.spark, store.products.highest_id, store.rates.highest_id)
+
+
+def _bases_in_force(spark: SparkSession, report_location: str) -> list[Basis]:
+    """The basis of the current history, if there is one."""
+    history = _history(spark, report_location)
+    bases, current = Table(spark, f"{report_location}/basis", _BASIS), history.folders()
+    stored = [Basis(*row) for row in bases.read().collect()] if current else []
+    return [basis for basis in stored if history.look_up(basis.history_commit)[0] in current]
+
+
+def _history(spark: SparkSession, report_location: str) -> Table:
+    return Table(spark, f"{report_location}/history", "shop_id bigint")
+
+
+def _write_reports(tables: dict[str, DataFrame], basis: Basis, location: str) -> dict:
+    """Publish the tables. The new basis stands beside the old until the history is finished."""
+    spark = tables["history"].sparkSession
+    coming = replace(basis, history_commit=_history(spark, location).next_commit())
+    both = json.dumps([asdict(each) for each in [*_bases_in_force(spark, location), coming]])
+    bases = spark.range(1, numPartitions=1).select(
+        F.inline(F.from_json(F.lit(both), f"array<struct<{_BASIS}>>"))
+    )
+
+    def write(name: str) -> DataFrame:
+        return publish(_in_reading_order(tables[name]), f"{location}/{name}")
+
+    names = [name for name in tables if name != "history"]
+    writes = [partial(write, name) for name in names]
+    writes.append(partial(publish, bases, f"{location}/basis"))
+    written = dict(zip(names, run_together(spark, *writes))) | {"history": write("history")}
+    for reason, count in written["omitted_shops"].groupBy("reason").count().collect():
+        log.warning("%d shops omitted for %s; see %s/omitted_shops", count, reason, location)
+    return written
+
+
+def _affected_shops(store: PriceStore, shops: DataFrame, before: Basis, now: Basis) -> DataFrame:
+    """The shops with ``new_products`` or ``new_rates`` between two bases, and their series."""
+    new_product = F.col("product_id").between(before.last_product_id + 1, now.last_product_id)
+    new_rate = F.col("rate_id").between(before.last_rate_id + 1, now.last_rate_id)
+    products = store.products.read().where(new_product).groupBy("shop_id").count()
+    rates = store.rates.read().where(new_rate).groupBy("series_id").count()
+    return (
+        lookup(shops, rates.toDF("series_id", "new_rates"), ["series_id"], "left")
+        .join(products.toDF("shop_id", "new_products"), "shop_id", "full")
+        .fillna(0, ["new_products", "new_rates"])
+        .where("new_products + new_rates > 0")
+        .select("shop_id", "series_id", "new_products", "new_rates")
+    )
+
+
 def _report_tables(
-    store: PriceStore, shops: DataFrame, first_year: int, convention: str, base_year: int | None
+    store: PriceStore, shops: DataFrame, products: DataFrame, rates: DataFrame, basis: Basis
 ) -> dict[str, DataFrame]:
-    products, rates = store.products.read(), store.rates.read()
     lines = materialize(baskets.report_lines(products, store.categories.read()))
     totals = baskets.totals_of(lines)
-    history = inflation.basket_history(totals, shops, rates, first_year, convention, base_year)
+    choices = basis.first_year, basis.convention, basis.base_year
+    history = inflation.basket_history(totals, shops, rates, *choices)
     tables = {
         "history": history,
         "totals": totals,

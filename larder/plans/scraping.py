@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import is_positive
@@ -12,7 +12,7 @@ from larder.functions.times import day_of
 from larder.operators import cache, offers, sitemaps
 from larder.session import run_together
 from larder.sources.dataset import Dataset
-from larder.sources.feeds import RECORDS_PER_PART, Feed, FeedFiles
+from larder.sources.feeds import RECORDS_PER_LINE_FILE, RECORDS_PER_PART, Feed, FeedFiles
 from larder.sources.table import publish
 from larder.toolkit.relational import once_per_key
 from larder.toolkit.scratch import materialize, scope
@@ -80,11 +80,25 @@ def export_loadable_files(
     """
     feed = FeedFiles(records.sparkSession, feed_location)
     with scope(records.sparkSession):
-        loadable = _latest_scrapes(records).where(has_text("name") & is_positive("price"))
-        feed.replace(materialize(loadable), records_per_file)
+        feed.replace(materialize(_latest_scrapes(records).where(_is_loadable())), records_per_file)
     return feed
 
 
+def export_line_feeds(
+    records: DataFrame, feed_location: str, records_per_file: int = RECORDS_PER_LINE_FILE
+) -> FeedFiles:
+    """Replace the feed files with JSON Lines of the named and priced records of every scrape."""
+    feed = FeedFiles(records.sparkSession, feed_location)
+    with scope(records.sparkSession):
+        loadable = once_per_key(records.where(_is_loadable()), ["record_id"])
+        feed.replace(materialize(loadable), records_per_file, line_wise=True)
+    return feed
+
+
+def _is_loadable() -> Column:
+    return has_text("name") & is_positive("price")
+
+
 def _latest_scrapes(records: DataFrame) -> DataFrame:
     dated = records.withColumn("day", day_of("scraped_at"))
     last_days = materialize(dated.groupBy("shop_id").agg(F.max("day").alias("day")))

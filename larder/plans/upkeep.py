@@ -1,5 +1,7 @@
 """Tables kept from the history of scraped records: current prices, intervals and the archive."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from larder.operators.product_loading import merge_latest_prices
 from larder.operators.quality import with_faults
 from larder.session import run_together
 from larder.sources import schemas
+from larder.sources.expiry import READERS_GRACE, Superseded, expire
 from larder.sources.table import Table, publish
 from larder.toolkit.scratch import scope
 
@@ -41,6 +44,7 @@ class RecordArchive:
     """Feed records by scrape month: sound ones in ``archive``, the others in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location
         schema = f"{schemas.FEED_RECORDS}, {_MONTH} date"
         refused = f"{schema}, verdict string"
         self.archive = Table(spark, f"{location}/archive", schema, partition_by=_MONTH)
@@ -58,11 +62,22 @@ class RecordArchive:
             lambda: self.quarantine.append_missing(faulty, ["record_id"]),
         )
 
+    def compact(self, grace: timedelta = READERS_GRACE) -> list[Superseded]:
+        """Merge the deliveries into a few large files per month, and ``expire`` what is due."""
+        divided = [table for table in (self.archive, self.quarantine) if len(table.folders()) > 1]
+        if divided:
+            run_together(self.spark, *(table.compact for table in divided))
+        return expire(self.spark, self.location, grace)
+
+    def read(self) -> DataFrame:
+        """All stored records, each with its ``verdict``: 'archived', or the fault that it has."""
+        archived = self.archive.read().withColumn("verdict", F.lit("archived"))
+        return archived.unionByName(self.quarantine.read())
+
     def summary(self) -> DataFrame:
         """Stored records, their shops, and those that landed in a later month, per verdict."""
-        archived = self.archive.read().withColumn("verdict", F.lit("archived"))
         return (
-            archived.unionByName(self.quarantine.read())
+            self.read()
             .groupBy(_MONTH, "verdict")
             .agg(
                 F.count("*").alias("records"),

@@ -1,13 +1,13 @@
 """Queries that build and maintain stored tables. Each works in a new scratch location."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.times import instant
 from larder.operators import inflation, product_loading, rate_loading
-from larder.plans import end_to_end, loads, reports, scraping, upkeep
+from larder.plans import end_to_end, loads, refresh, reports, scraping, upkeep
 from larder.queries.crawl import AS_OF
 from larder.sources.dataset import Dataset
 from larder.sources.schemas import OFFER_COLUMNS, OFFER_DETAILS
@@ -82,6 +82,16 @@ def publish_basket_reports(spark: SparkSession, folder: str) -> DataFrame:
     return reports.publish_reports(data.table("shops"), store.location, location).totals
 
 
+def refresh_basket_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the waiting feeds and payloads, renew the affected reports, and list what changed."""
+    data = Dataset(spark, folder)
+    store = scratch_store(data, *data.tables("stored_products", "stored_rates"))
+    target = data.table("shops"), store.location, scratch.new_location(spark, "reports")
+    reports.publish_reports(*target)
+    waiting = data.documents("feed_files"), data.documents("index_payloads")
+    return refresh.refresh_reports(*waiting, *target).renewal.changes
+
+
 def backfill_basket_histories(spark: SparkSession, folder: str) -> DataFrame:
     """Write the basket history as of every scraped year, under both deflation conventions."""
     data = Dataset(spark, folder)
@@ -108,8 +118,16 @@ def reload_exported_feeds(spark: SparkSession, folder: str) -> DataFrame:
     store = scratch_store(data, products=data.table("stored_products"))
     feed_location = scratch.new_location(spark, "feed")
     report = loads.reload_latest_scrapes(data.table("feed_records"), feed_location, store.location)
-    inserted = product_loading.with_load_order(report.new_rows)
-    return inserted.select("shop_id", "name", "load_order", "category_id", *OFFER_DETAILS)
+    return _in_load_order(report)
+
+
+def replay_line_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all scrapes as JSON Lines, load those in parallel parts, and return what is new."""
+    data = Dataset(spark, folder)
+    store = scratch_store(data, products=data.table("stored_products"))
+    feed_location = scratch.new_location(spark, "feed")
+    report = loads.replay_scrapes(data.table("feed_records"), feed_location, store.location)
+    return _in_load_order(report)
 
 
 def upsert_current_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,9 +141,29 @@ def archive_feed_by_month(
     spark: SparkSession, folder: str, second_delivery: datetime = SECOND_DELIVERY
 ) -> DataFrame:
     """Archive the feed records in two deliveries by landing time, and count what was stored."""
+    return _archive_in_two(spark, folder, second_delivery).summary()
+
+
+def compact_feed_archive(
+    spark: SparkSession, folder: str, second_delivery: datetime = SECOND_DELIVERY
+) -> DataFrame:
+    """Merge an archive's deliveries, free the superseded folders, and return every record."""
+    archive = _archive_in_two(spark, folder, second_delivery)
+    archive.compact(grace=timedelta(0))
+    return archive.read()
+
+
+def _in_load_order(report: loads.LoadReport) -> DataFrame:
+    inserted = product_loading.with_load_order(report.new_rows)
+    return inserted.select("shop_id", "name", "load_order", "category_id", *OFFER_DETAILS)
+
+
+def _archive_in_two(
+    spark: SparkSession, folder: str, second_delivery: datetime
+) -> upkeep.RecordArchive:
     records, categories = Dataset(spark, folder).tables("feed_records", "basket_categories")
     archive = upkeep.RecordArchive(spark, scratch.new_location(spark, "archive"))
     early = F.col("landed_at") < instant(second_delivery)
     archive.deliver(records.where(early), categories)
     archive.deliver(records.where(~early), categories)
-    return archive.summary()
+    return archive

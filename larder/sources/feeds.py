@@ -5,7 +5,7 @@ a JSON array in the form that the loader accepts, and there are two ways to stor
 
 - ``Feed`` writes lines of ``{"shop_id": 7, "part": 0, "records": [...]}``, so small shops share
   files. Records are in order of their ``record_id``, if they have one, and else of their URL.
-- ``FeedFiles`` writes each part as a file of its own, for readers that want plain arrays.
+- ``FeedFiles`` writes each part as a file of its own, either a plain array or JSON Lines.
 """
 
 import logging
@@ -26,6 +26,7 @@ from larder.toolkit.scratch import materialize, scope
 log = logging.getLogger(__name__)
 
 RECORDS_PER_PART = 1000
+RECORDS_PER_LINE_FILE = 50_000
 
 
 class Feed:
@@ -67,11 +68,16 @@ class FeedFiles:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = qualified(spark, str(location))
-        schema = "shop_id bigint, part bigint, file string"
+        schema = "shop_id bigint, part bigint, file string, size bigint"
         self.manifest = Table(spark, f"{self.location}/manifest", schema)
 
-    def replace(self, records: DataFrame, records_per_file: int = RECORDS_PER_PART) -> None:
-        """Replace the earlier feeds with distinct records, in order of their ``record_id``."""
+    def replace(
+        self, records: DataFrame, records_per_file: int = RECORDS_PER_PART, line_wise: bool = False
+    ) -> None:
+        """Replace the earlier feeds with distinct records, in order of their ``record_id``.
+
+        The files are JSON arrays or, if ``line_wise``, JSON Lines that end in ``.jsonl``.
+        """
         location = self.location
         folder = f"export-{self.manifest.next_commit():010d}-{uuid.uuid4().hex[:8]}"
 
@@ -79,18 +85,21 @@ class FeedFiles:
             for batch in batches:
                 for file, body in zip(batch["file"].to_pylist(), batch["body"].to_pylist()):
                     write_in_task(f"{location}/{file}", body.encode())
-                yield batch.select(["shop_id", "part", "file"])
+                yield batch.drop_columns("body")
 
-        name = F.format_string(f"{folder}/shop_id=%d/part-%010d.json", "shop_id", "part")
+        body, ending = (_lines(), "jsonl") if line_wise else (_body(), "json")
+        name = F.format_string(f"{folder}/shop_id=%d/part-%010d.{ending}", "shop_id", "part")
         with scope(records.sparkSession):
             parts = _in_parts(records, FEED_FIELDS, ["record_id"], records_per_file)
-            files = parts.select("shop_id", "part", name.alias("file"), _body())
+            files = parts.select("shop_id", "part", name.alias("file"), body)
+            files = files.withColumn("size", F.octet_length("body").cast("bigint"))
             self.manifest.replace(files.mapInArrow(write, self.manifest.schema))
 
     def listing(self) -> DataFrame:
-        """Each current file's path, as ``source``, and a ``time`` that only puts parts in order."""
+        """Each current file's path (``source``), its ``size``, and a ``time`` for order only."""
         source = F.concat(F.lit(f"{self.location}/"), "file")
-        return self.manifest.read().select(source.alias("source"), _part_time().alias("time"))
+        files = self.manifest.read()
+        return files.select(source.alias("source"), "size", _part_time().alias("time"))
 
 
 def _in_parts(
@@ -113,6 +122,11 @@ def _body() -> Column:
     return F.to_json("records", {"ignoreNullFields": "false"}).alias("body")
 
 
+def _lines() -> Column:
+    lines = F.transform("records", lambda record: F.to_json(record, {"ignoreNullFields": "false"}))
+    return F.concat(F.array_join(lines, "\n"), F.lit("\n")).alias("body")
+
+
 def _part_time() -> Column:
     return F.expr("timestampadd(SECOND, coalesce(part, 0), TIMESTAMP_NTZ '1970-01-01')")
 

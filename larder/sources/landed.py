@@ -1,123 +1,91 @@
 """JSON files that were dropped into a folder, in the shape of the matching input table.
 
 Files lie, at any depth, under folders such as ``shop_id=7`` or ``series_id=433``, unless the caller
-names the one shop or series they all belong to. A file's time is its modification time, and its id
-is a hash of that time and its path, which is kept in ``source``. A corrected file is a new one.
-
-Every file gets a row, whatever its name or size. One that is empty, is not UTF-8, does not open a
-JSON array or belongs to nobody has an empty body, which the loads report as unreadable. Spark's own
-sources pass over empty and hidden files, so the tasks list and read the files themselves.
+names the one shop or series they all belong to. They are loaded in order of their times. A folder
+such as ``landed_at=2025-02-01T08%3A30`` or ``fetched_at=2025-02-25`` gives a file its time, which
+then survives copying; otherwise that is its modification time. A file's id is a hash of its
+modification time and its path, which is kept in ``source``, so a corrected file is a new one.
+
+Every file gets a row, whatever its name or size. One that is empty, is not UTF-8, is not JSON or
+belongs to nobody has an empty body, which the loads report as unreadable. Spark's own sources pass
+over empty and hidden files, so the tasks list and read the files themselves.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from larder.functions.shipping import ship_with_tasks
 from larder.sources.feeds import Feed, FeedFiles
-from larder.toolkit.filesystem import in_task, qualified
-from larder.toolkit.scratch import materialize
-
-ship_with_tasks(__name__)
+from larder.sources.json_files import PART_BYTES, read_parts
+from larder.sources.listing import list_files
 
-_ENTRY = pa.schema(
-    dict(source=pa.string(), is_folder=pa.bool_(), time=pa.timestamp("us"), body=pa.string())
-)
-_PEEK_BYTES = 1 << 16
-_BATCH_BYTES = 1 << 22
 
+def read_feed_folder(
+    spark: SparkSession, location: str, shop_id: int | None = None, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Feed files, each a JSON array of offers or JSON Lines of them, as ``feed_files`` rows.
 
-def read_feed_folder(spark: SparkSession, location: str, shop_id: int | None = None) -> DataFrame:
-    """Feed files, each a JSON array of offers, as ``feed_files`` rows.
-
-    The location may also be one file, or the ``Feed`` or ``FeedFiles`` of a scrape or an export.
+    A file has a row for each ``part`` of about ``part_bytes``, so a large one is read and parsed
+    by many tasks. The location may also be one file, or the ``Feed`` or ``FeedFiles`` of a scrape
+    or an export.
     """
     feed = Feed(spark, location)
     if feed.table.folders():
-        files = feed.as_files()
-        return files if shop_id is None else files.withColumn(
-            "shop_id", F.lit(shop_id).cast("long")
-        )
+        owner = F.col("shop_id") if shop_id is None else F.lit(shop_id).cast("bigint")
+        return feed.as_files().withColumn("shop_id", owner)
     export = FeedFiles(spark, location)
-    listing = export.listing() if export.manifest.folders() else _list_files(spark, location)
-    return _read_files(listing, location, "shop_id", shop_id)
+    listing = export.listing() if export.manifest.folders() else list_files(spark, location)
+    owner = _owner(listing, location, "shop_id", shop_id)
+    return read_parts(listing, part_bytes).select(
+        _file_id().alias("file_id"),
+        owner.alias("shop_id"),
+        _time("landed_at"),
+        _body(owner),
+        "source",
+        "part",
+        "line_wise",
+    )
 
 
 def read_payload_folder(
     spark: SparkSession, location: str, series_id: int | None = None
 ) -> DataFrame:
     """Saved responses of the inflation service as ``index_payloads`` rows."""
-    files = _read_files(_list_files(spark, location), location, "series_id", series_id)
-    payloads = files.withColumnsRenamed({"file_id": "payload_id", "landed_at": "fetched_at"})
-    return payloads.withColumn("status", F.lit(200))
+    listing = list_files(spark, location)
+    owner = _owner(listing, location, "series_id", series_id)
+    return read_parts(listing, part_bytes=None).select(
+        _file_id().alias("payload_id"),
+        owner.alias("series_id"),
+        _time("fetched_at"),
+        _body(owner),
+        "source",
+        F.lit(200).alias("status"),
+    )
 
 
-def _list_files(spark: SparkSession, location: str) -> DataFrame:
-    root = spark.range(1).select(F.lit(qualified(spark, str(location))).alias("source"))
-    top = _expand(root, lambda entry: _list(entry["source"], recursive=False))
-    return materialize(_expand(top, _files_under))
+def _owner(files: DataFrame, location: str, key: str, given: int | None) -> Column:
+    if given is not None:
+        return F.lit(given).cast("bigint")
+    owner = _from_path(key, "-?[0-9]+").try_cast("bigint")
+    present, owned = files.agg(F.count("time"), F.count(owner)).first()
+    if present and not owned:
+        raise ValueError(f"put the files in {location} into {key}=<number> folders or give one")
+    return owner
 
 
-def _read_files(files: DataFrame, location: str, owner: str, owner_id: int | None) -> DataFrame:
-    in_path = F.regexp_extract("source", f".*/{owner}=(-?[0-9]+)/", 1).try_cast("bigint")
-    whose = in_path if owner_id is None else F.lit(owner_id).cast("bigint")
-    present, owned = files.agg(F.count("time"), F.count(whose)).first()
-    if present and not owned:
-        raise ValueError(f"put the files in {location} into {owner}=<number> folders or give one")
-    stray = whose.isNull() & F.col("body").isNotNull()
-    return _expand(files, lambda entry: [entry | {"body": _read(entry["source"])}]).select(
-        F.xxhash64("source", "time").alias("file_id"),
-        whose.alias(owner),
-        F.col("time").alias("landed_at"),
-        F.when(stray, "").otherwise(F.col("body")).alias("body"),
-        "source",
-    )
+def _time(key: str) -> Column:
+    named = F.try_url_decode(_from_path(key, "[^/]+")).try_cast("timestamp_ntz")
+    return F.coalesce(named, "time").alias(key)
+
+
+def _from_path(key: str, value_pattern: str) -> Column:
+    """The value in the innermost folder named ``<key>=<value>``."""
+    return F.regexp_extract("source", f".*/{key}=({value_pattern})/", 1)
+
+
+def _file_id() -> Column:
+    return F.xxhash64("source", "time")
 
 
-def _expand(entries: DataFrame, step: Callable[[dict], Iterable[dict]]) -> DataFrame:
-    """Share the entries among all cores, and replace each by what ``step`` makes of it."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for row in (row for batch in batches for entry in batch.to_pylist() for row in step(entry)):
-            rows.append(row)
-            size += len(row["source"]) + len(row.get("body") or "")
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _ENTRY)
-                rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _ENTRY)
-
-    shared = entries.repartition(entries.sparkSession.sparkContext.defaultParallelism)
-    return shared.mapInArrow(run, from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True))
-
-
-def _list(location: str, recursive: bool) -> Iterator[dict]:
-    """The entries of a folder, or else the location itself, without a time if it is absent."""
-    file_system, path = in_task(location)
-    found = [file_system.get_file_info(path)]
-    if found[0].type == fs.FileType.Directory:
-        found = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
-    for info in found:
-        source, is_folder = location + info.path[len(path) :], info.type == fs.FileType.Directory
-        yield {"source": source, "is_folder": is_folder, "time": info.mtime}
-
-
-def _files_under(entry: dict) -> Iterator[dict]:
-    entries = _list(entry["source"], recursive=True) if entry["is_folder"] else [entry]
-    return (each for each in entries if not each["is_folder"])
-
-
-def _read(location: str) -> str | None:
-    file_system, path = in_task(location)
-    try:
-        with file_system.open_input_file(path) as file:
-            content = file.read(_PEEK_BYTES)
-            return (content + file.read()).decode() if content.lstrip()[:1] in b"[" else ""
-    except FileNotFoundError:
-        return None
-    except (UnicodeDecodeError, PermissionError):
-        return ""
+def _body(owner: Column) -> Column:
+    stray = owner.isNull() & F.col("body").isNotNull()
+    return F.when(stray, "").otherwise(F.col("body")).alias("body")

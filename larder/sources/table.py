@@ -9,6 +9,8 @@ Recent folders are merged once they outweigh the oldest among them. A table thus
 however many writes it has had, and a row is rewritten only a logarithmic number of times.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -18,8 +20,12 @@ from pyspark.sql.types import StructType
 from larder.toolkit import filesystem
 from larder.toolkit.relational import first_per_key, once_per_key
 
+# The commits that this process wrote, by qualified table location. It may expire only these.
+OWN_COMMITS: dict[str, set[int]] = defaultdict(set)
+
 _PREFIX = "commit="
 _KINDS = ("append", "replace", "merge")
+_COMMIT = re.compile(f"{_PREFIX}[0-9]{{10}}-({'|'.join(_KINDS)})")
 # Spares readers a listing of all the folders that were ever written.
 _LAST_COMMIT = "_last_commit"
 # Finishes a merge, by naming the last commit that it leaves standing.
@@ -61,7 +67,7 @@ class Table:
         """The folders that hold the current rows, oldest first; none if the table is absent."""
         current, number = [], self.next_commit() - 1
         while number:
-            folder, number = self._look_up(number)
+            folder, number = self.look_up(number)
             current += [folder] if folder else []
         return current[::-1]
 
@@ -121,16 +127,17 @@ class Table:
         """The number that the next write will get. Unfinished writes use theirs up."""
         last = filesystem.read_number(self.spark, self._hint_file())
         if last is None:
-            names = filesystem.children(self.spark, self.location)
-            return max((_number(name) for name in names if name.startswith(_PREFIX)), default=0) + 1
+            return max((number for number, _ in self.commits()), default=0) + 1
         while any(filesystem.exists(self.spark, self._folder(last + 1, kind)) for kind in _KINDS):
             last += 1
         return last + 1
 
-    def _folder(self, number: int, kind: str) -> str:
-        return f"{self.location}/{_PREFIX}{number:010d}-{kind}"
+    def commits(self) -> list[tuple[int, str]]:
+        """The number and folder of every write that is on disk, current or not, oldest first."""
+        names = filesystem.children(self.spark, self.location)
+        return [(_number(n), f"{self.location}/{n}") for n in names if _COMMIT.fullmatch(n)]
 
-    def _look_up(self, number: int) -> tuple[str | None, int]:
+    def look_up(self, number: int) -> tuple[str | None, int]:
         """A commit's folder if it is finished, and the last earlier commit that may still count."""
         append, replace, merge = (self._folder(number, kind) for kind in _KINDS)
         if filesystem.exists(self.spark, f"{append}/_SUCCESS"):
@@ -140,6 +147,9 @@ class Table:
         standing = filesystem.read_number(self.spark, f"{merge}/{_MERGED_AFTER}")
         return (None, number - 1) if standing is None else (merge, standing)
 
+    def _folder(self, number: int, kind: str) -> str:
+        return f"{self.location}/{_PREFIX}{number:010d}-{kind}"
+
     def _near(self, rows: DataFrame) -> DataFrame:
         """The current rows, without the partitions and row groups where none of these belongs."""
         folders = self.folders()
@@ -183,6 +193,7 @@ class Table:
             filesystem.write_number(self.spark, self._hint_file(), number)
         writer = rows.write.partitionBy(*self.partition_by).options(**_WRITE_OPTIONS)
         writer.save(self._folder(number, kind), self.file_format)
+        OWN_COMMITS[filesystem.qualified(self.spark, self.location)].add(number)
         return self._folder(number, kind)
 
     def _hint_file(self) -> str:

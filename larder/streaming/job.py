@@ -1,11 +1,13 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.session import apply_defaults
+from larder.sources.expiry import expire
 from larder.toolkit import scratch
 
 
@@ -24,15 +26,30 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, location: str):
         self.spark = apply_defaults(spark)
         self.location = str(location).rstrip("/")
+        self.locations = [self.location]
+
+    def start(
+        self, stream: DataFrame, every: str | None = None, expire_after: timedelta | None = None
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or go on at an interval such as '5 minutes'.
+
+        With ``expire_after``, each batch ends by removing the folders that this process wrote and
+        that have been superseded for so long.
+        """
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch.scope(self.spark):
+                self.apply(batch, batch_id)
+            if expire_after is not None:
+                for location in self.locations:
+                    expire(self.spark, location, expire_after)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or go on at an interval such as '5 minutes'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
-            .foreachBatch(self._on_batch)
+            .foreachBatch(on_batch)
             .trigger(**trigger)
             .start()
         )
@@ -57,7 +74,3 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's current output."""
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch.scope(self.spark):
-            self.apply(batch, batch_id)

@@ -26,6 +26,7 @@ class ProductLoad(StreamJob):
         super().__init__(spark, location)
         self.store = create_store(spark, store_location)
         self.products = self.store.products.widened("landed_at timestamp_ntz, record_id bigint")
+        self.locations.append(self.products.location)
         refused = f"{schemas.FEED_RECORDS}, fault string, month date"
         self.set_aside = Table(
             spark, f"{location}/set_aside", refused, partition_by="month", sort_by=["shop_id"]
@@ -61,6 +62,7 @@ class RateLoad(StreamJob):
         self.period = period
         origin = "fetched_at timestamp_ntz, payload_id bigint, entry_pos int"
         self.rates = create_store(spark, store_location).rates.widened(origin)
+        self.locations.append(self.rates.location)
         refused = "payload_id bigint, series_id bigint, outcome string"
         self.set_aside = Table(spark, f"{location}/set_aside", refused, sort_by=["series_id"])
 

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from datetime import datetime, timezone
 from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
@@ -49,12 +50,20 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def children(spark: SparkSession, location: str) -> list[str]:
+def children(spark: SparkSession, location: str, folders_only: bool = False) -> list[str]:
     """The sorted names inside a folder; none if it is absent."""
     file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    entries = file_system.listStatus(path)
+    return sorted(e.getPath().getName() for e in entries if not folders_only or e.isDirectory())
+
+
+def modified(spark: SparkSession, location: str) -> datetime:
+    """When a file was last written."""
+    file_system, path = resolve(spark, location)
+    milliseconds = file_system.getFileStatus(path).getModificationTime()
+    return datetime.fromtimestamp(milliseconds / 1000, timezone.utc)
 
 
 def size(spark: SparkSession, location: str) -> int:

@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 from larder.queries import all_queries, sql_definitions
-from tests.support import plain_crawl, plain_loads
+from tests.support import plain_crawl, plain_loads, plain_refresh
 from tests.support.rows import read_dataset, run_sql
 
 
@@ -30,7 +30,7 @@ def link_product_identities(data):
 
 BRUTE_FORCE = {
     name: getattr(module, name)
-    for module in (plain_crawl, plain_loads)
+    for module in (plain_crawl, plain_loads, plain_refresh)
     for name in all_queries()
     if hasattr(module, name)
 } | {"link_product_identities": link_product_identities}
