@@ -1,7 +1,7 @@
 """Finding the hashed keys that occur more than once in a whole corpus.
 
 A corpus has far more n-grams, band keys or anchors than rows, and most occur once. A Spark row for
-each would cost more than all the work on them, so they travel packed, in two shuffles:
+each would cost more than all the work on them, so they travel packed:
 
 1. A task gathers its rows into parcels of about a million keys. It counts a parcel's keys, and
    sends each distinct one to the cell that holds its range of hashes.
@@ -9,18 +9,25 @@ each would cost more than all the work on them, so they travel packed, in two sh
 3. A parcel's answers meet its note of where the keys occurred, which travels with its messages in
    equal slices.
 
+No parcel is sent to more than ``FAN_OUT`` places, so its messages stay large. Where there are more
+cells, it goes to relays for wider ranges. A relay makes a new parcel of what it receives, asks the
+narrower ranges in turn, and passes their answers back.
+
 A key is sent once per parcel however often it occurs, and the occurrences return to their parcel,
 so no key is hot. Parcels are cut from sorted rows, so a retried task sends the same messages.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.llm.common.arrays import offsets_of, owners_of, runs
 from larder.llm.common.batches import flat_bytes, to_binaries
@@ -30,11 +37,13 @@ from larder.llm.common.tokens import eight_bytes
 # Equally long arrays with an entry for each occurrence of a key.
 Found = dict[str, np.ndarray]
 CODE_BITS = 56
+FAN_OUT = 2048
 
 _PARCEL_KEYS, _PARCEL_BYTES, _CELL_KEYS = 1 << 20, 1 << 23, 1 << 19
-# A key's cell tells its high bits, so only the low bytes are sent.
-_KEY_BYTES = 6
+_CELLS_PER_TASK = 16
 _RANK_BITS = CODE_BITS // 2
+_SPREADER = 0x9E3779B97F4A7D
+# In an answer, ``keys`` holds the codes of the repeated ones.
 _PARTS = ["keys", "counts", "marks", "owners", "found"]
 _MESSAGE = "cell long, parcel long, " + ", ".join(f"{part} binary" for part in _PARTS)
 
@@ -56,21 +65,132 @@ def find_repeats(
     occurs twice or more. In place of the key they have its ``count`` in the corpus, a ``code`` of
     ``CODE_BITS`` that no other key has, and the least ``mark`` of all the key's occurrences.
 
-    Rows that tie in ``order`` must be equal. ``expected_keys`` only sizes the cells.
+    Rows that tie in ``order`` must be equal. ``expected_keys`` only sizes the cells and tasks.
     """
-    cells = max(math.ceil(expected_keys / _CELL_KEYS), 2 * shuffle_partitions(rows.sparkSession))
+    partitions = shuffle_partitions(rows.sparkSession)
+    hops = plan_hops(max(math.ceil(expected_keys / _CELL_KEYS), min(2 * partitions, FAN_OUT)))
+    cells = hops[-1].ranges
+    tasks = max(cells // _CELLS_PER_TASK, partitions)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in extract(batch))
         for parcel, piece in enumerate(_parcels(pieces), TaskContext.get().partitionId() << 32):
-            yield _ask(parcel, *piece, cells)
-
-    def receive(messages: pa.Table) -> pa.Table:
-        return conclude(*_read_answers(messages))
-
-    questions = rows.sortWithinPartitions(*order).mapInArrow(ask, _MESSAGE)
-    answers = questions.groupBy("cell").applyInArrow(_answer, _MESSAGE)
-    return answers.groupBy("parcel").applyInArrow(receive, schema)
+            yield hops[0].ask_about_occurrences(parcel, *piece)
+
+    def deliver(messages: DataFrame, address: str, receive: Callable, result: str = _MESSAGE):
+        groups = messages.repartition(tasks, address).groupBy(address)
+        return groups.applyInArrow(lambda table: receive(table), result)
+
+    messages = rows.sortWithinPartitions(*order).mapInArrow(ask, _MESSAGE)
+    for before, hop in zip(hops, hops[1:]):
+        relays = cells // before.ranges
+        relay = F.col("cell") * relays + F.pmod(F.xxhash64("parcel"), F.lit(relays))
+        messages = deliver(messages.withColumn("relay", relay), "relay", hop.pass_on)
+    messages = deliver(messages, "cell", hops[-1].answer)
+    for hop in hops[1:]:
+        messages = deliver(messages, "parcel", hop.pass_back)
+    return deliver(messages, "parcel", lambda answers: conclude(*_unpack(answers)), schema)
+
+
+@dataclass(frozen=True)
+class Hop:
+    """A step to one of so many equal ``ranges`` of hashes, with the low ``key_bytes`` of keys."""
+
+    ranges: int
+    key_bytes: int
+
+    def ask_about_occurrences(self, parcel: int, owners: pa.Table, found: Found) -> pa.RecordBatch:
+        """The questions of a parcel of rows."""
+        order = np.argsort(found["key"])
+        found = {name: found.pop(name)[order] for name in list(found)}
+        starts, counts = runs(found["key"])
+        keys = {"key": found.pop("key")[starts], "count": counts}
+        if "mark" in found:
+            keys["mark"] = np.minimum.reduceat(found.pop("mark").view(np.int64), starts)
+        found["opens_key"] = np.zeros(len(order), bool)
+        found["opens_key"][starts] = True
+        return self._ask(parcel, keys, {"owners": owners, "found": pa.table(found)})
+
+    def pass_on(self, questions: pa.Table) -> pa.Table:
+        """A relay's own questions. Those that it received are its note."""
+        relay = questions["relay"][0].as_py()
+        questions = questions.drop_columns("relay").sort_by("parcel")
+        keys, _ = self._add_up(questions)
+        return pa.Table.from_batches([self._ask(relay, keys, {"found": questions})])
+
+    def answer(self, questions: pa.Table) -> pa.Table:
+        """A cell's answers. A key's code is its cell and its rank among the repeated ones."""
+        keys, asked = self._add_up(questions)
+        keys["code"] = questions["cell"][0].as_py() << _RANK_BITS | np.cumsum(keys["count"] > 1)
+        return self._reply(questions, keys, asked)
+
+    def pass_back(self, answers: pa.Table) -> pa.Table:
+        """A relay's answers, from those to its own questions."""
+        answers = answers.sort_by("cell")
+        questions = _thaw(answers["found"])
+        return self._reply(questions, _read_answers(answers), self._add_up(questions)[1])
+
+    def _ask(self, parcel: int, keys: Found, note: dict[str, pa.Table]) -> pa.RecordBatch:
+        cell = ((keys["key"] >> 32) * np.uint64(self.ranges) >> 32).view(np.int64)
+        firsts, sizes = runs(cell)
+        cell = cell[firsts]
+        # A parcel without keys still needs a message to carry its note.
+        if not len(cell):
+            cell, sizes = np.array([parcel % self.ranges]), [0]
+        parts = {
+            "keys": keys["key"].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.key_bytes],
+            "counts": keys["count"].astype(np.uint32),
+        }
+        if "mark" in keys:
+            parts["marks"] = keys["mark"]
+        packed = {name: to_binaries(part, sizes) for name, part in parts.items()}
+        packed |= {name: _freeze(table, len(cell)) for name, table in note.items()}
+        return _messages(cell, parcel, packed)
+
+    def _add_up(self, questions: pa.Table) -> tuple[Found, np.ndarray]:
+        """The distinct keys in order with their totals, and the place of each one asked about."""
+        asked = eight_bytes(flat_bytes(questions["keys"])[0])[:: self.key_bytes]
+        asked = asked & np.uint64((1 << 8 * self.key_bytes) - 1)
+        order = np.argsort(asked)
+        starts, askers = runs(asked[order])
+        places = np.empty_like(order)
+        places[order] = owners_of(askers)
+        counts = _numbers(questions, "counts", np.uint32)[order]
+        totals = np.minimum(np.add.reduceat(counts, starts, dtype=np.int64), 2**32 - 1)
+        keys = {"key": asked[order[starts]], "count": totals.astype(np.uint32)}
+        if len(marks := _numbers(questions, "marks", np.int64)):
+            keys["mark"] = np.minimum.reduceat(marks[order], starts)
+        return keys, places
+
+    def _reply(self, questions: pa.Table, keys: Found, places: np.ndarray) -> pa.Table:
+        """Give each key asked about its total, and each repeated one its code and least mark."""
+        asked = flat_bytes(questions["keys"])[1] // self.key_bytes
+        totals = keys["count"][places]
+        hits = np.flatnonzero(totals > 1)
+        answered = np.diff(np.searchsorted(hits, asked))
+        parts = {
+            "keys": to_binaries(keys["code"][places[hits]], answered),
+            "counts": to_binaries(totals, np.diff(asked)),
+            **{name: questions[name].combine_chunks() for name in ("owners", "found")},
+        }
+        if "mark" in keys:
+            parts["marks"] = to_binaries(keys["mark"][places[hits]], answered)
+        cell, parcel = np.asarray(questions["cell"]), np.asarray(questions["parcel"])
+        return pa.Table.from_batches([_messages(cell, parcel, parts)])
+
+
+def plan_hops(cells: int) -> list[Hop]:
+    """The fewest hops to at least so many cells. Each divides the ranges of the one before."""
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= cells)
+    width = next(width for width in count(1) if width**hops >= cells)
+    # A cell tells the high bits of its keys, but a relay needs them to choose the next range.
+    return [Hop(width ** (hop + 1), 6 if hops == 1 else 8) for hop in range(hops)]
+
+
+def rarest_first(counts: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """A repeated key's place in one global order: by its count's logarithm, then at random."""
+    levels = np.frexp(counts.astype(np.float64) ** 2)[1].astype(np.int64)
+    return levels << CODE_BITS | codes * _SPREADER & (1 << CODE_BITS) - 1
 
 
 def _parcels(pieces: Iterable[tuple[pa.RecordBatch, Found]]) -> Iterator[tuple[pa.Table, Found]]:
@@ -93,72 +213,26 @@ def _concatenate(pieces: list[tuple[pa.RecordBatch, Found]]) -> tuple[pa.Table,
     return pa.Table.from_batches(batches), found
 
 
-def _ask(parcel: int, owners: pa.Table, found: Found, cells: int) -> pa.RecordBatch:
-    order = np.argsort(found["key"])
-    found = {name: found.pop(name)[order] for name in list(found)}
-    starts, counts = runs(found["key"])
-    keys = found.pop("key")[starts]
-    cell = ((keys >> 32) * np.uint64(cells) >> 32).view(np.int64)
-    firsts, sizes = runs(cell)
-    # A parcel without keys still needs a message to carry its note.
-    cell, sizes = (cell[firsts], sizes) if len(keys) else (np.array([parcel % cells]), [0])
-    parts = {
-        "keys": keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES],
-        "counts": counts.astype(np.uint32),
-    }
-    if "mark" in found:
-        parts["marks"] = np.minimum.reduceat(found.pop("mark").view(np.int64), starts)
-    found["opens_key"] = np.zeros(len(order), bool)
-    found["opens_key"][starts] = True
-    note = {"owners": _freeze(owners, len(cell)), "found": _freeze(pa.table(found), len(cell))}
-    return _messages(cell, parcel, note | {n: to_binaries(p, sizes) for n, p in parts.items()})
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Give each key asked about its total, and each repeated one its rank and least mark."""
-    data, offsets = flat_bytes(questions["keys"])
-    keys = eight_bytes(data)[::_KEY_BYTES] & np.uint64((1 << 8 * _KEY_BYTES) - 1)
-    order = np.argsort(keys)
-    starts, askers = runs(keys[order])
-    group = np.empty_like(order)
-    group[order] = owners_of(askers)
-    totals = np.add.reduceat(
-        _numbers(questions, "counts", np.uint32)[order], starts, dtype=np.int64
-    )
-    hits = np.flatnonzero(totals[group] > 1)
-    asked, answered = offsets // _KEY_BYTES, np.searchsorted(hits, offsets // _KEY_BYTES)
-    ranks = np.cumsum(totals > 1, dtype=np.uint32)
-    totals = np.minimum(totals, np.iinfo(np.uint32).max).astype(np.uint32)
-    parts = {
-        "keys": to_binaries(ranks[group[hits]], np.diff(answered)),
-        "counts": to_binaries(totals[group], np.diff(asked)),
-        **{name: questions[name].combine_chunks() for name in ("owners", "found")},
-    }
-    if len(marks := _numbers(questions, "marks", np.int64)):
-        least = np.minimum.reduceat(marks[order], starts)
-        parts["marks"] = to_binaries(least[group[hits]], np.diff(answered))
-    cell, parcel = np.asarray(questions["cell"]), np.asarray(questions["parcel"])
-    return pa.Table.from_batches([_messages(cell, parcel, parts)])
-
-
-def _read_answers(messages: pa.Table) -> tuple[pa.Table, Found]:
+def _read_answers(answers: pa.Table) -> Found:
+    """Each key's total, in the order asked. The code and the mark are zero unless it repeats."""
+    keys = {"count": _numbers(answers, "counts", np.uint32)}
+    repeated = np.flatnonzero(keys["count"] > 1)
+    for name, part in (("code", "keys"), ("mark", "marks")):
+        if len(values := _numbers(answers, part, np.int64)) == len(repeated):
+            keys[name] = np.zeros(len(keys["count"]), np.int64)
+            keys[name][repeated] = values
+    return keys
+
+
+def _unpack(answers: pa.Table) -> tuple[pa.Table, Found]:
     # This puts the keys, and the slices of the note, in the order in which they were sent.
-    messages = messages.sort_by("cell")
-    noted = _thaw(messages["found"])
-    totals = _numbers(messages, "counts", np.uint32)
+    answers = answers.sort_by("cell")
+    keys, noted = _read_answers(answers), _thaw(answers["found"])
     key = np.cumsum(np.asarray(noted["opens_key"])) - 1
-    hits = np.flatnonzero(totals[key] > 1)
-    answer = (np.cumsum(totals > 1) - 1)[key[hits]]
-
-    ranks, offsets = flat_bytes(messages["keys"])
-    cells = np.repeat(np.asarray(messages["cell"]), np.diff(offsets) // 4)
+    hits = np.flatnonzero(keys["count"][key] > 1)
     found = {name: np.asarray(noted[name])[hits] for name in noted.drop("opens_key").column_names}
-    found["count"] = totals[key[hits]].astype(np.int64)
-    found["code"] = (cells << _RANK_BITS | ranks.view(np.uint32))[answer]
-    marks = _numbers(messages, "marks", np.int64)
-    if len(marks) == len(cells):
-        found["mark"] = marks[answer]
-    return _thaw(messages["owners"]), found
+    found |= {name: values[key[hits]].astype(np.int64) for name, values in keys.items()}
+    return _thaw(answers["owners"]), found
 
 
 def _messages(cell: np.ndarray, parcel: np.ndarray | int, parts: dict) -> pa.RecordBatch:

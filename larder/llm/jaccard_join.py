@@ -35,14 +35,13 @@ from larder.llm.common.frames import (
     workspace,
     wrap,
 )
-from larder.llm.common.repeats import CODE_BITS, Found, find_repeats
+from larder.llm.common.repeats import CODE_BITS, Found, find_repeats, rarest_first
 from larder.llm.common.tokens import BYTES_PER_WORD, word_shingles
 from larder.toolkit.relational import first_per_key, lookup, once_per_key, spread
 
 _SKETCH_BITS = 4096
 # Pivots are chosen from a histogram of this many leading bits of the global order.
 _HISTOGRAM_SHIFT = CODE_BITS - 6
-_SPREADER = 0x9E3779B97F4A7D
 
 
 def jaccard_components(
@@ -182,7 +181,7 @@ def _ordered_sets(documents: DataFrame, width: int, threshold: float) -> DataFra
         may_link = (sizes > 0) & (shared * below >= sizes * above)
         used = np.flatnonzero(may_link[found["owner"]])
         owner = (np.cumsum(may_link) - 1)[found["owner"][used]]
-        grams = _global_order(found["count"][used], found["code"][used])
+        grams = rarest_first(found["count"][used], found["code"][used])
         described = _describe_sets(owners.filter(may_link), owner, grams)
         return pa.concat_tables([described, owners.filter(~may_link)], promote_options="default")
 
@@ -197,12 +196,6 @@ def _ordered_sets(documents: DataFrame, width: int, threshold: float) -> DataFra
     return find_repeats(spread(texts), KEY, expected, extract, conclude, schema)
 
 
-def _global_order(counts: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """An n-gram's place: its frequency, on a logarithmic scale, and then its scrambled code."""
-    levels = np.frexp(counts.astype(np.float64) ** 2)[1].astype(np.int64)
-    return levels << CODE_BITS | codes * _SPREADER & (1 << CODE_BITS) - 1
-
-
 def _describe_sets(owners: pa.Table, owner: np.ndarray, grams: np.ndarray) -> pa.Table:
     ids, versions, sizes = columns_of(owners, *KEY, "size")
     shared = np.bincount(owner, minlength=len(owners))
