@@ -7,6 +7,10 @@ weights at exactly zero. The remaining ones are broadcast, and scoring shuffles
 The features are the presence of hashed words, word stems, word pairs, and pairs that skip one or
 two words. Each is scaled by how unevenly it falls on the two classes (Wang and Manning, ACL 2012),
 so that the thousands of ordinary words in a long text do not drown out a few telling ones.
+
+The examples have too many features for one machine to hold their states. So each shard of them
+first learns by itself, over all its features. Those that the L1 penalty leaves a weight in any
+shard are then learnt again by all shards together.
 """
 
 import math
@@ -21,8 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.common.arrays import combine, mix, offsets_of, owners_of, sorted_distinct
-from larder.llm.common.batches import columns_of, flat_bytes, flat_lists, in_portions, text_portions
-from larder.llm.common.frames import checkpoint, whole_text, workspace
+from larder.llm.common.batches import (
+    columns_of,
+    flat_bytes,
+    flat_lists,
+    in_portions,
+    text_portions,
+    to_lists,
+)
+from larder.llm.common.frames import checkpoint, total_bytes, whole_text, workspace
 from larder.llm.common.tokens import byte_table, find_words, hash_spans, strings
 from larder.toolkit.relational import first_per_key
 
@@ -33,7 +44,8 @@ _MAX_SKIP = 2
 # A feature has 48 bits, which leaves room beside it for the number of a text in its portion.
 _FEATURE_BITS = 48
 _FILTER_BITS = 22
-_SHARD_EXAMPLES, _SHARD_VALUES = 8192, 1 << 23
+_SHARD_EXAMPLES, _SHARD_VALUES, _SHARD_BYTES = 8192, 1 << 23, 1 << 22
+_MOST_WEIGHTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -81,14 +93,13 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 200_000,
-    max_features: int = 1 << 18,
     learner: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    At most ``max_examples`` labels are used, chosen by a hash of the id. The ``max_features``
-    features found in the most toxic examples, two at least, may get a weight; that bounds the
-    model. In each epoch, shards of the examples learn in parallel and their states are averaged.
+    At most ``max_examples`` labels are used, chosen by a hash of the id. Any feature of either
+    class may get a weight. If the learner's ``l1`` leaves too many to broadcast, about four
+    million, that is a ``ValueError``.
 
     Null ids and labels are ignored. An id with both labels is toxic, and one with several rows
     gives one example. With no toxic example, every text scores about zero.
@@ -97,7 +108,7 @@ def train_toxicity(
         examples = checkpoint(_choose_examples(documents, labels, max_examples))
         if examples.where("label = 1").isEmpty():
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -20.0)
-        features = _frequent_features(examples.where("label = 1"), max_features)
+        features = _features_with_weight(examples, learner)
         encoded = checkpoint(_encode(examples, features))
         weights = _fit(encoded, len(features) + 1, learner)
     used = np.flatnonzero(weights[:-1])
@@ -143,16 +154,21 @@ class _FeatureFinder:
 
     def __init__(self, features: np.ndarray):
         self._features = features
-        self._possible = np.zeros(1 << _FILTER_BITS, bool)
+        self._possible = np.zeros((1 << _FILTER_BITS) + 1, bool)
         self._possible[features >> _FEATURE_BITS - _FILTER_BITS] = True
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text's number and a feature's place, in order."""
         owners, hashes = _hash_features(texts)
+        at, places = self.locate(hashes)
+        return _distinct_pairs(owners[at], places)
+
+    def locate(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes are among the features, and their places there."""
         likely = np.flatnonzero(self._possible[hashes >> _FEATURE_BITS - _FILTER_BITS])
         places = np.searchsorted(self._features[:-1], hashes[likely])
         found = self._features[places] == hashes[likely]
-        return _distinct_pairs(owners[likely[found]], places[found])
+        return likely[found], places[found]
 
 
 def _hash_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -198,17 +214,44 @@ def _choose_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
     return examples.select(F.xxhash64("doc_id").alias("turn"), "label", "text")
 
 
-def _frequent_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["text"]):
-                _, hashes = _distinct_pairs(*_hash_features(batch["text"][part]))
-                yield pa.record_batch([*np.unique(hashes, return_counts=True)], ["feature", "n"])
-
-    counts = examples.select("text").mapInArrow(count, "feature long, n long")
-    frequent = counts.groupBy("feature").agg(F.sum("n").alias("n")).where("n >= 2")
-    chosen = frequent.orderBy(F.desc("n"), "feature").limit(max_features)
-    return np.sort(np.asarray(checkpoint(chosen).toArrow()["feature"]))
+def _features_with_weight(examples: DataFrame, learner: Ftrl) -> np.ndarray:
+    """The sorted features to which some shard, learning alone, gives a weight."""
+    shards = max(math.ceil(total_bytes(examples, "text") / _SHARD_BYTES), 1)
+    sharded = examples.withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int"))
+    groups = sharded.repartitionById(shards, "shard").groupBy("shard")
+    found = groups.applyInArrow(lambda shard: _learn_alone(shard, learner), "feature long")
+    found = checkpoint(found.distinct())
+    if (count := found.count()) > _MOST_WEIGHTS:
+        raise ValueError(f"{count} features have a weight; raise the learner's l1")
+    return np.sort(np.asarray(found.toArrow()["feature"]))
+
+
+def _learn_alone(shard: pa.Table, learner: Ftrl) -> pa.Table:
+    shard = shard.sort_by("turn")
+    texts, labels = shard["text"].combine_chunks(), np.asarray(shard["label"])
+    hashes, counts = [], []
+    for part in text_portions(texts):
+        owners, found = _distinct_pairs(*_hash_features(texts[part]))
+        counts.append(np.bincount(owners, minlength=len(texts[part])) + 1)
+        # The intercept is one more feature of every text, and sorts last.
+        hashes.append(np.insert(found, np.cumsum(counts[-1] - 1), 1 << _FEATURE_BITS))
+    hashes, counts = np.concatenate(hashes), np.concatenate(counts)
+    features, total = np.unique(hashes, return_counts=True)
+    in_toxic = np.searchsorted(features, np.sort(hashes[np.repeat(labels == 1, counts)]))
+    if not len(in_toxic):
+        return pa.table({"feature": features[:0]})
+    scales = _feature_scales(np.bincount(in_toxic, minlength=len(features)), total)
+
+    # No gradient exceeds its feature's scale, so the others could never get past the penalty.
+    able = scales * total * learner.epochs > learner.l1
+    able[-1] = True
+    features, scales = features[able], scales[able]
+    at, coordinates = _FeatureFinder(features).locate(hashes)
+    lists = to_lists(coordinates.astype(np.int32), np.diff(np.searchsorted(at, offsets_of(counts))))
+    state = np.zeros((2, len(features)))
+    for _ in range(learner.epochs):
+        learner.learn(*state, scales, pa.table({"label": labels, "coordinates": lists}))
+    return pa.table({"feature": features[:-1][learner.weights(*state)[:-1] != 0]})
 
 
 def _encode(examples: DataFrame, features: np.ndarray) -> DataFrame:
@@ -295,9 +338,12 @@ def _sum_by_coordinate(rows: DataFrame, size: int) -> np.ndarray:
 
 
 def _feature_scales(toxic: np.ndarray, total: np.ndarray, smoothing: float = 4.0) -> np.ndarray:
-    """How far each feature moves the smoothed log odds, in units of a strong feature's effect."""
+    """How far each feature moves the smoothed log odds, in units of a strong feature's effect.
+
+    The odds of a feature with few examples mostly echo their labels, so it is scaled down further.
+    """
     rate = toxic[-1] / (total[-1] + 1)
     odds = (toxic + smoothing * rate) / (total - toxic + smoothing * (1 - rate))
-    scales = np.abs(np.log(odds * (1 - rate) / rate)) / 4
+    scales = np.abs(np.log(odds * (1 - rate) / rate)) / 4 * total / (total + 1)
     scales[-1] = 1
     return scales

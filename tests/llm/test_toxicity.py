@@ -1,12 +1,13 @@
 """Held-out accuracy of the toxicity model. The insults are made up for the test."""
 
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from larder.llm import toxicity
+from larder.llm import queries, toxicity
 from larder.llm.toxicity import Ftrl, drop_toxic, score_toxicity, train_toxicity
 from tests.llm import corpora
 from tests.llm.corpora import frame, odd_rows
@@ -71,3 +72,50 @@ def test_one_update_follows_the_formulas():
     learner.learn(z, n, np.array([1, 0.2, 1]), pa.table({"label": [1], "coordinates": [[0, 1]]}))
     assert z == pytest.approx([-0.5, -0.1, 0]) and n == pytest.approx([0.25, 0.01, 0])
     assert learner.weights(z, n) == pytest.approx([0.3 / 2, 0, 0])
+
+
+def test_many_updates_follow_a_plain_ftrl():
+    dice, (alpha, beta, l1, l2) = random.Random(0), (0.7, 1.3, 0.4, 0.2)
+    scales = [dice.uniform(0.2, 2) for _ in range(12)]
+    examples = [sorted(dice.sample(range(12), 4)) for _ in range(200)]
+    labels = [int(0 in example or dice.random() < 0.1) for example in examples]
+    z, n = [0.0] * 12, [0.0] * 12
+
+    def weight(i):
+        shrunk = z[i] - math.copysign(l1, z[i]) if abs(z[i]) > l1 else 0
+        return -shrunk / ((beta + math.sqrt(n[i])) / alpha + l2)
+
+    for present, label in zip(examples, labels):
+        error = 1 / (1 + math.exp(-sum(weight(i) * scales[i] for i in present))) - label
+        for i in present:
+            gradient = error * scales[i]
+            sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / alpha
+            z[i], n[i] = z[i] + gradient - sigma * weight(i), n[i] + gradient**2
+
+    learner, state = Ftrl(alpha, beta, l1, l2, batch_size=1), np.zeros((2, 12))
+    learner.learn(*state, np.array(scales), pa.table({"label": labels, "coordinates": examples}))
+    assert learner.weights(*state) == pytest.approx([weight(i) for i in range(12)])
+
+
+def test_a_word_of_clean_texts_alone_can_lower_a_score(spark):
+    texts = [(n, ["grumbold", "a word", "grumbold is slang"][n % 3]) for n in range(90)]
+    labels = frame(spark, [(n, int(n % 3 == 0)) for n in range(90)], LABELS)
+    model = train_toxicity(frame(spark, texts), labels)
+    scores = [row.score for row in score_toxicity(frame(spark, texts[:3]), model).collect()]
+    assert scores[0] > 0.7 and scores[2] < 0.1
+
+
+def test_a_score_exactly_at_the_threshold_is_toxic(spark, model):
+    documents = frame(spark, [(1, "wet")])
+    score = score_toxicity(documents, model).first().score
+    for threshold, toxic in ((score, 1), (math.nextafter(score, 1), 0)):
+        assert score_toxicity(documents, model, threshold).first().predicted == toxic
+        assert drop_toxic(documents, model, threshold).count() == 1 - toxic
+
+
+def test_held_out_labels_change_no_score(spark, sample_folder, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_folder}/documents.parquet")
+    flip = "if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic) AS toxic"
+    labels = spark.read.parquet(f"{sample_folder}/labels.parquet").selectExpr("doc_id", flip)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert_same_rows(*(queries.toxicity_scores(spark, each) for each in (tmp_path, sample_folder)))
