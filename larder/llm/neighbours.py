@@ -1,8 +1,12 @@
 """Approximate nearest neighbours by learned partitions.
 
-Every vector is indexed under the partition that a learned router finds likeliest for it. A query
-is sent to its several likeliest partitions, and what they hold is ranked by exact Euclidean
-distance. How many it visits is set by measuring recall against a brute-force search.
+The vectors of each length start as one partition. A partition is split by a router that a task
+learns from a bounded sample of it, and parts that are still large are split again by routers of
+their own. So the index grows with the data, and its partitions stay small.
+
+Every vector is indexed where the routers find it likeliest. A query is sent to its several
+likeliest partitions, and what they hold is ranked by exact Euclidean distance. How many it visits
+is set by measuring recall against a brute-force search.
 
 Partitions and the queries sent to them are cut into blocks, and a task compares one block of each,
 so its memory is bounded even if a third of the vectors are equal.
@@ -10,6 +14,7 @@ so its memory is bounded even if a third of the vectors are equal.
 
 import logging
 import math
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common.arrays import ranges, runs
-from larder.llm.common.batches import columns_of, flat_lists, to_lists
-from larder.llm.common.frames import checkpoint, workspace
+from larder.llm.common.arrays import combine, ranges, runs
+from larder.llm.common.batches import columns_of, flat_lists
+from larder.llm.common.frames import checkpoint, prepare
 from larder.llm.routing import Router, fit_router
 from larder.toolkit.relational import first_per_key, top_per_key
 
@@ -27,18 +32,22 @@ log = logging.getLogger(__name__)
 
 _BLOCK_VALUES, _VALUES_AT_ONCE, _TILES_PER_TASK = 1 << 19, 1 << 20, 16
 _GRAPH_DEGREE, _SAMPLES_PER_PARTITION = 10, 64
-_MATCH = "query_id long, vec_id long, score double, partition int"
+_MATCH = "query_id long, vec_id long, score double"
+_VISIT = ["vec_id", "embedding", "partition", "log_chance", "turn"]
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Rows of ``vec_id``, ``embedding`` and ``partition``, and the router that placed them.
+    """Rows of ``vec_id``, ``embedding`` and ``partition``, and the routers that placed them.
 
-    ``recall`` is the share of the true neighbours found when ``probes`` partitions are visited.
+    ``routers`` has a table for each level, and ``partitions`` the ``size`` and vector ``length`` of
+    each. At least the share ``recall`` of the trial queries' true neighbours lay in the ``probes``
+    partitions that they would visit.
     """
 
     rows: DataFrame
-    router: Router | None
+    routers: list[DataFrame]
+    partitions: DataFrame
     probes: int
     recall: float
 
@@ -47,35 +56,34 @@ def build_index(
     vectors: DataFrame,
     k: int = 10,
     target_recall: float = 0.97,
-    n_partitions: int | None = None,
+    partition_size: int | None = None,
     sample_size: int = 16_384,
     trial_queries: int = 256,
 ) -> VectorIndex:
     """Index every row of ``vec_id`` and ``embedding``.
 
-    The router is fitted on at most ``sample_size`` distinct vectors, chosen by hash. By default
-    there are half the square root of the row count of partitions, but at most one per 64 of
-    ``sample_size``. The fewest probes are chosen with which ``trial_queries`` random rows find
-    ``target_recall`` of their ``k`` true neighbours among all rows.
+    Partitions hold about ``partition_size`` distinct vectors, by default twice the square root of
+    the row count but at most 512. One with over twice as many is split. Its router is fitted on at
+    most ``sample_size`` of them, chosen by hash. The fewest probes are chosen with which
+    ``trial_queries`` random rows find ``target_recall`` of their ``k`` true neighbours.
 
-    A row takes no part if its id is null, or its vector is null, empty, zero, holds a null or
-    non-finite value, or does not have the most common length. Of rows with one id, that with the
-    least vector counts. Other columns are ignored, and an empty index finds nothing.
+    A row takes no part if its id is null, or its vector is null, empty, zero, or holds a null or
+    non-finite value. Vectors are compared with those of their own length. Of rows with one id, that
+    with the least vector counts. Other columns are ignored, and an empty index finds nothing.
     """
-    with workspace(vectors.sparkSession) as keep:
-        usable = checkpoint(_usable(vectors))
-        lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-        length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-        usable = usable.where(F.size("embedding") == length)
-        if not count:
-            return VectorIndex(keep(usable.withColumn("partition", F.lit(0))), None, 0, 1.0)
-        default = min(math.isqrt(count) // 2, sample_size // _SAMPLES_PER_PARTITION)
-        router = _learn_router(usable, length, max(n_partitions or default, 1), sample_size)
-        rows = keep(usable.withColumn("partition", _likeliest(router, 1)[0]))
-        recalls = _recall_by_probes(rows, router, k, trial_queries)
-    probes = min(int(np.searchsorted(recalls, target_recall)) + 1, router.n_partitions)
-    log.info("%d of %d partitions give recall %.3f", probes, len(recalls), recalls[probes - 1])
-    return VectorIndex(rows, router, probes, float(recalls[probes - 1]))
+    prepare(vectors.sparkSession)
+    rows, routers = checkpoint(_at_the_top(_usable(vectors))), []
+    size = partition_size or min(max(2 * math.isqrt(rows.count()), 1), 512)
+    partitions, largest = _measure_partitions(rows), math.inf
+    # Vectors too close for a router to tell apart would otherwise be split for ever.
+    while 2 * size < (most := partitions.agg(F.max("distinct")).first()[0] or 0) < largest:
+        large, largest = partitions.where(F.col("distinct") > 2 * size), most
+        routers.append(checkpoint(_learn_routers(rows, large, size, sample_size)))
+        rows = checkpoint(_route(rows, routers[-1], 1))
+        partitions = _measure_partitions(rows)
+    probes, recall = _choose_probes(rows, routers, k, target_recall, trial_queries)
+    log.info("%d probes give a recall of %.3f", probes, recall)
+    return VectorIndex(rows.select(_VISIT[:3]), routers, partitions, probes, recall)
 
 
 def search(
@@ -85,22 +93,26 @@ def search(
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the Euclidean distance in
     double precision. Ties go to the smaller id, and the row with the query's own id is left out.
-    A query whose partitions hold fewer than ``k`` others visits all. Queries are cleaned as
-    ``build_index`` cleans rows.
+    A query whose partitions hold fewer than ``k`` others visits all of its length. Queries are
+    cleaned as ``build_index`` cleans rows.
     """
-    spark, router = queries.sparkSession, index.router
-    if router is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    queries = _usable(queries.where(F.size("embedding") == len(router.centre)))
-    sizes = _partition_sizes(index.rows, router.n_partitions)
-    visited = F.col("visited")
-    held = F.aggregate(visited, F.lit(0).cast("long"), lambda n, part: n + _longs(sizes)[part])
-    visits = F.when(held > k, visited).otherwise(_all_partitions(router))
-    routed = queries.withColumn("visited", _likeliest(router, probes or index.probes))
-    routed = checkpoint(routed.withColumn("visited", visits))
-    sent = routed.select("vec_id", "embedding", F.explode("visited").alias("partition"))
-    found = _nearest(index.rows, sent, router.n_partitions, len(router.centre), k)
-    return found.select("query_id", "rank", "vec_id", "score")
+    visits = visited_partitions(index, queries, probes)
+    held = visits.groupBy("vec_id", "embedding").agg(F.sum("size").alias("held"))
+    lacking = checkpoint(held.where(F.coalesce("held", F.lit(0)) <= k))
+    if not lacking.isEmpty():
+        everywhere = lacking.join(index.partitions, F.size("embedding") == F.col("length"))
+        served = visits.join(lacking, "vec_id", "left_anti")
+        visits = served.union(everywhere.select(served.columns))
+    return _nearest(index.rows, visits, k).select("query_id", "rank", "vec_id", "score")
+
+
+def visited_partitions(
+    index: VectorIndex, queries: DataFrame, probes: int | None = None
+) -> DataFrame:
+    """Each query under each ``partition`` that it is sent to, with that partition's ``size``."""
+    visits = _descend(_usable(queries), index.routers, probes or index.probes)
+    sized = visits.join(index.partitions, "partition", "left")
+    return sized.select("vec_id", "embedding", "partition", "size")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -110,93 +122,131 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return first_per_key(rows, ["vec_id"], ["embedding"])
 
 
-def _learn_router(rows: DataFrame, length: int, n_partitions: int, sample_size: int) -> Router:
-    hashed = rows.select(F.xxhash64("embedding").alias("vec_id"), "embedding")
-    chosen = hashed.select("vec_id").distinct().orderBy("vec_id").limit(sample_size)
-    sample = hashed.where(F.col("vec_id") <= chosen.agg(F.max("vec_id")).first()[0])
-    sample = checkpoint(sample.dropDuplicates(["vec_id"]).withColumn("partition", F.lit(0)))
-    graph = _nearest(sample, sample, 1, length, _GRAPH_DEGREE).toArrow()
-    points = sample.toArrow().sort_by("vec_id")
-    ends = np.column_stack(columns_of(graph, "query_id", "vec_id"))
-    edges = np.searchsorted(np.asarray(points["vec_id"]), ends)
-    return fit_router(_matrix(points["embedding"], length), edges, n_partitions)
+def _at_the_top(vectors: DataFrame) -> DataFrame:
+    """Each vector as a visit to the partition of its length."""
+    place = ["bigint(size(embedding)) AS partition", "0D AS log_chance", "1 AS turn"]
+    return vectors.selectExpr("vec_id", "embedding", *place)
 
 
-def _recall_by_probes(rows: DataFrame, router: Router, k: int, trial_queries: int) -> np.ndarray:
-    """The recall of visiting one partition, two, and so on, against a search of them all."""
-    length, parts = len(router.centre), router.n_partitions
-    trials = checkpoint(rows.drop("partition").orderBy(F.xxhash64("vec_id")).limit(trial_queries))
-    everywhere = trials.withColumn("partition", F.explode(_all_partitions(router)))
-    truth = _nearest(rows, everywhere, parts, length, k).toArrow()
-    if not len(truth):
-        return np.ones(parts)
-    points = trials.toArrow().sort_by("vec_id")
-    turns = np.argsort(router.route(_matrix(points["embedding"], length), parts), axis=1)
-    query, partition = columns_of(truth, "query_id", "partition")
-    reached_at = turns[np.searchsorted(np.asarray(points["vec_id"]), query), partition]
-    return np.cumsum(np.bincount(reached_at, minlength=parts)) / len(truth)
+def _measure_partitions(rows: DataFrame) -> DataFrame:
+    groups = rows.groupBy("partition", F.size("embedding").alias("length"))
+    distinct = F.count_distinct(F.xxhash64("embedding")).alias("distinct")
+    return checkpoint(groups.agg(F.count("*").alias("size"), distinct))
 
 
-def _likeliest(router: Router, count: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def partitions(embeddings: pa.Array) -> pa.Array:
-        routes = router.route(_matrix(embeddings, len(router.centre)), count)
-        return to_lists(routes.astype(np.int32).ravel(), np.full(len(routes), routes.shape[1]))
+def _learn_routers(rows: DataFrame, large: DataFrame, size: int, sample_size: int) -> DataFrame:
+    """A pickled ``router`` for each of the large partitions."""
 
-    return partitions("embedding")
+    def learn(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("vec_id")[:sample_size]
+        ends = columns_of(_compare_blocks(sample, sample, _GRAPH_DEGREE), "query_id", "vec_id")
+        edges = np.searchsorted(np.asarray(sample["vec_id"]), np.column_stack(ends))
+        parts = min(sample["distinct"][0].as_py() // size, sample_size // _SAMPLES_PER_PARTITION)
+        router = pickle.dumps(vars(fit_router(_matrix(sample), edges, max(parts, 2))))
+        return pa.table({"partition": sample["partition"][:1], "router": [router]})
 
+    hashed = rows.withColumn("vec_id", F.xxhash64("embedding")).join(large, "partition")
+    sample = hashed.where(F.pmod("vec_id", "distinct") < sample_size).dropDuplicates(["vec_id"])
+    groups = sample.repartition(large.count(), "partition").groupBy("partition")
+    return groups.applyInArrow(learn, "partition long, router binary")
 
-def _all_partitions(router: Router) -> Column:
-    return F.sequence(F.lit(0), F.lit(router.n_partitions - 1))
 
+def _route(visits: DataFrame, routers: DataFrame, choices: int | None) -> DataFrame:
+    """Replace each visit to a partition with a router by visits to its likeliest parts."""
 
-def _longs(values: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(values.tolist())), "array<long>")
+    def route(block: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(block):
+            return block.select(_VISIT)
+        router = Router(**pickle.loads(stored["router"][0].as_py()))
+        parts, log_chances = router.route(_matrix(block), choices)
+        moved = block.take(np.arange(len(block)).repeat(parts.shape[1]))
+        above, before = columns_of(moved, "partition", "log_chance")
+        below = combine(above.view(np.uint64), parts.ravel().view(np.uint64)).view(np.int64)
+        changed = {"partition": below, "log_chance": before + log_chances.ravel()}
+        return pa.table({name: changed.get(name, moved[name]) for name in _VISIT})
 
+    blocks = _count_blocks(visits, F.lit(max(4096 // (choices or 256), 16)))
+    blocks = blocks.join(routers.select("partition"), "partition", "left_semi")
+    dealt = visits.join(blocks, "partition").select(*_VISIT, _deal("blocks").alias("block"))
+    copies = routers.join(blocks, "partition").withColumn("block", _each_of("blocks"))
+    pairs = _grouped(dealt, "partition", "block").cogroup(_grouped(copies, "partition", "block"))
+    staying = visits.join(routers, "partition", "left_anti").select(_VISIT)
+    return pairs.applyInArrow(route, staying.schema).union(staying)
 
-def _partition_sizes(rows: DataFrame, n_partitions: int) -> np.ndarray:
-    partition, count = columns_of(rows.groupBy("partition").count().toArrow(), "partition", "count")
-    return np.bincount(partition, count, n_partitions).astype(np.int64)
 
+def _descend(queries: DataFrame, routers: list[DataFrame], probes: int | None) -> DataFrame:
+    """Each query's likeliest partitions, or all of them, keeping ``probes`` at every level.
 
-def _nearest(rows: DataFrame, queries: DataFrame, parts: int, length: int, k: int) -> DataFrame:
+    A search reaches a partition for sure if it has as many probes as the partition's ``turn``.
+    """
+    visits = _at_the_top(queries)
+    for level in routers:
+        routed, order = _route(visits, level, probes), [F.desc("log_chance"), "partition"]
+        ranked = top_per_key(routed, ["vec_id"], order, probes or 2**31 - 1, "place")
+        visits = checkpoint(ranked.withColumn("turn", F.greatest("turn", "place")).drop("place"))
+    return visits
+
+
+def _choose_probes(
+    rows: DataFrame, routers: list[DataFrame], k: int, target_recall: float, trial_queries: int
+) -> tuple[int, float]:
+    trials = checkpoint(rows.orderBy(F.xxhash64("vec_id")).limit(trial_queries))
+    truth = _nearest(_at_the_top(rows), _at_the_top(trials), k)
+    turns = _descend(trials, routers, None).selectExpr("vec_id AS query_id", "partition", "turn")
+    placed = truth.join(rows.select("vec_id", "partition"), "vec_id")
+    needed = placed.join(turns, ["query_id", "partition"]).select("turn").toArrow()["turn"]
+    if not len(needed):
+        return 1, 1.0
+    probes = int(np.quantile(needed, target_recall, method="inverted_cdf"))
+    return probes, float(np.mean(np.asarray(needed) <= probes))
+
+
+def _nearest(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` nearest rows, by ``rank``, in the partitions that it is sent to."""
-    block_rows = max(_BLOCK_VALUES // length, 1024)
-    row_blocks, query_blocks = (
-        -(-_partition_sizes(side, parts) // block_rows) for side in (rows, queries)
-    )
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(int(row_blocks @ query_blocks) // _TILES_PER_TASK, 2 * cores)
+    block_rows = F.greatest(_BLOCK_VALUES / F.max(F.size("embedding")), F.lit(1024))
+    grids = _count_blocks(rows, block_rows).join(_count_blocks(queries, block_rows), "partition")
+    grids = checkpoint(grids.toDF("partition", "rows", "columns"))
+    (tiles,) = grids.agg(F.sum(F.col("rows") * F.col("columns"))).fillna(0).first()
+    tasks = max(tiles // _TILES_PER_TASK, 2 * rows.sparkSession.sparkContext.defaultParallelism)
     tile = ["partition", "row", "column"]
 
-    def deal(side: DataFrame, own: str, own_blocks: np.ndarray, other: str, others: np.ndarray):
-        own_count, other_count = (_longs(n)[F.col("partition")] for n in (own_blocks, others))
-        dealt = side.where(other_count > 0).select(
-            *(F.col(name).alias(name) for name in ("vec_id", "embedding", "partition")),
-            F.pmod(F.xxhash64("vec_id"), own_count).alias(own),
-            F.explode(F.sequence(F.lit(0), other_count - 1)).alias(other),
-        )
-        return dealt.repartition(tasks, *tile).groupBy(*tile)
-
-    def compare(held: pa.Table, asked: pa.Table) -> pa.Table:
-        return _compare_blocks(held, asked, length, k)
-
-    tiles = deal(rows, "row", row_blocks, "column", query_blocks).cogroup(
-        deal(queries, "column", query_blocks, "row", row_blocks)
-    )
-    matches = tiles.applyInArrow(compare, _MATCH)
+    def deal(side: DataFrame, own: str, other: str):
+        places = _deal(f"{own}s").alias(own), _each_of(f"{other}s").alias(other)
+        dealt = side.join(grids, "partition").select(*_VISIT[:3], *places)
+        return _grouped(dealt.repartition(tasks, *tile), *tile)
+
+    pairs = deal(rows, "row", "column").cogroup(deal(queries, "column", "row"))
+    matches = pairs.applyInArrow(lambda held, asked: _compare_blocks(held, asked, k), _MATCH)
     return top_per_key(matches, ["query_id"], ["score", "vec_id"], k, "rank")
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
-    return flat_lists(embeddings)[0].astype(np.float64).reshape(-1, length)
+def _count_blocks(rows: DataFrame, block_rows: Column) -> DataFrame:
+    return rows.groupBy("partition").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+
+
+def _deal(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.col(blocks))
+
+
+def _each_of(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+
+def _grouped(rows: DataFrame, *key: str):
+    """Groups whose columns are new ones, since Spark confuses those that two cogroups share."""
+    return rows.select(*(F.col(name).alias(name) for name in rows.columns)).groupBy(*key)
+
+
+def _matrix(vectors: pa.Table) -> np.ndarray:
+    return flat_lists(vectors["embedding"])[0].astype(np.float64).reshape(len(vectors), -1)
 
 
-def _compare_blocks(held: pa.Table, asked: pa.Table, length: int, k: int) -> pa.Table:
+def _compare_blocks(held: pa.Table, asked: pa.Table, k: int) -> pa.Table:
     """Shortlist by a matrix product, with a margin for its rounding, and then measure exactly."""
-    held = _without_surplus_copies(held.sort_by("vec_id"), length, k + 1)
+    held = _without_surplus_copies(held.sort_by("vec_id"), k + 1)
     ids, query_ids = np.asarray(held["vec_id"]), np.asarray(asked["vec_id"])
-    points, queries = _matrix(held["embedding"], length), _matrix(asked["embedding"], length)
+    points, queries = _matrix(held), _matrix(asked)
+    length = points.shape[1]
     norms, step, found = (points**2).sum(axis=1), max(_VALUES_AT_ONCE // len(points), 1), []
     for start in range(0, len(queries), step):
         some, last = queries[start : start + step], min(k, len(points) - 1)
@@ -211,14 +261,12 @@ def _compare_blocks(held: pa.Table, asked: pa.Table, length: int, k: int) -> pa.
         scores = np.concatenate([np.sqrt((gap**2).sum(axis=1)) for gap in gaps])
         best = np.lexsort((row, scores, query))[ranges(0, runs(query)[1]) < k]
         found.append((query_ids[query[best]], ids[row[best]], scores[best]))
-    columns = [np.concatenate(column) for column in zip(*found)]
-    partition = np.full(len(columns[0]), held["partition"][0].as_py(), np.int32)
-    return pa.table([*columns, partition], ["query_id", "vec_id", "score", "partition"])
+    return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
 
-def _without_surplus_copies(held: pa.Table, length: int, copies: int) -> pa.Table:
+def _without_surplus_copies(held: pa.Table, copies: int) -> pa.Table:
     """Only the first copies of a vector can be among anyone's nearest."""
-    points = np.ascontiguousarray(_matrix(held["embedding"], length))
-    _, vector = np.unique(points.view(f"V{8 * length}").ravel(), return_inverse=True)
+    points = np.ascontiguousarray(_matrix(held))
+    _, vector = np.unique(points.view(f"V{points[0].nbytes}").ravel(), return_inverse=True)
     order = np.argsort(vector, kind="stable")
     return held.take(np.sort(order[ranges(0, runs(vector[order])[1]) < copies]))

@@ -22,17 +22,13 @@ class Router:
     scale: float
     layers: list[np.ndarray]
 
-    @property
-    def n_partitions(self) -> int:
-        """How many partitions there are."""
-        return len(self.layers[-1])
-
-    def route(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """Each vector's ``count`` most probable partitions, the likeliest first."""
+    def route(self, vectors: np.ndarray, count: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's ``count`` likeliest partitions, and the logarithms of their chances."""
         _, scores = _forward(self.layers, _standardize(vectors, self.centre, self.scale))
-        if count == 1:
-            return scores.argmax(axis=1)[:, None]
-        return np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        likeliest = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        scores -= scores.max(axis=1, keepdims=True)
+        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        return likeliest, np.take_along_axis(scores, likeliest, axis=1)
 
 
 def fit_router(vectors: np.ndarray, edges: np.ndarray, n_partitions: int, seed: int = 0) -> Router:

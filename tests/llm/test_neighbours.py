@@ -34,7 +34,7 @@ def test_few_probes_reach_the_recall_with_exact_scores(spark, monkeypatch):
     vectors = frame(spark, enumerate(points.tolist()), VECTORS)
     index = build_index(vectors, sample_size=1500)
     assert index.rows.count() == len(points)
-    assert index.recall >= 0.97 and index.probes <= index.router.n_partitions / 4
+    assert index.recall >= 0.97 and index.probes <= index.partitions.count() / 4
 
     found, hits = search(index, vectors).toPandas().sort_values("rank"), []
     for query, rows in found.groupby("query_id"):
@@ -51,12 +51,30 @@ def test_few_probes_reach_the_recall_with_exact_scores(spark, monkeypatch):
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     good = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [9.0, 9.0]), (3, [-2.0, 4.0])]
-    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
+    good += [(20, [1.0, 1.0, 1.0]), (21, [2.0, 3.0, 3.0]), (22, [1.0])]
     rows = [*good, (None, [1.0, 1.0]), *enumerate(odd, 4)]
     vectors = corpora.with_clashing_columns(frame(spark, rows, VECTORS), "partition", "score")
     expected = [(1, 1, 2, 5.0), (1, 2, 3, 5.0), (2, 1, 1, 5.0), (2, 2, 3, 6.0)]
-    expected += [(3, 1, 1, 5.0), (3, 2, 2, 6.0)]
-    assert_same_rows(search(build_index(vectors, n_partitions=3), vectors, probes=1), expected)
+    expected += [(3, 1, 1, 5.0), (3, 2, 2, 6.0), (20, 1, 21, 3.0), (21, 1, 20, 3.0)]
+    assert_same_rows(search(build_index(vectors, partition_size=1), vectors, probes=1), expected)
+
+
+def test_ten_times_the_clusters_cost_a_query_few_more_candidates(spark):
+    candidates = []
+    for count in (1200, 12_000):
+        dice = np.random.default_rng(0)
+        centres = dice.normal(size=(count // 30, 12)).repeat(30, axis=0) * 10
+        points = (centres + dice.normal(size=(count, 12))).astype("f4")
+        vectors = frame(spark, enumerate(points.tolist()), VECTORS)
+        index = build_index(vectors, partition_size=60, sample_size=1500)
+        queries = vectors.where("vec_id % 20 = 0")
+        sizes = neighbours.visited_partitions(index, queries).toPandas()
+        candidates.append(sizes.groupby("vec_id")["size"].sum().mean())
+    truth = {(n, other) for n in range(0, count, 20) for other in brute_force(points, n, 10)[0]}
+    found = {(row.query_id, row.vec_id) for row in search(index, queries).collect()}
+    assert len(found & truth) >= 0.9 * len(truth)
+    assert len(index.routers) > 1 and candidates[1] < 3 * candidates[0]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
