@@ -4,7 +4,7 @@ Unless a docstring says otherwise, an operator takes a DataFrame with an integer
 string ``text``, and these rules hold:
 
 - A null text counts as empty, and an empty table gives an empty result.
-- Texts are processed whole, however long.
+- Texts are processed whole. One task holds a text, at up to a hundred bytes of memory per byte.
 - Every input row gets a result row. Rows with the same id and text are one document, and get
   the same result.
 - Where order matters, a smaller id is earlier and a null id is last. Different texts under one

@@ -8,9 +8,11 @@ The ``tokenizers`` library only normalizes the distinct chunks and splits them i
 its Unicode tables decide what a letter is. The vocabulary is broadcast, and nothing is shuffled.
 """
 
+import heapq
 import json
 import re
 import string
+from collections import defaultdict
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -31,6 +33,7 @@ from larder.llm.common.tokens import byte_table, code_points, flag_bytes, string
 _NO_MERGE = np.iinfo(np.int32).max
 _PORTION_BYTES, _PORTION_TOKENS = 1 << 21, 1 << 17
 _CHUNKS_PER_MERGE = 1 << 14
+_LONG_WORD = 1 << 12
 _REMEMBERED_BYTES = 1 << 22
 # No word runs on from a visible character into white space, or from a letter into punctuation.
 _CHUNK_BORDERS = [
@@ -154,10 +157,12 @@ def merge_words(
     symbols: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary
 ) -> tuple[np.ndarray, np.ndarray]:
     """Merge the symbols of non-empty words. Returns all their tokens, and each word's number."""
-    offsets, symbols = offsets_of(lengths), symbols.copy()
-    tokens, places = np.full(len(symbols), -1, np.int32), np.arange(len(symbols), dtype=np.int32)
-    is_last = np.zeros(len(symbols), bool)
-    is_last[offsets[1:] - 1] = True
+    offsets, tokens = offsets_of(lengths), np.full(len(symbols), -1, np.int32)
+    for word in np.flatnonzero(lengths > _LONG_WORD):
+        span = slice(offsets[word], offsets[word + 1])
+        tokens[span] = _merge_long_word(symbols[span], vocabulary)
+    places = np.flatnonzero(np.repeat(lengths <= _LONG_WORD, lengths)).astype(np.int32)
+    symbols, is_last = symbols[places], np.isin(places, offsets[1:] - 1)
     ranks, stale = np.full(len(symbols), _NO_MERGE, np.int32), ~is_last
     while len(symbols):
         at = np.flatnonzero(stale & ~is_last)
@@ -186,6 +191,39 @@ def merge_words(
     return tokens[filled], np.diff(np.searchsorted(filled, offsets))
 
 
+def _merge_long_word(word: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """A word's tokens, each at its first symbol, with -1 at the other places.
+
+    A long word needs thousands of rounds, so they must not scan it. Its pairs are filed by rank,
+    and a round touches only those of the lowest, and their neighbours.
+    """
+    symbols, end = np.append(word, np.int32(-1)), len(word)
+    before, after = np.arange(-1, end), np.minimum(np.arange(1, end + 2), end)
+    filed, coming, changed = defaultdict(list), [], np.arange(end - 1)
+
+    def ranks_at(places: np.ndarray) -> np.ndarray:
+        return _rank_pairs(symbols[places], symbols[after[places]], vocabulary)
+
+    while True:
+        for place, rank in zip(changed.tolist(), ranks_at(changed).tolist()):
+            if rank != _NO_MERGE:
+                if rank not in filed:
+                    heapq.heappush(coming, rank)
+                filed[rank].append(place)
+        if not coming:
+            return symbols[:end]
+        rank = heapq.heappop(coming)
+        at = np.unique(filed.pop(rank))
+        changed = at = at[ranks_at(at) == rank]
+        if len(at):
+            chains = np.cumsum(at != np.roll(after[at], 1))
+            at = at[ranges(0, runs(chains)[1]) % 2 == 0]
+            symbols[at], symbols[after[at]] = vocabulary.merged_ids[rank], -1
+            after[at] = after[after[at]]
+            before[after[at]] = at
+            changed = np.concatenate([before[at], at])
+
+
 def _check_options(settings: dict) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
