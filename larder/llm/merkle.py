@@ -131,6 +131,7 @@ def prove(manifest: Manifest, requests: DataFrame) -> DataFrame:
         root.alias("digest"),
         F.array().cast(_PATH).alias("path"),
     )
+    summit = checkpoint(summit)
     sources = manifest.sources.join(wanted.select("tree").distinct(), "tree", "left_semi")
     sources = sources.selectExpr("0L AS tree", "tree AS rank", "height AS row")
     subroots = _descend(manifest, True, summit, top_height, checkpoint(sources))
