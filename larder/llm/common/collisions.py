@@ -7,7 +7,8 @@ components are exact, yet the pairs of a bucket are never listed:
    proposes just its nearest partner in its block. This connects a group of near copies of any
    size in linear work.
 2. Where a bucket still spans several components, its members are compared across components, in
-   tiles of bounded size. Its largest component is never compared with itself.
+   tiles of bounded size. Its largest component is never compared with itself. If many members lie
+   outside that, the caller may first sort them into better buckets.
 
 Both steps compare sketches that bound the similarity from above, so they rule out no true link.
 The caller confirms the proposed pairs exactly.
@@ -27,6 +28,8 @@ from larder.llm.common.frames import checkpoint
 from larder.llm.common.union_find import union_find
 
 _PAIRS_AT_ONCE = 1 << 13
+# A bucket is crowded if it has more members than this outside its largest component.
+_CROWD = 128
 _WHOLE, _LEFT, _RIGHT = 0, 1, 2
 
 
@@ -53,6 +56,7 @@ def connect(
     postings: DataFrame,
     threshold: float,
     confirm: Callable[[DataFrame], DataFrame],
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
     block_size: int = 32,
     tile_size: int = 512,
 ) -> DataFrame:
@@ -62,13 +66,24 @@ def connect(
     the others, and a ``weight`` that is higher for more typical sets. ``postings`` puts a ``node``,
     with its ``size`` and ``weight``, into a ``bucket``, to meet sets of sizes up to ``reach``; a
     node's reach must not rise with the bucket. ``confirm`` keeps the pairs ``a``, ``b`` that link.
+    ``regroup`` gives new postings for the rows of ``sets`` that are in crowded buckets.
     """
     members = checkpoint(_members(postings))
     nearest = _propose(_blocks(members, block_size), sets, threshold, nearest_only=True)
     roots = union_find(checkpoint(confirm(checkpoint(nearest))))
 
-    placed = members.join(roots, "node", "left").withColumn("part", F.coalesce("root", "node"))
-    rest = checkpoint(_propose(_tiles(placed, tile_size), sets, threshold, nearest_only=False))
+    def place(rows: DataFrame) -> DataFrame:
+        return rows.join(roots, "node", "left").withColumn("part", F.coalesce("root", "node"))
+
+    divided = _divided_buckets(place(members))
+    if regroup and not (crowded := divided.where(F.col("others") > _CROWD)).isEmpty():
+        crowd = members.join(crowded, "bucket", "left_semi")
+        crowd = checkpoint(sets.join(crowd, "node", "left_semi"))
+        regrouped = checkpoint(_members(checkpoint(regroup(crowd))))
+        divided = divided.where(F.col("others") <= _CROWD).union(_divided_buckets(place(regrouped)))
+        members = members.union(regrouped)
+    tiles = _tiles(place(members), divided, tile_size)
+    rest = checkpoint(_propose(tiles, sets, threshold, nearest_only=False))
     if rest.isEmpty():
         return roots
     return union_find(confirm(rest).select("a", "b").union(roots))
@@ -79,7 +94,8 @@ def candidate_pairs(
 ) -> DataFrame:
     """Every pair ``a`` < ``b`` that shares a bucket and that the sketches do not rule out."""
     placed = checkpoint(_members(postings)).withColumn("part", F.col("node"))
-    return checkpoint(_propose(_tiles(placed, tile_size), sets, threshold, nearest_only=False))
+    tiles = _tiles(placed, _divided_buckets(placed), tile_size)
+    return checkpoint(_propose(tiles, sets, threshold, nearest_only=False))
 
 
 def _members(postings: DataFrame) -> DataFrame:
@@ -111,25 +127,25 @@ def _blocks(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
-    """A tile for each two blocks of a bucket, unless both belong to its largest ``part``."""
+def _divided_buckets(placed: DataFrame) -> DataFrame:
+    """The buckets that span several parts, with the ``main`` part, its size, and the others'."""
     parts = placed.groupBy("bucket", "part").count()
-    buckets = (
+    return checkpoint(
         parts.groupBy("bucket")
         .agg(F.max(F.struct("count", "part")).alias("main"), F.sum("count").alias("total"))
         .where("total > main.count")
-        .selectExpr(
-            "bucket",
-            "main.part AS main",
-            f"ceil(main.count / {tile_size}) AS main_blocks",
-            f"ceil((total - main.count) / {tile_size}) AS other_blocks",
-        )
+        .selectExpr("bucket", "main.part main", "main.count in_main", "total - main.count others")
     )
-    in_main, main, others = F.expr("part = main"), F.col("main_blocks"), F.col("other_blocks")
+
+
+def _tiles(placed: DataFrame, divided: DataFrame, tile_size: int) -> DataFrame:
+    """A tile for each two blocks of a divided bucket, unless both belong to its main part."""
+    in_main = F.expr("part = main")
+    main, others = (F.ceil(F.col(count) / tile_size) for count in ("in_main", "others"))
     block = F.when(in_main, others + _deal(main)).otherwise(_deal(others))
     partners = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + main) - 1)
     return (
-        placed.join(checkpoint(buckets), "bucket")
+        placed.join(divided, "bucket")
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .selectExpr(
             "xxhash64(bucket, least(block, partner), greatest(block, partner)) AS tile",

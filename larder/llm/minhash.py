@@ -2,7 +2,8 @@
 
 1. Every unit gets a MinHash signature, cut into bands. Units that share no band are done with.
 2. Equal units become one node, however many copies there are.
-3. Nodes that collide in a band are joined, and their exact Jaccard similarity is checked.
+3. Nodes that collide in a band are joined, and their exact Jaccard similarity is checked. Units
+   made from one template crowd a band without being alike, so there they meet by rare shingles.
 4. Union-find gathers the links into components, and each keeps its earliest unit.
 
 Signatures come from one-permutation hashing with optimal densification (Shrivastava, ICML 2017),
@@ -20,11 +21,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common.arrays import mix, offsets_of, owners_of, runs, sorted_distinct
+from larder.llm.common.arrays import mix, offsets_of, owners_of, ranges, runs, sorted_distinct
 from larder.llm.common.batches import byte_lengths, in_portions, text_portions, to_lists
 from larder.llm.common.collisions import as_ratio, connect, parity_sketches
 from larder.llm.common.frames import KEY, NO_ID, checkpoint, keyed_texts, workspace
-from larder.llm.common.repeats import Found, find_repeats
+from larder.llm.common.repeats import Found, find_repeats, rarest_first
 from larder.toolkit.relational import lookup, once_per_key, spread
 
 _PLACE = [*KEY, "start"]
@@ -36,12 +37,19 @@ _EMPTY = np.iinfo(np.uint32).max
 
 @dataclass(frozen=True)
 class Units:
-    """How texts are cut into units and shingled. Units with too few shingles are left alone."""
+    """How texts are cut into units and shingled. Units without a shingle are left alone."""
 
     separator: str
     shingler: Callable[[pa.Array, int], tuple[np.ndarray, np.ndarray]]
     width: int
-    min_shingles: int = 1
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The units of all texts, the number of each one's text, and the byte that it starts at."""
+        separator = self.separator.encode()
+        lists = pc.split_pattern(texts.cast(pa.binary()), separator)
+        pieces, row = lists.flatten(), np.asarray(lists.value_parent_indices())
+        before = offsets_of(byte_lengths(pieces) + len(separator))
+        return pieces, row, before[:-1] - before[np.asarray(lists.offsets)[row]]
 
     def shingle_sets(self, texts: pa.Array) -> np.ndarray:
         """Each unit's distinct shingles, sorted, with the unit's number in the high bits."""
@@ -89,29 +97,40 @@ def band_keys(hashes: np.ndarray, counts: np.ndarray, bands: int, rows: int) ->
 
 
 def duplicate_units(
-    documents: DataFrame, units: Units, threshold: float, recall: float
+    documents: DataFrame,
+    units: Units,
+    threshold: float,
+    recall: float,
+    passages: DataFrame | None = None,
 ) -> DataFrame:
     """The units to remove: a document's key, and the bytes from ``start`` to ``end``.
 
     A span includes the separator after its unit. ``kept_in`` is the ``doc_id`` of the unit that
-    stays for the component.
+    stays for the component. ``passages`` are further units, given as spans of whole words; a unit
+    that overlaps the one that stays is no copy of it, and stays too.
     """
     texts = keyed_texts(documents)
     with workspace(documents.sparkSession) as keep:
-        suspects = checkpoint(_colliding_units(texts, units, *tune_bands(threshold, recall)))
+        banding = tune_bands(threshold, recall)
+        suspects = checkpoint(_colliding_units(texts, passages, units, *banding))
         nodes = checkpoint(_distinct_units(suspects, texts, units))
         postings = nodes.selectExpr(
             "explode(buckets) AS bucket", "node", "size", "weight", "size AS reach"
         )
         roots = connect(
-            nodes, postings, threshold, lambda pairs: _verify(pairs, nodes, units, threshold)
+            nodes,
+            postings,
+            threshold,
+            confirm=lambda pairs: _verify(pairs, nodes, units, threshold),
+            regroup=lambda crowd: _rare_shingles(crowd, units, threshold),
         )
-        place, root = F.struct(*_PLACE).alias("place"), F.coalesce("root", "node").alias("root")
-        members = nodes.join(roots, "node", "left").select("fingerprint", place, root)
+        place, root = F.struct(*_PLACE, "end").alias("place"), F.coalesce("root", "node")
+        members = nodes.join(roots, "node", "left").select("fingerprint", place, root.alias("root"))
         keepers = members.groupBy("root").agg(F.min("place").alias("kept"))
         classes = lookup(members, keepers, ["root"]).select("fingerprint", "kept")
-        removed = suspects.join(classes, "fingerprint").where(F.struct(*_PLACE) != F.col("kept"))
-        end = F.col("end") + len(units.separator.encode())
+        elsewhere = "id != kept.id OR version != kept.version OR start >= kept.end"
+        removed = suspects.join(classes, "fingerprint").where(elsewhere)
+        end = F.expr(f"end + if(is_passage, 0, {len(units.separator.encode())})")
         kept_in = F.nullif("kept.id", F.lit(NO_ID))
         return keep(removed.select(*_PLACE, end.alias("end"), kept_in.alias("kept_in")))
 
@@ -122,25 +141,22 @@ def _borrowing_steps(length: int) -> np.ndarray:
     return np.argsort(lots, axis=0) - np.arange(length)
 
 
-def _colliding_units(texts: DataFrame, units: Units, bands: int, rows: int) -> DataFrame:
+def _colliding_units(
+    texts: DataFrame, passages: DataFrame | None, units: Units, bands: int, rows: int
+) -> DataFrame:
     """The units that share a band with another, and those bands as ``buckets``."""
-    separator = units.separator.encode()
 
     def extract(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Found]]:
-        lists = pc.split_pattern(batch["text"].cast(pa.binary()), separator)
-        pieces, row = lists.flatten(), np.asarray(lists.value_parent_indices())
-        lengths = byte_lengths(pieces)
-        before = offsets_of(lengths + len(separator))
-        starts = before[:-1] - before[np.asarray(lists.offsets)[row]]
+        pieces, row, starts = units.cut(batch["text"])
+        starts, lengths = starts + np.asarray(batch["origin"])[row], byte_lengths(pieces)
         for part in text_portions(pieces):
             hashes, counts = units.shingler(pieces[part], units.width)
-            long_enough = counts >= max(units.min_shingles, 1)
-            keys = band_keys(hashes, counts, bands, rows)[long_enough[counts > 0]]
-            at = np.flatnonzero(long_enough) + part.start
+            keys, at = band_keys(hashes, counts, bands, rows), np.flatnonzero(counts) + part.start
             fingerprints = map(xxhash.xxh3_128_digest, np.asarray(pieces.take(at)))
             owners = {name: batch[name].take(row[at]) for name in KEY} | {
                 "start": starts[at],
                 "end": starts[at] + lengths[at],
+                "is_passage": batch["is_passage"].take(row[at]),
                 "fingerprint": pa.array(fingerprints, pa.binary()),
             }
             found = {"key": keys.ravel(), "owner": np.arange(len(at)).repeat(bands)}
@@ -156,18 +172,36 @@ def _colliding_units(texts: DataFrame, units: Units, bands: int, rows: int) -> D
         )
 
     bare = F.replace("text", F.lit(units.separator))
-    separators = (F.octet_length("text") - F.octet_length(bare)) / len(separator)
+    separators = (F.octet_length("text") - F.octet_length(bare)) / len(units.separator.encode())
     n_units = texts.agg(F.sum(separators + 1)).first()[0] or 0
+    sources = spread(texts).selectExpr("*", "0L AS origin", "false AS is_passage")
+    if passages is not None:
+        n_units += passages.count()
+        sources = sources.union(checkpoint(_passage_texts(texts, passages, units.separator)))
     schema = (
-        "id long, version long, start long, end long, fingerprint binary, "
+        "id long, version long, start long, end long, is_passage boolean, fingerprint binary, "
         "buckets array<long>, weight long"
     )
-    return find_repeats(spread(texts), KEY, math.ceil(n_units) * bands, extract, conclude, schema)
+    order = [*KEY, "is_passage", "origin"]
+    return find_repeats(sources, order, math.ceil(n_units) * bands, extract, conclude, schema)
+
+
+def _passage_texts(texts: DataFrame, passages: DataFrame, separator: str) -> DataFrame:
+    """Each passage as a ``text`` that is one unit, from the byte ``origin`` of its document."""
+    spans = passages.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    cuts = "transform(spans, s -> (s.start, substr(bytes, s.start + 1, s.end - s.start) AS cut))"
+    return (
+        texts.select(*KEY, F.col("text").cast("binary").alias("bytes"))
+        .join(checkpoint(spans).hint("shuffle_hash"), KEY)
+        .select(*KEY, F.inline(F.expr(cuts)).alias("origin", "cut"))
+        .withColumn("text", F.replace("cut", F.lit(separator), F.lit(" " * len(separator))))
+        .select(*KEY, "text", "origin", F.lit(True).alias("is_passage"))
+    )
 
 
 def _distinct_units(suspects: DataFrame, texts: DataFrame, units: Units) -> DataFrame:
     """The first occurrence of each colliding unit, as a ``node`` with its text and sketch."""
-    unit = F.struct(*_PLACE, "end", "fingerprint", "buckets", "weight")
+    unit = F.struct(*_PLACE, "end", "is_passage", "fingerprint", "buckets", "weight")
     firsts = suspects.groupBy("fingerprint").agg(F.min(unit).alias("unit"))
     wanted = firsts.groupBy("unit.id", "unit.version").agg(F.collect_list("unit").alias("units"))
 
@@ -194,6 +228,38 @@ def _distinct_units(suspects: DataFrame, texts: DataFrame, units: Units) -> Data
     return rows.mapInArrow(describe, schema).withColumns(numbered)
 
 
+def _rare_shingles(nodes: DataFrame, units: Units, threshold: float) -> DataFrame:
+    """Postings under which every two of the nodes that link are sure to meet.
+
+    Their shingles are counted and put in one order, the rarest first. The later the first shingle
+    that a node shares with a partner, the less they overlap, and the smaller the partner must be.
+    """
+    above, below = as_ratio(threshold)
+
+    def extract(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Found]]:
+        for part in text_portions(batch["text"]):
+            owner, shingles = np.divmod(units.shingle_sets(batch["text"][part]), 1 << _SHINGLE_BITS)
+            yield batch.drop_columns("text")[part], {"key": mix(shingles), "owner": owner}
+
+    def conclude(owners: pa.Table, found: Found) -> pa.Table:
+        places = rarest_first(found["count"], found["code"])
+        order = np.lexsort((-places, found["owner"]))
+        owner = found["owner"][order]
+        most_shared, size = ranges(1, runs(owner)[1]), np.asarray(owners["size"])[owner]
+        useful = most_shared * below >= size * above
+        reach = most_shared * (above + below) // above - size
+        return (
+            owners.take(owner[useful])
+            .append_column("bucket", pa.array(places[order][useful]))
+            .append_column("reach", pa.array(reach[useful]))
+        )
+
+    rows = spread(nodes.select("node", "size", "weight", "text"))
+    schema = "node long, size long, weight long, bucket long, reach long"
+    expected = nodes.agg(F.sum("size")).first()[0]
+    return find_repeats(rows, ["node"], expected, extract, conclude, schema)
+
+
 def _verify(pairs: DataFrame, nodes: DataFrame, units: Units, threshold: float) -> DataFrame:
     def count_in_portion(left: pa.Array, right: pa.Array) -> pa.Array:
         both = np.concatenate([units.shingle_sets(left), units.shingle_sets(right)])

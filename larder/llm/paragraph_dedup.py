@@ -1,9 +1,13 @@
 """Removing paragraphs that nearly repeat an earlier one, and passages pasted into paragraphs.
 
-Paragraphs are matched by MinHash banding. A passage pasted into the middle of a longer paragraph
-leaves that paragraph unlike any other, so such passages are sought as well: of the overlapping
-windows of words in each stretch of text, that with the least hash is looked up (winnowing; see
-Schleimer, Wilkerson and Aiken, SIGMOD 2003).
+Every paragraph, however short, is a unit for MinHash banding. A passage pasted into the middle of a
+longer paragraph leaves that paragraph unlike any other, so passages are further units. They go
+through the same bands, the same exact check and the same components as the paragraphs.
+
+Texts have too many windows of words to make a unit of each. So of the overlapping windows in each
+stretch of text, that with the least hash is chosen (winnowing; see Schleimer, Wilkerson and Aiken,
+SIGMOD 2003), and it becomes a unit if it also stands somewhere else than in copies of its
+paragraphs.
 """
 
 from collections.abc import Iterator
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.common.arrays import (
+    combine,
     mix,
     offsets_of,
     owners_of,
@@ -23,7 +28,7 @@ from larder.llm.common.arrays import (
     window_minima,
 )
 from larder.llm.common.batches import flat_bytes, text_portions
-from larder.llm.common.frames import KEY, keyed_texts, total_bytes, unwrap
+from larder.llm.common.frames import KEY, checkpoint, keyed_texts, total_bytes, unwrap
 from larder.llm.common.repeats import Found, find_repeats
 from larder.llm.common.spans import remaining_text, with_spans
 from larder.llm.common.tokens import (
@@ -42,66 +47,87 @@ def dedup_paragraphs(
     threshold: float = 0.8,
     shingle_words: int = 5,
     recall: float = 0.998,
-    min_words: int = 20,
     passage_words: int | None = 50,
     separator: str = "\n",
 ) -> DataFrame:
-    """Keep one paragraph of each group of similar ones: the first in the earliest document.
+    """Keep one of each group of similar paragraphs and passages: the first in the earliest text.
 
-    Two paragraphs of at least ``min_words`` words link if the Jaccard similarity of their word
-    shingles, ignoring the case of A-Z, is at least ``threshold``. A group is whatever links
-    connect. A pair at the threshold is found with probability ``recall``, and equal ones always.
+    Two of them link if the Jaccard similarity of their word shingles, ignoring the case of A-Z, is
+    at least ``threshold``; one with fewer words than a shingle links only to its equals. A group is
+    whatever links connect. A pair at the threshold is found with probability ``recall``, and equal
+    ones always. Paragraphs end at ``separator``, which must be white space, and blank ones stay.
 
-    A passage of ``passage_words`` words that a document with a smaller id also holds is cut out
-    wherever it stands, but for up to a fifth of that many words at either end. Passages a fifth
-    shorter may go too. Pass None to remove only whole paragraphs.
+    A passage of ``passage_words`` words that stands earlier too, in the same document or another,
+    is cut out but for up to a fifth of that many words at either end. Passages a fifth shorter may
+    go too. Pass None to remove only whole paragraphs.
 
     ``removed`` lists the spans, which may overlap, by ``start`` and ``end`` in bytes, with the
     ``doc_id`` of the original in ``kept_in``. A null or empty text is unchanged. Repeated rows are
     one document and get the same result; null ids come last. Other columns pass through.
     """
-    paragraphs = Units(separator, word_shingles, shingle_words, min_words - shingle_words + 1)
-    spans = duplicate_units(documents, paragraphs, threshold, recall)
+    if not separator.encode().isspace():
+        raise ValueError("paragraphs must be separated by white space")
+    units, passages = Units(separator, word_shingles, shingle_words), None
     if passage_words:
-        spans = spans.unionByName(_pasted_passages(keyed_texts(documents), passage_words))
-    rows = with_spans(documents, spans)
+        passages = checkpoint(_travelling_passages(keyed_texts(documents), units, passage_words))
+    rows = with_spans(documents, duplicate_units(documents, units, threshold, recall, passages))
     return unwrap(rows, {"text": remaining_text(separator), "removed": F.col("spans")})
 
 
-def _pasted_passages(texts: DataFrame, passage_words: int) -> DataFrame:
+def winnow(
+    words: np.ndarray, counts: np.ndarray, passage_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word, last word and hash of the windows chosen from texts of so many word hashes.
+
+    Every stretch of ``passage_words`` words holds one, and equal stretches hold the same.
+    """
     window_words = passage_words - passage_words // 5
-    choices = passage_words - window_words + 1
+    windows = window_hashes(words, window_words)
+    stretches = ranges(offsets_of(counts)[:-1], np.maximum(counts - passage_words + 1, 0))
+    chosen = window_minima(windows, passage_words - window_words + 1)[stretches]
+    first = chosen[runs(chosen)[0]].astype(np.int64)
+    return first, first + (window_words - 1), mix(windows[first])
+
+
+def _travelling_passages(texts: DataFrame, units: Units, passage_words: int) -> DataFrame:
+    """The chosen windows that occur more often than they do at their place in equal paragraphs."""
 
     def extract(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Found]]:
         for part in text_portions(batch["text"]):
-            data, offsets = flat_bytes(batch["text"][part])
+            paragraphs, row, origins = units.cut(batch["text"][part])
+            data, offsets = flat_bytes(paragraphs)
             starts, lengths, counts = find_words(data, offsets)
-            windows = window_hashes(hash_spans(lower_ascii(data), starts, lengths), window_words)
-            stretches = ranges(offsets_of(counts)[:-1], np.maximum(counts - passage_words + 1, 0))
-            chosen = window_minima(windows, choices)[stretches]
-            first = chosen[runs(chosen)[0]]
-            owner, last = owners_of(counts)[first], first + (window_words - 1)
-            found = {
-                "key": mix(windows[first]),
-                "owner": owner,
-                "mark": np.asarray(batch["id"][part])[owner],
-                "start": (starts[first] - offsets[owner]).astype(np.int32),
+            words, paragraph = hash_spans(lower_ascii(data), starts, lengths), owners_of(counts)
+            first, last, keys = winnow(words, np.bincount(row[paragraph]), passage_words)
+
+            # What stands before and after the window in its paragraphs, as a sum of hashes.
+            sums = offsets_of(combine(words, ranges(0, counts).view(np.uint64)).view(np.int64))
+            borders = sums[offsets_of(counts)]
+            before = (sums[first] - borders[paragraph[first]]).view(np.uint64)
+            around = (borders[paragraph[last] + 1] - borders[paragraph[first]]).view(np.uint64)
+            starts = starts + (origins - offsets[:-1])[paragraph]
+            place = {
+                "owner": row[paragraph[first]],
+                "start": starts[first].astype(np.int32),
                 "length": (starts[last] + lengths[last] - starts[first]).astype(np.int32),
             }
+            found = {name: np.tile(values, 2) for name, values in place.items()}
+            found["key"] = np.concatenate([keys, mix(combine(combine(keys, before), around))])
+            found["length"][len(keys) :] = 0
             yield batch.select(KEY)[part], found
 
     def conclude(owners: pa.Table, found: Found) -> pa.Table:
-        later = np.flatnonzero(found["mark"] < np.asarray(owners["id"])[found["owner"]])
-        later = later[np.lexsort((found["start"][later], found["owner"][later]))]
-        owner, start = found["owner"][later], found["start"][later].astype(np.int64)
-        end = start + found["length"][later]
-        firsts, counts = runs(owner, np.cumsum(start > np.roll(end, 1)))
+        # A window's key in its setting, if that repeats too, comes just before its bare key.
+        order = np.lexsort((found["length"], found["start"], found["owner"]))
+        firsts, keys = runs(found["owner"][order], found["start"][order])
+        placed, bare = order[firsts], order[firsts + keys - 1]
+        bare = bare[(keys == 1) | (found["count"][placed] < found["count"][bare])]
+        start = found["start"][bare].astype(np.int64)
         return pa.table(
-            {name: owners[name].take(owner[firsts]) for name in KEY}
-            | {"start": start[firsts], "end": end[firsts + counts - 1]}
-            | {"kept_in": np.minimum.reduceat(found["mark"][later], firsts)}
+            {name: owners[name].take(found["owner"][bare]) for name in KEY}
+            | {"start": start, "end": start + found["length"][bare]}
         )
 
-    expected = 2 * total_bytes(texts, "text") // (BYTES_PER_WORD * (choices + 1))
-    schema = "id long, version long, start long, end long, kept_in long"
+    expected = 4 * total_bytes(texts, "text") // (BYTES_PER_WORD * (passage_words // 5 + 2))
+    schema = "id long, version long, start long, end long"
     return find_repeats(spread(texts), KEY, expected, extract, conclude, schema)

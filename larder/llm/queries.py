@@ -24,6 +24,7 @@ from larder.toolkit.relational import spread
 from larder.toolkit.scratch import new_location
 
 SOURCE_WEIGHTS = (5, 2, 1)
+LONG_SPAN_BYTES = 128
 TOKENIZER_FILE = "word_bpe_49k.json"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -72,7 +73,11 @@ FROM ranked
 
 
 def deduplicated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the paragraphs and passages that repeat earlier ones."""
+    """Each document without the paragraphs and passages that repeat earlier ones.
+
+    Removals under ``LONG_SPAN_BYTES`` are mostly menus and footers, and longer ones copied prose,
+    so the two are counted apart.
+    """
     documents = read_table(spark, folder, "documents")
     sized = documents.select("doc_id", "text", F.octet_length("text").alias("before"))
     return paragraph_dedup.dedup_paragraphs(sized).selectExpr(
@@ -80,6 +85,8 @@ def deduplicated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
         "text",
         "size(removed) > 0 AS has_duplicates",
         "bigint(coalesce(before - octet_length(text), 0)) AS removed_bytes",
+        f"size(filter(removed, s -> s.end - s.start < {LONG_SPAN_BYTES})) AS n_short_removed",
+        f"size(filter(removed, s -> s.end - s.start >= {LONG_SPAN_BYTES})) AS n_long_removed",
     )
 
 
@@ -147,7 +154,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word statistics and compression ratio, and whether it is worth keeping."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return quality.judge_quality(spread(documents), quality.fit_bands(documents)).drop("text")
+    return quality.judge_quality(spread(documents)).drop("text")
 
 
 def standard_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabulary:

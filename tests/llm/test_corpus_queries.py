@@ -15,9 +15,10 @@ from tests.conftest import CLUSTER_LIKE
 from tests.llm import corpora, plain
 from tests.llm.corpora import frame, read_rows
 from tests.llm.plain import sha256
+from tests.llm.test_minhash_dedup import without_similar_units
 from tests.llm.test_mixing import expected_targets
 from tests.llm.test_neighbours import brute_force
-from tests.llm.test_quality import COUNTS, expected_counts
+from tests.llm.test_quality import COUNTS, expected_counts, expected_verdict
 from tests.llm.test_suffix_dedup import expected_removals
 from tests.support.rows import assert_same_rows, settings
 
@@ -75,7 +76,8 @@ def test_repeated_passages_are_cut_and_clean_documents_are_not(spark, sample_fol
         copied |= {doc_id for each in passages if first_holder.setdefault(each, doc_id) != doc_id}
     rows, before = queries.deduplicated_paragraphs(spark, sample_folder).collect(), dict(texts)
     assert all(row.has_duplicates == (row.text != before[row.doc_id]) for row in rows)
-    assert set() < copied <= {row.doc_id for row in rows if row.removed_bytes} <= repeating(10)
+    assert set() < copied <= {row.doc_id for row in rows if row.n_long_removed} <= repeating(10)
+    assert_same_rows((row[:2] for row in rows), without_similar_units(texts))
 
 
 def test_no_line_is_left_twice(spark, sample_folder, texts):
@@ -122,10 +124,11 @@ def test_the_sources_meet_their_targets(spark, sample_folder):
     assert dict(taken) == pytest.approx({s: float(t) for s, t in targets.items()}, abs=0.5)
 
 
-def test_quality_counts_are_those_of_plain_python(spark, sample_folder, texts):
+def test_quality_counts_and_verdicts_are_those_of_plain_python(spark, sample_folder, texts):
     found = queries.quality_verdicts(spark, sample_folder)
     assert found.columns[:8] == [*COUNTS, "kept"]
-    assert_same_rows(found.select(COUNTS), [expected_counts(*row) for row in texts])
+    expected = [(*expected_counts(*row), *expected_verdict(row[1])) for row in texts]
+    assert_same_rows(found.select(*COUNTS, "compression_ratio", "kept"), expected)
 
 
 def run_pipeline(spark, folder, texts, labels):
@@ -167,3 +170,22 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer):
 
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     assert run_pipeline(spark, tmp_path, [], []) == [[]] * 5
+
+
+def test_a_stopped_pipeline_resumes_at_its_unfinished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name):
+        def apply(_spark, docs, _folder):
+            calls.append(name)
+            return docs.selectExpr(f"id + 1 + 0 / {int(calls != ['a', 'b'])} AS id")
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in "abc"])
+    spark.range(1).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    for _ in range(2):
+        assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect() == [(3,)]
+    assert calls == ["a", "b", "b", "c"]

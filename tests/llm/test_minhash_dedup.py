@@ -1,11 +1,16 @@
 """Line and paragraph dedup against a comparison of all pairs, and the recall of the bands."""
 
+import re
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
+from larder.llm.common import collisions
+from larder.llm.common.tokens import find_words, hash_spans
 from larder.llm.line_dedup import dedup_lines, drop_duplicate_lines
 from larder.llm.minhash import band_keys, tune_bands
-from larder.llm.paragraph_dedup import dedup_paragraphs
+from larder.llm.paragraph_dedup import dedup_paragraphs, winnow
 from tests.llm import corpora, plain
 from tests.llm.corpora import edited, frame, near_copies, odd_rows, prose, text
 from tests.support.rows import assert_same_rows
@@ -18,7 +23,54 @@ def line_set(line):
 
 
 def paragraph_set(paragraph):
-    return plain.word_set(paragraph, 5) if len(plain.words(paragraph)) >= 20 else frozenset()
+    return plain.word_set(paragraph, 5)
+
+
+def travelling_passages(documents):
+    """The winnowed windows whose words stand in different paragraphs, or at different places."""
+    found = defaultdict(list)
+    for number, content in enumerate(documents):
+        spans = [match.span() for match in re.finditer(rb"\S+", content)]
+        data = np.frombuffer(content.lower(), np.uint8)
+        starts, lengths, counts = find_words(data, np.array([0, len(data)]))
+        for first, last, _ in zip(*winnow(hash_spans(data, starts, lengths), counts, 50)):
+            start, end = spans[first][0], spans[last][1]
+            found[tuple(content[start:end].lower().split())].append((number, start, end))
+
+    def setting(number, start, end):
+        content = documents[number]
+        before, after = content[:start].rpartition(b"\n")[2], content[end:].partition(b"\n")[0]
+        lines = [before, *content[start:end].split(b"\n"), after]
+        return tuple(tuple(line.lower().split()) for line in lines)
+
+    repeated = [uses for uses in found.values() if len(uses) > 1]
+    return [span for uses in repeated if len({setting(*use) for use in uses}) > 1 for span in uses]
+
+
+def without_similar_units(rows):
+    """Each row's id and text after comparing all pairs of paragraphs and passages."""
+    order = plain.in_order(rows)
+    documents = [(text or "").encode() for _, text in order]
+    units = [(*span, 0) for span in travelling_passages(documents)]
+    for number, content in enumerate(documents):
+        units += [(number, *match.span(), 1) for match in re.finditer(rb"[^\n]+", content)]
+    sets = {unit: paragraph_set(documents[unit[0]][unit[1] : unit[2]].decode()) for unit in units}
+    firsts = {}
+    for unit in sorted(filter(sets.get, units)):
+        firsts.setdefault(sets[unit], unit)
+    lowest = plain.lowest_linked(len(firsts), plain.links(list(firsts), 0.8))
+    keepers = dict(zip(firsts, map(list(firsts.values()).__getitem__, lowest)))
+
+    stays = [np.ones(len(content), bool) for content in documents]
+    for number, start, end, separator in filter(sets.get, units):
+        kept_in, _, kept_end, _ = keepers[sets[number, start, end, separator]]
+        if number != kept_in or start >= kept_end:
+            stays[number][start : end + separator] = False
+    rests = {}
+    for row, content, kept in zip(order, documents, stays):
+        rest = bytes(np.frombuffer(content, np.uint8)[kept]).decode()
+        rests[row] = row[1] and (rest if row[1].endswith("\n") else rest.removesuffix("\n"))
+    return [(row[0], rests[row]) for row in rows]
 
 
 def mixed_rows():
@@ -60,6 +112,39 @@ def test_paragraphs_are_removed_as_by_comparing_all_pairs(spark):
     assert_same_rows(found.select("doc_id", "text"), expected)
 
 
+def test_short_paragraphs_and_passages_go_as_by_comparing_all_pairs(spark):
+    short = "\n".join(text(f"short{number}", 15) for number in range(3))
+    passage, long = text("passage", 200), text("long", 60_000)
+    pasted = f"{text('a', 60)} {text('first', 70)} {text('b', 60)}"
+    twice = " ".join([text("c", 30), passage, text("d", 30), passage])
+    rows = [(2001, short), (2002, short), (2003, twice), (2004, pasted), (2004, pasted)]
+    rows += [(2005, long), (None, f"é {long[5000:9000]}\n{passage} z"), *mixed_rows()]
+    found = dedup_paragraphs(frame(spark, rows), recall=SURE).select("doc_id", "text").collect()
+    assert_same_rows(found, without_similar_units(rows))
+    rests = dict(found)
+    assert (rests[2001], rests[2002], rests[2005]) == (short, "", long)
+    assert rests[2003].startswith(twice[: -len(passage)]) and len(rests[2003].split()) <= 280
+    assert 120 <= len(rests[2004].split()) <= 140
+
+
+def test_lines_from_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    screened, propose, opening = [], collisions._propose, text("template", 20)
+
+    def count_pairs(tiles, *arguments, **options):
+        sizes = tiles.groupBy("tile").count()
+        screened[-1] += sizes.selectExpr("sum(count * count DIV 2)").first()[0] or 0
+        return propose(tiles, *arguments, **options)
+
+    monkeypatch.setattr(collisions, "_propose", count_pairs)
+    for count in (4000, 16_000):
+        lines = [f"{opening} {text(number, 6)}" for number in range(count)]
+        lines += [f"{line} more" for line in lines[:50]]
+        screened.append(0)
+        found = dedup_lines(frame(spark, enumerate(lines))).where("text = ''").select("doc_id")
+        assert_same_rows(found, spark.range(count, count + 50))
+    assert screened[1] < 6 * screened[0]
+
+
 def test_a_removal_names_the_document_that_keeps_the_line(spark):
     long = prose("long", 60_000)
     changed = " ".join(edited(long, range(0, 60_000, 50)))

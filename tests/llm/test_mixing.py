@@ -69,6 +69,17 @@ def test_every_source_gives_its_capped_target(mix, rows):
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
 
 
+def test_each_rows_taken_words_are_those_counted_slot_by_slot(mix):
+    uses = Counter()
+    for slot in mix.slots.collect():
+        uses.update((slot.stream, 16 * slot.block + word) for word in range(slot.words))
+    expected = [
+        (row.doc_id, sum(uses[row.stream, row.offset + word] for word in range(row.size)))
+        for row in mix.layout.collect()
+    ]
+    assert_same_rows(mix.taken().select("doc_id", "taken"), expected)
+
+
 def test_blocks_and_documents_hold_exactly_the_words_taken(mix, documents):
     blocks, mixed = mixing.packed_blocks(documents, mix), mixing.mixed_documents(documents, mix)
     assert mixed.schema.names == documents.schema.names

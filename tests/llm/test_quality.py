@@ -3,8 +3,10 @@
 import base64
 import random
 from collections import Counter
+from pydoc_data.topics import topics
 
 import pytest
+import zstandard
 
 from larder.llm.quality import PROSE_BANDS, band_limits, fit_bands, judge_quality
 from tests.llm import corpora, plain
@@ -30,6 +32,23 @@ def expected_counts(doc_id, text):
     return doc_id, len(words), sum(map(len, words)), symbols, duplicates, len(repeated), failed
 
 
+def ratio_of(content):
+    return len(zstandard.compress(content, 3)) / len(content)
+
+
+def expected_verdict(text):
+    """The ratio and whether the text is kept, from that text alone."""
+
+    def in_band(content):
+        low, high = band_limits(PROSE_BANDS, len(content))
+        return low <= ratio_of(content) <= high
+
+    whole = text.encode()
+    ends = [*range(2048, len(whole), 2048), len(whole)] if len(whole) > 2048 else []
+    patchy = sum(not in_band(whole[end - 2048 : end]) for end in ends) > 0.3 * len(ends)
+    return ratio_of(whole), bool(in_band(whole)) and not (patchy or expected_counts(0, text)[-1])
+
+
 def noise(seed, words):
     dice = random.Random(seed)
     return " ".join(base64.b64encode(dice.randbytes(30)).decode() for _ in range(words))
@@ -76,6 +95,20 @@ def test_each_band_rejects_its_kind_of_text(spark, sample_folder):
     assert judged.where("NOT base_failed AND NOT kept").isEmpty()
 
 
+def test_real_technical_prose_is_kept(spark):
+    judged = judge_quality(frame(spark, enumerate(topics.values()))).where("NOT base_failed")
+    rows = judged.select("text", "compression_ratio", "kept").collect()
+    assert_same_rows(rows, [(row.text, *expected_verdict(row.text)) for row in rows])
+    assert sum(row.kept for row in rows) >= 0.95 * len(rows) > 40
+
+
+def test_a_ratio_exactly_at_a_limit_is_kept(spark):
+    ratio, documents = ratio_of(ENGLISH.encode()), frame(spark, [(1, ENGLISH)])
+    bands = [(ratio, ratio), (ratio + 1e-12, 2), (0, ratio - 1e-12)]
+    reasons = [judge_quality(documents, [(1, *band)]).first().reason for band in bands]
+    assert reasons == [None, "repetitive", "incompressible"]
+
+
 def test_fitted_bands_catch_more_junk_and_are_not_swayed_by_copies(spark, data_root):
     documents, labels = (
         spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels")
