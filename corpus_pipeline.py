@@ -2,6 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before kept, and the dataset
 folder. All but the last return the columns of the documents, with ``n_chars`` following the text.
+In every stage a long text is read whole and an empty table gives an empty one. Further columns may
+have any names and hold nulls; all stages but the last pass them on unchanged.
 
 Run it as ``spark-submit corpus_pipeline.py DATASET OUTPUT``.
 """
@@ -15,32 +17,54 @@ from larder.llm import bpe, jaccard_join, line_dedup, mixing, toxicity
 from larder.llm.common.frames import read_table
 from larder.llm.queries import standard_mix, standard_vocabulary, training_labels
 from larder.session import build_session
-from larder.toolkit import scratch
+from larder.toolkit import filesystem, scratch
 from larder.toolkit.relational import spread
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, trained on the labelled ones, takes for toxic."""
+    """Drop the documents that a model, trained on the labelled ones, takes for toxic.
+
+    A score exactly at the threshold is toxic. A null or empty text gets the model's base score,
+    repeated rows share their fate, and without a toxic label nothing is dropped.
+    """
     return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines, and drop the documents that lose all of theirs."""
+    """Keep one of each group of similar lines, and drop the documents that lose all of theirs.
+
+    The first line under the smallest id stays, with null ids last. Null, empty and blank texts
+    stay as they are, and repeated rows do not remove each other's lines.
+    """
     return _recount(line_dedup.drop_duplicate_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest of each group of documents whose five-word shingles are 80% alike."""
+    """Keep the earliest of each group of documents whose five-word shingles are 80% alike.
+
+    Exactly 80% links. The smallest id stays, with null ids last, and of repeated rows one. A text
+    that is null or has no words is like no other, and stays.
+    """
     return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document comes once for each epoch that takes of it."""
+    """Bring the sources to their weights: a document comes once for each epoch that takes of it.
+
+    The null source is weighted last. A text that is null or has no words is never taken. Repeated
+    rows and null ids are mixed like any others, and hashes settle all ties, so reruns agree.
+    """
     return _recount(mixing.mixed_documents(docs, standard_mix(docs)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and a digest of what they decode to."""
+    """Each row's id, source and token ids, and a digest of what those decode to.
+
+    A null or empty text has no tokens, the leftmost of equal merges wins, and repeated rows stay.
+    Other columns are left out.
+    """
     texts = spread(docs.select("doc_id", "source", "text"))
     return bpe.round_trip(texts, standard_vocabulary()).select(
         "doc_id",
@@ -64,14 +88,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents``, writing each result as Parquet and reading it back.
 
     The results go to a folder per stage under ``output``, or to scratch space without one.
+    A stopped run is resumed by starting it again with the same ``output``: finished stages are
+    skipped, and an unfinished one is written again, to ``<stage>.2``, ``<stage>.3`` and so on.
     """
     docs = read_table(spark, sf_dir, "documents")
     output = output or scratch.new_location(spark, "pipeline")
     for name, stage in STAGES:
-        with scratch.scope(spark):
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+        folder = _finished_or_unused(spark, f"{output}/{name}")
+        if not filesystem.exists(spark, folder):
+            with scratch.scope(spark):
+                stage(spark, docs, sf_dir).write.option(_MARK_SUCCESS, True).parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
@@ -79,11 +106,19 @@ def main() -> None:
     """Run the pipeline on the folders named on the command line."""
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("dataset", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the result of each stage")
+    parser.add_argument("output", help="folder for the stages' results; name it again to resume")
     options = parser.parse_args()
     run(build_session(), options.dataset, options.output)
 
 
+def _finished_or_unused(spark: SparkSession, first_choice: str) -> str:
+    folder, attempt = first_choice, 1
+    while filesystem.exists(spark, folder) and not filesystem.exists(spark, f"{folder}/_SUCCESS"):
+        attempt += 1
+        folder = f"{first_choice}.{attempt}"
+    return folder
+
+
 def _recount(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
