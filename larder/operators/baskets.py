@@ -60,12 +60,17 @@ def winners(
     tie_break: str = "product_id",
 ) -> DataFrame:
     """Per group, ``tier`` and category, the offer with the extreme unit price and its line cost."""
+    entrants = with_merits(offers, tiers)
+    picks = first_per_key(entrants, [*by, "category_id", "tier"], ["merit", tie_break])
+    return picks.drop("merit").withColumn("line_cost", line_cost())
+
+
+def with_merits(offers: DataFrame, tiers: Sequence[str] = TIERS) -> DataFrame:
+    """Each offer once per ``tier``, with a ``merit`` that is least for that tier's winner."""
     if unknown := set(tiers) - set(TIERS):
         raise ValueError(f"unknown tiers {sorted(unknown)}; choose from {TIERS}")
     entrants = offers.withColumn("tier", F.explode(F.lit(list(tiers))))
-    merit = F.expr("if(tier = 'cheapest', unit_price, -unit_price)")
-    picks = first_per_key(entrants, [*by, "category_id", "tier"], [merit, tie_break])
-    return picks.withColumn("line_cost", line_cost())
+    return entrants.withColumn("merit", F.expr("if(tier = 'cheapest', unit_price, -unit_price)"))
 
 
 def cost_ranges(offers: DataFrame, by: Sequence[Column | str] = ("shop_id",)) -> DataFrame:

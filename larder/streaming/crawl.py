@@ -43,7 +43,8 @@ class CrawlSessions(StreamJob):
     """Each shop's runs of fetches with no pause above ``gap_seconds``, and their error counts.
 
     A batch recounts the bursts that it adds fetches to. It then joins each of its shops' bursts
-    again, from the first session that the new fetches could extend.
+    again, from the first session that the new fetches could extend. Sessions are filed by the day
+    on which they end, so the days before the batch's oldest fetch are never read.
     """
 
     def __init__(self, spark: SparkSession, location: str, gap_seconds: int = 300):
@@ -59,8 +60,9 @@ class CrawlSessions(StreamJob):
         self.bursts = KeyedTable(
             spark, f"{location}/bursts", burst, ["shop_id", "slot"], partition_by="day"
         )
+        session = f"{span}, failed bigint, end_day date"
         self.sessions = KeyedTable(
-            spark, f"{location}/sessions", f"{span}, failed bigint", ["shop_id", "started_at"]
+            spark, f"{location}/sessions", session, ["shop_id", "started_at"], "end_day"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -82,19 +84,21 @@ class CrawlSessions(StreamJob):
 
         touched = shops.select("shop_id")
         recent = self.bursts.read(touched, where=F.col("day") >= F.lit(first_day))
-        outdated = self.sessions.read(touched, where=day_of("started_at") >= F.lit(first_day))
+        outdated = self.sessions.read(touched, where=F.col("end_day") >= F.lit(first_day))
         sessions = crawl_activity.crawl_sessions(reopened(recent), self.gap_seconds)
+        sessions = sessions.withColumn("end_day", day_of("ended_at"))
         self.sessions.upsert(sessions, replacing=reopened(outdated))
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("end_day")
 
     def _reopened_since(self, batch: DataFrame) -> DataFrame:
         """Per shop, its first new fetch, or the start of the stored session that this joins."""
         firsts = batch.groupBy("shop_id").agg(F.min("fetched_at").alias("first_new"))
         within_reach = seconds_between("ended_at", "first_new") <= self.gap_seconds
         start = F.least("first_new", F.when(within_reach, F.col("started_at")))
-        stored = self.sessions.read(among=firsts.select("shop_id"))
+        (day,) = firsts.agg(F.date_sub(F.min(day_of("first_new")), 1)).first()
+        stored = self.sessions.read(firsts.select("shop_id"), where=F.col("end_day") >= F.lit(day))
         known = firsts.join(stored, "shop_id", "left")
         return known.groupBy("shop_id").agg(F.min(start).alias("since"))
 

@@ -26,6 +26,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, location: str):
         self.spark = apply_defaults(spark)
         self.location = str(location).rstrip("/")
+        self.checkpoint = f"{self.location}/checkpoint"
         self.locations = [self.location]
 
     def start(
@@ -48,7 +49,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.location}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(on_batch)
             .trigger(**trigger)
             .start()

@@ -15,12 +15,24 @@ from larder.sources import schemas
 from larder.sources.store import create_store
 from larder.sources.table import NumberedTable, Table
 from larder.streaming.job import StreamJob
+from larder.toolkit import filesystem
 from larder.toolkit.relational import first_per_key, number_rows, spread
 from larder.toolkit.scratch import materialize
 
+_ARRIVAL = ["landed_at", "record_id"]
+_NO_PRODUCT = -(2**63)
+
 
 class ProductLoad(StreamJob):
-    """Inserts the products of arriving feed records; ``set_aside`` keeps the unacceptable ones."""
+    """Inserts the products of arriving feed records; ``set_aside`` keeps the unacceptable ones.
+
+    Spark's keyed state knows who holds each name, so a batch does not search the store. Products
+    from other loads enter the state as claims when the stream starts. A batch notes up to which id
+    the state has seen the store, and looks only at the rows beyond that, normally none. The whole
+    store is searched only for a name whose holder a late record beats.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, location: str, store_location: str):
         super().__init__(spark, location)
@@ -32,14 +44,30 @@ class ProductLoad(StreamJob):
             spark, f"{location}/set_aside", refused, partition_by="month", sort_by=["shop_id"]
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        checked = with_faults(stream, self.store.categories.read(), F.col("price").isNotNull())
+        columns = [name for name in self.products.schema.names if name != "product_id"]
+        offers = checked.where("fault IS NULL").select(columns)
+        entries = offers.unionByName(self._claims(), allowMissingColumns=True).withColumns(
+            {"is_offer": F.col("product_id").isNull(), "batch_time": F.current_timestamp()}
+        )
+        # Nulls sort first, so nothing beats a row from another load, nor a copy its original.
+        first = F.struct(*_ARRIVAL, "is_offer", "batch_time", "category_id", *schemas.OFFER_DETAILS)
+        names = entries.groupBy(*PRODUCT_KEY).agg(
+            F.min(first).alias("first"),
+            F.max("product_id").alias("claim"),
+            F.expr("min(batch_time) != max(batch_time) AS met_before"),
+        )
+        wins = "first.is_offer AND first.batch_time = current_timestamp() AS wins"
+        touched = names.selectExpr(*PRODUCT_KEY, "first.*", "claim", "met_before", wins)
+        return touched.unionByName(checked.where("fault IS NOT NULL"), allowMissingColumns=True)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        checked = with_faults(batch, self.store.categories.read(), F.col("price").isNotNull())
-        accepted = checked.where("fault IS NULL")
-        faulty = checked.where("fault IS NOT NULL").withColumn("month", month_of("landed_at"))
-        arrival = ["landed_at", "record_id"]
+        batch = self.keep(batch)
+        faulty = batch.where("fault IS NOT NULL").withColumn("month", month_of("landed_at"))
         run_together(
             self.spark,
-            lambda: insert_first(self.products, accepted, PRODUCT_KEY, arrival),
+            lambda: self._insert(batch, batch_id),
             lambda: self.set_aside.append_missing(faulty, ["record_id"]),
         )
 
@@ -47,6 +75,36 @@ class ProductLoad(StreamJob):
         """The products that the stream inserted, each with the record it came from."""
         return self.products.read().where("record_id IS NOT NULL")
 
+    def _claims(self) -> DataFrame:
+        """A stream of the stored products that the state has not seen."""
+        unseen = F.col("product_id") > max(map(self._last_seen, (0, 1)))
+        claims = self.products.read().where(unseen).select(*PRODUCT_KEY, *_ARRIVAL, "product_id")
+        claims.write.parquet(f"{self.checkpoint}/claims", mode="append")
+        return self.spark.readStream.schema(claims.schema).parquet(f"{self.checkpoint}/claims")
+
+    def _insert(self, batch: DataFrame, batch_id: int) -> None:
+        beats = F.expr("wins AND (met_before OR claim IS NOT NULL)")
+        claimed, beaten = batch.agg(F.max("claim"), F.count_if(beats)).first()
+        seen = max(self._last_seen(batch_id - 1), _NO_PRODUCT if claimed is None else claimed)
+        stored = unseen = self.products.read().where(F.col("product_id") > seen)
+        if beaten:
+            holders = self.products.read(among=batch.where(beats).select(PRODUCT_KEY))
+            stored = unseen.unionByName(holders)
+        insert_first(self.products, batch.where("wins"), PRODUCT_KEY, _ARRIVAL, stored)
+        if unseen.isEmpty():
+            seen = self.products.highest_id()
+        # If this batch is a repeat, what its first attempt noted holds again.
+        seen = max(seen, self._last_seen(batch_id))
+        filesystem.write_number(self.spark, self._note(batch_id), seen)
+
+    def _last_seen(self, batch_id: int) -> int:
+        """The id up to which the state holds all stored products, once a batch is committed."""
+        noted = filesystem.read_number(self.spark, self._note(batch_id))
+        return _NO_PRODUCT if noted is None else noted
+
+    def _note(self, batch_id: int) -> str:
+        return f"{self.checkpoint}/last_seen_{batch_id % 2}"
+
 
 class RateLoad(StreamJob):
     """Inserts the rates of arriving payloads; ``set_aside`` lists those that do not load."""
@@ -79,19 +137,26 @@ class RateLoad(StreamJob):
 
 
 def insert_first(
-    table: NumberedTable, rows: DataFrame, key: Sequence[str], arrival: Sequence[str]
+    table: NumberedTable,
+    rows: DataFrame,
+    key: Sequence[str],
+    arrival: Sequence[str],
+    stored: DataFrame | None = None,
 ) -> None:
     """Store each key's first row by ``arrival``, whichever batch brings it.
 
     Streamed rows are stored with their ``arrival`` columns, which other readers of the table do
     not see and which are null in rows from other loads. Those rows never change. If files are
     read out of order a streamed row can be beaten. It is then corrected, and keeps its id.
+
+    The table is searched for the keys, unless all rows that may hold them are given as ``stored``.
     """
     turn, id_column = F.struct(*arrival), table.id_column
     firsts = materialize(first_per_key(rows, key, arrival), table.spark)
     # Nulls sort first, so nothing arrives before a row from another load.
     holder = F.min(F.struct(turn.alias("turn"), F.col(id_column).alias("id"))).alias("holder")
-    holders = table.read(among=firsts.select(*key)).groupBy(*key).agg(holder)
+    stored = table.read(among=firsts.select(*key)) if stored is None else stored
+    holders = stored.groupBy(*key).agg(holder)
     contenders = firsts.join(holders, list(key), "left")
     winners = contenders.where(F.col("holder").isNull() | (turn < F.col("holder.turn")))
     winners = number_rows(winners, arrival, id_column, after=table.highest_id())

@@ -12,10 +12,12 @@ from larder.operators import baskets
 from larder.operators.listings import LISTING, OBSERVATION, observe, priced_records, timelines
 from larder.sources.table import KeyedTable, Table
 from larder.streaming.job import StreamJob
-from larder.toolkit.relational import lookup
+from larder.toolkit.relational import lookup, top_per_key
 from larder.toolkit.sequences import previous
 
-_CONTENDER = [*LISTING, "record_id", "category", "price", "unit_price"]
+_LINE = ["shop_id", "category", "tier"]
+# A listing's claim to a line. The least one wins.
+_BID = "struct<merit: double, record_id: bigint, url: string>"
 
 
 class LatestPrices(StreamJob):
@@ -52,21 +54,26 @@ class LatestPrices(StreamJob):
 class LiveBasket(StreamJob):
     """Each shop's cheapest and dearest basket among the current records of its listings.
 
-    A winner that is repriced or withdrawn needs a runner-up, so all current records are stored.
-    Only such a winner's shelf is ranked again; elsewhere the batch competes with the winners.
+    A winner that is repriced or withdrawn needs a runner-up. So a line keeps up to ``shortlist``
+    ``leaders``, and as ``cutoff`` the best bid that it has let go: all better ones are among the
+    leaders. A batch competes with those alone. The stored listings are searched only for a line
+    that is left without a bid better than its cutoff.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, location: str, categories: DataFrame):
+    def __init__(
+        self, spark: SparkSession, location: str, categories: DataFrame, shortlist: int = 8
+    ):
         super().__init__(spark, location)
-        self.categories = categories
+        self.categories, self.shortlist = categories, shortlist
         listing = """shop_id bigint, url string, record_id bigint, category string, price double,
             unit_price double"""
-        line = """shop_id bigint, category string, tier string, record_id bigint, url string,
-            unit_price double, line_cost double, full_total double"""
+        line = f"""shop_id bigint, category string, tier string, record_id bigint, url string,
+            unit_price double, line_cost double, full_total double, leaders array<{_BID}>,
+            cutoff {_BID}"""
         self.listings = KeyedTable(spark, f"{location}/listings", listing, LISTING)
-        self.lines = KeyedTable(spark, f"{location}/baskets", line, ["shop_id", "category", "tier"])
+        self.lines = KeyedTable(spark, f"{location}/baskets", line, _LINE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         latest = _latest("category", "price", "unit_price").alias("latest")
@@ -78,20 +85,39 @@ class LiveBasket(StreamJob):
         self.listings.upsert(batch)
         shops = self.keep(batch.select("shop_id").distinct())
         before = self.keep(self.lines.read(among=shops))
-        holders = before.withColumn("price", F.col("unit_price")).select(_CONTENDER)
-        contenders = batch.select(_CONTENDER).union(holders.join(batch, LISTING, "left_anti"))
-        vacated = holders.join(batch, LISTING, "left_semi").select("shop_id", "category")
-        if not vacated.isEmpty():
-            ever_shelved = self.listings.changes.read(among=self.keep(vacated)).select(LISTING)
-            runners_up = self.listings.read(among=self.keep(ever_shelved))
-            contenders = contenders.union(runners_up.select(_CONTENDER))
-        competitors = baskets.usable_records(contenders, self.categories)
+        leaders = before.select(*_LINE, F.explode("leaders").alias("bid"))
+        standing = leaders.withColumn("url", F.col("bid.url")).join(batch, LISTING, "left_anti")
+        bids = self._bids(batch).unionByName(standing.drop("url"))
+        bids = bids.join(before.select(*_LINE, "cutoff"), _LINE, "left")
+        lines = self.keep(self._shortlists(bids.where("cutoff IS NULL OR bid < cutoff")))
+
+        exhausted = before.where("cutoff IS NOT NULL").join(lines, _LINE, "left_anti")
+        if not exhausted.isEmpty():
+            exhausted = self.keep(exhausted.select(_LINE))
+            bids = self._bids(self.listings.read(among=exhausted.select("shop_id")))
+            bids = bids.join(exhausted, _LINE).withColumn("cutoff", F.lit(None).cast(_BID))
+            lines = lines.union(self._shortlists(bids))
+
+        winners = lines.selectExpr("*", "inline(slice(leaders, 1, 1))")
+        priced = winners.withColumn("unit_price", F.abs("merit")).join(self.categories, "category")
+        costed = priced.withColumn("line_cost", F.expr("unit_price * required_qty"))
         total = F.sum("line_cost").over(Window.partitionBy("shop_id", "tier"))
-        lines = baskets.winners(competitors, tie_break="record_id").withColumn("full_total", total)
-        self.lines.upsert(lines, replacing=before)
+        self.lines.upsert(costed.withColumn("full_total", total), replacing=before)
 
     def result(self) -> DataFrame:
-        return self.lines.read()
+        return self.lines.read().drop("leaders", "cutoff")
+
+    def _bids(self, listings: DataFrame) -> DataFrame:
+        entrants = baskets.with_merits(baskets.usable_records(listings, self.categories))
+        return entrants.select(*_LINE, F.struct("merit", "record_id", "url").alias("bid"))
+
+    def _shortlists(self, bids: DataFrame) -> DataFrame:
+        best = top_per_key(bids, _LINE, ["bid"], self.shortlist + 1, "place")
+        leading = F.col("place") <= self.shortlist
+        return best.groupBy(*_LINE).agg(
+            F.sort_array(F.collect_list(F.when(leading, F.col("bid")))).alias("leaders"),
+            F.min(F.when(leading, F.col("cutoff")).otherwise(F.col("bid"))).alias("cutoff"),
+        )
 
 
 class WeeklyPrices(StreamJob):
