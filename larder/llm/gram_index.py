@@ -27,6 +27,8 @@ from larder.toolkit.relational import lookup, spread
 
 _START, _END = "\x02", "\x03"
 _SHORTEST_GRAM = 2
+# Spark's edit distance takes quadratic time, so it is not asked about longer words.
+_SHORT_WORD = 64
 
 
 class GramDictionary:
@@ -144,6 +146,7 @@ def _decompose(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
         "affected",
         "hash(left(word, shorter DIV 2)) AS head",
         "hash(right(word, (shorter + 1) DIV 2)) AS tail",
+        f"if(length(word) <= {_SHORT_WORD}, word, NULL) AS short_word",
     )
 
 
@@ -163,6 +166,7 @@ def _merge_lists(postings: DataFrame) -> DataFrame:
     """The ids of the entries on one list that share as many grams as both their bounds demand.
 
     An edit also leaves one half of a word as it was, which is cheaper to test and so comes first.
+    Short words need share only one gram, so their many candidates are weeded before any shuffle.
     """
     enough = """size(array_intersect(x.grams, y.grams))
         >= greatest(size(x.grams) - x.affected, size(y.grams) - y.affected)"""
@@ -174,6 +178,7 @@ def _merge_lists(postings: DataFrame) -> DataFrame:
         .join(lists.alias("y").hint("shuffle_merge"), "gram")
         .where("y.is_longer OR x.id < y.id")
         .where(f"if(x.head = y.head OR x.tail = y.tail, {enough}, false)")
+        .where("coalesce(levenshtein(x.short_word, y.short_word, 1), 1) = 1")
         .selectExpr("least(x.id, y.id) AS x", "greatest(x.id, y.id) AS y")
     )
 

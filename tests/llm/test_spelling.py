@@ -47,7 +47,7 @@ def as_words(spark, words):
 @given(st.lists(st.text("abc", max_size=12), min_size=1, max_size=12), st.integers(1, 4))
 def test_no_edit_affects_more_grams_than_the_bound_nor_all_of_them(words, threshold):
     marked = [f"\x02{word}\x03" for word in words]
-    spans = ((w, at, size) for w in marked for size in range(2, 8) for at in range(len(w) - size + 1))
+    spans = ((w, at, n) for w in marked for n in range(2, 8) for at in range(len(w) - n + 1))
     counts = Counter(word[at : at + size] for word, at, size in spans)
     dictionary = GramDictionary(gram for gram, n in counts.items() if n >= threshold)
     for other in edits(words[0], "abcd"):
@@ -66,7 +66,7 @@ def test_frequent_spellings_get_longer_grams(spark):
 @pytest.mark.parametrize("longest_list", [1, 12, 10_000])
 def test_near_pairs_are_all_found_however_many_lists_are_crowded(spark, longest_list):
     dice = random.Random(1)
-    words = {"".join(dice.choices("abé😀", [5, 3, 1, 1], k=dice.randint(0, 11))) for _ in range(2500)}
+    words = {"".join(dice.choices("abé😀", [5, 3, 1, 1], k=n % 12)) for n in range(2500)}
     expected = [(a, b) for a in words for b in edits(a, "abé😀") & words if a < b]
     found = gram_index.near_pairs(as_words(spark, [*words, "a", None]), longest_list=longest_list)
     assert_same_rows(found, expected)
