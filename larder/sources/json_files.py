@@ -68,7 +68,8 @@ def _find_cuts(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes))
     blocks = files.select("source", F.explode(starts).alias("start"))
     surveys = expand_in_tasks(blocks, lambda block: _survey(block, block_bytes), _SURVEY, tasks)
-    before = Window.partitionBy("source").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("source").orderBy("start")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     in_string = F.sum("quotes").over(before) % 2 == 1
     return (
         surveys.withColumn("view", F.when(in_string, F.col("inside")).otherwise(F.col("outside")))
@@ -79,7 +80,7 @@ def _find_cuts(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
 
 
 def _survey(block: dict, length: int) -> Iterator[dict]:
-    """A block's row for ``_find_cuts``. Files that cannot be cut are left for ``_read`` to report."""
+    """A block's row for ``_find_cuts``. A file that cannot be cut is left for ``_read``."""
     file_system, path = in_task(block["source"])
     start = block["start"]
     try:

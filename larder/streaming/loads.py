@@ -90,11 +90,12 @@ class ProductLoad(StreamJob):
         if beaten:
             holders = self.products.read(among=batch.where(beats).select(PRODUCT_KEY))
             stored = unseen.unionByName(holders)
-        insert_first(self.products, batch.where("wins"), PRODUCT_KEY, _ARRIVAL, stored)
-        if unseen.isEmpty():
-            seen = self.products.highest_id()
+        (beyond,) = unseen.agg(F.max("product_id")).first()
+        highest = max(seen, beyond or 0)
+        offers = batch.where("wins")
+        highest = insert_first(self.products, offers, PRODUCT_KEY, _ARRIVAL, stored, highest)
         # If this batch is a repeat, what its first attempt noted holds again.
-        seen = max(seen, self._last_seen(batch_id))
+        seen = max(highest if beyond is None else seen, self._last_seen(batch_id))
         filesystem.write_number(self.spark, self._note(batch_id), seen)
 
     def _last_seen(self, batch_id: int) -> int:
@@ -142,14 +143,16 @@ def insert_first(
     key: Sequence[str],
     arrival: Sequence[str],
     stored: DataFrame | None = None,
-) -> None:
+    highest_id: int | None = None,
+) -> int:
     """Store each key's first row by ``arrival``, whichever batch brings it.
 
     Streamed rows are stored with their ``arrival`` columns, which other readers of the table do
     not see and which are null in rows from other loads. Those rows never change. If files are
     read out of order a streamed row can be beaten. It is then corrected, and keeps its id.
 
-    The table is searched for the keys, unless all rows that may hold them are given as ``stored``.
+    The table is searched for the keys, unless all rows that may hold them are given as ``stored``,
+    and likewise for its ``highest_id``. That id after the insert is returned.
     """
     turn, id_column = F.struct(*arrival), table.id_column
     firsts = materialize(first_per_key(rows, key, arrival), table.spark)
@@ -159,11 +162,15 @@ def insert_first(
     holders = stored.groupBy(*key).agg(holder)
     contenders = firsts.join(holders, list(key), "left")
     winners = contenders.where(F.col("holder").isNull() | (turn < F.col("holder.turn")))
-    winners = number_rows(winners, arrival, id_column, after=table.highest_id())
+    highest_id = table.highest_id() if highest_id is None else highest_id
+    winners = number_rows(winners, arrival, id_column, after=highest_id)
 
-    total, beaten = winners.agg(F.count("*"), F.count("holder")).first()
+    new_id = F.when(F.col("holder").isNull(), F.col(id_column))
+    last_id, beaten = winners.agg(F.max(new_id), F.count("holder")).first()
     if beaten:
         corrections = winners.where("holder IS NOT NULL").withColumn(id_column, F.col("holder.id"))
         table.corrections.upsert(corrections)
-    if total > beaten:
-        table.append(winners.where("holder IS NULL"))
+    if last_id is None:
+        return highest_id
+    table.append(winners.where("holder IS NULL"))
+    return last_id
