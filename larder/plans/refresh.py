@@ -8,6 +8,7 @@ from larder.operators.rate_loading import DEFAULT_PERIOD, Period
 from larder.plans.loads import LoadReport, load_feed_files, load_rates
 from larder.plans.reports import Renewal, open_store, read_basis, renew_reports
 from larder.session import run_together
+from larder.sources.store import create_store
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,10 @@ def refresh_reports(
     """
     spark = shops.sparkSession
     # A mistyped location fails here, before anything is loaded.
-    store = open_store(spark, store_location)
+    open_store(spark, store_location)
     read_basis(spark, report_location)
+    # Each load would make whatever the store lacks, and they must not both try.
+    store = create_store(spark, store_location)
     products, rates = run_together(
         spark,
         lambda: load_feed_files(feed_files, store.location),

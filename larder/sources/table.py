@@ -134,7 +134,7 @@ class Table:
 
     def commits(self) -> list[tuple[int, str]]:
         """The number and folder of every write that is on disk, current or not, oldest first."""
-        names = filesystem.children(self.spark, self.location)
+        names = filesystem.children(self.spark, self.location, f"{_PREFIX}*")
         return [(_number(n), f"{self.location}/{n}") for n in names if _COMMIT.fullmatch(n)]
 
     def look_up(self, number: int) -> tuple[str | None, int]:

@@ -50,12 +50,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def children(spark: SparkSession, location: str, folders_only: bool = False) -> list[str]:
-    """The sorted names inside a folder; none if it is absent."""
+def children(
+    spark: SparkSession, location: str, pattern: str = "*", folders_only: bool = False
+) -> list[str]:
+    """The sorted names inside a folder that match a glob pattern; none if it is absent."""
     file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return []
-    entries = file_system.listStatus(path)
+    matching = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    entries = file_system.listStatus(path, matching)
     return sorted(e.getPath().getName() for e in entries if not folders_only or e.isDirectory())
 
 
