@@ -27,9 +27,9 @@ class ProductLoad(StreamJob):
     """Inserts the products of arriving feed records; ``set_aside`` keeps the unacceptable ones.
 
     Spark's keyed state knows who holds each name, so a batch does not search the store. Products
-    from other loads enter the state as claims when the stream starts. A batch notes up to which id
-    the state has seen the store, and looks only at the rows beyond that, normally none. The whole
-    store is searched only for a name whose holder a late record beats.
+    from other loads are sent to the state once, as claims. A batch notes up to which id the state
+    has seen the store, and looks only at the rows beyond that, normally none. The whole store is
+    searched only for a name whose holder a late record beats.
     """
 
     output_mode = "update"
@@ -39,6 +39,7 @@ class ProductLoad(StreamJob):
         self.store = create_store(spark, store_location)
         self.products = self.store.products.widened("landed_at timestamp_ntz, record_id bigint")
         self.locations.append(self.products.location)
+        self._claimed_up_to = _NO_PRODUCT
         refused = f"{schemas.FEED_RECORDS}, fault string, month date"
         self.set_aside = Table(
             spark, f"{location}/set_aside", refused, partition_by="month", sort_by=["shop_id"]
@@ -77,10 +78,18 @@ class ProductLoad(StreamJob):
 
     def _claims(self) -> DataFrame:
         """A stream of the stored products that the state has not seen."""
-        unseen = F.col("product_id") > max(map(self._last_seen, (0, 1)))
-        claims = self.products.read().where(unseen).select(*PRODUCT_KEY, *_ARRIVAL, "product_id")
-        claims.write.parquet(f"{self.checkpoint}/claims", mode="append")
-        return self.spark.readStream.schema(claims.schema).parquet(f"{self.checkpoint}/claims")
+        self._claimed_up_to = max(map(self._last_seen, (0, 1)))
+        schema = self._send_claims().schema
+        # A pattern may match nothing yet, while a plain path would have to exist.
+        return self.spark.readStream.schema(schema).parquet(f"{self.checkpoint}/{{claims}}")
+
+    def _send_claims(self) -> DataFrame:
+        unsent = self.products.read().where(F.col("product_id") > self._claimed_up_to)
+        claims = unsent.select(*PRODUCT_KEY, *_ARRIVAL, "product_id")
+        if (highest := claims.agg(F.max("product_id")).first()[0]) is not None:
+            claims.write.parquet(f"{self.checkpoint}/claims", mode="append")
+            self._claimed_up_to = highest
+        return claims
 
     def _insert(self, batch: DataFrame, batch_id: int) -> None:
         beats = F.expr("wins AND (met_before OR claim IS NOT NULL)")
@@ -94,8 +103,12 @@ class ProductLoad(StreamJob):
         highest = max(seen, beyond or 0)
         offers = batch.where("wins")
         highest = insert_first(self.products, offers, PRODUCT_KEY, _ARRIVAL, stored, highest)
+        if beyond is None:
+            seen = self._claimed_up_to = highest
+        else:
+            self._send_claims()
         # If this batch is a repeat, what its first attempt noted holds again.
-        seen = max(highest if beyond is None else seen, self._last_seen(batch_id))
+        seen = max(seen, self._last_seen(batch_id))
         filesystem.write_number(self.spark, self._note(batch_id), seen)
 
     def _last_seen(self, batch_id: int) -> int:

@@ -61,7 +61,9 @@ def test_a_load_between_the_batches_of_a_running_stream_keeps_its_names(spark, t
 
     with mock.patch.object(job, "apply", load_then_apply):
         deliver(job, "feed_records", records(1, {"A": 1, "B": 1}, shops=[1]))
-    assert_same_rows(job.store.products.read().select("name", "price"), [("A", 0.0), ("B", 1.0)])
+    deliver(job, "feed_records", records(2, {"A": 2, "B": 2, "C": 2}, shops=[1]))
+    stored = job.store.products.read().select("product_id", "name", "price")
+    assert_same_rows(stored, [(1, "A", 0.0), (2, "B", 1.0), (3, "C", 2.0)])
 
 
 def test_listings_are_searched_only_when_a_shortlist_runs_out(spark, tmp_path):
