@@ -7,14 +7,14 @@ through the same bands, the same exact check and the same components as the para
 Texts have too many windows of words to make a unit of each. So of the overlapping windows in each
 stretch of text, that with the least hash is chosen (winnowing; see Schleimer, Wilkerson and Aiken,
 SIGMOD 2003), and it becomes a unit if it also stands somewhere else than in copies of its
-paragraphs.
+paragraphs. Where such windows are repeats, only enough of them are taken to cover the same text.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.common.arrays import (
@@ -61,16 +61,17 @@ def dedup_paragraphs(
     is cut out but for up to a fifth of that many words at either end. Passages a fifth shorter may
     go too. Pass None to remove only whole paragraphs.
 
-    ``removed`` lists the spans, which may overlap, by ``start`` and ``end`` in bytes, with the
-    ``doc_id`` of the original in ``kept_in``. A null or empty text is unchanged. Repeated rows are
-    one document and get the same result; null ids come last. Other columns pass through.
+    ``removed`` lists the spans by ``start`` and ``end`` in bytes, with the ``doc_id`` of the
+    earliest original in ``kept_in``. A null or empty text is unchanged. Repeated rows are one
+    document and get the same result; null ids come last. Other columns pass through.
     """
     if not separator.encode().isspace():
         raise ValueError("paragraphs must be separated by white space")
     units, passages = Units(separator, word_shingles, shingle_words), None
     if passage_words:
         passages = checkpoint(_travelling_passages(keyed_texts(documents), units, passage_words))
-    rows = with_spans(documents, duplicate_units(documents, units, threshold, recall, passages))
+    spans = duplicate_units(documents, units, threshold, recall, passages)
+    rows = with_spans(documents, _merge_overlapping(spans))
     return unwrap(rows, {"text": remaining_text(separator), "removed": F.col("spans")})
 
 
@@ -114,6 +115,7 @@ def _travelling_passages(texts: DataFrame, units: Units, passage_words: int) ->
             found = {name: np.tile(values, 2) for name, values in place.items()}
             found["key"] = np.concatenate([keys, mix(combine(combine(keys, before), around))])
             found["length"][len(keys) :] = 0
+            found["mark"] = np.asarray(batch["id"][part])[found["owner"]]
             yield batch.select(KEY)[part], found
 
     def conclude(owners: pa.Table, found: Found) -> pa.Table:
@@ -122,12 +124,39 @@ def _travelling_passages(texts: DataFrame, units: Units, passage_words: int) ->
         firsts, keys = runs(found["owner"][order], found["start"][order])
         placed, bare = order[firsts], order[firsts + keys - 1]
         bare = bare[(keys == 1) | (found["count"][placed] < found["count"][bare])]
-        start = found["start"][bare].astype(np.int64)
-        return pa.table(
-            {name: owners[name].take(found["owner"][bare]) for name in KEY}
-            | {"start": start, "end": start + found["length"][bare]}
+        owner, start, length, code, mark = (
+            found[name][bare].astype(np.int64) for name in "owner start length code mark".split()
         )
+        by_code, taken = np.lexsort((start, code, owner)), np.zeros(len(bare), bool)
+        taken[by_code[runs(owner[by_code], code[by_code])[0]]] = True
+        taken &= mark == np.asarray(owners["id"])[owner]
+        repeats, begin = np.flatnonzero(~taken), owner << 32 | start
+        taken[repeats[_fewest_covering(begin[repeats], (begin + length)[repeats])]] = True
+        spans = {name: owners[name].take(owner) for name in KEY}
+        return pa.table(spans | {"start": start, "end": start + length}).filter(taken)
 
     expected = 4 * total_bytes(texts, "text") // (BYTES_PER_WORD * (passage_words // 5 + 2))
     schema = "id long, version long, start long, end long"
     return find_repeats(spread(texts), KEY, expected, extract, conclude, schema)
+
+
+def _fewest_covering(starts: np.ndarray, ends: np.ndarray) -> list[int]:
+    """The places of the fewest spans that cover what all do. Starts and ends must both rise."""
+    furthest, chosen, at = np.searchsorted(starts, ends, "right") - 1, [], 0
+    while at < len(starts):
+        chosen.append(at)
+        at = max(furthest[at], at + 1)
+    return chosen
+
+
+def _merge_overlapping(spans: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*KEY).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.distinct()
+        .withColumn("opens", F.col("start") >= reached)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy(*KEY, "run")
+        .agg(*map(F.expr, ["min(start) AS start", "max(end) AS end", "min(kept_in) AS kept_in"]))
+        .drop("run")
+    )

@@ -44,6 +44,20 @@ def links(sets: list[frozenset], threshold: float) -> dict[tuple[int, int], Frac
     return {pair: value for pair, value in similar.items() if value >= Fraction(str(threshold))}
 
 
+def links_by_rare_elements(sets: list[frozenset], threshold: float) -> list[tuple[int, int]]:
+    """The pairs of ``links``, for more sets: two that link share one of the rarest in each."""
+    counts, holders = Counter(each for elements in sets for each in elements), defaultdict(set)
+    found, threshold = [], Fraction(str(threshold))
+    for b, own in enumerate(sets):
+        ordered = sorted(own, key=lambda element: (counts[element], element))
+        rarest = [holders[element] for element in ordered[: int(len(own) * (1 - threshold)) + 1]]
+        earlier = set().union(*rarest)
+        found += [(a, b) for a in earlier if len(sets[a] & own) >= threshold * len(sets[a] | own)]
+        for places in rarest:
+            places.add(b)
+    return found
+
+
 def lowest_linked(count: int, pairs) -> list[int]:
     """For each of ``count`` places, the lowest that the pairs connect it with."""
     parent = list(range(count))
@@ -59,12 +73,12 @@ def lowest_linked(count: int, pairs) -> list[int]:
     return list(map(find, range(count)))
 
 
-def without_similar_lines(rows, shingle, threshold: float) -> list[tuple]:
+def without_similar_lines(rows, shingle, threshold: float, link=links) -> list[tuple]:
     """Each row's id and text, where only the first line of each linked group stays."""
     lines = [(row, line) for row in in_order(rows) for line in (row[1] or "").split("\n")]
     sets = [shingle(line) for _, line in lines]
     kept = defaultdict(list)
-    for place, lowest in enumerate(lowest_linked(len(lines), links(sets, threshold))):
+    for place, lowest in enumerate(lowest_linked(len(lines), link(sets, threshold))):
         if lowest == place:
             kept[lines[place][0]].append(lines[place][1])
     return [(row[0], None if row[1] is None else "\n".join(kept[row])) for row in rows]

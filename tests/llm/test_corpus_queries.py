@@ -15,7 +15,7 @@ from tests.conftest import CLUSTER_LIKE
 from tests.llm import corpora, plain
 from tests.llm.corpora import frame, read_rows
 from tests.llm.plain import sha256
-from tests.llm.test_minhash_dedup import without_similar_units
+from tests.llm.test_minhash_dedup import line_set, without_similar_units
 from tests.llm.test_mixing import expected_targets
 from tests.llm.test_neighbours import brute_force
 from tests.llm.test_quality import COUNTS, expected_counts, expected_verdict
@@ -86,6 +86,8 @@ def test_no_line_is_left_twice(spark, sample_folder, texts):
     after = Counter(line for row in rows for line in row.text.split("\n") if line.strip())
     assert set(after.values()) == {1} and 0.9 * len(before) < len(after) < len(before)
     assert before.total() - after.total() == sum(row.n_removed_lines for row in rows)
+    expected = plain.without_similar_lines(texts, line_set, 0.8, plain.links_by_rare_elements)
+    assert_same_rows((row[:2] for row in rows), expected)
 
 
 def test_neighbours_reach_the_recall(spark, data_root):

@@ -26,7 +26,7 @@ def paragraph_set(paragraph):
     return plain.word_set(paragraph, 5)
 
 
-def travelling_passages(documents):
+def travelling_passages(documents, ids):
     """The winnowed windows whose words stand in different paragraphs, or at different places."""
     found = defaultdict(list)
     for number, content in enumerate(documents):
@@ -44,14 +44,25 @@ def travelling_passages(documents):
         return tuple(tuple(line.lower().split()) for line in lines)
 
     repeated = [uses for uses in found.values() if len(uses) > 1]
-    return [span for uses in repeated if len({setting(*use) for use in uses}) > 1 for span in uses]
+    originals, repeats = [], []
+    for uses in (uses for uses in repeated if len({setting(*use) for use in uses}) > 1):
+        firsts = {use[0]: use for use in reversed(uses) if ids[use[0]] == ids[uses[0][0]]}
+        originals += firsts.values()
+        repeats += set(uses) - set(firsts.values())
+
+    covering = []
+    for number, start, end in sorted(repeats):
+        if len(covering) > 1 and covering[-2][0] == number and covering[-2][2] >= start:
+            covering.pop()
+        covering.append((number, start, end))
+    return originals + covering
 
 
 def without_similar_units(rows):
     """Each row's id and text after comparing all pairs of paragraphs and passages."""
     order = plain.in_order(rows)
     documents = [(text or "").encode() for _, text in order]
-    units = [(*span, 0) for span in travelling_passages(documents)]
+    units = [(*span, 0) for span in travelling_passages(documents, [n for n, _ in order])]
     for number, content in enumerate(documents):
         units += [(number, *match.span(), 1) for match in re.finditer(rb"[^\n]+", content)]
     sets = {unit: paragraph_set(documents[unit[0]][unit[1] : unit[2]].decode()) for unit in units}
@@ -119,6 +130,7 @@ def test_short_paragraphs_and_passages_go_as_by_comparing_all_pairs(spark):
     twice = " ".join([text("c", 30), passage, text("d", 30), passage])
     rows = [(2001, short), (2002, short), (2003, twice), (2004, pasted), (2004, pasted)]
     rows += [(2005, long), (None, f"é {long[5000:9000]}\n{passage} z"), *mixed_rows()]
+    rows += [(2006, f"{text('e', 80)} {'to and fro ' * 100}{text('f', 80)}")]
     found = dedup_paragraphs(frame(spark, rows), recall=SURE).select("doc_id", "text").collect()
     assert_same_rows(found, without_similar_units(rows))
     rests = dict(found)
