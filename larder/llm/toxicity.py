@@ -248,12 +248,24 @@ def _learn_alone(shard: pa.Table, learner: Ftrl) -> pa.Table:
     features, scales = features[able], scales[able]
     at, coordinates = _FeatureFinder(features).locate(hashes)
     lists = to_lists(coordinates.astype(np.int32), np.diff(np.searchsorted(at, offsets_of(counts))))
+    examples = _with_blanks(pa.table({"label": labels, "coordinates": lists}), len(features) - 1)
     state = np.zeros((2, len(features)))
     for _ in range(learner.epochs):
-        learner.learn(*state, scales, pa.table({"label": labels, "coordinates": lists}))
+        learner.learn(*state, scales, examples)
     return pa.table({"feature": features[:-1][learner.weights(*state)[:-1] != 0]})
 
 
+def _with_blanks(examples: pa.Table, intercept: int) -> pa.Table:
+    """Follow each toxic example by a clean one without words.
+
+    Else a text could count as toxic merely for lacking what the clean ones share, such as a footer.
+    """
+    blank = pa.table({"label": [0], "coordinates": [[intercept]]}, examples.schema)
+    after_toxic = np.flatnonzero(examples["label"]) + 1
+    order = np.insert(np.arange(len(examples)), after_toxic, len(examples))
+    return pa.concat_tables([examples, blank]).take(order)
+
+
 def _encode(examples: DataFrame, features: np.ndarray) -> DataFrame:
     """Replace each text by the ``coordinates`` of its features. The last is the intercept's.
 
@@ -315,7 +327,8 @@ def _fit(examples: DataFrame, size: int, learner: Ftrl) -> np.ndarray:
         def learn(shard: pa.Table) -> pa.Table:
             before, known_scales = shared.value
             after = before.copy()
-            learner.learn(*after, known_scales, _decode(shard.sort_by("turn")))
+            in_turn = _with_blanks(_decode(shard.sort_by("turn")), size - 1)
+            learner.learn(*after, known_scales, in_turn)
             at = np.flatnonzero((after != before).any(axis=0))
             return pa.table([at, *(after - before)[:, at]], ["at", "z", "n"])
 
