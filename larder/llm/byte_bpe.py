@@ -18,9 +18,8 @@ import base64
 import math
 import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -28,6 +27,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex
@@ -42,7 +42,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _NO_TOKEN = -1
 _PORTION_BYTES = 1 << 21
-_REMEMBERED_PAIRS, _REMEMBERED_CHUNKS, _LONGEST_REMEMBERED = 1 << 17, 1 << 18, 48
+_REMEMBERED_PAIRS, _REMEMBERED_CHUNKS, _LONGEST_REMEMBERED = 1 << 19, 1 << 19, 48
 _ENDS_OF_SPACES = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
 # No piece runs on from a visible character into a space, or from a letter into punctuation.
 _CHUNK_BORDERS = [
@@ -89,8 +89,8 @@ def encode(documents: DataFrame, vocabulary: RankedTokens) -> DataFrame:
     shared = _broadcast(documents, vocabulary)
 
     @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_TextEncoder(*shared.value).encode, batches)
+    def token_ids(texts: pa.Array) -> pa.Array:
+        return _Codec.of(shared).encode(texts)
 
     # Exploding keeps Spark from encoding a second time for a Python function that reads the ids.
     return documents.withColumn("token_ids", F.explode(F.array(token_ids(whole_text()))))
@@ -105,8 +105,8 @@ def decode(rows: DataFrame, vocabulary: RankedTokens) -> DataFrame:
     shared = _broadcast(rows, vocabulary)
 
     @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_Decoder(shared.value[0]).decode, batches)
+    def decoded(token_ids: pa.Array) -> pa.Array:
+        return _Codec.of(shared).decode(token_ids)
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
@@ -116,10 +116,10 @@ def round_trip(documents: DataFrame, vocabulary: RankedTokens) -> DataFrame:
     shared = _broadcast(documents, vocabulary)
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
-    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, decoder = _TextEncoder(*shared.value), _Decoder(shared.value[0])
-        for ids in map(encoder.encode, batches):
-            yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["token_ids", "decoded"])
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        codec = _Codec.of(shared)
+        ids = codec.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
 
     both = there_and_back(whole_text())
     return documents.withColumns({"token_ids": both.token_ids, "decoded": both.decoded})
@@ -136,13 +136,13 @@ class Backtracker:
         for spelling, rank in self._ranks.items():
             self._automaton.add_word(spelling, rank)
         self._automaton.make_automaton()
-        self._shorter = cache(self._longest_proper_prefix)
-        self._history = cache(self._replay_merges)
-        self.compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._shorter = _Memo(self._longest_proper_prefix, len(tokens))
+        self._history = _Memo(self._replay_merges, len(tokens))
+        self.compatible = _Memo(self._stay_apart, _REMEMBERED_PAIRS)
 
     def encode(self, piece: bytes) -> list[int]:
         """The tokens of a non-empty piece. A piece that is a token is that token."""
-        text, lengths = piece.decode("latin-1"), self._lengths
+        text, lengths, compatible = piece.decode("latin-1"), self._lengths, self.compatible
         if text in self._ranks:
             return [self._ranks[text]]
         # Matches come in order of their ends, so the last one from each start is its longest.
@@ -152,14 +152,14 @@ class Backtracker:
 
         taken, place, token = [_NO_TOKEN], 0, longest[0]
         while True:
-            if self.compatible(taken[-1], token):
+            if compatible[taken[-1] << 32 | token]:
                 taken.append(token)
                 place += lengths[token]
                 if place == len(text):
                     return taken[1:]
                 token = longest[place]
             else:
-                while (token := self._shorter(token)) == _NO_TOKEN:
+                while (token := self._shorter[token]) == _NO_TOKEN:
                     token = taken.pop()
                     place -= lengths[token]
 
@@ -180,14 +180,15 @@ class Backtracker:
             at = ranks.index(rank)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging can make ``right``, and beside ``left`` never joins parts of the two."""
-        after = self._history(right)
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether merging can make the right token, and beside the left never joins their parts."""
+        left, right = divmod(pair, 1 << 32)
+        after = self._history[right]
         if after[-1][1] != self._spellings[right]:
             return False
         if left == _NO_TOKEN:
             return True
-        before, left_step, right_step = self._history(left), 0, 0
+        before, left_step, right_step = self._history[left], 0, 0
         while True:
             (left_rank, _, end), (right_rank, start, _) = before[left_step], after[right_step]
             across = self._ranks.get(end + start, math.inf)
@@ -201,18 +202,48 @@ class Backtracker:
                 right_step += 1
 
 
-class _TextEncoder:
+class _Memo(dict):
+    """The results of a function. When there are ``limit`` of them, the later half is forgotten."""
+
+    def __init__(self, function: Callable, limit: int):
+        super().__init__()
+        self._function, self._limit = function, limit
+
+    def __missing__(self, argument):
+        if len(self) >= self._limit:
+            for _ in range(len(self) // 2):
+                self.popitem()
+        result = self[argument] = self._function(argument)
+        return result
+
+
+class _Codec:
     """Cuts texts into chunks of about a word, and splits and encodes each distinct chunk once."""
 
     def __init__(self, tokens: tuple[bytes | None, ...], pattern: str):
-        self._backtracker = Backtracker(tokens)
+        self._backtracker, self._words_are_pieces = Backtracker(tokens), pattern == SPLIT_PATTERN
         self._matches = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
-        self._recall = lru_cache(_REMEMBERED_CHUNKS)(self._encode_chunk)
+        self._known = _Memo(self._encode_chunk, _REMEMBERED_CHUNKS)
+        # One more entry, without bytes, stands for every unknown id.
+        self._spellings = pa.array([*tokens, None], pa.binary()).fill_null(b"")
+
+    @classmethod
+    def of(cls, shared: Broadcast) -> "_Codec":
+        """The worker's codec, which lasts as long as it holds the broadcast, from task to task."""
+        if "codec" not in shared.value:
+            shared.value["codec"] = cls(**shared.value)
+        return shared.value["codec"]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of token ids for each text."""
         return in_portions(self._encode_portion, texts, limit=_PORTION_BYTES)
 
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        (ids, counts), unknown = flat_lists(token_ids), len(self._spellings) - 1
+        places = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
+        return pc.binary_join(to_lists(self._spellings.take(places), counts), b"")
+
     def _encode_portion(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
         is_border = np.zeros(len(data) + 1, bool)
@@ -222,7 +253,7 @@ class _TextEncoder:
         borders = np.flatnonzero(is_border)
         chunks = to_binaries(data, np.diff(borders)).dictionary_encode()
         packed = [
-            self._recall(chunk) if len(chunk) <= _LONGEST_REMEMBERED else self._encode_chunk(chunk)
+            self._known[chunk] if len(chunk) <= _LONGEST_REMEMBERED else self._encode_chunk(chunk)
             for chunk in np.asarray(chunks.dictionary)
         ]
         ids, chunk_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(chunks.indices))
@@ -230,25 +261,12 @@ class _TextEncoder:
         return to_lists(ids.view(np.int32), np.diff(text_offsets))
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        ids = array("i")
-        for piece, _ in self._matches(chunk.decode(errors="replace")):
-            ids.extend(self._backtracker.encode(piece.encode()))
-        return ids.tobytes()
-
-
-class _Decoder:
-    """Joins the bytes of tokens. One more entry, without bytes, stands for every unknown id."""
-
-    def __init__(self, tokens: tuple[bytes | None, ...]):
-        self._tokens = pa.array([*tokens, None], pa.binary()).fill_null(b"")
-
-    def decode(self, token_ids: pa.Array) -> pa.Array:
-        """The bytes of each list of ids."""
-        (ids, counts), unknown = flat_lists(token_ids), len(self._tokens) - 1
-        places = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
-        return pc.binary_join(to_lists(self._tokens.take(places), counts), b"")
+        text = chunk.decode(errors="replace")
+        if self._words_are_pieces and text.removeprefix(" ").isalpha():
+            return array("i", self._backtracker.encode(chunk)).tobytes()
+        pieces = (piece.encode() for piece, _ in self._matches(text))
+        return b"".join(array("i", self._backtracker.encode(piece)) for piece in pieces)
 
 
-def _broadcast(rows: DataFrame, vocabulary: RankedTokens):
-    context = prepare(rows.sparkSession).sparkContext
-    return context.broadcast((vocabulary.tokens, vocabulary.pattern))
+def _broadcast(rows: DataFrame, vocabulary: RankedTokens) -> Broadcast:
+    return prepare(rows.sparkSession).sparkContext.broadcast(vars(vocabulary))
