@@ -4,7 +4,7 @@ A file that opens with ``{`` is JSON Lines and is cut at line feeds. One that op
 array and is cut at the commas between its elements. A task that starts in mid-file cannot tell
 those from commas inside strings or nested values, so cuts are found in two steps:
 
-1. Every block of the file is surveyed under both assumptions, that it starts outside a string and
+1. Every block of the file is outlined under both assumptions, that it starts outside a string and
    inside one: how the nesting changes over it, and where its least nested comma is.
 2. Running sums over these few numbers tell which assumption holds and how deep each block starts.
 
@@ -37,7 +37,7 @@ _WHITE_SPACE = b" \t\r\n"
 _NO_ELEMENTS = re.compile(rb"[ \t\r\n]*\[[ \t\r\n]*\]")
 _SYNTAX = bytes(byte in b'"[]{},' for byte in range(256))
 _VIEW = "struct<rise: bigint, cut: bigint, depth: bigint>"
-_SURVEY = f"source string, start bigint, quotes bigint, outside {_VIEW}, inside {_VIEW}"
+_OUTLINE = f"source string, start bigint, quotes bigint, outside {_VIEW}, inside {_VIEW}"
 
 
 def read_parts(files: DataFrame, part_bytes: int | None = PART_BYTES) -> DataFrame:
@@ -67,19 +67,19 @@ def _find_cuts(files: DataFrame, block_bytes: int, tasks: int) -> DataFrame:
     """The offset, as ``part``, of the first separator of records in every block but the first."""
     starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes))
     blocks = files.select("source", F.explode(starts).alias("start"))
-    surveys = expand_in_tasks(blocks, lambda block: _survey(block, block_bytes), _SURVEY, tasks)
+    outlines = expand_in_tasks(blocks, lambda block: _outline(block, block_bytes), _OUTLINE, tasks)
     in_order = Window.partitionBy("source").orderBy("start")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     in_string = F.sum("quotes").over(before) % 2 == 1
     return (
-        surveys.withColumn("view", F.when(in_string, F.col("inside")).otherwise(F.col("outside")))
+        outlines.withColumn("view", F.when(in_string, F.col("inside")).otherwise(F.col("outside")))
         .withColumn("depth", F.sum("view.rise").over(before) + F.col("view.depth"))
         .where("depth = 1")
         .select("source", F.col("view.cut").alias("part"))
     )
 
 
-def _survey(block: dict, length: int) -> Iterator[dict]:
+def _outline(block: dict, length: int) -> Iterator[dict]:
     """A block's row for ``_find_cuts``. A file that cannot be cut is left for ``_read``."""
     file_system, path = in_task(block["source"])
     start = block["start"]
@@ -93,24 +93,24 @@ def _survey(block: dict, length: int) -> Iterator[dict]:
         at = content.find(b"\n")
         yield block | {"outside": {"rise": 0, "cut": start + at, "depth": int(at >= 0)}}
     elif opening == b"[":
-        yield block | _survey_array(b" " + content[1:] if escaped else content, start)
+        yield block | _outline_array(b" " + content[1:] if escaped else content, start)
 
 
-def _survey_array(content: bytes, start: int) -> dict:
+def _outline_array(content: bytes, start: int) -> dict:
     unescaped = content.replace(b"\\\\", b"  ").replace(b'\\"', b"  ")
     places = np.flatnonzero(np.frombuffer(unescaped.translate(_SYNTAX), bool))
     signs = np.frombuffer(unescaped, np.uint8)[places]
     steps = np.isin(signs, list(b"[{")).astype(np.int64) - np.isin(signs, list(b"]}"))
     is_quote = signs == ord('"')
-    survey = {"quotes": int(is_quote.sum())}
+    outline = {"quotes": int(is_quote.sum())}
     for parity, view in enumerate(["outside", "inside"]):
         counts = np.cumsum(is_quote) % 2 == parity
         depths, commas = np.cumsum(steps * counts), np.flatnonzero(counts & (signs == ord(",")))
-        survey[view] = {"rise": int(steps[counts].sum())}
+        outline[view] = {"rise": int(steps[counts].sum())}
         if len(commas):
             best = commas[np.argmin(depths[commas])]
-            survey[view] |= {"cut": start + int(places[best]), "depth": int(depths[best])}
-    return survey
+            outline[view] |= {"cut": start + int(places[best]), "depth": int(depths[best])}
+    return outline
 
 
 def _opening(file: pa.NativeFile) -> bytes:
