@@ -52,7 +52,7 @@ class Mix:
         first = F.greatest(block_start, F.lit(0))
         end = F.least(block_start + F.col("words"), "size")
         return (
-            spread.join(self.slots, ["stream", "block"])
+            spread.join(self.slots.hint("shuffle_merge"), ["stream", "block"])
             .withColumns({"first_word": first, "n_words": end - first})
             .where("n_words > 0")
         )
@@ -61,8 +61,8 @@ class Mix:
         """Each input row's size, its source's size and target, and the words ``taken`` of it."""
         place = ["stream", "offset", "size"]
         taken = self.pieces().groupBy(*place).agg(F.sum("n_words").alias("taken"))
-        rows = self.layout.join(taken, place, "left").join(self.sources, "stream")
-        return rows.selectExpr(
+        rows = self.layout.join(taken.hint("shuffle_merge"), place, "left")
+        return rows.join(self.sources, "stream").selectExpr(
             "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source"
         )
 
