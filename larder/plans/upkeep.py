Count an archive delivery once instead of rescanning it

Symptom: archive_feed_by_month scanned feed_records 14 times to store two deliveries.
Evidence: on 2.76 million records it read 42.2 million rows in 39 stages; the archive and the quarantine each rescanned a delivery for its size, its months, its ids and the bounds of a range shuffle.
Fix: one count by month now tells both tables which months to search and how many tasks each month needs; stored ids join the delivery's one shuffle, and are narrowed by a join first only when they far outnumber it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 578 -> 477 s, shuffle 2.72 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 3.49 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 109 MB; at 6 GB of input CPU 2241 -> 2033 s, shuffle 16.28 -> 16.16 GB, spill 0.00 -> 0.00 GB, read 44.06 -> 20.88 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 589 -> 452 s, shuffle 2.73 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 3.57 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 109 MB.

@@ -1,5 +1,6 @@
 """Tables kept from the history of scraped records: current prices, intervals and the archive."""
 
+from collections import Counter
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,15 +53,21 @@ class RecordArchive:
         self.quarantine = Table(spark, f"{location}/quarantine", refused, **layout)
 
     def deliver(self, records: DataFrame, categories: DataFrame) -> None:
-        """Add the records not stored yet. Only the months that they fall in are searched."""
+        """Add the records not stored yet. Only the months that they fall in are searched.
+
+        One count by month tells both tables what to search and how to divide their work.
+        """
         checked = with_faults(records, categories, is_positive("price")).withColumns(
             {"verdict": F.col("fault"), _MONTH: month_of("scraped_at")}
         )
         sound, faulty = checked.where("fault IS NULL"), checked.where("fault IS NOT NULL")
+        sound_counts, faulty_counts = Counter(), Counter()
+        for fault, month, count in checked.groupBy("fault", _MONTH).count().collect():
+            (faulty_counts if fault else sound_counts)[month] += count
         run_together(
             records.sparkSession,
-            lambda: self.archive.append_missing(sound, ["record_id"]),
-            lambda: self.quarantine.append_missing(faulty, ["record_id"]),
+            lambda: self.archive.append_missing(sound, ["record_id"], sound_counts),
+            lambda: self.quarantine.append_missing(faulty, ["record_id"], faulty_counts),
         )
 
     def compact(self, grace: timedelta = READERS_GRACE) -> list[Superseded]:

@@ -11,14 +11,14 @@ however many writes it has had, and a row is rewritten only a logarithmic number
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from larder.session import run_together
 from larder.toolkit import filesystem
@@ -36,6 +36,10 @@ _LAST_COMMIT = "_last_commit"
 _MERGED_AFTER = "_merged_after"
 _MOST_PRUNING_VALUES = 2000
 _ROWS_PER_TASK = 250_000
+# So many stored keys still weigh less in a shuffle than one whole row.
+_MOST_KEYS_PER_ROW = 10
+# Neighbouring ids go to one task in runs of this length, since their rows compress well together.
+_IDS_PER_RUN = 1024
 _MERGED_FILE_BYTES = 64 << 20
 _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -98,7 +102,8 @@ class Table:
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row for each key not yet stored. Rows with equal keys must be copies."""
-        return once_per_key(rows, key).join(self._held(rows, key), list(key), "left_anti")
+        held, _ = self._held(rows, key)
+        return once_per_key(rows, key).join(held, list(key), "left_anti")
 
     def create(self, rows: DataFrame | None = None) -> None:
         """Make the table, empty or with the given rows, unless it exists."""
@@ -114,9 +119,18 @@ class Table:
         self._merge_if_due(fold)
         return folder
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the ``missing`` rows. They are scanned several times, but shuffled only once."""
-        new = self._missing_in_ranges(rows, key) if self.partition_by else self.missing(rows, key)
+    def append_missing(
+        self, rows: DataFrame, key: Sequence[str], counts: Counter | None = None
+    ) -> None:
+        """Add the ``missing`` rows. They are scanned several times, but shuffled only once.
+
+        Given their ``counts`` in every partition, they are scanned once too, or twice if those
+        partitions hold far more rows already.
+        """
+        if self.partition_by:
+            new = self._missing_in_ranges(rows, key, counts)
+        else:
+            new = self.missing(rows, key)
         self._write(self._conform(new), "append")
         self._merge_if_due()
 
@@ -155,23 +169,39 @@ class Table:
     def _folder(self, number: int, kind: str) -> str:
         return f"{self.location}/{_PREFIX}{number:010d}-{kind}"
 
-    def _near(self, rows: DataFrame) -> DataFrame:
+    def _near(self, rows: DataFrame, counts: Counter | None = None) -> DataFrame:
         """The current rows, without the partitions and row groups where none of these belongs."""
         folders = self.folders()
         stored = self.read_folders(folders)
         for name in [*self.partition_by, *self.sort_by[:1]]:
             if folders and name in rows.columns:
-                found = rows.select(name).distinct().limit(_MOST_PRUNING_VALUES + 1).collect()
-                values = [value for (value,) in found]
+                if counts is not None and name in self.partition_by:
+                    values = list(counts)
+                else:
+                    found = rows.select(name).distinct().limit(_MOST_PRUNING_VALUES + 1).collect()
+                    values = [value for (value,) in found]
                 if len(values) <= _MOST_PRUNING_VALUES and None not in values:
                     stored = stored.where(F.col(name).isin(values))
         return stored
 
-    def _held(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The current rows that have the key of one of these."""
-        return self._near(rows).join(rows.select(*key), list(key), "left_semi")
+    def _held(
+        self, rows: DataFrame, key: Sequence[str], counts: Counter | None = None
+    ) -> tuple[DataFrame, Counter]:
+        """The current rows that have the key of one of these, and maybe others near them.
 
-    def _missing_in_ranges(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        Leaving the others out takes a scan of ``rows``. They stay if they are few for the rows'
+        ``counts``, and then come with counts of their own.
+        """
+        near = self._near(rows, counts)
+        if counts is not None:
+            stored = Counter(dict(near.groupBy(*self.partition_by).count().collect()))
+            if stored.total() <= _MOST_KEYS_PER_ROW * counts.total():
+                return near.dropna(subset=list(key)), stored
+        return near.join(rows.select(*key), list(key), "left_semi"), Counter()
+
+    def _missing_in_ranges(
+        self, rows: DataFrame, key: Sequence[str], counts: Counter | None
+    ) -> DataFrame:
         """The ``missing`` rows, in ranges that each cover few partitions and sort in memory.
 
         Copies agree in every column, so the shuffle that lays out the files also brings a row
@@ -179,11 +209,34 @@ class Table:
         """
         place = list(dict.fromkeys([*self.partition_by, *self.sort_by, *key]))
         offered = self._conform(rows).withColumn("_is_new", F.lit(True))
-        held = self._held(rows, key).select(*place, F.lit(False).alias("_is_new"))
-        tasks = max(math.ceil(rows.count() / _ROWS_PER_TASK), 1)
-        both = offered.unionByName(held, allowMissingColumns=True).repartitionByRange(tasks, *place)
+        held, held_counts = self._held(rows, key, counts)
+        held = held.select(*place, F.lit(False).alias("_is_new"))
+        both = offered.unionByName(held, allowMissingColumns=True)
+        if counts is None:
+            both = both.repartitionByRange(_tasks_for(rows.count()), *place)
+        else:
+            both, place = self._deal(both, key, counts + held_counts), [*place, "_task"]
         return first_per_key(both, place, ["_is_new"]).where("_is_new")
 
+    def _deal(self, rows: DataFrame, key: Sequence[str], counts: Counter) -> DataFrame:
+        """Send each row to a ``_task`` of its partition, which gets as many as its count needs.
+
+        A hash of the key picks the task, so no scan has to sample the rows for range bounds.
+        """
+        ids = [name for name in key if isinstance(self.schema[name].dataType, IntegralType)]
+        run = [F.expr(f"{name} DIV {_IDS_PER_RUN}") if name in ids else name for name in key]
+        choices, tasks = [], 0
+        for value, count in counts.items():
+            belongs, share = F.col(self.partition_by[0]).eqNullSafe(value), _tasks_for(count)
+            choices.append(F.when(belongs, tasks + F.pmod("_hash", F.lit(share))))
+            tasks += share
+        return (
+            rows.withColumn("_hash", F.hash(*run))
+            .withColumn("_task", F.coalesce(*choices, F.lit(0)))
+            .drop("_hash")
+            .repartitionById(max(tasks, 1), "_task")
+        )
+
     def _merge_if_due(self, fold: Callable | None = None) -> None:
         folders = self.folders()
         if len(folders) >= self.compact_after:
@@ -357,5 +410,9 @@ def read_published(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(*folders)
 
 
+def _tasks_for(rows: int) -> int:
+    return max(math.ceil(rows / _ROWS_PER_TASK), 1)
+
+
 def _number(folder: str) -> int:
     return int(folder.rpartition(_PREFIX)[2].partition("-")[0])

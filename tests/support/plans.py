@@ -1,10 +1,12 @@
-"""Looking at the plans of the writes that a job makes."""
+"""Looking at the plans of the writes that a job makes, and at the rows that it reads."""
 
 import re
 from contextlib import contextmanager
 from unittest import mock
 
-from pyspark.sql import DataFrameWriter
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 
 @contextmanager
@@ -30,3 +32,10 @@ def shuffles_of(column: str, plans: list[str]) -> int:
     """How many of the plans' shuffles carry a column whose name matches the pattern."""
     inputs = re.findall(r"\) Exchange\n(Input.*)", "\n".join(plans))
     return sum(bool(re.search(rf"\b({column})#", columns)) for columns in inputs)
+
+
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises by one whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    note = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    return rows.where(note()), reads

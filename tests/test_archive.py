@@ -1,10 +1,11 @@
 """Delivering to and merging tables that are divided by month. The records are made up."""
 
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from larder.defaults import standard_basket
@@ -12,7 +13,7 @@ from larder.plans.upkeep import RecordArchive
 from larder.sources import table as table_module
 from larder.sources.table import Table
 from larder.toolkit import filesystem
-from tests.support.plans import shuffles_of, written_plans
+from tests.support.plans import counting_reads, shuffles_of, written_plans
 from tests.support.rows import assert_same_rows, frame, settings
 from tests.support.stops import Stopped
 
@@ -45,6 +46,49 @@ def test_records_are_shuffled_once_when_delivered_and_not_when_merged(spark, tmp
         assert len(table.commits()) == 1 and list(files_per_partition(table).values()) == [1, 1, 1]
 
 
+def test_a_delivery_is_read_once_for_its_counts_and_once_for_each_table(spark, tmp_path):
+    archive = RecordArchive(spark, tmp_path)
+    for ids in (range(40), range(20, 60)):
+        delivery, reads = counting_reads(records(spark, ids))
+        with mock.patch.object(table_module, "_ROWS_PER_TASK", 5):
+            archive.deliver(delivery, standard_basket(spark))
+        assert reads.value == 3 * len(ids)
+    assert_same_rows(archive.read().drop("scrape_month", "verdict"), records(spark, range(60)))
+
+
+def test_a_small_delivery_does_not_shuffle_the_keys_of_a_large_month(spark, tmp_path):
+    archive = RecordArchive(spark, tmp_path)
+    archive.deliver(records(spark, range(600)), standard_basket(spark))
+    with written_plans() as plans:
+        archive.deliver(records(spark, [0, 1, 600, 601]), standard_basket(spark))
+    assert ["LeftSemi" in plan for plan in plans] == [True, True]
+    assert_same_rows(archive.read().drop("scrape_month", "verdict"), records(spark, range(602)))
+
+
+def test_deliveries_that_are_empty_or_lack_an_id_or_a_month(spark, tmp_path):
+    usual = {"category": "Sal", "name": "A", "price": 1.0}
+    undated = usual | {"record_id": 1}
+    without_id = usual | {"scraped_at": datetime(2024, 1, 5)}
+    archive = RecordArchive(spark, tmp_path)
+    for rows in ([], [undated, without_id] * 2, [], [undated, without_id]):
+        archive.deliver(frame(spark, "feed_records", rows), standard_basket(spark))
+    # A null id matches no stored one, so each delivery adds such a record again.
+    expected = [(1, None), (None, date(2024, 1, 1)), (None, date(2024, 1, 1))]
+    assert_same_rows(archive.read().select("record_id", "scrape_month"), expected)
+
+
+@pytest.mark.parametrize("stride", [1, 1 << 22])
+def test_counts_divide_a_large_partition_evenly_however_its_ids_are_spaced(spark, tmp_path, stride):
+    table = Table(spark, tmp_path, "id bigint, month int", "month")
+    rows = spark.range(200_010).selectExpr(f"id * {stride} AS id", "if(id < 10, 1, 2) AS month")
+    with mock.patch.object(table_module, "_ROWS_PER_TASK", 50_000):
+        table.append_missing(rows, ["id"], Counter({1: 10, 2: 200_000}))
+        assert files_per_partition(table) == {"month=1": 1, "month=2": 4}
+        table.append_missing(rows.union(rows), ["id"], Counter({1: 20, 2: 400_000}))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sum(sizes) == 200_010 and max(sizes) < 65_000
+
+
 def test_a_large_partition_is_shared_among_tasks_and_keeps_each_key_once(spark, tmp_path):
     table = Table(spark, tmp_path, "id bigint, month int", "month")
     rows = spark.range(900).selectExpr("id", "if(id % 9 = 0, NULL, 1) AS month")
