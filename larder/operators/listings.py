Stop copying and rereading each batch of price alerts

Symptom: stream_price_alerts read seven times as many rows as its input holds.
Evidence: on 2.76 million records it read 20.0 million rows in 12 stages; it copied the batch to a scratch table and scanned that four times, then copied the steps to another and scanned that twice.
Fix: one summary per listing now gives the first month, the hot listings and the end steps; steps go straight to their table through an unbuffered shuffle and alerts are read from there, with the batch id on each step so that a repeated batch still withdraws stale alerts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 520 -> 427 s, shuffle 2.76 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.33 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2074 -> 1648 s, shuffle 16.68 -> 16.93 GB, spill 0.00 -> 0.00 GB, read 25.36 -> 14.68 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 520 -> 518 s, shuffle 3.20 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.52 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 117 -> 134 MB.

@@ -21,9 +21,12 @@ def priced_records(records: DataFrame) -> DataFrame:
     return records.where(has_text("url") & is_positive("price"))
 
 
-def timelines(records: DataFrame) -> OrderedGroups:
-    """The records' listings, each in the order of its scrape times."""
-    return OrderedGroups(records, LISTING, ["scraped_at"], time_slot("scraped_at", 3600))
+def timelines(records: DataFrame, weight: str | None = None) -> OrderedGroups:
+    """The records' listings, each in the order of its scrape times.
+
+    Records that are counted already can be given as listings, with the count in ``weight``.
+    """
+    return OrderedGroups(records, LISTING, ["scraped_at"], time_slot("scraped_at", 3600), weight)
 
 
 def observe(listings: OrderedGroups, records: DataFrame, *values: Column | str) -> DataFrame:

@@ -290,8 +290,16 @@ class Table:
         return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
 
     def _gather(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and splits a large one among tasks."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        """Rebalancing gives a small partition one file and splits a large one among tasks.
+
+        It starts from so few buckets that Spark writes them straight to disk. With more, a task
+        that has just sorted the rows would hold them in memory a second time.
+        """
+        if not self.partition_by:
+            return rows
+        unbuffered = self.spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")
+        buckets = min(int(unbuffered), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return rows.hint("rebalance", buckets, *self.partition_by)
 
     def _write(self, rows: DataFrame, kind: str) -> str:
         if self.sort_by:
@@ -348,12 +356,15 @@ class KeyedTable:
             changes = self._fold(changes, is_whole=True)
         return changes.drop("_commit", "_live")
 
-    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Store rows with distinct keys, and withdraw those in ``replacing`` that they omit."""
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> str:
+        """Store rows with distinct keys, and withdraw those in ``replacing`` that they omit.
+
+        Returns the folder of ``changes`` that this was written to.
+        """
         changes = self._stamp(rows, live=True)
         if replacing is not None and self.changes.folders():
             changes = changes.unionByName(self._stamp(replacing, live=False))
-        self.changes.append(changes, self._fold)
+        return self.changes.append(changes, self._fold)
 
     def _fold(self, changes: DataFrame, is_whole: bool) -> DataFrame:
         """Each key's latest change. A withdrawal must stay while older changes are elsewhere."""

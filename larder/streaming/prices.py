@@ -182,6 +182,9 @@ class PriceAlerts(StreamJob):
     ``steps`` stores every observation with its predecessor, and ends each listing with a step at
     the end of time whose predecessor is the latest one. The first step after a new record thus
     tells what came before it, and months older than the batch's oldest record are never read.
+
+    A batch stores its steps and takes its alerts from those files. The steps name the batch that
+    wrote them, so a repeated batch can tell whose alerts may still be out of date.
     """
 
     def __init__(self, spark: SparkSession, location: str, least_pct: int = 20):
@@ -189,7 +192,7 @@ class PriceAlerts(StreamJob):
         self.least_pct = least_pct
         move = """shop_id bigint, url string, scraped_at timestamp_ntz, previous_at timestamp_ntz,
             previous_cents bigint, cents bigint"""
-        step = f"{move}, record_id bigint, month date"
+        step = f"{move}, record_id bigint, batch_id bigint, month date"
         self.steps = KeyedTable(spark, f"{location}/steps", step, OBSERVATION, partition_by="month")
         alert = f"{move}, direction string"
         self.alerts = KeyedTable(spark, f"{location}/alerts", alert, OBSERVATION)
@@ -199,16 +202,20 @@ class PriceAlerts(StreamJob):
         return priced_records(stream).select(*OBSERVATION, "record_id", price)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch = self.keep(batch)
-        touched = batch.groupBy(*LISTING).agg(F.min("scraped_at").alias("since"))
-        (first_month,) = batch.agg(F.min(month_of("scraped_at"))).first()
-        recent = self.steps.read(batch.select(LISTING), where=F.col("month") >= F.lit(first_month))
+        since = F.min("scraped_at").alias("since")
+        touched = self.keep(batch.groupBy(*LISTING).agg(since, F.count("*").alias("records")))
+        first_month = touched.agg(F.min(month_of("since"))).scalar()
+        recent = self.steps.read(touched.select(LISTING), where=F.col("month") >= first_month)
         affected = lookup(recent, touched, LISTING).where("scraped_at >= since")
+        if self.steps.changes.folders():
+            affected = self.keep(affected)
 
-        steps = self.keep(_relink(batch, affected, touched))
-        # Alerts go first: the old steps say which alerts to withdraw if this batch is repeated.
-        self.alerts.upsert(self._alerts(steps), replacing=self._alerts(affected))
-        self.steps.upsert(steps)
+        steps = _relink(batch, affected, touched).withColumn("batch_id", F.lit(batch_id))
+        stored = self.steps.changes.read_folders([self.steps.upsert(steps)])
+        # An attempt that stopped here has overwritten the steps that said which alerts to withdraw.
+        rewritten = affected.where(F.col("batch_id") == batch_id)
+        outdated = self._alerts(affected).unionByName(rewritten, allowMissingColumns=True)
+        self.alerts.upsert(self._alerts(stored), replacing=outdated)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -227,10 +234,11 @@ def _relink(batch: DataFrame, affected: DataFrame, touched: DataFrame) -> DataFr
         *LISTING, "previous_at AS scraped_at", "previous_cents AS cents", "true AS is_anchor"
     )
     ends = touched.select(*LISTING, instant(datetime.max).alias("scraped_at"))
-    points = known = batch.unionByName(affected.select(batch.columns))
+    points = batch.unionByName(affected.select(batch.columns))
     for more in (anchors, ends):
         points = points.unionByName(more, allowMissingColumns=True)
-    listings = timelines(known)
+    known = touched.select(*LISTING, "records").union(affected.select(*LISTING, F.lit(1)))
+    listings = timelines(known, weight="records")
     observations = observe(listings, points, "cents", "is_anchor")
     return (
         listings.annotate(observations, before=previous("scraped_at", "cents"))

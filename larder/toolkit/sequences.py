@@ -53,13 +53,21 @@ class OrderedGroups:
 
     ``slice_of`` must never fall as ``order`` rises, like the hour of a timestamp. Construction
     scans the key columns once. The object then serves any frame derived from the same groups.
+    If each of ``rows`` stands for several, the column ``weight`` says for how many.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_of: Column):
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        slice_of: Column,
+        weight: str | None = None,
+    ):
         self.key = list(key)
         self.order = list(order)
         self._slice_of = slice_of
-        self._is_hot = hot_groups(rows, key)
+        self._is_hot = hot_groups(rows, key, weight)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Partition by group where that is safe, so that finer aggregates share the shuffle."""
@@ -94,7 +102,7 @@ class OrderedGroups:
         return nearest(name, F.struct(*self.order))
 
 
-def hot_groups(rows: DataFrame, key: Sequence[str]) -> Column | None:
+def hot_groups(rows: DataFrame, key: Sequence[str], weight: str | None = None) -> Column | None:
     """A test that holds for every group too large for one task; None if there is no such group.
 
     Keys are counted in a fixed number of hash slots, which needs next to no shuffle. A slot is
@@ -104,7 +112,7 @@ def hot_groups(rows: DataFrame, key: Sequence[str]) -> Column | None:
     conf = rows.sparkSession.conf
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
     slot = F.pmod(F.xxhash64(*key), F.lit(partitions * _SLOTS_PER_PARTITION))
-    sizes = dict(rows.groupBy(slot).count().collect())
+    sizes = dict(rows.groupBy(slot).agg(F.sum(weight) if weight else F.count("*")).collect())
     limit = max(int(conf.get(HOT_ROWS_SETTING, str(_HOT_ROWS))), sum(sizes.values()) / partitions)
     hot = [number for number, size in sizes.items() if size > limit]
     return slot.isin(hot) if hot else None
