@@ -3,6 +3,8 @@
 Records are first reduced to one row per day or month, so the calendar bounds every window here.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from larder.operators.rate_loading import one_rate_per_date
 from larder.toolkit.relational import first_per_key, last_per_key, lookup
 
 _RECENCY = ["scraped_at", "record_id"]
+_RECORDS_PER_TASK = 150_000
 
 
 def daily_basket_cost(records: DataFrame, categories: DataFrame) -> DataFrame:
@@ -107,7 +110,7 @@ def basket_changes(records: DataFrame, categories: DataFrame) -> DataFrame:
 def observed_inflation(records: DataFrame, categories: DataFrame) -> DataFrame:
     """A chained Jevons index per category, from listings priced in two months running."""
     listing = ["shop_id", "url", "category"]
-    usable = usable_records(records, categories)
+    usable = _by_listing(usable_records(records, categories), listing, "unit_price")
     monthly = _last_of_each_month(usable, listing, F.log("unit_price").alias("log"))
     so_far = Window.partitionBy("category").orderBy("scrape_month")
     return (
@@ -180,6 +183,40 @@ def catalog_churn(records: DataFrame) -> DataFrame:
     )
 
 
+def _by_listing(records: DataFrame, listing: list[str], value: str) -> DataFrame:
+    """Partition the records by listing, so that picking and linking its months share a shuffle.
+
+    This moves every record once, where picking first moves every month twice. So listings with
+    over two records a month, as a hot one has, are still picked first. They are found by a count
+    in hash slots; other listings that share such a slot go with them, which is harmless.
+    """
+    conf = records.sparkSession.conf
+    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    narrow = records.where(has_text("url")).select(*listing, *_RECENCY, value)
+    digest = F.xxhash64(*listing)
+    sizes = (
+        narrow.select(digest.alias("digest"), month_of("scraped_at").alias("month"))
+        .groupBy(F.pmod("digest", F.lit(partitions)))
+        .agg(F.count("*"), F.approx_count_distinct(F.xxhash64("digest", "month")))
+        .collect()
+    )
+    crowded = {slot for slot, rows, months in sizes if rows > 2 * months}
+    if len(crowded) == len(sizes):
+        return narrow
+    if crowded:
+        is_crowded = F.pmod(digest, F.lit(partitions)).isin(crowded)
+        picked = _last_of_each_month(narrow.where(is_crowded), listing, value)
+        narrow = narrow.where(~is_crowded).unionByName(picked.drop("scrape_month"))
+
+    moved = sum(months if slot in crowded else rows for slot, rows, months in sizes)
+    tasks = max(partitions, math.ceil(moved / _RECORDS_PER_TASK))
+    # Sorted, a listing's repeated URL compresses to almost nothing. But a shuffle into more tasks
+    # than this is buffered, and with a sort before it the rows would be held in memory twice.
+    if tasks <= int(conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")):
+        narrow = narrow.sortWithinPartitions(*listing)
+    return narrow.repartition(tasks, *listing)
+
+
 def _last_of_each_month(records: DataFrame, listing: list[str], *values: Column | str) -> DataFrame:
     """The values of each listing's latest record in each ``scrape_month``."""
     month = month_of("scraped_at").alias("scrape_month")
