Pick and link a listing's monthly prices in one shuffle

Symptom: observed_category_inflation shuffled 180 MB to process 0.07 GB of input.
Evidence: on 2.76 million records, each listing's month crossed two shuffles with its URL, 95 MB to pick the latest price and 85 MB to link it to the month before.
Fix: records are partitioned by listing once for both steps, in as many tasks as their number needs; a counting scan finds hot or often scraped listings, which are still reduced before they move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 296 -> 321 s, shuffle 2.22 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.07 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 962 -> 867 s, shuffle 13.37 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 6.40 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 317 -> 330 s, shuffle 2.47 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.09 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -186,35 +186,36 @@ def catalog_churn(records: DataFrame) -> DataFrame:
 def _by_listing(records: DataFrame, listing: list[str], value: str) -> DataFrame:
     """Partition the records by listing, so that picking and linking its months share a shuffle.
 
-    This moves every record once, where picking first moves every month twice. So listings with
-    over two records a month, as a hot one has, are still picked first. They are found by a count
-    in hash slots; other listings that share such a slot go with them, which is harmless.
+    This moves every record once, where picking first moves every month twice. So a scan counts
+    both in hash slots of listings, and slots with over two records a month, like that of a hot
+    listing, are still picked first. If half the slots are so crowded, nothing is partitioned.
+    The counts choose only the way that a record takes, never the result.
     """
-    conf = records.sparkSession.conf
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
+    spark = records.sparkSession
     narrow = records.where(has_text("url")).select(*listing, *_RECENCY, value)
-    digest = F.xxhash64(*listing)
+    digest, slots = F.xxhash64(*listing), int(spark.conf.get("spark.sql.shuffle.partitions"))
     sizes = (
         narrow.select(digest.alias("digest"), month_of("scraped_at").alias("month"))
-        .groupBy(F.pmod("digest", F.lit(partitions)))
+        .groupBy(F.pmod("digest", slots))
         .agg(F.count("*"), F.approx_count_distinct(F.xxhash64("digest", "month")))
         .collect()
     )
     crowded = {slot for slot, rows, months in sizes if rows > 2 * months}
-    if len(crowded) == len(sizes):
+    if 2 * len(crowded) >= len(sizes):
         return narrow
-    if crowded:
-        is_crowded = F.pmod(digest, F.lit(partitions)).isin(crowded)
-        picked = _last_of_each_month(narrow.where(is_crowded), listing, value)
-        narrow = narrow.where(~is_crowded).unionByName(picked.drop("scrape_month"))
 
     moved = sum(months if slot in crowded else rows for slot, rows, months in sizes)
-    tasks = max(partitions, math.ceil(moved / _RECORDS_PER_TASK))
+    tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(moved / _RECORDS_PER_TASK))
+    is_crowded = F.pmod(digest, slots).isin(crowded)
+    moving = narrow.where(~is_crowded)
     # Sorted, a listing's repeated URL compresses to almost nothing. But a shuffle into more tasks
     # than this is buffered, and with a sort before it the rows would be held in memory twice.
-    if tasks <= int(conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")):
-        narrow = narrow.sortWithinPartitions(*listing)
-    return narrow.repartition(tasks, *listing)
+    if tasks <= int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200")):
+        moving = moving.sortWithinPartitions(*listing)
+    if crowded:
+        picked = _last_of_each_month(narrow.where(is_crowded), listing, value)
+        moving = moving.unionByName(picked.drop("scrape_month"))
+    return moving.repartition(tasks, *listing)
 
 
 def _last_of_each_month(records: DataFrame, listing: list[str], *values: Column | str) -> DataFrame:
